@@ -7,7 +7,9 @@ lookup side is measured; it is broadcast if it fits the session's limit, and oth
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,10 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.reeltally.rowsPerTask", "1000000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class HotKeys:
     """The keys of a table that are too large for one task, and the number of shares that each is cut into."""
 
@@ -84,3 +90,47 @@ class Lookup:
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join facts that may be skewed on ``key`` to a lookup table that is needed only once."""
     return Lookup.of(lookup).join(facts, key, how)
+
+
+@contextmanager
+def repeated_join(facts: DataFrame, key: str, lookup_bytes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Prepare written ``facts`` for inner joins with one lookup after another, each of at most ``lookup_bytes``.
+
+    Small lookups are broadcast. For large ones the facts are salted, partitioned, sorted and cached once, so
+    that each join shuffles only the lookup.
+    """
+    if lookup_bytes <= broadcast_limit(facts.sparkSession):
+        yield lambda lookup: facts.join(F.broadcast(lookup), key)
+        return
+    hot = HotKeys(facts, [key])
+    placed = hot.split(facts).repartition(shuffle_partitions(facts.sparkSession), key, SALT)
+    placed = placed.sortWithinPartitions(key, SALT).persist()
+    try:
+        yield lambda lookup: placed.join(hot.replicate(lookup), [key, SALT]).drop(SALT)
+    finally:
+        placed.unpersist()
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may have many rows per key.
+
+    The matches of each key are cut into tiles of about ``rows_per_task``, and the tiles are spread over the
+    cluster. Both sides are read twice, so they should be written tables.
+    """
+    spark, key = left.sparkSession, list(key)
+    side = math.isqrt(rows_per_task(spark))
+    left_cuts = left.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_rows"))
+    right_cuts = right.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_columns"))
+    grid = Lookup.of(left_cuts.join(right_cuts, key))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            grid.join(rows, key)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # A fixed partition count stops adaptive execution from merging tiles whose input looks small.
+            .repartition(shuffle_partitions(spark), *key, "_rows", "_columns")
+        )
+
+    tiles = in_tiles(left, "_rows", "_columns").join(in_tiles(right, "_columns", "_rows"), [*key, "_rows", "_columns"])
+    return tiles.drop("_rows", "_columns")
