@@ -45,7 +45,7 @@ def upsert_stream(
 
     def write(commit: Commit, batch: DataFrame) -> None:
         stored = store.read(table, if_missing=batch.schema)
-        commit.upsert(table, _newer_than(stored, batch, id_column), [id_column])
+        commit.upsert(table, newer_than(stored, batch, id_column), [id_column])
         commit.append(quarantine_of(table), batch.where(F.col(id_column).isNull()))
 
     return publish_stream(updates, store, table, write, every)
@@ -62,7 +62,7 @@ def search_documents_stream(
     def write(commit: Commit, batch: DataFrame) -> None:
         updates = batch.where(~F.col("is_tag")).select(movie_updates.columns)
         versions = store.read(DOCUMENT_VERSIONS, if_missing=updates.select("mid", *VERSION).schema)
-        newer = materialize(_newer_than(versions, updates, "mid"))
+        newer = materialize(newer_than(versions, updates, "mid"))
         write_document_changes(commit, batch.where("is_tag"), newer.select(schemas.MOVIE.names))
         commit.upsert(DOCUMENT_VERSIONS, newer.select("mid", *VERSION), ["mid"])
         commit.append(quarantine_of(DOCUMENTS), updates.where(F.col("mid").isNull()))
@@ -73,7 +73,7 @@ def search_documents_stream(
     return publish_stream(changes, store, DOCUMENTS, write, every)
 
 
-def _newer_than(stored: DataFrame, updates: DataFrame, id_column: str) -> DataFrame:
+def newer_than(stored: DataFrame, updates: DataFrame, id_column: str) -> DataFrame:
     """The newest update of each id, unless the stored version is at least as new."""
     newest = greatest_per_key(updates.where(F.col(id_column).isNotNull()), [id_column], VERSION)
     held = stored.join(updates.select(id_column).distinct(), id_column, "left_semi")

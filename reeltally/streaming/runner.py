@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,11 +51,15 @@ def publish_stream(
     )
 
 
-def replay(waves: Iterable[DataFrame], start: Callable[[DataFrame], StreamingQuery]) -> None:
-    """Feed archived rows to a streaming job: each wave lands in its inbox, and it is started, catches up and stops."""
+def replay(start: Callable[..., StreamingQuery], *sources: Sequence[DataFrame]) -> None:
+    """Feed archived rows to a job that ``start`` begins from one stream per source.
+
+    Each source is a series of waves. After a wave of each has landed, the job is started, catches up and stops.
+    """
+    spark = sources[0][0].sparkSession
     with scratch_scope():
-        inbox = None
-        for wave in waves:
-            inbox = inbox or scratch_folder(wave.sparkSession, "inbox").path
-            wave.write.mode("append").parquet(inbox)
-            start(read_feed(wave.sparkSession, inbox, wave.schema)).awaitTermination()
+        inboxes = [scratch_folder(spark, "inbox").path for _ in sources]
+        for waves in zip(*sources, strict=True):
+            for wave, inbox in zip(waves, inboxes):
+                wave.write.mode("append").parquet(inbox)
+            start(*[read_feed(spark, inbox, wave.schema) for wave, inbox in zip(waves, inboxes)]).awaitTermination()
