@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def publish_segments(store: Store, ratings: DataFrame, movies: DataFrame, terms:
         if users.isEmpty():
             users = users.withColumn("segment", F.lit(0))
         else:
-            model = KMeans(k=k, featuresCol="mix", predictionCol="segment", maxIter=40, tol=1e-3, seed=SEED).fit(users)
+            users = users.withColumn("features", array_to_vector(F.col("mix")))
+            model = KMeans(k=k, predictionCol="segment", maxIter=40, tol=1e-3, seed=SEED).fit(users)
             sizes = model.summary.clusterSizes
             users = _fill(model.transform(users), unused=[s for s in range(k) if s >= len(sizes) or not sizes[s]])
         shares = users.select("segment", F.explode(F.map_from_arrays(F.lit(list(terms)), "mix")).alias("genre", "share"))

@@ -16,7 +16,7 @@ from reeltally.plans.statistics import AVERAGES, COUNTS
 from reeltally.queries import sql_parts as sql
 from reeltally.sources.delimited import LINE_FORMATS, read_lines, write_lines
 from reeltally.sources.json_documents import field_report
-from reeltally.sources.site import GENRE_TERMS, Site
+from reeltally.sources.site import GENRE_TERMS, RATINGS, Site
 from reeltally.sources.store import Store
 from reeltally.workspace import scratch_folder
 
@@ -43,6 +43,16 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, _unpack(Site.at(spark, data_dir), ["rating"])["rating"])
 
 
+SCAN_COLLECTION_SQL = "SELECT uid, mid, score, ts FROM ratings"
+
+
+def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ratings as the jobs read them from a store that keeps its tables as JSON documents."""
+    store = Store(spark, scratch_folder(spark, "store").path, format="json")
+    store.publish(RATINGS, Site.at(spark, data_dir).ratings)
+    return Site(store).ratings
+
+
 LOAD_MOVIES_SQL = f"WITH {sql.CHECKED_MOVIES} SELECT mid, {sql.FIELDS} FROM movie_checked WHERE reason IS NULL"
 
 

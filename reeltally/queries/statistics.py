@@ -73,6 +73,15 @@ def statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.select("table_name", "mid", "yearmonth", "genres", "pos", "cnt", "avg")
 
 
+SQL_OVER_VIEWS_SQL = MONTHLY_RATING_COUNTS_SQL
+
+
+def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly counts as a SQL user would ask for them, with the ``ratings`` view and the ``year_month`` function."""
+    register_views(Site.at(spark, data_dir).ratings)
+    return spark.sql("SELECT mid, count(*) AS count, year_month(ts) AS yearmonth FROM ratings GROUP BY ALL")
+
+
 LOCAL_MONTH_SQL_SQL = f"""
 SELECT time_zone, strftime(timezone(time_zone, to_timestamp(ts)), '%Y%m')::INT AS yearmonth,
        count(*) AS ratings, count(DISTINCT mid) AS movies, {sql.MEAN} AS avg

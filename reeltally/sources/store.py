@@ -99,6 +99,9 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
 
+    def schema(self, name: str) -> StructType:
+        return self._table(name).schema
+
     def read(self, name: str, if_missing: StructType | None = None) -> DataFrame:
         """The table as it is now; later commits do not change the DataFrame.
 

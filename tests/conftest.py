@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reeltally.sources.store import Store
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import AS_IF_LARGE, session_like
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +11,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.buffer.pageSize", "2m")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -25,6 +27,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    return session_like(spark, AS_IF_LARGE)
+
+
+@pytest.fixture(params=["small", "large"])
+def any_spark(request, spark, large_spark):
+    return spark if request.param == "small" else large_spark
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"), lookup_buckets=4)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -14,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reeltally.queries import Query, plain_sql
-
 # Settings under which small tables take the paths meant for large ones: no broadcasts, and many keys are hot.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.reeltally.rowsPerTask": "7",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.reeltally.rowsPerTask": "50",
 }
 
 
@@ -34,19 +32,12 @@ def table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple])
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_like(spark: SparkSession, changes: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with views of its own and the same settings, but for ``changes``."""
+    session = spark.newSession()
+    for name, value in dict(spark.conf.getAll.items() - session.conf.getAll.items(), **changes or {}).items():
+        session.conf.set(name, value)
+    return session
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -69,15 +60,6 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
     assert (len(found), differences[:3]) == (len(expected), [])
 
 
-def assert_matches_sql(spark: SparkSession, query: Query, folder: str) -> None:
-    """The query gives the same column names, types and rows as its plain SQL statement."""
-    found = query(spark, folder).toArrow()
-    connection = duck(folder)
-    expected, found = connection.sql(plain_sql(query)), connection.from_arrow(found)
-    assert list(zip(found.columns, map(str, found.types))) == list(zip(expected.columns, map(str, expected.types)))
-    assert_same_rows(found.fetchall(), expected.fetchall())
-
-
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
