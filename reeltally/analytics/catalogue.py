@@ -25,13 +25,13 @@ def one_per_movie(movies: DataFrame) -> DataFrame:
 
 
 def with_tags(movies: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Add ``tags`` from the rows of ``distinct_tags``: null if there are none; unknown movies drop out."""
+    """Add ``tags`` to one record per movie, from the rows of ``distinct_tags``; null if it has none."""
     return movies.join(tag_lists(distinct), "mid", "left")
 
 
 def with_average(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The catalogue rows of rated movies, with their ``avg``."""
-    return movies.join(average_scores(ratings), "mid")
+    return lookup_join(movies, average_scores(ratings), "mid")
 
 
 def credited(movies: DataFrame, column: str) -> DataFrame:

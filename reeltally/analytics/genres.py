@@ -124,7 +124,7 @@ def vocabulary_gaps(movies: DataFrame, terms: Sequence[str]) -> DataFrame:
         .otherwise("missed")
     )
     return (
-        labels.join(reach, "mid")
+        lookup_join(labels, reach, "mid")
         .groupBy("label")
         .agg(F.count("*").alias("movies"), F.count_if(~F.col("is_reached")).alias("unreachable"))
         .withColumn("terms", matching_terms("label", terms))

@@ -1,56 +1,54 @@
-"""The top-level fields of a JSON object together with the kind of each value.
+"""The top-level fields of a JSON object, and the kind of value that each holds.
 
 Spark's JSON readers are forgiving: they read ``"7"`` as the number 7 and ignore text after the first value.
 Checking a schemaless export needs to see both, so the document is prepared before ``from_json`` reads it.
-Every string gets a one-letter mark, and the document is put in a list before a closing object, which the
-parser reaches only if nothing else follows the document.
+Every string, names included, gets a one-letter mark. And the document is put in a list before a closing
+object, which the parser reaches only if nothing else follows the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRING_MARK = "s"
+_MARK = "s"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)("?)'
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def object_fields(doc: Column | str) -> Column:
-    """An array of ``(field, kind, text)``, or null unless ``doc`` is exactly one valid JSON object.
+def with_fields(docs: DataFrame) -> DataFrame:
+    """Add the marked ``names`` and the ``values`` of each ``doc``, both null unless it is one valid JSON object."""
+    marked_doc = F.regexp_replace("doc", _JSON_STRING, f'"{_MARK}$1$2')
+    wrapped = F.concat(F.lit("["), marked_doc, F.lit(',{"end":null}]'))
+    parsed = docs.withColumn("_objects", F.from_json(wrapped, "array<map<string,string>>", _STRICT))
+    is_alone = (F.size("_objects") == 2) & F.map_contains_key(F.get("_objects", 1), "end")
+    fields = F.when(is_alone, F.get("_objects", 0))
+    # Reversed, so that a search for a repeated name finds its last value.
+    arrays = {"names": F.reverse(F.map_keys(fields)), "values": F.reverse(F.map_values(fields))}
+    return parsed.withColumns(arrays).drop("_objects")
 
-    Of a repeated name the last counts. ``text`` can be cast to a number where ``kind`` says it is one.
-    """
-    marked = F.regexp_replace(doc, _JSON_STRING, f'"{_STRING_MARK}$1$2')
-    wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":null}]'))
-    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    return F.transform(F.array(parsed), _fields_if_alone)[0]
 
+def marked(name: str) -> Column:
+    return F.lit(_MARK + name)
 
-def field_named(fields: Column | str, name: str) -> Column:
-    """The entry of ``object_fields`` with this name, or null if it is absent."""
-    return F.get(F.filter(fields, lambda entry: entry["field"] == name), 0)
 
+def unmarked(name: Column | str) -> Column:
+    return F.substr(name, F.lit(len(_MARK) + 1))
 
-def _fields_if_alone(objects: Column) -> Column:
-    document = F.get(objects, 0)
-    is_alone = (F.size(objects) == 2) & F.map_contains_key(F.get(objects, 1), "end")
-    last_of_each_name = F.filter(
-        F.reverse(F.map_entries(document)),
-        lambda entry, i: F.array_position(F.reverse(F.map_keys(document)), entry["key"]) == i + 1,
-    )
-    return F.when(is_alone, F.transform(last_of_each_name, _describe))
-
-
-def _describe(entry: Column) -> Column:
-    text = entry["value"]
-    kind = (
-        F.when(text.isNull(), "null")
-        .when(text.startswith(_STRING_MARK), "string")
-        .when(text.startswith("{"), "object")
-        .when(text.startswith("["), "array")
-        .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike(r"\A-?[0-9]+\z"), "integer")
+
+def value_of(marked_name: Column) -> Column:
+    """The text of a field's value in a row of ``with_fields``; null if it is absent or null."""
+    return F.get("values", (F.array_position("names", marked_name) - 1).cast("int"))
+
+
+def kind_of(value: Column) -> Column:
+    """``null``, ``string``, ``object``, ``array``, ``boolean``, ``integer`` or, for any other number, ``number``."""
+    return (
+        F.when(value.isNull(), "null")
+        .when(value.startswith(_MARK), "string")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
         .otherwise("number")
     )
-    return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"), text.alias("text"))

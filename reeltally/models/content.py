@@ -73,7 +73,7 @@ def predict_genres(movies: DataFrame, tags: DataFrame, terms: Sequence[str], is_
 
 
 def cold_start_scores(
-    movies: DataFrame, ratings: DataFrame, is_held_out: Column, min_votes: int = 5, penalty: float = 16.0
+    movies: DataFrame, ratings: DataFrame, is_held_out: Column, min_votes: int = 5, penalty: float = 250.0
 ) -> DataFrame:
     """Predict a movie's mean score from its credits, genres, languages, decade and length, by ridge regression.
 
@@ -81,9 +81,7 @@ def cold_start_scores(
     returns all other movies with their own ``votes`` and ``avg`` beside the prediction.
     """
     scores = ratings.where(is_on_scale()).groupBy("mid").agg(F.count("*").alias("votes"), F.avg("score").alias("avg"))
-    described = typed_catalogue(movies).select("mid", _traits().alias("traits"))
-    hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=2**16).transform(described).drop("traits")
-    catalogue = materialize(hashed.join(scores, "mid", "left").fillna({"votes": 0}))
+    catalogue = materialize(_catalogue_features(movies).join(scores, "mid", "left").fillna({"votes": 0}))
 
     is_example = (F.col("votes") >= min_votes) & ~is_held_out
     examples, wanted = catalogue.where(is_example), catalogue.where(~is_example)
@@ -123,19 +121,23 @@ def publish_topics(store: Store, movies: DataFrame, tags: DataFrame, k: int = 16
         commit.replace(MOVIE_TOPICS, mixes.select("mid", F.posexplode("mix").alias("topic", "share")).where("share > 0"))
 
 
-def _traits() -> Column:
-    """A typed catalogue record as labelled tokens. The first-named director and genre count three times."""
-
-    def each(label: str, values: Column | str) -> Column:
-        return F.transform(values, lambda value: F.concat(F.lit(f"{label}:"), F.lower(value.cast("string"))))
-
-    leading = F.concat(each("lead director", F.slice("directors", 1, 1)), each("lead genre", F.slice("genres", 1, 1)))
-    return F.array_compact(
-        F.concat(
-            F.flatten(F.array_repeat(leading, 3)),
-            *[each(name, name) for name in ("directors", "genres", "languages")],
-            each("star", F.slice("actors", 1, 3)),
-            each("decade", F.array(F.floor(F.col("shot_year") / 10))),
-            each("length", F.array(F.floor(F.col("minutes") / 15))),
-        )
-    )
+def _catalogue_features(movies: DataFrame) -> DataFrame:
+    """Each record as hashed tokens. Repeating a token lightens its penalty, so that it may explain more."""
+    traits = {
+        "lead director": (F.array(F.get("directors", 0)), 12),
+        "lead genre": (F.array(F.get("genres", 0)), 12),
+        "director": ("directors", 4),
+        "genre": ("genres", 4),
+        "language": ("languages", 4),
+        "decade": (F.array(F.floor(F.col("shot_year") / 10)), 4),
+        "length": (F.array(F.floor(F.col("minutes") / 15)), 4),
+        "actor": ("actors", 1),
+    }
+
+    def tokens(label: str, values: Column | str, repeats: int) -> Column:
+        labelled = F.transform(values, lambda value: F.concat(F.lit(f"{label}:"), F.lower(value.cast("string"))))
+        return F.flatten(F.array_repeat(F.array_compact(labelled), repeats))
+
+    all_tokens = F.concat(*[tokens(label, *trait) for label, trait in traits.items()])
+    described = typed_catalogue(movies).select("mid", all_tokens.alias("tokens"))
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**16).transform(described).drop("tokens")

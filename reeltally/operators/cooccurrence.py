@@ -60,11 +60,12 @@ def cooccurrences(members: DataFrame, basket: Sequence[str], item: str, min_comm
         .select(*basket, "block", "slice.item", "slice.mask")
         .repartition(shuffle_partitions(spark), *basket)
     )
+    tile = F.col("column") * (F.col("column") + 1) / 2 + F.col("row")
     facing = (
         slices.toDF(*basket, "row", "left", "left_mask")
         .join(slices.toDF(*basket, "column", "right", "right_mask").hint("merge"), basket)
         .where(F.col("row") <= F.col("column"))
-        .select((F.col("row") * blocks + F.col("column")).alias("tile"), "left", "left_mask", "right", "right_mask")
+        .select(tile.cast("int").alias("tile"), "left", "left_mask", "right", "right_mask")
     )
     if baskets > rows_per_task(spark):
         # Two popular items meet in a large share of all baskets; equal slices are counted before they reach a tile.
@@ -72,9 +73,9 @@ def cooccurrences(members: DataFrame, basket: Sequence[str], item: str, min_comm
     else:
         facing = facing.withColumn("copies", F.lit(1))
     counted = (
-        facing.repartition(max(shuffle_partitions(spark), blocks * 2), "tile")
+        facing.repartitionById(min(blocks * (blocks + 1) // 2, 4 * shuffle_partitions(spark)), "tile")
         .groupBy("tile")
-        .applyInArrow(lambda tile: count_tile(tile, min_common), "a long, b long, common long")
+        .applyInArrow(lambda rows: count_tile(rows, min_common), "a long, b long, common long")
     )
     for end in "ab":
         counted = items.select(F.col("item").alias(end), F.col("size").alias(f"size_{end}")).join(counted, end)

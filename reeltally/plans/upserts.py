@@ -23,18 +23,23 @@ def deliveries(changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
 def upsert_documents(store: Store, table: str, batch: DataFrame, id_column: str, order_by: Sequence[str] = ()) -> None:
     """Replace the documents whose id is in ``batch``, nulls included, add new ones and keep the rest.
 
-    Of several rows for one id, the greatest by the columns ``order_by`` wins; these are not stored. Rows
-    without an id go to the quarantine. A missing table is created, and repeating a batch changes nothing.
+    Of several rows for one id, the greatest by the columns ``order_by`` wins; these are not stored. Rows without
+    an id go to the quarantine as JSON. A missing table is created, and repeating a batch changes nothing.
     """
-    has_id = F.col(id_column).isNotNull()
-    refused = batch.where(~has_id)
+    winners = greatest_per_key(batch.where(F.col(id_column).isNotNull()), [id_column], order_by).drop(*order_by)
+    refused = without_id(batch, id_column)
     if quarantine_of(table) in store:
-        refused = refused.exceptAll(store.read(quarantine_of(table)).select(batch.columns))
+        refused = refused.exceptAll(store.read(quarantine_of(table)))
     with store.commit() as commit:
-        commit.upsert(table, greatest_per_key(batch.where(has_id), [id_column], order_by).drop(*order_by), [id_column])
+        commit.upsert(table, winners, [id_column])
         commit.append(quarantine_of(table), refused)
 
 
+def without_id(batch: DataFrame, id_column: str) -> DataFrame:
+    """The rows that cannot be addressed, each as one JSON ``doc`` for the quarantine."""
+    return batch.where(F.col(id_column).isNull()).select(F.to_json(F.struct("*")).alias("doc"))
+
+
 def with_change_status(after: DataFrame, before: DataFrame, id_column: str) -> DataFrame:
     """Add ``status`` to the documents ``after`` a change: ``inserted``, ``updated`` or ``unchanged``."""
     document = F.struct(*after.columns)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.analytics.catalogue import with_tags
+from reeltally.analytics.catalogue import one_per_movie, with_tags
 from reeltally.analytics.search import search
 from reeltally.analytics.tags import distinct_tags, tag_lists, top_tags
 from reeltally.functions.periods import epoch_seconds
@@ -27,16 +27,16 @@ def movie_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tag_lists(distinct_tags(Site.at(spark, data_dir).tags))
 
 
-MOVIES_WITH_TAGS_SQL = f"WITH {sql.TAG_LISTS} FROM movies LEFT JOIN tag_lists USING (mid)"
+MOVIES_WITH_TAGS_SQL = f"WITH {sql.CATALOGUE}, {sql.TAG_LISTS} FROM catalogue LEFT JOIN tag_lists USING (mid)"
 
 
 def movies_with_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every catalogue row, repeats included, with its movie's tags."""
+    """Each movie's catalogue record with its tags: the search documents, without publishing them."""
     site = Site.at(spark, data_dir)
-    return with_tags(site.movies, distinct_tags(site.tags))
+    return with_tags(one_per_movie(site.movies), distinct_tags(site.tags))
 
 
-SEARCH_DOCUMENTS_JOB_SQL = f"WITH {sql.CATALOGUE}, {sql.TAG_LISTS} FROM catalogue LEFT JOIN tag_lists USING (mid)"
+SEARCH_DOCUMENTS_JOB_SQL = MOVIES_WITH_TAGS_SQL
 
 
 def search_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ UPSERT_PEOPLE_JOB_SQL = f"WITH {sql.UPDATED_PEOPLE} SELECT id, name, address FRO
 def upsert_people_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user documents after each batch of updates was written into them by id."""
     site, store = Site.at(spark, data_dir), Store.scratch(spark)
-    upsert_documents(store, PEOPLE, site.people.withColumn("seq", F.lit(0).cast("long")), "id", ["seq"])
+    upsert_documents(store, PEOPLE, site.people, "id")
     for _, batch in deliveries(site.people_updates):
-        upsert_documents(store, PEOPLE, batch.drop("batch_no"), "id", ["seq"])
+        upsert_documents(store, PEOPLE, batch, "id", ["batch_no", "seq"])
     return store.read(PEOPLE)
 
 

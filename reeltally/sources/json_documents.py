@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from reeltally import schemas
-from reeltally.functions.json_fields import field_named, object_fields
+from reeltally.functions.json_fields import kind_of, marked, unmarked, value_of, with_fields
 from reeltally.workspace import materialize
 
 
@@ -27,15 +27,15 @@ def check_documents(
     that holds the wrong kind of value or is ``required`` and has none. Quoted numbers are strings and do not
     conform. ``stored_as`` gives the names that differ in the documents; all other fields are dropped.
     """
-    entries = docs.withColumn("_fields", object_fields("doc")).select(
+    values = with_fields(docs).select(
         "doc",
-        F.col("_fields").isNull().alias("_is_unreadable"),
-        *[field_named("_fields", stored_as.get(name, name)).alias(f"_{name}") for name in schema.names],
+        F.col("names").isNull().alias("_is_unreadable"),
+        *[value_of(marked(stored_as.get(name, name))).alias(f"_{name}") for name in schema.names],
     )
-    typed = entries.withColumns({f.name: _number(F.col(f"_{f.name}"), f.dataType) for f in schema})
+    typed = values.withColumns({f.name: _number(F.col(f"_{f.name}"), f.dataType) for f in schema})
     reason = F.when(F.col("_is_unreadable"), "unreadable")
     for name in schema.names:
-        needs_value = F.lit(name in required) | (F.col(f"_{name}")["kind"] != "null")
+        needs_value = F.lit(name in required) | F.col(f"_{name}").isNotNull()
         reason = reason.when(F.col(name).isNull() & needs_value, name)
     return typed.withColumn("reason", reason).select(
         *schema.names, "reason", F.when(F.col("reason").isNotNull(), F.col("doc")).alias("doc")
@@ -52,16 +52,21 @@ def field_report(docs: DataFrame) -> DataFrame:
     Every document is read, where schema inference would sample. Those that are no JSON object count under an
     empty field name as ``unreadable``.
     """
-    unreadable = F.struct(F.lit("").alias("field"), F.lit("unreadable").alias("kind"), F.lit("").alias("text"))
-    # One null entry per document makes the same pass count the documents.
-    entries = F.concat(F.coalesce(object_fields("doc"), F.array(unreadable)), F.array(F.lit(None)))
-    counts = materialize(docs.select(F.inline(entries)).groupBy("field", "kind").agg(F.count("*").alias("docs")))
-    total = counts.where(F.col("kind").isNull()).select("docs").scalar()
-    return counts.where(F.col("kind").isNotNull()).withColumn("share", F.col("docs") / total)
-
-
-def _number(entry: Column, data_type: DataType) -> Column:
-    value = entry["text"].try_cast(data_type)
-    if data_type == schemas.DOUBLE:
-        return F.when(entry["kind"].isin("integer", "number") & (F.abs(value) < float("inf")), value)
-    return F.when(entry["kind"] == "integer", value)
+    # Besides its names, each document gets one null name, so that the same pass counts the documents.
+    names = F.concat(F.array(F.lit(None)), F.coalesce(F.array_distinct("names"), F.array()))
+    counts = materialize(
+        with_fields(docs)
+        .withColumn("name", F.explode_outer(names))
+        .select(unmarked("name").alias("field"), value_of(F.col("name")).alias("value"), "names")
+        .groupBy("field", F.when(F.col("names").isNull(), "unreadable").otherwise(kind_of(F.col("value"))).alias("kind"))
+        .agg(F.count("*").alias("docs"))
+    )
+    total = counts.where(F.col("field").isNull()).agg(F.sum("docs")).scalar()
+    findings = counts.where(F.col("field").isNotNull() | (F.col("kind") == "unreadable"))
+    return findings.fillna({"field": ""}).withColumn("share", F.col("docs") / total)
+
+
+def _number(value: Column, data_type: DataType) -> Column:
+    # The mark keeps strings from being read as numbers, and the cast to an integer refuses fractions and exponents.
+    number = value.try_cast(data_type)
+    return F.when(F.abs(number) < float("inf"), number) if data_type == schemas.DOUBLE else number

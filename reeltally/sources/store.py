@@ -97,7 +97,7 @@ class Store:
         return cls(spark, scratch_folder(spark, "store").path)
 
     def __contains__(self, name: str) -> bool:
-        return self._find(name) is not None
+        return name in self._latest().tables or self._files.exists(self._path(f"{name}.parquet"))
 
     def schema(self, name: str) -> StructType:
         return self._table(name).schema
@@ -225,8 +225,9 @@ class Store:
         schema = schema or table.schema
         if not folders:
             return empty(self.spark, schema)
-        reader = self.spark.read.format(table.format).options(**self.options, recursiveFileLookup="true")
-        return reader.schema(schema).load([self._path(folder) for folder in folders])
+        # Lookup buckets are plain subfolders, not a column.
+        reader = self.spark.read.options(**self.options, recursiveFileLookup=bool(table.lookup_by))
+        return reader.load([self._path(folder) for folder in folders], table.format, schema)
 
     def _rows(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         if folders is None:

@@ -11,6 +11,7 @@ from reeltally.operators.frames import stack
 from reeltally.operators.ranking import greatest_per_key
 from reeltally.plans.documents import DOCUMENTS, write_document_changes
 from reeltally.plans.load import quarantine_of
+from reeltally.plans.upserts import without_id
 from reeltally.sources.delimited import RATING_LINES, LineFormat, bad_lines, check_lines, good_rows, stream_lines
 from reeltally.sources.store import Commit, Store
 from reeltally.streaming.runner import publish_stream
@@ -46,7 +47,7 @@ def upsert_stream(
     def write(commit: Commit, batch: DataFrame) -> None:
         stored = store.read(table, if_missing=batch.schema)
         commit.upsert(table, newer_than(stored, batch, id_column), [id_column])
-        commit.append(quarantine_of(table), batch.where(F.col(id_column).isNull()))
+        commit.append(quarantine_of(table), without_id(batch, id_column))
 
     return publish_stream(updates, store, table, write, every)
 
@@ -65,7 +66,7 @@ def search_documents_stream(
         newer = materialize(newer_than(versions, updates, "mid"))
         write_document_changes(commit, batch.where("is_tag"), newer.select(schemas.MOVIE.names))
         commit.upsert(DOCUMENT_VERSIONS, newer.select("mid", *VERSION), ["mid"])
-        commit.append(quarantine_of(DOCUMENTS), updates.where(F.col("mid").isNull()))
+        commit.append(quarantine_of(DOCUMENTS), without_id(updates, "mid"))
 
     changes = stack(
         [tags.select("mid", "tag", F.lit(True).alias("is_tag")), movie_updates.withColumn("is_tag", F.lit(False))]
