@@ -22,7 +22,8 @@ def debiased_scores(ratings: DataFrame, penalty: float = 10.0, tolerance: float
     by least squares with ``penalty`` times the squared offsets. The best user offsets for given movie offsets
     are plain damped means. Putting these in leaves one linear equation per movie.
     """
-    votes = ratings.where(is_on_scale()).groupBy("uid", "mid").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
+    counted = ratings.where(is_on_scale())
+    votes = counted.groupBy("uid", "mid").agg(F.count("*").alias("n"), F.sum("score").alias("total"))
     n = F.col("n")
     with scratch_scope() as scope, rating_graph(votes) as graph:
         mean = graph.edges.agg(F.try_divide(F.sum("total"), F.sum(n))).first()[0] or 0.0
@@ -64,7 +65,7 @@ def reputation_weighted_scores(ratings: DataFrame, iterations: int = 10, benefit
 
 
 def copycat_accounts(ratings: DataFrame, min_overlap: float = 0.7, min_movies: int = 20) -> DataFrame:
-    """Pairs of accounts that rated nearly the same movies, with the movies in ``common`` and their Jaccard ``overlap``."""
+    """Pairs of accounts that rated nearly the same movies: how many in ``common``, and the Jaccard ``overlap``."""
     members = materialize(seen_movies(ratings).toDF("id", "feature"))
     return near_duplicate_sets(members, min_overlap, min_movies).toDF("uid_a", "uid_b", "common", "overlap")
 
@@ -93,7 +94,8 @@ def _conjugate_gradients(
         if not change:
             return state
         stride = size / curvature
-        state = state.withColumns({"solution": F.col("solution") + stride * direction, "residual": residual - stride * image})
+        state = state.withColumn("solution", F.col("solution") + stride * direction)
+        state = state.withColumn("residual", residual - stride * image)
         if change < tolerance:
             return state
         shrinkage = 1 + stride * (stride * square - 2 * cross) / size

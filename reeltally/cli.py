@@ -1,4 +1,4 @@
-"""The command line: ``python -m reeltally COMMAND STORE ...``. Master and cluster settings come from Spark's own configuration."""
+"""The command line: ``python -m reeltally COMMAND STORE ...``. Cluster settings come from Spark's configuration."""
 
 from __future__ import annotations
 
@@ -273,7 +273,8 @@ def _parser() -> argparse.ArgumentParser:
     watch, stream = command(_watch, "path"), command(_stream, "path")
     watch.add_argument("--kind", choices=LINE_FORMATS, default="rating")
     stream.add_argument("--job", required=True, choices=RATING_STREAMS)
-    for sub in (watch, stream, command(_stream_people, "path"), command(_stream_documents, "new_tags", "movie_updates")):
+    people, documents = command(_stream_people, "path"), command(_stream_documents, "new_tags", "movie_updates")
+    for sub in (watch, stream, people, documents):
         sub.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up and stop")
 
     command(_show, "table")

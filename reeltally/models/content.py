@@ -20,7 +20,7 @@ from reeltally.analytics.search import document_words
 from reeltally.functions.scores import HIGHEST, LOWEST, clip_to_scale, is_on_scale
 from reeltally.models.factors import SEED
 from reeltally.operators.frames import empty
-from reeltally.operators.joins import Lookup
+from reeltally.operators.joins import Lookup, shuffle_partitions
 from reeltally.sources.store import Store
 from reeltally.workspace import materialize
 
@@ -98,7 +98,7 @@ def cold_start_scores(
 
 
 def publish_topics(store: Store, movies: DataFrame, tags: DataFrame, k: int = 16, iterations: int = 12) -> None:
-    """Learn ``k`` themes by latent Dirichlet allocation; publish their leading ``words`` and each movie's ``share`` of each.
+    """Learn ``k`` themes by latent Dirichlet allocation; publish their ``words`` and each movie's ``share`` of each.
 
     A movie without any word of the vocabulary has no themes.
     """
@@ -111,14 +111,15 @@ def publish_topics(store: Store, movies: DataFrame, tags: DataFrame, k: int = 16
         else:
             # Every iteration reads every movie, so early ones need little damping.
             lda = LDA(k=k, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=SEED)
-            bags = bags.repartition(max(bags.rdd.getNumPartitions(), store.spark.sparkContext.defaultParallelism), "mid")
+            bags = bags.repartition(shuffle_partitions(store.spark), "mid")
             model = lda.fit(bags)
             words = F.transform("termIndices", lambda index: F.get(F.split(F.lit(" ".join(vocabulary)), " "), index))
             topics = model.describeTopics(8).select("topic", words.alias("words"))
             mixes = model.transform(bags).select("mid", vector_to_array("topicDistribution").alias("mix"))
             commit.save_model(TOPIC_MODEL, model)
         commit.replace(TOPICS, topics)
-        commit.replace(MOVIE_TOPICS, mixes.select("mid", F.posexplode("mix").alias("topic", "share")).where("share > 0"))
+        shares = mixes.select("mid", F.posexplode("mix").alias("topic", "share"))
+        commit.replace(MOVIE_TOPICS, shares.where(F.col("share") > 0))
 
 
 def _catalogue_features(movies: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ USER_SEGMENTS, SEGMENT_CENTRES = "user_segments", "segment_centres"
 def genre_mix(ratings: DataFrame, movies: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Per user, ``mix``: the share of each term, in their order, among the terms of the movies they rated."""
     counts = F.array([F.count_if(F.col("genre") == term) / F.count("*") for term in terms]).cast("array<double>")
-    return lookup_join(seen_movies(ratings), genre_members(movies, terms), "mid").groupBy("uid").agg(counts.alias("mix"))
+    seen_terms = lookup_join(seen_movies(ratings), genre_members(movies, terms), "mid")
+    return seen_terms.groupBy("uid").agg(counts.alias("mix"))
 
 
 def publish_segments(store: Store, ratings: DataFrame, movies: DataFrame, terms: Sequence[str], k: int = 8) -> None:
@@ -36,7 +37,8 @@ def publish_segments(store: Store, ratings: DataFrame, movies: DataFrame, terms:
             model = KMeans(k=k, predictionCol="segment", maxIter=40, tol=1e-3, seed=SEED).fit(users)
             sizes = model.summary.clusterSizes
             users = _fill(model.transform(users), unused=[s for s in range(k) if s >= len(sizes) or not sizes[s]])
-        shares = users.select("segment", F.explode(F.map_from_arrays(F.lit(list(terms)), "mix")).alias("genre", "share"))
+        share_by_term = F.map_from_arrays(F.lit(list(terms)).cast("array<string>"), "mix")
+        shares = users.select("segment", F.explode(share_by_term).alias("genre", "share"))
         centres = shares.groupBy("segment", "genre").agg(F.avg("share").alias("share"), F.count("*").alias("users"))
         commit.replace(USER_SEGMENTS, users.select("uid", "segment"))
         commit.replace(SEGMENT_CENTRES, centres)

@@ -31,7 +31,7 @@ PAIRS_PER_ROW = 4
 
 
 def cooccurrences(members: DataFrame, basket: Sequence[str], item: str, min_common: int) -> DataFrame:
-    """Items ``a`` < ``b`` with at least ``min_common`` baskets in ``common``, and the ``size_a`` and ``size_b`` of each.
+    """Items ``a`` < ``b`` with ``min_common`` baskets or more in ``common``, and their ``size_a`` and ``size_b``.
 
     ``members`` holds each basket and integer item once. It is read several times, so it should be a written table.
     """

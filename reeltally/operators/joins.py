@@ -8,6 +8,7 @@ lookup side is measured; it is broadcast if it fits the session's limit, and oth
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -83,6 +84,8 @@ class Lookup:
         key = [key] if isinstance(key, str) else list(key)
         if self.size <= broadcast_limit(facts.sparkSession):
             return facts.join(F.broadcast(self.rows), key, how)
+        # Finding the hot keys is a pass of its own, which must not repeat costly work.
+        facts = facts if _is_scan(facts) else materialize(facts)
         hot = HotKeys(facts, key)
         return hot.split(facts).join(hot.replicate(self.rows), [*key, SALT], how).drop(SALT)
 
@@ -119,18 +122,26 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     """
     spark, key = left.sparkSession, list(key)
     side = math.isqrt(rows_per_task(spark))
-    left_cuts = left.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_rows"))
-    right_cuts = right.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_columns"))
-    grid = Lookup.of(left_cuts.join(right_cuts, key))
+    left_cuts = left.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_row"))
+    right_cuts = right.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_column"))
+    large = Lookup.of(left_cuts.join(right_cuts, key).where(F.col("_row") * F.col("_column") > 1))
+    tile = [*key, "_row", "_column"]
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row goes to one of its side's cuts, and to every cut of the other side."""
         return (
-            grid.join(rows, key)
+            large.join(rows, key, "left")
+            .fillna({own: 1, other: 1})
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             # A fixed partition count stops adaptive execution from merging tiles whose input looks small.
-            .repartition(shuffle_partitions(spark), *key, "_rows", "_columns")
+            .repartition(shuffle_partitions(spark), *tile)
         )
 
-    tiles = in_tiles(left, "_rows", "_columns").join(in_tiles(right, "_columns", "_rows"), [*key, "_rows", "_columns"])
-    return tiles.drop("_rows", "_columns")
+    return in_tiles(left, "_row", "_column").join(in_tiles(right, "_column", "_row"), tile).drop("_row", "_column")
+
+
+def _is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` comes from stored tables by row-wise steps alone."""
+    steps = re.findall(r"^\W*(\w+)", rows._jdf.queryExecution().optimizedPlan().toString(), re.MULTILINE)
+    return set(steps) <= {"Relation", "LocalRelation", "Project", "Filter", "Generate", "Union"}

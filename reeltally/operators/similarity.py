@@ -64,7 +64,8 @@ def cosine_neighbours(vectors: DataFrame, threshold: float, k: int, accuracy: fl
             .where(F.col("rest") * F.col("reach") >= F.col("needed"))
             .select(probes.columns)
         )
-    promising = tiled_join(probes, partners, ["feature"]).where(F.col("rest") * F.col("partner_rest") >= F.col("needed"))
+    may_be_enough = F.col("rest") * F.col("partner_rest") >= F.col("needed")
+    promising = tiled_join(probes, partners, ["feature"]).where(may_be_enough)
     candidates = promising.select("a", "b")
     return best(candidates if first_tries is None else candidates.union(first_tries))
 
@@ -135,7 +136,7 @@ def _dot_products(candidates: DataFrame, vectors: DataFrame, sizes: Lookup) -> D
         pairs.withColumn("shorter", F.when(is_a_shorter, F.col("a")).otherwise(F.col("b")))
         .withColumn("longer", F.when(is_a_shorter, F.col("b")).otherwise(F.col("a")))
         .join(vectors.select(F.col("id").alias("shorter"), "feature", "weight"), "shorter")
-        .join(vectors.select(F.col("id").alias("longer"), "feature", F.col("weight").alias("other")), ["longer", "feature"])
+        .join(vectors.selectExpr("id AS longer", "feature", "weight AS other"), ["longer", "feature"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
     )

@@ -53,16 +53,15 @@ def write_document_changes(
     Returns these documents and the tags that were gained. A tag of a movie that has no document yet is kept
     for when the movie arrives.
     """
-    known, offered = commit.store.read(DOCUMENT_TAGS), distinct_tags(new_tags)
-    # Narrowing the stored tags to the offered ones first means that only these are shuffled.
-    repeated = known.join(offered, ["mid", "tag"], "left_semi")
+    store, offered = commit.store, distinct_tags(new_tags)
+    repeated = store.read_matching(DOCUMENT_TAGS, offered, ["mid", "tag"])
     gained = materialize(offered.join(repeated, ["mid", "tag"], "left_anti"))
 
-    records = commit.store.read(DOCUMENTS).drop("tags").join(gained.select("mid").distinct(), "mid", "left_semi")
+    records = store.read_matching(DOCUMENTS, gained, ["mid"]).drop("tags")
     if new_records is not None:
         records = records.join(new_records, "mid", "left_anti").unionByName(new_records)
     touched = Lookup.of(records)
-    their_tags = touched.select("mid").join(known.unionByName(gained), "mid", "left_semi")
+    their_tags = touched.select("mid").join(store.read(DOCUMENT_TAGS).unionByName(gained), "mid", "left_semi")
     changed = with_tags(touched.rows, their_tags)
     commit.upsert(DOCUMENTS, changed, ["mid"])
     commit.append(DOCUMENT_TAGS, gained)

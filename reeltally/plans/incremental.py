@@ -32,8 +32,7 @@ def merged_with_stored(
     store: Store, table: str, partial: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The new rows for the keys in ``partial``: ``merge`` applied to it and to the stored rows of these keys."""
-    stored = store.read(table, if_missing=partial.schema).join(partial, list(key), "left_semi")
-    return merge(stored.unionByName(partial))
+    return merge(store.read_matching(table, partial, key).unionByName(partial))
 
 
 def start_totals(commit: Commit, ratings: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Ready-made queries: each takes ``(spark, data_dir)``, runs one job or report on a site's tables and returns the result.
+"""Ready-made queries. Each takes ``(spark, data_dir)`` and returns the result of one job or report on a site.
 
 ``data_dir`` is a store or a folder of ``<table>.parquet`` files, and is only read. Queries that publish do so
 to a new store in the cluster's shared folder and return what they read back from it.

@@ -93,7 +93,8 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MOVIE_PAGES_SQL = f"""
 WITH {sql.CATALOGUE}, {sql.TOTALS}, {sql.TAG_LISTS}
-SELECT mid, name, coalesce(cnt, 0) AS cnt, avg, rank() OVER (ORDER BY totals.cnt DESC NULLS LAST) AS popularity_rank, tags
+SELECT mid, name, coalesce(cnt, 0) AS cnt, avg,
+       rank() OVER (ORDER BY totals.cnt DESC NULLS LAST) AS popularity_rank, tags
 FROM catalogue LEFT JOIN totals USING (mid) LEFT JOIN tag_lists USING (mid)
 """
 

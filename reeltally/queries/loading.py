@@ -154,7 +154,7 @@ LEFT JOIN (SELECT mid, string_agg(DISTINCT tag, '|' ORDER BY tag) AS tags FROM t
 
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movie's published count, average and tags after a full refresh that was stopped after loading and resumed."""
+    """Each movie's published count, average and tags from a full refresh that was stopped after loading and resumed."""
     site, store = Site.at(spark, data_dir), Store.scratch(spark)
     paths = _unpack(site)
     if GENRE_TERMS in site.store:

@@ -51,7 +51,8 @@ _WALK = """
 
 MOVIE_WALK_RANK_SQL = f"""
 WITH {sql.LIKES},
-state_0 AS (SELECT mid, count(*) AS fans, 1 / count(*) OVER () AS weight FROM likes GROUP BY mid), {_unrolled(_WALK, 10)}
+state_0 AS (SELECT mid, count(*) AS fans, 1 / count(*) OVER () AS weight FROM likes GROUP BY mid),
+{_unrolled(_WALK, 10)}
 FROM state_10
 """
 

@@ -44,7 +44,8 @@ def similar_movies_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEIGHBOUR_RECOMMENDATIONS_SQL = f"""
 WITH {sql.NEIGHBOURS}, {sql.LIKES}, scored AS (
-    SELECT uid, other_mid AS mid, sum(similarity) AS score FROM likes JOIN neighbours USING (mid) GROUP BY uid, other_mid)
+    SELECT uid, other_mid AS mid, sum(similarity) AS score
+    FROM likes JOIN neighbours USING (mid) GROUP BY uid, other_mid)
 SELECT uid, {sql.place("uid", "round(score, 9) DESC, mid")} AS pos, mid, score
 FROM scored ANTI JOIN seen USING (uid, mid) QUALIFY pos <= 10
 """

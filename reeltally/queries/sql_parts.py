@@ -75,7 +75,8 @@ MEMBERS = """members AS (
 CATALOGUE = f"""catalogue AS (
     FROM movies QUALIFY {place("mid", ", ".join(f"{name} DESC NULLS LAST" for name in MOVIE_FIELDS))} = 1)"""
 TAG_LISTS = """tag_lists AS (
-    SELECT mid, string_agg(DISTINCT tag, '|' ORDER BY tag) AS tags FROM movie_tags WHERE tag IS NOT NULL GROUP BY mid)"""
+    SELECT mid, string_agg(DISTINCT tag, '|' ORDER BY tag) AS tags
+    FROM movie_tags WHERE tag IS NOT NULL GROUP BY mid)"""
 FOLDED_TAGS = f"""folded AS (
     FROM (SELECT uid, mid, lower({trimmed("tag")}) AS tag, ts FROM movie_tags) WHERE tag <> '')"""
 ALL_RATINGS = """all_ratings AS (

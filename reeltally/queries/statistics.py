@@ -55,7 +55,8 @@ SELECT table_name, mid, yearmonth, genres, pos, cnt, avg FROM (
     UNION ALL BY NAME
     SELECT 'monthly' AS table_name, mid, {sql.month()} AS yearmonth, count(*) AS cnt FROM ratings GROUP BY ALL
     UNION ALL BY NAME SELECT 'averages' AS table_name, mid, avg FROM totals
-    UNION ALL BY NAME SELECT 'genre_top' AS table_name, genre AS genres, pos, mid, avg FROM ({sql.genre_top("ratings")}))
+    UNION ALL BY NAME
+    SELECT 'genre_top' AS table_name, genre AS genres, pos, mid, avg FROM ({sql.genre_top("ratings")}))
 """
 
 
@@ -77,7 +78,7 @@ SQL_OVER_VIEWS_SQL = MONTHLY_RATING_COUNTS_SQL
 
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly counts as a SQL user would ask for them, with the ``ratings`` view and the ``year_month`` function."""
+    """The monthly counts as a SQL user gets them, from the ``ratings`` view and the ``year_month`` function."""
     register_views(Site.at(spark, data_dir).ratings)
     return spark.sql("SELECT mid, count(*) AS count, year_month(ts) AS yearmonth FROM ratings GROUP BY ALL")
 

@@ -9,7 +9,6 @@ from reeltally.analytics.genres import genre_ranking
 from reeltally.analytics.statistics import average_scores
 from reeltally.analytics.users import seen_movies
 from reeltally.operators.cooccurrence import cooccurrences
-from reeltally.operators.frames import concurrently
 from reeltally.operators.graphs import both_ways
 from reeltally.operators.joins import Lookup, lookup_join, rows_per_task, shuffle_partitions
 from reeltally.operators.ranking import number_rows, top_k
@@ -39,7 +38,7 @@ def first_unseen(requests: DataFrame, ranked: DataFrame, list_key: str, seen: Da
 
 def genre_picks(members: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-rated movies that each user has not rated, from the genre of which they have seen most."""
-    seen, genres = concurrently(ratings.sparkSession, [lambda: materialize(seen_movies(ratings)), lambda: Lookup.of(members)])
+    seen, genres = materialize(seen_movies(ratings)), Lookup.of(members)
     tastes = genres.join(seen, "mid").groupBy("uid", "genre").agg(F.count("*").alias("seen"))
     favourites = materialize(top_k(tastes, ["uid"], [F.desc("seen"), "genre"], 1).drop("pos"))
     charts = genre_ranking(genres.rows, average_scores(ratings)).drop("genre_size")

@@ -87,7 +87,9 @@ def good_rows(checked: DataFrame) -> DataFrame:
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The refused lines as they were delivered, for the supplier to repair."""
-    return checked.where(F.col("reason").isNotNull()).select("source_file", "raw_line", "reason")
+    # A filter would be pushed below the parse and split each line again for every field that it looks at.
+    reason = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason")))
+    return checked.select("source_file", "raw_line", reason.alias("reason"))
 
 
 def _parse(text: Column, data_type: DataType) -> Column:

@@ -58,7 +58,8 @@ def field_report(docs: DataFrame) -> DataFrame:
         with_fields(docs)
         .withColumn("name", F.explode_outer(names))
         .select(unmarked("name").alias("field"), value_of(F.col("name")).alias("value"), "names")
-        .groupBy("field", F.when(F.col("names").isNull(), "unreadable").otherwise(kind_of(F.col("value"))).alias("kind"))
+        .withColumn("kind", F.when(F.col("names").isNull(), "unreadable").otherwise(kind_of(F.col("value"))))
+        .groupBy("field", "kind")
         .agg(F.count("*").alias("docs"))
     )
     total = counts.where(F.col("field").isNull()).agg(F.sum("docs")).scalar()

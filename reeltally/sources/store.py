@@ -30,8 +30,9 @@ from reeltally.operators.ranking import top_k
 from reeltally.sources.files import Files, FreshFolder
 from reeltally.workspace import scratch_folder, scratch_scope
 
-# Upserts are stored beside the rows that they override. This many are then folded together.
+# Each upsert and each append adds a folder to its table. At these numbers, folders are merged.
 MOST_CHANGE_SETS = 8
+MOST_APPENDS = 32
 
 _SECTION = "section"
 _publishing = threading.Lock()
@@ -111,6 +112,16 @@ class Store:
             return empty(self.spark, if_missing)
         return self._rows(self._table(name))
 
+    def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows whose ``key`` occurs in ``rows``. A missing table gives none, in the schema of ``rows``.
+
+        The table is narrowed to these keys as it is read, before its upserts are applied.
+        """
+        if name not in self:
+            return empty(self.spark, rows.schema)
+        keys = rows.select(*key).distinct()
+        return self._rows(self._table(name), narrow=lambda stored: stored.join(keys, list(key), "left_semi"))
+
     def read_sections(self, name: str, values: Iterable[int | None]) -> DataFrame:
         """Some sections of a table written by ``Commit.replace_sections``, without opening the others."""
         table, wanted = self._table(name), {_section_name(value) for value in values}
@@ -128,7 +139,7 @@ class Store:
             buckets = sorted({zlib.crc32(str(value).encode()) % table.buckets for value in values})
             folders = [f"{folder}/by_{column}/{_section_name(b)}" for folder in table.folders for b in buckets]
             folders = [folder for folder in folders if self._files.exists(self._path(folder))]
-        return self._rows(table, folders).where(F.col(column).isin(values))
+        return self._rows(table, folders, lambda stored: stored.where(F.col(column).isin(values)))
 
     def mark(self, name: str, default: Any = None) -> Any:
         return self._latest().marks.get(name, default)
@@ -229,12 +240,17 @@ class Store:
         reader = self.spark.read.options(**self.options, recursiveFileLookup=bool(table.lookup_by))
         return reader.load([self._path(folder) for folder in folders], table.format, schema)
 
-    def _rows(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+    def _rows(
+        self,
+        table: Table,
+        folders: Sequence[str] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored,
+    ) -> DataFrame:
         if folders is None:
             first_copy = f"/by_{table.lookup_by[0]}" if table.lookup_by else ""
             folders = [folder + first_copy for folder in table.folders]
-        rows = self._load(table, folders)
-        return _overridden(rows, self._changes(table), table.key) if table.changes else rows
+        rows = narrow(self._load(table, folders))
+        return _overridden(rows, narrow(self._changes(table)), table.key) if table.changes else rows
 
     def _changes(self, table: Table) -> DataFrame:
         schema = table.schema.add("_removed", BooleanType()).add("_change", IntegerType())
@@ -260,11 +276,18 @@ class Commit:
         self._set(name, self._with_rows(name, self._new_table(rows, lookup_by), rows))
 
     def append(self, name: str, rows: DataFrame, lookup_by: Sequence[str] = ()) -> None:
-        """Add rows without touching earlier ones. A missing table is created, prepared for ``lookup_by``."""
+        """Add rows and keep all earlier ones. A missing table is created, prepared for ``lookup_by``."""
         table = self.store._find(name) or self._new_table(rows, lookup_by)
         if table.key:
             raise ValueError(f"{name} holds one row per {table.key}; upsert into it")
-        self._set(name, self._with_rows(name, table, _as_stored(rows, table)))
+        rows = _as_stored(rows, table)
+        if len(table.folders) >= MOST_APPENDS:
+            # A folder is rewritten only into one of twice its size, so each row is copied a few times at most.
+            sizes = [self.store._size([folder]) for folder in table.folders]
+            kept = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes))
+            rows = self.store._rows(replace(table, folders=table.folders[kept:])).union(rows)
+            table = replace(table, folders=table.folders[:kept])
+        self._set(name, self._with_rows(name, table, rows))
 
     def upsert(
         self,

@@ -30,13 +30,14 @@ def recent_ratings_stream(store: Store, feed: DataFrame, k: int = 10, every: str
 
     def write(commit: Commit, batch: DataFrame) -> None:
         if RECENT_RATINGS in store:
-            lists = store.read(RECENT_RATINGS).join(batch.select("uid").distinct(), "uid", "left_semi")
+            lists = store.read_matching(RECENT_RATINGS, batch, ["uid"])
             batch = batch.unionByName(list_rows(lists, "movies").drop("pos"))
         per_movie = top_k(batch, ["uid", "mid"], newest_first, 1).drop("pos")
         lists = top_k(per_movie, ["uid"], newest_first, k).groupBy("uid").agg(ordered_list(*fields).alias("movies"))
         commit.upsert(RECENT_RATINGS, lists, ["uid"], lookup_by=["uid"])
 
-    return publish_stream(feed.where(F.col("ts").isNotNull()).select("uid", *fields), store, RECENT_RATINGS, write, every)
+    timed = feed.where(F.col("ts").isNotNull()).select("uid", *fields)
+    return publish_stream(timed, store, RECENT_RATINGS, write, every)
 
 
 def sessions_stream(store: Store, feed: DataFrame, gap: int = 1800, every: str | None = None) -> StreamingQuery:

@@ -36,7 +36,8 @@ def load_stream(
 
 def start_versioned(commit: Commit, table: str, documents: DataFrame) -> None:
     """Publish the documents that ``upsert_stream`` starts from. They have no version, so any update is newer."""
-    commit.replace(table, documents.withColumns({"batch_no": F.lit(None).cast("int"), "seq": F.lit(None).cast("long")}))
+    no_version = {"batch_no": F.lit(None).cast("int"), "seq": F.lit(None).cast("long")}
+    commit.replace(table, documents.withColumns(no_version))
 
 
 def upsert_stream(
@@ -45,8 +46,7 @@ def upsert_stream(
     """Replace documents by id, storing ``batch_no`` and ``seq`` with each so that a stale update is ignored."""
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        stored = store.read(table, if_missing=batch.schema)
-        commit.upsert(table, newer_than(stored, batch, id_column), [id_column])
+        commit.upsert(table, newer_than_stored(store, table, batch, id_column), [id_column])
         commit.append(quarantine_of(table), without_id(batch, id_column))
 
     return publish_stream(updates, store, table, write, every)
@@ -62,8 +62,7 @@ def search_documents_stream(
 
     def write(commit: Commit, batch: DataFrame) -> None:
         updates = batch.where(~F.col("is_tag")).select(movie_updates.columns)
-        versions = store.read(DOCUMENT_VERSIONS, if_missing=updates.select("mid", *VERSION).schema)
-        newer = materialize(newer_than(versions, updates, "mid"))
+        newer = materialize(newer_than_stored(store, DOCUMENT_VERSIONS, updates, "mid"))
         write_document_changes(commit, batch.where("is_tag"), newer.select(schemas.MOVIE.names))
         commit.upsert(DOCUMENT_VERSIONS, newer.select("mid", *VERSION), ["mid"])
         commit.append(quarantine_of(DOCUMENTS), without_id(updates, "mid"))
@@ -74,9 +73,9 @@ def search_documents_stream(
     return publish_stream(changes, store, DOCUMENTS, write, every)
 
 
-def newer_than(stored: DataFrame, updates: DataFrame, id_column: str) -> DataFrame:
+def newer_than_stored(store: Store, table: str, updates: DataFrame, id_column: str) -> DataFrame:
     """The newest update of each id, unless the stored version is at least as new."""
     newest = greatest_per_key(updates.where(F.col(id_column).isNotNull()), [id_column], VERSION)
-    held = stored.join(updates.select(id_column).distinct(), id_column, "left_semi")
+    held = store.read_matching(table, updates, [id_column])
     compared = newest.join(held.select(id_column, F.struct(*VERSION).alias("held")), id_column, "left")
     return compared.where(F.col("held").isNull() | (F.col("held") < F.struct(*VERSION))).drop("held")

@@ -114,8 +114,7 @@ def trending_stream(
 
     def write(commit: Commit, changed: DataFrame) -> None:
         if TRENDING_LISTS in store:
-            touched = changed.select("window_start").distinct()
-            listed = list_rows(store.read(TRENDING_LISTS).join(touched, "window_start"), "movies").drop("pos")
+            listed = list_rows(store.read_matching(TRENDING_LISTS, changed, ["window_start"]), "movies").drop("pos")
             changed = listed.unionByName(changed).groupBy("window_start", "mid").agg(F.max("cnt").alias("cnt"))
         best = top_k(changed, ["window_start"], [F.desc("cnt"), "mid"], k)
         lists = best.groupBy("window_start").agg(ordered_list("mid", "cnt").alias("movies"))

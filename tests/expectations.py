@@ -80,7 +80,8 @@ def approx_activity_quantiles(db):
 
 
 def approx_frequent_tags(db):
-    exact = f"""SELECT year({sql.moment()}) AS tag_year, tag, count(*) AS n, sum(count(*)) OVER (PARTITION BY tag_year) AS t
+    exact = f"""SELECT year({sql.moment()}) AS tag_year, tag, count(*) AS n,
+                       sum(count(*)) OVER (PARTITION BY tag_year) AS t
                 FROM folded WHERE ts IS NOT NULL GROUP BY tag_year, tag"""
     compared = _rows(db, f"SELECT uses, total, n, t FROM result FULL JOIN ({exact}) USING (tag_year, tag)")
     for uses, total, true_uses, true_total in compared:
@@ -193,9 +194,11 @@ def learned_similar_movies(db):
     eligible = "SELECT mid FROM seen SEMI JOIN movies USING (mid) GROUP BY mid HAVING count(*) >= 20"
     related = f"""SELECT DISTINCT a.mid, b.mid AS other_mid FROM members a JOIN members b USING (genre)
                   WHERE a.mid <> b.mid AND a.mid IN ({eligible}) AND b.mid IN ({eligible})"""
-    _assert_lists(db, "mid", "other_mid", "similarity", f"SELECT mid, least(10, count(*) OVER () - 1) FROM ({eligible})")
+    lengths = f"SELECT mid, least(10, count(*) OVER () - 1) FROM ({eligible})"
+    _assert_lists(db, "mid", "other_mid", "similarity", lengths)
     assert not _rows(db, f"FROM result WHERE other_mid = mid OR other_mid NOT IN ({eligible}) OR abs(similarity) > 1")
-    _assert_same(db, "FROM result WHERE same_genre IS NOT FALSE", f"FROM result SEMI JOIN ({related}) USING (mid, other_mid)")
+    flagged = "FROM result WHERE same_genre IS NOT FALSE"
+    _assert_same(db, flagged, f"FROM result SEMI JOIN ({related}) USING (mid, other_mid)")
     if (movies := len(_rows(db, eligible))) >= 100:
         by_chance = _row(db, f"SELECT count(*) FROM ({related})")[0] / (movies * (movies - 1))
         assert _row(db, "SELECT avg(same_genre::INT) FROM result")[0] >= 1.5 * by_chance
@@ -258,7 +261,8 @@ def tag_topics(db):
         # Genres were no input, yet movies with the same main theme should share one far more often than others do.
         pairs = """SELECT a.topic = b.topic AS same_theme, list_has_any(a.terms, b.terms)::INT AS same_genre
                    FROM main a JOIN main b ON a.mid < b.mid"""
-        main = "SELECT mid, arg_max(topic, share) AS topic, list(DISTINCT genre) AS terms FROM result JOIN members USING (mid)"
+        main = """SELECT mid, arg_max(topic, share) AS topic, list(DISTINCT genre) AS terms
+                  FROM result JOIN members USING (mid)"""
         within, overall = _row(
             db,
             f"""WITH main AS ({main} GROUP BY mid)

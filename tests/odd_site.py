@@ -132,7 +132,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         return result + result[-9:]
 
     number = (NUMBERS + ["10", "11", "1700000000"], NOT_INTEGERS)
-    texts = [([text for text in values if text is not None and "\n" not in text], []) for values in FIELD_VALUES.values()]
+    texts = [([t for t in values if t is not None and "\n" not in t], []) for values in FIELD_VALUES.values()]
     ratings = [(skewed(UIDS), skewed(MIDS[:-2]), pick(SCORES), past_time()) for _ in range(2200)]
     ratings += [(uid, mid, 5.0, past_time()) for uid in range(900, 912) for mid in MIDS[uid % 3 : 22 + uid % 2]]
     feed = delivered(lambda batch: (skewed(UIDS + [555]), skewed(MIDS + [999]), pick(SCORES), feed_time(batch)), 500)

@@ -25,7 +25,8 @@ def test_a_day_at_the_command_line(spark, store, tmp_path, run):
     assert "Science" in run("show", "genre_top_k")
 
     feed = str(tmp_path / "feed")
-    table(spark, "seq long, batch_no int, uid long, mid long, score double, ts int", [(1, 1, 4, 5, 2.0, 9)]).write.parquet(feed)
+    narrow_times = "seq long, batch_no int, uid long, mid long, score double, ts int"
+    table(spark, narrow_times, [(1, 1, 4, 5, 2.0, 9)]).write.parquet(feed)
     merge = ("merge", feed, "--into", "current_votes", "--batch-id", "week-1")
     assert (run(*merge), run(*merge)) == ("merged\n", "already merged\n")
     run("compact", "current_votes")
@@ -44,7 +45,8 @@ def test_tables_move_in_and_out_through_other_data_sources(spark, store, tmp_pat
 
 
 def test_documents_written_by_a_batch_can_be_carried_on_by_a_stream(spark, store, tmp_path, run):
-    table(spark, schemas.PERSON, [(1, "a", "x"), (2, "b", "y"), (None, "c", "z")]).write.parquet(str(tmp_path / "batch"))
+    batch = [(1, "a", "x"), (2, "b", "y"), (None, "c", "z")]
+    table(spark, schemas.PERSON, batch).write.parquet(str(tmp_path / "batch"))
     updates = [(1, 1, 2, "b", None), (2, 1, None, "d", None)]
     table(spark, schemas.change_of(schemas.PERSON), updates).write.parquet(str(tmp_path / "inbox"))
     run("upsert", "people", tmp_path / "batch", "--id", "id")

@@ -115,7 +115,8 @@ def test_refreshing_documents_writes_only_those_that_gain_a_tag(spark, refreshed
     rebuild_documents(refreshed, store)
     built = set(store.read(DOCUMENTS).inputFiles())
     new = table(spark, "mid long, tag string", [(1, "Classic|heist"), (2, "so 'long'"), (3, ""), (4, None), (9, "x")])
-    assert rows_of(refresh_documents(store, new)) == [(1, "Classic|heist", "Classic|Classic|heist|heist", 1), (3, None, "", 1)]
+    changes = [(1, "Classic|heist", "Classic|Classic|heist|heist", 1), (3, None, "", 1)]
+    assert rows_of(refresh_documents(store, new)) == changes
     assert refresh_documents(store, new).isEmpty()
     documents = store.read(DOCUMENTS)
     assert [tags for _, tags in rows_of(documents.select("mid", "tags"))][1:] == ["so 'long'", "", None, None]

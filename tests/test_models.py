@@ -30,7 +30,8 @@ def test_the_rating_model_finds_two_camps_that_averages_cannot_see(any_spark, tm
     held_out, training = votes[:200], votes[200:] + [(BIG, 0, float("nan"), 0), (5, 5, 99.0, None)]
     store = Store(any_spark, str(tmp_path))
     train_rating_model(store, table(any_spark, schemas.RATING, training))
-    predictions = RatingModel.load(store).predict(table(any_spark, schemas.RATING, [*held_out, (5, 5, 3.0, 0)])).collect()
+    asked = table(any_spark, schemas.RATING, [*held_out, (5, 5, 3.0, 0)])
+    predictions = RatingModel.load(store).predict(asked).collect()
     assert len(predictions) == 200
     assert max(abs(row.predicted - row.score) for row in predictions) < 1
 
@@ -79,11 +80,13 @@ def test_genres_are_learned_from_the_end_of_long_plots_and_never_from_held_out_l
     records += [{"mid": mid, "name": "decoy " * 9, "genres": "Western"} for mid in range(101, 140, 2)] + [{"mid": 99}]
     tags = table(spark, schemas.TAG, [(1, mid, "Ghost!", 0) for mid in range(99, 140, 2)])
     found = content.predict_genres(catalogue(spark, records), tags, terms, F.col("mid") >= 36)
-    assert sorted(found.collect()) == [(mid, mid != 99, terms[camp(mid)]) for mid in (*range(36, 40), *range(99, 140, 2))]
+    wanted = [*range(36, 40), *range(99, 140, 2)]
+    assert sorted(found.collect()) == [(mid, mid != 99, terms[camp(mid)]) for mid in wanted]
 
 
 def test_cold_start_scores_follow_the_director_and_ignore_the_movie_s_own_votes(spark):
-    movies = catalogue(spark, [{"mid": mid, "directors": ["Ace", "Hack"][camp(mid)]} for mid in range(44)] + [{"mid": 50}])
+    records = [{"mid": mid, "directors": ["Ace", "Hack"][camp(mid)]} for mid in range(44)]
+    movies = catalogue(spark, [*records, {"mid": 50}])
     votes = [(uid, mid, [4.5, 1.5][camp(mid + (mid >= 40))], 0) for mid in range(42) for uid in range(5)]
     found = content.cold_start_scores(movies, table(spark, schemas.RATING, votes), F.col("mid") >= 40)
     assert dict(found.select("mid", "predicted").collect()) == pytest.approx(

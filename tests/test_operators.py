@@ -71,7 +71,8 @@ def test_cooccurrences_equal_counting_every_pair(any_spark, min_common):
     baskets = [rng.sample(items, rng.randrange(1, 12)) for _ in range(80)] + [items] * 4 + [items[:5]] * 30
     sizes = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    members = table(any_spark, "uid long, mid long", [(uid, mid) for uid, basket in enumerate(baskets) for mid in basket])
+    rows = [(uid, mid) for uid, basket in enumerate(baskets) for mid in basket]
+    members = table(any_spark, "uid long, mid long", rows)
     found = cooccurrences(members, ["uid"], "mid", min_common).select("a", "b", "common", "size_a", "size_b")
     assert_same_rows(found, [(a, b, n, sizes[a], sizes[b]) for (a, b), n in pairs.items() if n >= min_common])
 

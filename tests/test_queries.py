@@ -1,4 +1,4 @@
-"""Every ready-made query on three sites: a realistic sample, a hostile one treated as if it were large, and an empty one."""
+"""Every ready-made query on three sites: a realistic sample, a hostile one treated as if large, and an empty one."""
 
 from concurrent.futures import ThreadPoolExecutor
 

@@ -65,7 +65,7 @@ def test_a_logged_step_runs_once_even_from_a_new_process(spark, store):
     assert store.read("people").count() == 2
 
 
-@pytest.mark.parametrize("base_rows", [0, 30_000], ids=["changes outgrow the table", "changes stay small"])
+@pytest.mark.parametrize("base_rows", [3, 30_000], ids=["changes outgrow the table", "changes stay small"])
 def test_upserts_and_removals_match_a_dictionary_across_compactions(spark, store, monkeypatch, base_rows):
     monkeypatch.setattr(store_module, "MOST_CHANGE_SETS", 2)
     rng = random.Random(3)
@@ -82,6 +82,18 @@ def test_upserts_and_removals_match_a_dictionary_across_compactions(spark, store
     assert dict(store.read("people").collect()) == expected
     assert_same_rows(store.lookup("people", "id", range(9)), [row for row in expected.items() if row[0] in range(9)])
     assert len({file.rpartition("/")[0] for file in files if "/changes-" in file}) <= 2
+    assert (first_files <= set(files)) == (base_rows > 3)
+
+
+def test_many_small_appends_are_merged_without_rewriting_a_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_APPENDS", 3)
+    first_files = set(store.publish("numbers", spark.range(50_000)).inputFiles())
+    for _ in range(6):
+        with store.commit() as commit:
+            commit.append("numbers", spark.range(2))
+    files = store.read("numbers").inputFiles()
+    assert store.read("numbers").count() == 50_012
+    assert len({file.rpartition("/")[0] for file in files}) <= 3
     assert first_files <= set(files)
 
 

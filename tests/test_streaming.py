@@ -93,14 +93,16 @@ def test_a_movie_can_leave_a_genre_list_and_return(spark, store):
 def test_late_ratings_join_and_extend_sessions(spark, store):
     arrivals = [[(1, 7, 0), (1, 8, 3600), (1, 7, 5401), (2, 7, 1800)], [(1, 7, 1800)], [(1, 9, -1800), (1, 9, None)]]
     replay(partial(activity.sessions_stream, store), waves(spark, "uid long, mid long, ts int", *arrivals))
-    assert rows_of(store.read(activity.SESSIONS)) == [(1, -1800, 3600, 4, 3), (1, 5401, 5401, 1, 1), (2, 1800, 1800, 1, 1)]
+    expected = [(1, -1800, 3600, 4, 3), (1, 5401, 5401, 1, 1), (2, 1800, 1800, 1, 1)]
+    assert rows_of(store.read(activity.SESSIONS)) == expected
 
 
 def test_a_late_rating_takes_the_place_its_time_gives_it(spark, store):
     first = [(1, 1, 1, 7, 1.0, 10), (2, 1, 1, 8, 2.0, 30), (3, 1, 1, 9, 3.0, 50)]
     second = [(4, 2, 1, 7, None, 40), (5, 2, 1, 9, 5.0, 20)]
     replay(partial(activity.recent_ratings_stream, store, k=2), waves(spark, FEED, first, second))
-    assert rows_of(list_rows(store.read(activity.RECENT_RATINGS), "movies")) == [(1, 1, 9, 3.0, 50, 3), (1, 2, 7, None, 40, 4)]
+    lists = list_rows(store.read(activity.RECENT_RATINGS), "movies")
+    assert rows_of(lists) == [(1, 1, 9, 3.0, 50, 3), (1, 2, 7, None, 40, 4)]
 
 
 def test_a_tag_waits_for_its_movie_and_a_stale_record_is_ignored(spark, store):
@@ -111,7 +113,11 @@ def test_a_tag_waits_for_its_movie_and_a_stale_record_is_ignored(spark, store):
         write_documents(commit, table(spark, schemas.MOVIE, []), table(spark, schemas.TAG, []))
     tags = waves(spark, "mid long, tag string", [(7, "early"), (8, "orphan")], [], [(7, "after")])
     updates = waves(
-        spark, schemas.change_of(schemas.MOVIE), [record(1, None, "no id")], [record(3, 7, "new")], [record(2, 7, "old")]
+        spark,
+        schemas.change_of(schemas.MOVIE),
+        [record(1, None, "no id")],
+        [record(3, 7, "new")],
+        [record(2, 7, "old")],
     )
     replay(partial(ingest.search_documents_stream, store), tags, updates)
     assert rows_of(store.read(DOCUMENTS).select("mid", "name", "tags")) == [(7, "new", "after|early")]
