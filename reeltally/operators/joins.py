@@ -34,6 +34,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.reeltally.rowsPerTask", "1000000"))
 
 
+def tile_side(spark: SparkSession) -> int:
+    """How many rows one task may pair with as many others."""
+    return math.isqrt(rows_per_task(spark))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -49,8 +54,13 @@ class HotKeys:
         self._shares = F.broadcast(materialize(hottest))
 
     def split(self, facts: DataFrame) -> DataFrame:
-        """Deal each fact to one share of its key. The salt depends on the row alone, so retries agree."""
-        return self._salted(facts, F.pmod(F.xxhash64(*facts.columns), self._share_count()).cast("int"))
+        """Deal each fact of a stored table to one share of its key.
+
+        The salt depends on the row and on the file split that it is read from. That separates even exact
+        copies, and a retried task deals the same way again.
+        """
+        salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), self._share_count())
+        return self._salted(facts, salt.cast("int"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each lookup row to every share of its key."""
@@ -121,7 +131,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     cluster. Both sides are read twice, so they should be written tables.
     """
     spark, key = left.sparkSession, list(key)
-    side = math.isqrt(rows_per_task(spark))
+    side = tile_side(spark)
     left_cuts = left.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_row"))
     right_cuts = right.groupBy(key).agg(F.ceil(F.count("*") / side).alias("_column"))
     large = Lookup.of(left_cuts.join(right_cuts, key).where(F.col("_row") * F.col("_column") > 1))

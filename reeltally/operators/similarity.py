@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.scores import highest_first
 from reeltally.operators.graphs import both_ways
-from reeltally.operators.joins import Lookup, lookup_join, rows_per_task, tiled_join
-from reeltally.operators.ranking import running_total, top_k
+from reeltally.operators.joins import Lookup, lookup_join, rows_per_task, tile_side, tiled_join
+from reeltally.operators.ranking import number_rows, running_total, top_k
 from reeltally.workspace import materialize
 
 # Bounds are compared with this much room, so that rounding cannot lose a pair that sits right on one.
@@ -50,7 +50,7 @@ def cosine_neighbours(vectors: DataFrame, threshold: float, k: int, accuracy: fl
 
     probes = postings.select("feature", F.col("id").alias("a"), "rest", F.lit(threshold - _ROUNDING).alias("needed"))
     partners = postings.select("feature", F.col("id").alias("b"), F.col("rest").alias("partner_rest"))
-    crowd_size = max(k + 1, math.isqrt(rows_per_task(vectors.sparkSession)))
+    crowd_size = max(k + 1, tile_side(vectors.sparkSession))
     crowded = postings.groupBy("feature").count().where(F.col("count") > crowd_size)
     first_tries = None
     if not crowded.isEmpty():
@@ -89,6 +89,7 @@ def near_duplicate_sets(members: DataFrame, threshold: float, min_size: int, mis
     elements = sizes.join(members, "id")
 
     buckets = materialize(_minhash_buckets(elements, *_banding(originals.rows.count(), threshold, miss_rate)))
+    buckets = _without_crowds(buckets, elements, threshold)
     candidates = tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
     is_possible = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * (threshold - _ROUNDING)
     counted = _dot_products(candidates.where(is_possible), members.withColumn("weight", F.lit(1)), sizes)
@@ -125,6 +126,24 @@ def _minhash_buckets(elements: DataFrame, bands: int, width: int) -> DataFrame:
     )
 
 
+def _without_crowds(buckets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """Give the sets of crowded buckets one bucket for each of their rarest elements instead.
+
+    A crowd forms around a popular core that its sets share. But two sets that reach the threshold also share
+    one of the rarest ``1 - threshold`` of their elements, so this loses no pair.
+    """
+    crowded = buckets.groupBy("bucket").count().where(F.col("count") > tile_side(buckets.sparkSession))
+    if crowded.isEmpty():
+        return buckets
+    crowds = Lookup.of(crowded)
+    theirs = materialize(lookup_join(elements, crowds.join(buckets, "bucket").select("id").distinct(), "id"))
+    with_frequency = lookup_join(theirs, theirs.groupBy("feature").count(), "feature")
+    is_rare = F.col("pos") <= F.col("size") * (1 - threshold + _ROUNDING) + 1
+    rarest = number_rows(with_frequency, ["id"], ["count", "feature"]).where(is_rare)
+    regrouped = rarest.select(F.xxhash64("feature"), "id", "size")
+    return materialize(crowds.join(buckets, "bucket", "left_anti").union(regrouped))
+
+
 def _dot_products(candidates: DataFrame, vectors: DataFrame, sizes: Lookup) -> DataFrame:
     """The ``product`` and sizes of each distinct pair ``a`` < ``b``, by looking the shorter vector up in the longer."""
     pairs = candidates.where(F.col("a") != F.col("b"))
@@ -132,10 +151,10 @@ def _dot_products(candidates: DataFrame, vectors: DataFrame, sizes: Lookup) -> D
     for end in "ab":
         pairs = sizes.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}")).join(pairs, end)
     is_a_shorter = F.col("size_a") <= F.col("size_b")
+    pairs = pairs.withColumn("shorter", F.when(is_a_shorter, F.col("a")).otherwise(F.col("b")))
+    pairs = pairs.withColumn("longer", F.when(is_a_shorter, F.col("b")).otherwise(F.col("a")))
     return (
-        pairs.withColumn("shorter", F.when(is_a_shorter, F.col("a")).otherwise(F.col("b")))
-        .withColumn("longer", F.when(is_a_shorter, F.col("b")).otherwise(F.col("a")))
-        .join(vectors.select(F.col("id").alias("shorter"), "feature", "weight"), "shorter")
+        lookup_join(vectors.selectExpr("id AS shorter", "feature", "weight"), pairs, "shorter")
         .join(vectors.selectExpr("id AS longer", "feature", "weight AS other"), ["longer", "feature"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.sum(F.col("weight") * F.col("other")).alias("product"))

@@ -33,6 +33,12 @@ def test_salting_cuts_a_hot_key_into_shares_of_bounded_size(large_spark):
     assert {salt for key, salt in shares if key != -1} == {0}
 
 
+def test_salting_separates_exact_copies(large_spark):
+    facts = large_spark.range(0, 3000, 1, 60).selectExpr("7 AS key")
+    shares = Counter(row[SALT] for row in HotKeys(facts, ["key"]).split(facts).collect())
+    assert max(shares.values()) <= 300
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     spark = session_like(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
     facts = spark.range(10**5)
@@ -115,13 +121,15 @@ def test_near_duplicate_sets_find_all_copies_and_their_relatives(any_spark):
     rng = random.Random(4)
     sets = [set(rng.sample(range(300), rng.randrange(5, 40))) for _ in range(40)] + [set(range(300))]
     sets += [set(range(30))] * 12 + [set(range(1, 31))] * 3 + [set(range(19))] * 2
+    # A crowd around one core, in which each set is close enough only to the two before and after it.
+    sets += [set(range(500, 522)) | set(range(600 + 2 * i, 606 + 2 * i)) for i in range(60)]
     expected = [
         (a, b, len(x & y), len(x & y) / len(x | y))
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if min(len(x), len(y)) >= 20 and len(x & y) / len(x | y) >= 0.7
     ]
     members = table(any_spark, "id long, feature long", [(i, x) for i, elements in enumerate(sets) for x in elements])
-    assert len(expected) == math.comb(15, 2)
+    assert len(expected) == math.comb(15, 2) + 59 + 58
     assert_same_rows(near_duplicate_sets(members, 0.7, 20), expected)
 
 
