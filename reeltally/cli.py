@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegralType
 
@@ -131,7 +132,7 @@ def _show(store: Store, args: Namespace) -> DataFrame:
 
 def _lookup(store: Store, args: Namespace) -> DataFrame:
     """Show the rows of a few keys."""
-    is_integer = isinstance(store.schema(args.table)[args.column].dataType, IntegralType)
+    is_integer = isinstance(store.table(args.table).schema[args.column].dataType, IntegralType)
     return store.lookup(args.table, args.column, map(int if is_integer else str, args.keys))
 
 
@@ -156,12 +157,13 @@ def _query(store: Store, args: Namespace) -> DataFrame:
 def _import(store: Store, args: Namespace) -> None:
     """Replace the stored movies, ratings or tags from any Spark data source."""
     layout = LINE_FORMATS[args.kind]
-    store.publish(layout.table, _external(args).read(store.spark, layout.schema), layout.lookup_by)
+    rows = _external(args).read(store.spark, layout.schema)
+    store.publish(layout.table, rows.select(F.lit(args.source).alias("source_file"), "*"), layout.lookup_by)
 
 
 def _export(store: Store, args: Namespace) -> None:
     """Write a table to any Spark data source."""
-    _external(args).write(store.read(args.table), args.append)
+    _external(args).write(store.read(args.table), args.mode)
 
 
 def _compact(store: Store, args: Namespace) -> None:
@@ -283,7 +285,7 @@ def _parser() -> argparse.ArgumentParser:
 
     into_store, out_of_store = command(_import), command(_export, "table")
     into_store.add_argument("kind", choices=LINE_FORMATS)
-    out_of_store.add_argument("--append", action="store_true", help="add to a target that exists")
+    out_of_store.add_argument("--mode", choices=["error", "append", "overwrite"], default="error")
     for sub in (into_store, out_of_store):
         sub.add_argument("source", help="a Spark data source, such as json, jdbc, mongodb or es")
         sub.add_argument("options", nargs="+", type=_option, metavar="NAME=VALUE")

@@ -48,7 +48,7 @@ SCAN_COLLECTION_SQL = "SELECT uid, mid, score, ts FROM ratings"
 
 def scan_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ratings as the jobs read them from a store that keeps its tables as JSON documents."""
-    store = Store(spark, scratch_folder(spark, "store").path, format="json")
+    store = Store.scratch(spark, format="json")
     store.publish(RATINGS, Site.at(spark, data_dir).ratings)
     return Site(store).ratings
 

@@ -31,14 +31,14 @@ class ExternalTable:
         short_names = {full: short for short, full in DOCUMENT_NAMES.items() if short not in rows.columns}
         return conform(rows.withColumnsRenamed(short_names), schema)
 
-    def write(self, rows: DataFrame, append: bool = False) -> None:
-        """Write ``rows`` under the documents' field names to a new target, or ``append`` them to one that may exist.
+    def write(self, rows: DataFrame, mode: str = "error") -> None:
+        """Write ``rows`` under the documents' field names, in one of Spark's save modes.
 
-        There is no overwriting, which would empty the target before the new rows are known to be good. To
-        replace a collection or index, write to a new one and point its readers or its alias there.
+        A collection or index may be overwritten. A path may not, since Spark would first delete whatever is there.
         """
-        writer = rows.withColumnsRenamed(DOCUMENT_NAMES).write.mode("append" if append else "errorifexists")
-        writer.format(self.format).options(**self.options).save()
+        if mode.lower() == "overwrite" and "path" in map(str.lower, self.options):
+            raise ValueError("files are never overwritten; export to a new path")
+        rows.withColumnsRenamed(DOCUMENT_NAMES).write.format(self.format).options(**self.options).mode(mode).save()
 
 
 def mongodb_collection(uri: str, database: str, collection: str) -> ExternalTable:

@@ -1,72 +1,39 @@
 """Named tables in a folder, published all together or not at all.
 
 Spark's ``overwrite`` mode deletes a table before it writes the new one, so a failed job leaves readers with
-nothing. Here every write goes to a new folder, and a small numbered manifest says which folders are current.
-A job publishes by adding the next manifest, its last step::
+nothing. Here every write goes to a new folder, and a small manifest says which folders are current. A job
+publishes by adding the next manifest, its last step::
 
     with store.commit() as commit:
         commit.replace("ratings", ratings, lookup_by=["mid", "uid"])
-        commit.append("rejected_lines", bad_lines)
+        commit.append("ratings_rejected", bad_lines)
 
 Nothing that was published is ever deleted. ``Store.superseded`` lists what a retention policy may remove.
 """
 
 from __future__ import annotations
 
-import json
-import threading
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from reeltally.operators.frames import concurrently, empty, stack
-from reeltally.operators.ranking import top_k
-from reeltally.sources.files import Files, FreshFolder
+from reeltally.sources.files import FreshFolder
+from reeltally.sources.layout import Layout, newest, overridden, section_of
+from reeltally.sources.manifests import Manifests, Table
 from reeltally.workspace import scratch_folder, scratch_scope
 
 # Each upsert and each append adds a folder to its table. At these numbers, folders are merged.
 MOST_CHANGE_SETS = 8
 MOST_APPENDS = 32
 
-_SECTION = "section"
-_publishing = threading.Lock()
-
-
-class ConflictError(RuntimeError):
-    """Another job published the same table or mark while this one was running."""
-
-
-@dataclass(frozen=True)
-class Table:
-    """What the manifest knows of a table. Folders are relative to the store."""
-
-    columns: dict
-    format: str
-    folders: list[str] = field(default_factory=list)
-    lookup_by: list[str] = field(default_factory=list)
-    buckets: int = 0
-    key: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One published state of a store: its tables, and the marks in which jobs note their progress."""
-
-    number: int = 0
-    tables: dict[str, Table] = field(default_factory=dict)
-    marks: dict[str, Any] = field(default_factory=dict)
-
 
 class Store:
     """The tables under ``location``, on any file system that Spark can write to.
@@ -87,21 +54,26 @@ class Store:
         self.spark = spark
         self.location = location.rstrip("/")
         self.format = format
-        self.options = dict(options or {})
         self.lookup_buckets = lookup_buckets or max(16, spark.sparkContext.defaultParallelism)
-        self._files = Files(spark, self.location)
-        self._manifest = Manifest()
+        self._layout = Layout(spark, self.location, options or {})
+        self._manifests = Manifests(self._layout.files, self._layout.path("_manifests"))
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
+    def scratch(cls, spark: SparkSession, format: str = "parquet") -> Store:
         """A new, empty store in the cluster's shared folder."""
-        return cls(spark, scratch_folder(spark, "store").path)
+        return cls(spark, scratch_folder(spark, "store").path, format)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._latest().tables or self._files.exists(self._path(f"{name}.parquet"))
-
-    def schema(self, name: str) -> StructType:
-        return self._table(name).schema
+        return name in self._manifests.latest().tables or self._layout.exists(f"{name}.parquet")
+
+    def table(self, name: str) -> Table:
+        """The schema, format and current folders of a table."""
+        if table := self._manifests.latest().tables.get(name):
+            return table
+        plain = f"{name}.parquet"
+        if not self._layout.exists(plain):
+            raise LookupError(f"there is no table {name} in {self.location}")
+        return Table(self.spark.read.parquet(self._layout.path(plain)).schema.jsonValue(), "parquet", [plain])
 
     def read(self, name: str, if_missing: StructType | None = None) -> DataFrame:
         """The table as it is now; later commits do not change the DataFrame.
@@ -110,22 +82,22 @@ class Store:
         """
         if if_missing is not None and name not in self:
             return empty(self.spark, if_missing)
-        return self._rows(self._table(name))
+        return self._layout.read(self.table(name))
 
     def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows whose ``key`` occurs in ``rows``. A missing table gives none, in the schema of ``rows``.
 
-        The table is narrowed to these keys as it is read, before its upserts are applied.
+        ``key`` is the one that the table is upserted by, so the table can be narrowed before upserts are applied.
         """
         if name not in self:
             return empty(self.spark, rows.schema)
         keys = rows.select(*key).distinct()
-        return self._rows(self._table(name), narrow=lambda stored: stored.join(keys, list(key), "left_semi"))
+        return self._layout.read(self.table(name), narrow=lambda stored: stored.join(keys, list(key), "left_semi"))
 
     def read_sections(self, name: str, values: Iterable[int | None]) -> DataFrame:
         """Some sections of a table written by ``Commit.replace_sections``, without opening the others."""
-        table, wanted = self._table(name), {_section_name(value) for value in values}
-        return self._load(table, [folder for folder in table.folders if _last_name(folder) in wanted])
+        table, wanted = self.table(name), set(map(str, values))
+        return self._layout.read(table, [folder for folder in table.folders if section_of(folder) in wanted])
 
     def lookup(self, name: str, column: str, values: Iterable[int | str]) -> DataFrame:
         """The rows whose ``column`` is one of a few ``values``.
@@ -133,34 +105,33 @@ class Store:
         If the table was prepared for that column, only the buckets of these values are opened. Their files
         are sorted by it, so Parquet and ORC skip most of their pages as well.
         """
-        table, values = self._table(name), sorted(set(values))
-        folders = None
-        if column in table.lookup_by:
-            buckets = sorted({zlib.crc32(str(value).encode()) % table.buckets for value in values})
-            folders = [f"{folder}/by_{column}/{_section_name(b)}" for folder in table.folders for b in buckets]
-            folders = [folder for folder in folders if self._files.exists(self._path(folder))]
-        return self._rows(table, folders, lambda stored: stored.where(F.col(column).isin(values)))
+        table, values = self.table(name), sorted(set(values))
+        folders = self._layout.buckets_of(table, column, values) if column in table.lookup_by else None
+        return self._layout.read(table, folders).where(F.col(column).isin(values))
 
     def mark(self, name: str, default: Any = None) -> Any:
-        return self._latest().marks.get(name, default)
+        """The value last published by ``Commit.mark``."""
+        return self._manifests.latest().marks.get(name, default)
 
     def model_path(self, name: str) -> str:
         """The folder of the model last published by ``Commit.save_model``."""
-        return self._path(self._table(name).folders[0])
+        return self._layout.path(self.table(name).folders[0])
+
+    def superseded(self) -> list[str]:
+        """Folders that no current table uses. They can go once running readers and writers have finished."""
+        unused = set()
+        for name, table in self._manifests.latest().tables.items():
+            current = {"/".join(folder.split("/")[:2]) for folder in table.folders + table.changes}
+            unused |= set(self._layout.children(name)) - current
+        return sorted(map(self._layout.path, unused))
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes; run them and publish them together when the block ends without an error."""
         with scratch_scope():
-            commit = Commit(self)
-            try:
-                yield commit
-                concurrently(self.spark, commit._writes)
-            except BaseException:
-                for folder in commit._folders:
-                    folder.discard()
-                raise
-            self._add_manifest(commit)
+            commit = Commit(self, self._layout, self._manifests)
+            yield commit
+            commit.finish()
 
     def publish(self, name: str, rows: DataFrame, lookup_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
@@ -169,103 +140,24 @@ class Store:
         return self.read(name)
 
     def commit_once(self, log: str, step: int | str, write: Callable[[Commit], Any]) -> bool:
-        """Publish what ``write`` adds to a commit, unless ``log`` already lists ``step``. Says if it ran.
+        """Publish what ``write`` adds to a commit, unless the mark ``log`` already lists ``step``. Says if it ran.
 
         The log entry is part of the same commit, so a crash at any point neither loses nor doubles the step.
         """
         with self.commit() as commit:
-            done = commit.started_from.marks.get(log, [])
+            done = self.mark(log, [])
             if step not in done:
                 write(commit)
                 commit.mark(log, [*done, step])
         return step not in done
 
-    def superseded(self) -> list[str]:
-        """Folders that no current table uses. They can go once running readers and writers have finished."""
-        unused = []
-        for name, table in self._latest().tables.items():
-            current = {folder.split("/")[1] for folder in table.folders + table.changes if "/" in folder}
-            unused += [f"{name}/{found}" for found in self._files.names(self._path(name)) if found not in current]
-        return sorted(map(self._path, unused))
-
-    def _path(self, relative: str) -> str:
-        return f"{self.location}/{relative}"
-
-    def _manifest_path(self, number: int) -> str:
-        return self._path(f"_manifests/{number:012d}.json")
-
-    def _latest(self) -> Manifest:
-        """Manifests are numbered without gaps, so a galloping search finds the last without listing them."""
-        number, stride = self._manifest.number, 1
-        while stride:
-            if self._files.exists(self._manifest_path(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number > self._manifest.number:
-            content = json.loads(self._files.read_text(self._manifest_path(number)))
-            tables = {name: Table(**entry) for name, entry in content["tables"].items()}
-            self._manifest = Manifest(number, tables, content["marks"])
-        return self._manifest
-
-    def _add_manifest(self, commit: Commit) -> None:
-        if not commit._tables and not commit._marks:
-            return
-        with _publishing:
-            before, now = commit.started_from, self._latest()
-            clashes = [name for name in commit._tables if before.tables.get(name) != now.tables.get(name)]
-            clashes += [name for name in commit._marks if before.marks.get(name) != now.marks.get(name)]
-            if clashes:
-                raise ConflictError(f"{clashes} changed in {self.location} while this job was running")
-            after = Manifest(now.number + 1, now.tables | commit._tables, now.marks | commit._marks)
-            self._files.create_text(self._manifest_path(after.number), json.dumps(asdict(after)))
-
-    def _find(self, name: str) -> Table | None:
-        table, plain = self._latest().tables.get(name), f"{name}.parquet"
-        if table is None and self._files.exists(self._path(plain)):
-            return Table(self.spark.read.parquet(self._path(plain)).schema.jsonValue(), "parquet", [plain])
-        return table
-
-    def _table(self, name: str) -> Table:
-        table = self._find(name)
-        if table is None:
-            raise LookupError(f"there is no table {name} in {self.location}")
-        return table
-
-    def _load(self, table: Table, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or table.schema
-        if not folders:
-            return empty(self.spark, schema)
-        # Lookup buckets are plain subfolders, not a column.
-        reader = self.spark.read.options(**self.options, recursiveFileLookup=bool(table.lookup_by))
-        return reader.load([self._path(folder) for folder in folders], table.format, schema)
-
-    def _rows(
-        self,
-        table: Table,
-        folders: Sequence[str] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda stored: stored,
-    ) -> DataFrame:
-        if folders is None:
-            first_copy = f"/by_{table.lookup_by[0]}" if table.lookup_by else ""
-            folders = [folder + first_copy for folder in table.folders]
-        rows = narrow(self._load(table, folders))
-        return _overridden(rows, narrow(self._changes(table)), table.key) if table.changes else rows
-
-    def _changes(self, table: Table) -> DataFrame:
-        schema = table.schema.add("_removed", BooleanType()).add("_change", IntegerType())
-        return self._load(table, table.changes, schema)
-
-    def _size(self, folders: Iterable[str]) -> int:
-        return sum(self._files.size(self._path(folder)) for folder in folders)
-
 
 class Commit:
-    """Writes to a store that become visible together. Each table can be written once."""
+    """Writes to a store that become visible together; see ``Store.commit``. Each table can be written once."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, layout: Layout, manifests: Manifests):
         self.store = store
-        self.started_from = store._latest()
+        self._layout, self._manifests, self._started_from = layout, manifests, manifests.latest()
         self._tables: dict[str, Table] = {}
         self._marks: dict[str, Any] = {}
         self._writes: list[Callable[[], None]] = []
@@ -273,21 +165,21 @@ class Commit:
 
     def replace(self, name: str, rows: DataFrame, lookup_by: Sequence[str] = ()) -> None:
         """Replace the table in full. It is stored once for each integer or text column in ``lookup_by``."""
-        self._set(name, self._with_rows(name, self._new_table(rows, lookup_by), rows))
+        self._add_rows(name, self._new_table(rows, lookup_by), rows)
 
     def append(self, name: str, rows: DataFrame, lookup_by: Sequence[str] = ()) -> None:
         """Add rows and keep all earlier ones. A missing table is created, prepared for ``lookup_by``."""
-        table = self.store._find(name) or self._new_table(rows, lookup_by)
+        table = self.store.table(name) if name in self.store else self._new_table(rows, lookup_by)
         if table.key:
             raise ValueError(f"{name} holds one row per {table.key}; upsert into it")
         rows = _as_stored(rows, table)
         if len(table.folders) >= MOST_APPENDS:
             # A folder is rewritten only into one of twice its size, so each row is copied a few times at most.
-            sizes = [self.store._size([folder]) for folder in table.folders]
+            sizes = [self._layout.size(folder) for folder in table.folders]
             kept = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(sizes))
-            rows = self.store._rows(replace(table, folders=table.folders[kept:])).union(rows)
+            rows = self._layout.read(replace(table, folders=table.folders[kept:])).union(rows)
             table = replace(table, folders=table.folders[:kept])
-        self._set(name, self._with_rows(name, table, rows))
+        self._add_rows(name, table, rows)
 
     def upsert(
         self,
@@ -302,106 +194,98 @@ class Commit:
         ``rows`` and ``removed`` together must hold each key at most once. Only they are written, so the cost
         follows the change and not the table. A missing table is created, prepared for ``lookup_by``.
         """
-        key, table = list(key), self.store._find(name)
-        if table is None:
-            self._set(name, self._with_rows(name, replace(self._new_table(rows, lookup_by), key=key), rows))
+        key = list(key)
+        if name not in self.store:
+            self._add_rows(name, replace(self._new_table(rows, lookup_by), key=key), rows)
             return
+        table = self.store.table(name)
         if table.key not in ([], key):
             raise ValueError(f"{name} is addressed by {table.key}, not by {key}")
-        table = replace(table, key=key)
         changes = _as_stored(rows, table).withColumn("_removed", F.lit(False))
         if removed is not None:
             changes = stack([changes, removed.select(*key, F.lit(True).alias("_removed"))])
         changes = changes.withColumn("_change", F.lit(len(table.changes)))
-        if len(table.changes) >= MOST_CHANGE_SETS:
-            changes = self.store._changes(table).unionByName(changes)
-            is_large = self.store._size(table.changes) * 4 > self.store._size(table.folders)
-            table = replace(table, changes=[])
-            if is_large:
-                merged = _overridden(self.store._rows(table), changes, key)
-                self._set(name, self._with_rows(name, replace(table, folders=[]), merged))
-                return
-            changes = _newest(changes, key).withColumn("_change", F.lit(0))
-        folder = self._new_folder(name, "changes")
-        self._writes.append(lambda: self._save(table, changes, folder))
-        self._set(name, replace(table, changes=[*table.changes, folder]))
+        if len(table.changes) < MOST_CHANGE_SETS:
+            self._add_changes(name, replace(table, key=key), changes)
+        else:
+            self._fold_changes(name, replace(table, key=key), changes)
 
     def replace_sections(self, name: str, rows: DataFrame, column: str, keep_others: bool = True) -> None:
         """Store one folder per value of an integer ``column``, replacing only the values that ``rows`` has."""
-        table = (self.store._find(name) if keep_others else None) or self._new_table(rows)
-        if not all(_last_name(folder).startswith(_SECTION) for folder in table.folders):
+        table = self.store.table(name) if keep_others and name in self.store else self._new_table(rows)
+        if not all(map(section_of, table.folders + table.changes)):
             raise ValueError(f"{name} is not stored in sections")
         folder = self._new_folder(name, "rows")
 
         def write() -> None:
-            section = F.coalesce(F.col(column).cast("string"), F.lit(str(None)))
-            self._save(table, _as_stored(rows, table), folder, section)
-            written = {n for n in self.store._files.names(self.store._path(folder)) if n.startswith(_SECTION)}
-            kept = [earlier for earlier in table.folders if _last_name(earlier) not in written]
-            self._tables[name] = replace(table, folders=kept + [f"{folder}/{n}" for n in sorted(written)])
+            self._layout.write_by_value(table, _as_stored(rows, table), folder, column)
+            written = filter(section_of, self._layout.children(folder))
+            sections = {section_of(part): part for part in (*table.folders, *written)}
+            self._tables[name] = replace(table, folders=list(sections.values()))
 
-        self._set(name, table)
-        self._writes.append(write)
+        self._set(name, table, write)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends or upserts have left in small files."""
-        table = self.store._table(name)
-        rows = self.store._rows(table)
-        self._set(name, self._with_rows(name, replace(table, folders=[], changes=[]), rows.hint("rebalance")))
+        """Rewrite a table that many appends or upserts have left in small files. Sections never need it."""
+        table = self.store.table(name)
+        if not any(map(section_of, table.folders)):
+            self._add_rows(name, replace(table, folders=[], changes=[]), self._layout.read(table).hint("rebalance"))
 
-    def save_model(self, name: str, model: Any) -> None:
+    def save_model(self, name: str, model: MLWritable) -> None:
         """Publish a fitted MLlib model; ``Store.model_path`` finds it again."""
         folder = self._new_folder(name, "model")
-        self._writes.append(lambda: model.save(self.store._path(folder)))
-        self._set(name, Table(StructType().jsonValue(), "model", [folder]))
+        write = partial(model.save, self._layout.path(folder))
+        self._set(name, Table(StructType().jsonValue(), "model", [folder]), write)
 
     def mark(self, name: str, value: Any) -> None:
         """Publish a small JSON value with the tables, such as the last batch that they include."""
         self._marks[name] = value
 
-    def _set(self, name: str, table: Table) -> None:
+    def finish(self) -> None:
+        """Run all writes side by side and publish them. If one fails, the folders made for them are removed."""
+        try:
+            concurrently(self.store.spark, self._writes)
+        except BaseException:
+            for folder in self._folders:
+                folder.discard()
+            raise
+        if self._tables or self._marks:
+            self._manifests.add(self._started_from, self._tables, self._marks)
+
+    def _set(self, name: str, table: Table, *writes: Callable[[], None]) -> None:
         if name in self._tables:
             raise ValueError(f"{name} is written twice in one commit")
         self._tables[name] = table
+        self._writes += writes
 
     def _new_table(self, rows: DataFrame, lookup_by: Sequence[str] = ()) -> Table:
         columns = rows.schema.toNullable().jsonValue()
         return Table(columns, self.store.format, lookup_by=list(lookup_by), buckets=self.store.lookup_buckets)
 
     def _new_folder(self, name: str, label: str) -> str:
-        folder = FreshFolder(self.store._files, self.store._path(name), label)
+        folder = FreshFolder(self._layout.files, self._layout.path(name), label)
         self._folders.append(folder)
         return f"{name}/{folder.name}"
 
-    def _with_rows(self, name: str, table: Table, rows: DataFrame) -> Table:
+    def _add_rows(self, name: str, table: Table, rows: DataFrame) -> None:
         folder = self._new_folder(name, "rows")
-        if not table.lookup_by:
-            self._writes.append(lambda: self._save(table, rows, folder))
-        for column in table.lookup_by:
-            self._writes.append(lambda column=column: self._save_for_lookup(table, rows, folder, column))
-        return replace(table, folders=[*table.folders, folder])
-
-    def _save_for_lookup(self, table: Table, rows: DataFrame, folder: str, column: str) -> None:
-        bucket = F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % table.buckets, F.lit(0))
-        self._save(table, rows, f"{folder}/by_{column}", bucket, sort_by=[column])
-
-    def _save(
-        self, table: Table, rows: DataFrame, folder: str, section: Column | None = None, sort_by: Sequence[str] = ()
-    ) -> None:
-        writer = rows.write
-        if section is not None:
-            # Rebalancing gathers each section into few files, and spreads an oversized one over many tasks.
-            gathered = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION)
-            writer = gathered.sortWithinPartitions(_SECTION, *sort_by).write.partitionBy(_SECTION)
-        writer.format(table.format).options(**self.store.options).save(self.store._path(folder))
-
-
-def _section_name(value: int | None) -> str:
-    return f"{_SECTION}={value}"
+        copies = [partial(self._layout.write_for_lookup, table, rows, folder, column) for column in table.lookup_by]
+        writes = copies or [partial(self._layout.write, table, rows, folder)]
+        self._set(name, replace(table, folders=[*table.folders, folder]), *writes)
 
+    def _add_changes(self, name: str, table: Table, changes: DataFrame) -> None:
+        folder = self._new_folder(name, "changes")
+        write = partial(self._layout.write, table, changes, folder)
+        self._set(name, replace(table, changes=[*table.changes, folder]), write)
 
-def _last_name(folder: str) -> str:
-    return folder.rpartition("/")[2]
+    def _fold_changes(self, name: str, table: Table, latest: DataFrame) -> None:
+        """Merge all change sets into one, or into the rows once they have reached a quarter of their size."""
+        changes, unchanged = self._layout.read_changes(table).unionByName(latest), replace(table, changes=[])
+        if 4 * self._layout.size(*table.changes) < self._layout.size(*table.folders):
+            self._add_changes(name, unchanged, newest(changes, table.key).withColumn("_change", F.lit(0)))
+        else:
+            rows = overridden(self._layout.read(unchanged), changes, table.key)
+            self._add_rows(name, replace(unchanged, folders=[]), rows)
 
 
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
@@ -409,14 +293,3 @@ def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
     if set(rows.columns) != set(table.schema.names):
         raise ValueError(f"the table has the columns {table.schema.names}, not {rows.columns}")
     return rows.to(table.schema)
-
-
-def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return top_k(changes, key, [F.desc("_change")], 1, "_place").drop("_place")
-
-
-def _overridden(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    changed_keys = changes.select([F.col(name).alias(f"_changed_{name}") for name in key])
-    same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
-    current = _newest(changes, key).where(~F.col("_removed")).select(rows.columns)
-    return rows.join(changed_keys, same_key, "left_anti").unionByName(current)

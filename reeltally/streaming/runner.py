@@ -37,7 +37,7 @@ def publish_stream(
             # This runs the stateful part of the plan exactly once, and hands the rows to the store's session,
             # where adaptive execution is on and their size is known.
             rows = materialize(batch, store.spark)
-            if number > commit.started_from.marks.get(f"streams/{name}", -1):
+            if number > store.mark(f"streams/{name}", -1):
                 write(commit, rows)
                 commit.mark(f"streams/{name}", number)
 

@@ -69,14 +69,18 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     return folder
 
 
-def materialize_measured(rows: DataFrame, spark: SparkSession | None = None) -> tuple[DataFrame, int]:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return it, read by ``spark`` or by its own session."""
+    return _write(rows, spark or rows.sparkSession)[0]
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the size of the written table in bytes."""
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder.size()
+    written, folder = _write(rows, rows.sparkSession)
+    return written, folder.size()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return it, read by ``spark`` or by its own session."""
-    return materialize_measured(rows, spark)[0]
+def _write(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, FreshFolder]:
+    folder = scratch_folder(spark, "table")
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder

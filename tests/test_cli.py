@@ -41,7 +41,9 @@ def test_tables_move_in_and_out_through_other_data_sources(spark, store, tmp_pat
     run("append-tags", write_deliveries(tmp_path)["tag"])
     run("export", "tag_documents", "json", f"path={tmp_path / 'export'}")
     run("import", "tag", "json", f"path={tmp_path / 'export'}")
-    assert rows_of(store.read("movie_tags")) == rows_of(store.read("tag_documents"))
+    assert rows_of(store.read("movie_tags")) == [("json", *row) for row in rows_of(store.read("tag_documents"))]
+    run("watch", tmp_path / "tag", "--kind", "tag")
+    assert store.read("movie_tags").count() == 10
 
 
 def test_documents_written_by_a_batch_can_be_carried_on_by_a_stream(spark, store, tmp_path, run):

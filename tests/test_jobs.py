@@ -33,7 +33,8 @@ def test_statistics_count_repeats_and_unknown_movies(refreshed):
     assert rows_of(refreshed.read(COUNTS)) == [(1, 2), (2, 2), (3, 1), (4, 1), (9, 1)]
     assert rows_of(refreshed.read(AVERAGES)) == [(1, 4.5), (2, 4.5), (3, 5.0), (4, 2.0), (9, 3.0)]
     assert rows_of(refreshed.read(MONTHLY_COUNTS).where("mid < 3")) == [(1, 1, 200912), (1, 1, 201001), (2, 2, 201001)]
-    assert [refreshed.schema(name).simpleString() for name in (COUNTS, MONTHLY_COUNTS, AVERAGES, GENRE_LISTS)] == [
+    published = (COUNTS, MONTHLY_COUNTS, AVERAGES, GENRE_LISTS)
+    assert [refreshed.table(name).schema.simpleString() for name in published] == [
         "struct<mid:bigint,cnt:bigint>",
         "struct<mid:bigint,count:bigint,yearmonth:int>",
         "struct<mid:bigint,avg:double>",

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import functions as F
 
 from reeltally import schemas
@@ -84,6 +85,18 @@ def test_genres_are_learned_from_the_end_of_long_plots_and_never_from_held_out_l
     assert sorted(found.collect()) == [(mid, mid != 99, terms[camp(mid)]) for mid in wanted]
 
 
+def test_themes_separate_vocabularies_and_the_model_is_saved(spark, store):
+    plots = [" ".join(f"{letter}{i}" for i in range(8)) for letter in "abcde"]
+    records = [{"mid": mid, "descr": f"the {plots[mid % 5]}"} for mid in range(100)]
+    content.publish_topics(store, catalogue(spark, [*records, {"mid": -1}]), table(spark, schemas.TAG, []), k=12)
+    main_theme = dict(store.read(content.MOVIE_TOPICS).groupBy("mid").agg(F.max_by("topic", "share")).collect())
+    words = dict(store.read(content.TOPICS).collect())
+    assert sorted(main_theme) == list(range(100))
+    assert len({main_theme[mid] for mid in range(5)}) >= 4
+    assert all(main_theme[mid] == main_theme[mid % 5] and "the" not in words[main_theme[mid]] for mid in range(100))
+    assert LocalLDAModel.load(store.model_path(content.TOPIC_MODEL)).vocabSize() == 40
+
+
 def test_cold_start_scores_follow_the_director_and_ignore_the_movie_s_own_votes(spark):
     records = [{"mid": mid, "directors": ["Ace", "Hack"][camp(mid)]} for mid in range(44)]
     movies = catalogue(spark, [*records, {"mid": 50}])

@@ -5,10 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reeltally import schemas
 from reeltally.sources import store as store_module
-from reeltally.sources.external import ExternalTable
-from reeltally.sources.store import ConflictError, Store
+from reeltally.sources.manifests import ConflictError
+from reeltally.sources.store import Store
 from reeltally.workspace import materialize, scratch_scope
 from tests.support import assert_same_rows, rows_of, session_like, table
 
@@ -122,6 +121,13 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
         assert len(found.inputFiles()) == files
 
 
+def test_a_lookup_by_another_column_sees_upserts_that_changed_it(spark, store):
+    store.publish("people", people(spark, (1, "a"), (2, "a")), lookup_by=["name"])
+    with store.commit() as commit:
+        commit.upsert("people", people(spark, (1, "b")), ["id"])
+    assert [rows_of(store.lookup("people", "name", [name])) for name in "ab"] == [[(2, "a")], [(1, "b")]]
+
+
 def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
     spark = session_like(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
     store = Store(spark, str(tmp_path), lookup_buckets=4)
@@ -134,17 +140,6 @@ def test_a_partitioned_parquet_table_of_another_tool_can_be_read(spark, tmp_path
     assert rows_of(Store(spark, str(tmp_path)).read("people")) == [(1, "a"), (2, "b")]
 
 
-def test_an_external_table_uses_document_field_names_and_drops_extra_fields(spark, tmp_path):
-    ratings = table(spark, schemas.RATING, [(1, 2, 3.5, 4), (5, 6, None, None)])
-    external = ExternalTable("json", {"path": str(tmp_path / "out")})
-    external.write(ratings.withColumn("_id", F.lit("x")))
-    assert "timestamp" in spark.read.json(str(tmp_path / "out")).columns
-    with pytest.raises(PySparkException, match="already exists"):
-        external.write(ratings)
-    external.write(ratings, append=True)
-    assert_same_rows(external.read(spark, schemas.RATING), ratings.union(ratings))
-
-
 def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
     def folder(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
