@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.statistics import dated, merge_totals, movie_totals
+from reeltally.functions.flags import Flags
 from reeltally.functions.periods import enclosing_periods
 from reeltally.functions.scores import finite_score, highest_first, is_on_scale
 from reeltally.functions.text import list_entries
+from reeltally.operators.frames import stack
 from reeltally.operators.joins import lookup_join
 from reeltally.operators.ranking import Order, number_rows, ordered_list, top_k
 from reeltally.workspace import materialize
@@ -90,22 +92,40 @@ def genre_top_changes(members: DataFrame, ratings: DataFrame, new_ratings: DataF
     return old.join(new, ["genre", "mid"], "full").withColumn("status", status)
 
 
-def genre_period_rollup(members: DataFrame, ratings: DataFrame) -> DataFrame:
+def genre_period_rollup(movies: DataFrame, ratings: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Ratings, exact distinct raters and mean score per genre and month, year and all time.
 
     The null genre stands for the whole site: it covers each rating once, also those of movies without a term.
+    Genres travel as flags, so the largest shuffle has one row per user and month, not one per genre and period too.
     """
-    terms = members.groupBy("mid").agg(F.collect_list("genre").alias("terms"))
-    with_site = F.concat(F.coalesce("terms", F.array()), F.array(F.lit(None)))
+    flags = Flags(terms)
+    flagged = genre_members(movies, terms).groupBy("mid").agg(*flags.collect("genre"))
+    rated = lookup_join(dated(ratings).drop("ts"), flagged, "mid", "left")
+    each_period = F.explode(enclosing_periods("yearmonth"))
+    each_genre = F.explode(F.array_append(flags.labels(), F.lit(None)))
+
+    volumes = (
+        rated.groupBy("yearmonth", *flags.columns)
+        .agg(F.count("*").alias("cnt"), F.count(finite_score()).alias("scored"), F.sum(finite_score()).alias("total"))
+        .withColumn("period", each_period)
+    )
+    audiences = (
+        rated.groupBy("uid", "yearmonth")
+        .agg(*flags.union())
+        .withColumn("period", each_period)
+        .groupBy("uid", "period")
+        .agg(*flags.union())
+        .groupBy("period", *flags.columns)
+        .agg(F.count("*").alias("users"))
+    )
     return (
-        lookup_join(dated(ratings), terms, "mid", "left")
-        .withColumn("period", F.explode(enclosing_periods("yearmonth")))
-        .withColumn("genre", F.explode(with_site))
+        stack([volumes, audiences])
+        .withColumn("genre", each_genre)
         .groupBy("genre", "period")
         .agg(
-            F.count("*").alias("ratings"),
-            F.count_distinct("uid").alias("raters"),
-            F.avg(finite_score()).alias("avg"),
+            F.sum("cnt").alias("ratings"),
+            F.sum("users").alias("raters"),
+            F.try_divide(F.sum("total"), F.sum("scored")).alias("avg"),
         )
     )
 

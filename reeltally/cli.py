@@ -25,8 +25,9 @@ from reeltally.queries import all_queries
 from reeltally.sources.delimited import LINE_FORMATS
 from reeltally.sources.external import ExternalTable
 from reeltally.sources.json_documents import read_documents
+from reeltally.sources.manifests import ConflictError
 from reeltally.sources.site import PEOPLE, Site
-from reeltally.sources.store import Store
+from reeltally.sources.store import NoSuchTableError, Store
 from reeltally.streaming import activity, ingest, recommendations, statistics
 from reeltally.streaming.runner import read_feed
 from reeltally.workspace import scratch_scope
@@ -44,10 +45,13 @@ MERGED_TABLES = {
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"reeltally {args.command}").getOrCreate()
-    with scratch_scope():
-        result = args.run(Store(spark, args.store, args.format, lookup_buckets=args.lookup_buckets), args)
-        if result is not None:
-            result.show(args.show, truncate=100)
+    try:
+        with scratch_scope():
+            result = args.run(Store(spark, args.store, args.format, lookup_buckets=args.lookup_buckets), args)
+            if result is not None:
+                result.show(args.show, truncate=100)
+    except (load.BadLineError, schemas.SchemaError, NoSuchTableError, ConflictError) as error:
+        raise SystemExit(f"reeltally {args.command}: {error}") from error
 
 
 def _load(store: Store, args: Namespace) -> None:

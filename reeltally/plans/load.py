@@ -63,7 +63,7 @@ def write_load(commit: Commit, paths: Mapping[str, str], on_bad_line: OnBadLine
     for kind, checked in zip(paths, concurrently(spark, parses)):
         layout, rows, refused = LINE_FORMATS[kind], good_rows(checked), bad_lines(checked)
         if on_bad_line is OnBadLine.FAIL and (line := refused.first()):
-            raise BadLineError(f"{line.source_file}: {line.reason}: {line.raw_line!r}")
+            raise BadLineError(f"bad line in {line.source_file}: {line.reason}: {line.raw_line!r}")
         if on_bad_line is OnBadLine.SKIP_FILE:
             files = materialize(_file_report(checked))
             clean_files = files.where(F.col("bad_lines") == 0).select("source_file")

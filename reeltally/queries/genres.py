@@ -103,7 +103,7 @@ FROM (FROM periods JOIN members USING (mid) UNION ALL BY NAME FROM periods) GROU
 def genre_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, audience and mean score per genre and for the whole site, by month, year and all time."""
     site = Site.at(spark, data_dir)
-    return genres.genre_period_rollup(genre_members(site.movies, site.terms), site.ratings)
+    return genres.genre_period_rollup(site.movies, site.ratings, site.terms)
 
 
 GENRE_VOCABULARY_GAPS_SQL = f"""

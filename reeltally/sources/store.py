@@ -35,6 +35,10 @@ MOST_CHANGE_SETS = 8
 MOST_APPENDS = 32
 
 
+class NoSuchTableError(LookupError):
+    """The store has no table of this name."""
+
+
 class Store:
     """The tables under ``location``, on any file system that Spark can write to.
 
@@ -72,7 +76,7 @@ class Store:
             return table
         plain = f"{name}.parquet"
         if not self._layout.exists(plain):
-            raise LookupError(f"there is no table {name} in {self.location}")
+            raise NoSuchTableError(f"there is no table {name} in {self.location}")
         return Table(self.spark.read.parquet(self._layout.path(plain)).schema.jsonValue(), "parquet", [plain])
 
     def read(self, name: str, if_missing: StructType | None = None) -> DataFrame:

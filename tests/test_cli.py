@@ -37,6 +37,11 @@ def test_a_day_at_the_command_line(spark, store, tmp_path, run):
     assert dict(store.read("genre_top_movies").collect())["Western"] == [(5, 2.0)]
 
 
+def test_a_mistake_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match="reeltally statistics: there is no table ratings"):
+        run("statistics")
+
+
 def test_tables_move_in_and_out_through_other_data_sources(spark, store, tmp_path, run):
     run("append-tags", write_deliveries(tmp_path)["tag"])
     run("export", "tag_documents", "json", f"path={tmp_path / 'export'}")

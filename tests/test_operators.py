@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.functions.flags import Flags
 from reeltally.operators.cooccurrence import cooccurrences
 from reeltally.operators.graphs import connected_components
 from reeltally.operators.joins import SALT, HotKeys, lookup_join, rows_per_task, tiled_join
@@ -52,6 +53,14 @@ def test_a_tiled_join_equals_a_plain_one(large_spark):
     assert_same_rows(tiled_join(left, right, ["key"]), left.join(right, "key"))
 
 
+@pytest.mark.parametrize("count", [0, 130])
+def test_flags_hold_any_number_of_labels(spark, count):
+    flags, rows = Flags([str(n) for n in range(count)]), spark.range(140).selectExpr("id", "string(id) AS label")
+    parts = rows.groupBy((F.col("id") % 6).alias("part")).agg(*flags.collect("label"))
+    merged = parts.groupBy((F.col("part") % 3).alias("rest")).agg(*flags.union()).select("rest", flags.labels())
+    assert dict(merged.collect()) == {rest: [str(n) for n in range(rest, count, 3)] for rest in range(3)}
+
+
 def test_running_totals_cross_slices_and_keep_null_groups(any_spark):
     rng = random.Random(1)
     rows = [(rng.choice(["hot", "hot", "hot", "cold", None]), step, rng.randrange(9)) for step in range(400)]
