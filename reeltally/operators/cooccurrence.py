@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.frames import concurrently
@@ -37,16 +37,7 @@ def cooccurrences(members: DataFrame, basket: Sequence[str], item: str, min_comm
     """
     spark, basket = members.sparkSession, list(basket)
     members = members.select(*basket, F.col(item).cast("long").alias("item"))
-    loads = members.groupBy(basket).agg(F.count("*").alias("load"))
-    totals = loads.agg(F.count("*"), F.sum(F.col("load").cast("decimal(18,0)") * F.col("load")))
-    largest, (baskets, all_pairs) = concurrently(
-        spark, [loads.orderBy(F.desc("load"), *basket).limit(min(min_common - 1, MOST_SET_ASIDE)).collect, totals.first]
-    )
-    pairs = int(all_pairs or 0) - sum(row.load**2 for row in largest)
-    tiles = max(pairs / 2 / (rows_per_task(spark) * PAIRS_PER_ROW), spark.sparkContext.defaultParallelism)
-    blocks = math.ceil(math.sqrt(2 * tiles))
-
-    bit = _bit_of(largest, basket)
+    bit, baskets, blocks = _size_up(members, basket, min(min_common - 1, MOST_SET_ASIDE))
     items = Lookup.of(
         members.groupBy("item")
         .agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
@@ -85,6 +76,7 @@ def cooccurrences(members: DataFrame, basket: Sequence[str], item: str, min_comm
 def count_tile(tile: pa.Table, min_common: int) -> pa.Table:
     """Sum the outer products of a tile's ``left`` and ``right`` slices, and keep the cells that reach the minimum."""
     left, right = _Slices(tile, "left"), _Slices(tile, "right")
+    # Each left entry meets the run of right entries of its own row; a meeting is coded as its cell of the matrix.
     partners = np.repeat(right.lengths, left.lengths)
     first_partner = np.repeat(np.cumsum(right.lengths) - right.lengths, left.lengths)
     partner = np.arange(partners.sum()) + np.repeat(first_partner - (np.cumsum(partners) - partners), partners)
@@ -113,10 +105,16 @@ class _Slices:
         self.masks = tile[f"{side}_mask"].combine_chunks().flatten().to_numpy()[first]
 
 
-def _bit_of(set_aside: Sequence[Row], basket: Sequence[str]) -> Column:
-    """A bit of its own for each basket that is set aside, and 0 for all others."""
+def _size_up(members: DataFrame, basket: Sequence[str], set_aside: int) -> tuple[Column, int, int]:
+    """A bit of its own for each of the largest baskets and 0 for all others, the number of baskets, and of blocks."""
+    spark, loads = members.sparkSession, members.groupBy(*basket).agg(F.count("*").alias("load"))
+    totals = loads.agg(F.count("*"), F.sum(F.col("load").cast("decimal(18,0)") * F.col("load")))
+    heaviest = loads.orderBy(F.desc("load"), *basket).limit(set_aside)
+    largest, (baskets, squares) = concurrently(spark, [heaviest.collect, totals.first])
+    pairs = (int(squares or 0) - sum(row.load**2 for row in largest)) / 2
+    tiles = max(pairs / (rows_per_task(spark) * PAIRS_PER_ROW), spark.sparkContext.defaultParallelism)
     bits = [
-        F.when(F.array(*basket) == F.array(*[F.lit(row[name]) for name in basket]), 1 << place)
-        for place, row in enumerate(set_aside)
+        F.when(F.array(*basket) == F.lit([row[name] for name in basket]), 1 << place)
+        for place, row in enumerate(largest)
     ]
-    return F.coalesce(*bits, F.lit(0)).cast("smallint")
+    return F.coalesce(*bits, F.lit(0)).cast("smallint"), baskets, math.ceil(math.sqrt(2 * tiles))

@@ -50,24 +50,32 @@ def cosine_neighbours(vectors: DataFrame, threshold: float, k: int, accuracy: fl
 
     probes = postings.select("feature", F.col("id").alias("a"), "rest", F.lit(threshold - _ROUNDING).alias("needed"))
     partners = postings.select("feature", F.col("id").alias("b"), F.col("rest").alias("partner_rest"))
-    crowd_size = max(k + 1, tile_side(vectors.sparkSession))
-    crowded = postings.groupBy("feature").count().where(F.col("count") > crowd_size)
-    first_tries = None
-    if not crowded.isEmpty():
-        leaders = top_k(postings, ["feature"], [F.desc("weight"), "id"], k + 1).join(crowded, "feature", "left_semi")
-        first_tries = lookup_join(probes, leaders.select("feature", F.col("id").alias("b")), "feature").select("a", "b")
-        bars = best(first_tries).where(F.col("pos") == k).select("a", "similarity")
-        reach = partners.groupBy("feature").agg(F.max("partner_rest").alias("reach"))
-        probes = materialize(
-            lookup_join(lookup_join(probes, bars, "a", "left"), reach, "feature")
-            .withColumn("needed", F.greatest("needed", F.col("similarity") / accuracy + _ROUNDING))
-            .where(F.col("rest") * F.col("reach") >= F.col("needed"))
-            .select(probes.columns)
-        )
+    crowded = postings.groupBy("feature").count().where(F.col("count") > max(k + 1, tile_side(vectors.sparkSession)))
+    if crowded.isEmpty():
+        return best(_promising_pairs(probes, partners))
+    leaders = top_k(postings, ["feature"], [F.desc("weight"), "id"], k + 1).join(crowded, "feature", "left_semi")
+    first_tries = lookup_join(probes, leaders.select("feature", F.col("id").alias("b")), "feature").select("a", "b")
+    bars = best(first_tries).where(F.col("pos") == k).select("a", (F.col("similarity") / accuracy).alias("bar"))
+    return best(_promising_pairs(*_still_in_reach(probes, partners, bars)).union(first_tries))
+
+
+def _promising_pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
     may_be_enough = F.col("rest") * F.col("partner_rest") >= F.col("needed")
-    promising = tiled_join(probes, partners, ["feature"]).where(may_be_enough)
-    candidates = promising.select("a", "b")
-    return best(candidates if first_tries is None else candidates.union(first_tries))
+    return tiled_join(probes, partners, ["feature"]).where(may_be_enough).select("a", "b")
+
+
+def _still_in_reach(probes: DataFrame, partners: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raise what each probe needs to its ``bar``, and drop the probes and partners that can then find no match."""
+    reach = partners.groupBy("feature").agg(F.max("partner_rest").alias("reach"))
+    probes = materialize(
+        lookup_join(lookup_join(probes, bars, "a", "left"), reach, "feature")
+        .withColumn("needed", F.greatest("needed", F.col("bar") + _ROUNDING))
+        .where(F.col("rest") * F.col("reach") >= F.col("needed"))
+        .select(probes.columns)
+    )
+    demand = probes.groupBy("feature").agg((F.min(F.col("needed") / F.col("rest")) - _ROUNDING).alias("demand"))
+    in_demand = lookup_join(partners, demand, "feature").where(F.col("partner_rest") >= F.col("demand"))
+    return probes, materialize(in_demand.drop("demand"))
 
 
 def near_duplicate_sets(members: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01) -> DataFrame:
