@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.genres import best_first, scored_members
-from reeltally.analytics.statistics import average_scores, movie_totals, rating_counts
+from reeltally.analytics.statistics import average_scores, merge_totals, movie_totals, rating_counts
 from reeltally.analytics.tags import distinct_tags, tag_lists
 from reeltally.functions.text import letters_and_numbers, list_entries, trim
 from reeltally.operators.frames import stack
@@ -67,6 +67,17 @@ def duplicate_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return lookup_join(counted, shared, "title_key").select("title_key", "mid", "cnt", "total_cnt", "keep_mid")
 
 
+def merged_title_statistics(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``cnt`` and ``avg`` with the ratings of a film's duplicate entries moved to the id to keep.
+
+    ``ids`` is the number of rated ids that a row stands for. Each id goes by the title of its winning record.
+    """
+    keepers = duplicate_titles(one_per_movie(movies.select("mid", "name")), ratings).select("mid", "keep_mid")
+    totals = movie_totals(ratings).join(keepers, "mid", "left")
+    moved = totals.withColumns({"mid": F.coalesce("keep_mid", "mid"), "ids": F.lit(1)}).drop("keep_mid")
+    return merge_totals(moved).select("mid", "ids", "cnt", "avg")
+
+
 def movie_pages(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """One serving record per movie: name, popularity and its rank, mean score and tags."""
     names = one_per_movie(movies.select("mid", "name"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.analytics.statistics import dated
+from reeltally.analytics.statistics import dated, movie_totals
 from reeltally.functions.periods import DAY, day_of, epoch_seconds, month_before, month_number, year_month
 from reeltally.functions.scores import finite_score
 from reeltally.operators.joins import Lookup
@@ -78,6 +78,24 @@ def rating_bursts(ratings: DataFrame, baseline_days: int = 28, least: int = 20,
     )
 
 
+def burst_free_scores(ratings: DataFrame) -> DataFrame:
+    """For each movie with a burst: the ratings on its burst days, and its mean score with and without these days."""
+    days = movie_totals(ratings.withColumn("burst_day", day_of("ts")), "burst_day")
+    bursts = rating_bursts(ratings).select("mid", "burst_day", F.col("ratings").alias("in_burst"))
+    is_calm = F.col("in_burst").isNull()
+    calm_sum, calm_scored = (F.sum(F.when(is_calm, F.col(name))) for name in ("score_sum", "scored"))
+    return (
+        days.join(bursts, ["mid", "burst_day"], "left")
+        .groupBy("mid")
+        .agg(
+            F.sum("in_burst").alias("burst_ratings"),
+            F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("avg"),
+            F.try_divide(calm_sum, calm_scored).alias("calm_avg"),
+        )
+        .where(F.col("burst_ratings").isNotNull())
+    )
+
+
 def chart_backtest(
     members: DataFrame, ratings: DataFrame, later_ratings: DataFrame, as_of: date, k: int = 10
 ) -> DataFrame:

@@ -61,6 +61,19 @@ def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.rating_bursts(Site.at(spark, data_dir).ratings)
 
 
+BURST_FREE_SCORES_SQL = f"""
+SELECT r.mid, count(burst_day) AS burst_ratings, {sql.MEAN} AS avg,
+       avg(score) FILTER (WHERE isfinite(score) AND burst_day IS NULL) AS calm_avg
+FROM ratings r LEFT JOIN ({RATING_BURSTS_SQL}) b ON r.mid = b.mid AND {sql.moment()}::DATE = burst_day
+GROUP BY r.mid HAVING burst_ratings > 0
+"""
+
+
+def burst_free_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far voting campaigns have moved the averages of the movies that they hit."""
+    return charts.burst_free_scores(Site.at(spark, data_dir).ratings)
+
+
 CHART_BACKTEST_SQL = f"""
 WITH {sql.MEMBERS}, measures AS (
     SELECT 'count' AS chart, mid, count(*) AS value FROM ratings GROUP BY mid

@@ -91,6 +91,22 @@ def duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.duplicate_titles(site.movies, site.ratings)
 
 
+MERGED_TITLE_STATISTICS_SQL = rf"""
+WITH {sql.CATALOGUE}, {sql.TOTALS}, keepers AS (
+    SELECT mid, first(mid) OVER (PARTITION BY title_key ORDER BY cnt DESC, mid) AS keep_mid
+    FROM (SELECT mid, regexp_replace(lower(name), '[^\p{{L}}\p{{N}}]', '', 'g') AS title_key FROM catalogue)
+    JOIN totals USING (mid) WHERE title_key <> '')
+SELECT coalesce(keep_mid, r.mid) AS mid, count(DISTINCT r.mid) AS ids, count(*) AS cnt, {sql.MEAN} AS avg
+FROM ratings r LEFT JOIN keepers k ON r.mid = k.mid GROUP BY 1
+"""
+
+
+def merged_title_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and averages as they would be if every film were entered only once."""
+    site = Site.at(spark, data_dir)
+    return catalogue.merged_title_statistics(site.movies, site.ratings)
+
+
 MOVIE_PAGES_SQL = f"""
 WITH {sql.CATALOGUE}, {sql.TOTALS}, {sql.TAG_LISTS}
 SELECT mid, name, coalesce(cnt, 0) AS cnt, avg,

@@ -8,6 +8,7 @@ from reeltally.analytics.genres import genre_members
 from reeltally.analytics.users import seen_movies
 from reeltally.queries import sql_parts as sql
 from reeltally.recommend import neighbours, picks, rules
+from reeltally.recommend.evaluation import compare_recommenders
 from reeltally.sources.site import Site
 from reeltally.sources.store import Store
 from reeltally.workspace import materialize
@@ -57,6 +58,35 @@ def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store.scratch(spark).publish("neighbour_recommendations", lists, lookup_by=["uid"])
 
 
+RECOMMENDER_BACKTEST_SQL = f"""
+WITH {sql.SEEN}, later AS (SELECT DISTINCT uid, mid, true AS is_hit FROM rating_feed), lists AS (
+    SELECT 'genre_picks' AS recommender, uid, pos, mid FROM ({GENRE_PICKS_FOR_USERS_SQL})
+    UNION ALL SELECT 'neighbours', uid, pos, mid FROM ({NEIGHBOUR_RECOMMENDATIONS_SQL})
+    UNION ALL SELECT 'popular', uid, {sql.place("uid", "raters DESC, mid")} AS pos, mid
+    FROM (FROM (SELECT DISTINCT uid FROM seen), (SELECT mid, count(*) AS raters FROM seen GROUP BY mid))
+    ANTI JOIN seen USING (uid, mid) QUALIFY pos <= 10
+), entries AS (
+    SELECT *, pos = min(pos) FILTER (WHERE is_hit) OVER (PARTITION BY recommender, uid) AS is_first_hit,
+           (SELECT count(DISTINCT uid) FROM later) AS audience
+    FROM lists SEMI JOIN rating_feed USING (uid) LEFT JOIN later USING (uid, mid))
+SELECT recommender, count(DISTINCT mid) AS movies, count(DISTINCT uid) AS users,
+       count(*) FILTER (WHERE is_first_hit) AS hits, hits / audience AS hit_rate,
+       sum(CASE WHEN is_first_hit THEN 1 / pos ELSE 0 END) / audience AS reciprocal_rank
+FROM entries GROUP BY recommender, audience
+"""
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the feed's users rated something that genre picks, neighbours or plain popularity had offered them."""
+    site = Site.at(spark, data_dir)
+    lists = {
+        "genre_picks": picks.genre_picks(genre_members(site.movies, site.terms), site.ratings),
+        "neighbours": neighbours.neighbour_recommendations(site.ratings),
+        "popular": picks.popular_picks(site.ratings),
+    }
+    return compare_recommenders(lists, site.rating_feed)
+
+
 LIKED_TOGETHER_RULES_SQL = f"""
 WITH {sql.LIKES}, premises AS (
     SELECT *, count(*) OVER (PARTITION BY mid_a, mid_b) AS fans FROM (

@@ -45,6 +45,14 @@ def genre_picks(members: DataFrame, ratings: DataFrame, k: int = 10) -> DataFram
     return first_unseen(favourites, charts, "genre", seen, k).select("uid", "genre", "pos", "mid", "avg")
 
 
+def popular_picks(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` movies with the most raters that each user has not rated: the baseline that others have to beat."""
+    seen, everyone = materialize(seen_movies(ratings)), F.lit("site")
+    chart = number_rows(seen.groupBy("mid").count(), [], [F.desc("count"), "mid"]).withColumn("chart", everyone)
+    requests = materialize(seen.groupBy("uid").agg(F.count("*").alias("seen"), everyone.alias("chart")))
+    return first_unseen(requests, chart, "chart", seen, k).select("uid", "pos", "mid")
+
+
 def also_liked(likes: DataFrame, min_fans: int = 3) -> DataFrame:
     """For every ``seed_mid``, all movies that share ``min_fans`` with it, numbered by their shared ``fans``.
 
