@@ -29,10 +29,12 @@ def with_fields(docs: DataFrame) -> DataFrame:
 
 
 def marked(name: str) -> Column:
+    """A field name as it appears in ``names``."""
     return F.lit(_MARK + name)
 
 
 def unmarked(name: Column | str) -> Column:
+    """An entry of ``names`` as the document spells it."""
     return F.substr(name, F.lit(len(_MARK) + 1))
 
 

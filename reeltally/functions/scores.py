@@ -14,10 +14,12 @@ def is_finite() -> Column:
 
 
 def is_on_scale() -> Column:
+    """From half a star to five. Null and NaN are not."""
     return F.col("score").between(LOWEST, HIGHEST)
 
 
 def is_like() -> Column:
+    """From four stars to five."""
     return F.col("score").between(LIKED, HIGHEST)
 
 

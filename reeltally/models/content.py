@@ -113,7 +113,8 @@ def publish_topics(store: Store, movies: DataFrame, tags: DataFrame, k: int = 16
             lda = LDA(k=k, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=SEED)
             bags = bags.repartition(shuffle_partitions(store.spark), "mid")
             model = lda.fit(bags)
-            words = F.transform("termIndices", lambda index: F.get(F.split(F.lit(" ".join(vocabulary)), " "), index))
+            spellings = F.split(F.lit(" ".join(vocabulary)), " ")
+            words = F.transform("termIndices", lambda index: F.get(spellings, index))
             topics = model.describeTopics(8).select("topic", words.alias("words"))
             mixes = model.transform(bags).select("mid", vector_to_array("topicDistribution").alias("mix"))
             commit.save_model(TOPIC_MODEL, model)

@@ -83,6 +83,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
+        """Write ``rows`` to a scratch table and measure it."""
         return cls(*materialize_measured(rows))
 
     def select(self, *columns: Column | str) -> Lookup:

@@ -22,6 +22,7 @@ def month(ts: str = "ts") -> str:
 
 
 def place(group: str, order: str) -> str:
+    """A row's number within its group, from 1."""
     return f"(row_number() OVER (PARTITION BY {group} ORDER BY {order}))::INT"
 
 

@@ -42,6 +42,7 @@ class ExternalTable:
 
 
 def mongodb_collection(uri: str, database: str, collection: str) -> ExternalTable:
+    """A collection, as version 10 of the connector addresses it."""
     return ExternalTable("mongodb", {"connection.uri": uri, "database": database, "collection": collection})
 
 

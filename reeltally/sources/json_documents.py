@@ -43,6 +43,7 @@ def check_documents(
 
 
 def check_rating_documents(docs: DataFrame) -> DataFrame:
+    """``check_documents`` for ratings, which need a user and a movie but may lack a score or a time."""
     return check_documents(docs, schemas.RATING, required=("uid", "mid"), stored_as={"ts": "timestamp"})
 
 

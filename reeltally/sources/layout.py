@@ -64,6 +64,7 @@ class Layout:
         return overridden(rows, narrow(self.read_changes(table)), table.key) if table.changes else rows
 
     def read_changes(self, table: Table) -> DataFrame:
+        """All upserts of the table, also those that later ones override."""
         schema = table.schema.add("_removed", BooleanType()).add("_change", IntegerType())
         return self._load(table, table.changes, schema)
 
@@ -71,10 +72,12 @@ class Layout:
         rows.write.save(self.path(folder), table.format, **self._options)
 
     def write_for_lookup(self, table: Table, rows: DataFrame, folder: str, column: str) -> None:
+        """Write a copy in hash buckets of ``column``, each file sorted by it."""
         bucket = F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % table.buckets, F.lit(0))
         self._write_in_sections(table, rows, f"{folder}/by_{column}", bucket, column)
 
     def write_by_value(self, table: Table, rows: DataFrame, folder: str, column: str) -> None:
+        """Write one section per value of ``column``."""
         self._write_in_sections(table, rows, folder, F.coalesce(F.col(column).cast("string"), F.lit(str(None))))
 
     def _write_in_sections(self, table: Table, rows: DataFrame, folder: str, section: Column, *order: str) -> None:

@@ -70,7 +70,9 @@ def _overlapping(rows: DataFrame, others: DataFrame, margin: int) -> DataFrame:
         (F.min("start_ts").cast("long") - margin).alias("since"), (F.max("end_ts").cast("long") + margin).alias("until")
     )
     is_near = (F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until"))
-    return lookup_join(rows, spans, "uid").where(is_near).select(rows.columns)
+    # This bound reaches the scan, which then skips the files from before all of the spans.
+    recent = rows.where(F.col("end_ts") >= spans.agg(F.min("since")).first()[0])
+    return lookup_join(recent, spans, "uid").where(is_near).select(rows.columns)
 
 
 def _sessions(activity: DataFrame, gap: int) -> DataFrame:

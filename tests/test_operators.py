@@ -15,7 +15,7 @@ from reeltally.operators.graphs import connected_components
 from reeltally.operators.joins import SALT, HotKeys, lookup_join, rows_per_task, tiled_join
 from reeltally.operators.ranking import running_total, top_k
 from reeltally.operators.similarity import cosine_neighbours, near_duplicate_sets
-from reeltally.operators.vector_search import VectorIndex
+from reeltally.operators.vector_search import Outlines, VectorIndex
 from reeltally.recommend.picks import first_unseen
 from tests.support import assert_same_rows, plan_of, rows_of, session_like, table
 
@@ -166,6 +166,19 @@ def test_vector_search_equals_scoring_everything(any_spark, accuracy):
         assert row.score >= min(best, accuracy * best) - 1e-4
 
 
+def test_vector_search_finds_the_shortest_items_when_all_point_away(large_spark):
+    items = np.random.default_rng(6).random((300, 3)) + 0.05
+    index = VectorIndex(table(large_spark, "id long, vector array<float>", enumerate(items.tolist())))
+    query = table(large_spark, "id long, vector array<float>", [(0, [-1.0, -1.0, -1.0])])
+    found = index.search(query, 3, table(large_spark, "q long, i long", [])).orderBy("pos")
+    assert [row.item for row in found.collect()] == list(np.argsort(items.sum(axis=1))[:3])
+
+
+def test_a_cell_s_bound_holds_for_a_query_that_points_away_from_it():
+    between_1_and_3 = Outlines(*map(np.array, ([0], [2], [[2.0, 0.0]], [np.diag([1.0, 0.0])], [0.0], [3.0])))
+    assert between_1_and_3.bounds(np.array([[1.0, 0.0], [-1.0, 0.0]])).ravel() == pytest.approx([3, -1], abs=1e-4)
+
+
 def test_first_unseen_goes_as_deep_as_a_user_needs(any_spark):
     ranked = table(any_spark, "genre string, pos long, mid long", [("g", pos, pos * 10) for pos in range(1, 201)])
     history = {1: [], 2: [10, 30, 5], 3: [mid for mid in range(10, 2001, 10) if mid != 1990]}

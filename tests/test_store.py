@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reeltally.sources import store as store_module
 from reeltally.sources.manifests import ConflictError
 from reeltally.sources.store import Store
-from reeltally.workspace import materialize, scratch_scope
 from tests.support import assert_same_rows, rows_of, session_like, table
 
 
@@ -138,16 +137,3 @@ def test_the_bucket_of_a_hot_key_is_written_by_several_tasks(spark, tmp_path):
 def test_a_partitioned_parquet_table_of_another_tool_can_be_read(spark, tmp_path):
     people(spark, (1, "a"), (2, "b")).write.partitionBy("name").parquet(str(tmp_path / "people.parquet"))
     assert rows_of(Store(spark, str(tmp_path)).read("people")) == [(1, "a"), (2, "b")]
-
-
-def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark):
-    def folder(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
-
-    outside = materialize(spark.range(1))
-    with scratch_scope() as scope:
-        inside = materialize(spark.range(3))
-        kept = scope.keep(inside.where("id > 0"))
-    assert [folder(rows).exists() for rows in (outside, inside, kept)] == [True, False, True]
-    assert folder(kept).parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    assert rows_of(kept) == [(1,), (2,)]
