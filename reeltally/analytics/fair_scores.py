@@ -11,7 +11,7 @@ from reeltally.analytics.networks import rating_graph
 from reeltally.analytics.users import seen_movies
 from reeltally.functions.scores import is_on_scale
 from reeltally.operators.graphs import iterate
-from reeltally.operators.similarity import near_duplicate_sets
+from reeltally.operators.minhash import near_duplicate_sets
 from reeltally.workspace import materialize, scratch_scope
 
 

@@ -1,13 +1,14 @@
 """Exact counts of the baskets that two items share, without a row per basket and pair.
 
-Joining a table of (basket, item) to itself would emit every pair in every basket, and one large basket would
-do so in one task. Instead the count is treated as the sparse matrix product it is:
+Joining a table of (basket, item) to itself would emit and shuffle every pair of every basket, and a large basket
+would do so in one task. This is the "stripes" design instead (Lin and Dyer, 2010), guarded against skew:
 
-* Items are hashed into blocks, enough for each tile (a pair of blocks) to be a bounded piece of work. A tile
-  receives only the slices of the baskets that fall in its two blocks, counts them with NumPy, and returns only
-  the pairs that reach the minimum. A large basket is thereby spread over all tiles.
+* Each entry of a basket becomes one row, a stripe, with an array of the basket's more popular items. So there
+  are no more rows than in the input, and a blockbuster, which has few items above it, carries next to nothing.
+* A task counts the stripes of some items with NumPy and returns only the pairs that can reach the minimum.
+  An item with too many stripes for one task is salted, and a basket too large for one array is cut into chunks.
 * A pair that needs ``n`` shared baskets has one outside the ``n - 1`` largest. So those, the scripted accounts,
-  never produce pairs at all. Each item carries a bit mask of them, which completes the counts.
+  produce no stripes at all. Each item carries a bit mask of them, which completes the counts.
 """
 
 from __future__ import annotations
@@ -17,104 +18,122 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltally.operators.frames import concurrently
-from reeltally.operators.joins import Lookup, rows_per_task, shuffle_partitions
+from reeltally.operators.joins import Lookup, rows_per_task, shuffle_partitions, tile_side
+from reeltally.workspace import materialize
 
-# The bits of the mask, a SMALLINT.
-MOST_SET_ASIDE = 15
+# The bits of the mask.
+MOST_SET_ASIDE = 31
 
 # NumPy counts a pair in a fraction of the time that Spark needs for a row.
 PAIRS_PER_ROW = 4
 
 
 def cooccurrences(members: DataFrame, basket: Sequence[str], item: str, min_common: int) -> DataFrame:
-    """Items ``a`` < ``b`` with ``min_common`` baskets or more in ``common``, and their ``size_a`` and ``size_b``.
+    """Each two items with ``min_common`` baskets or more in ``common``, and their numbers of baskets.
 
+    The columns are ``a``, ``b``, ``common``, ``size_a`` and ``size_b``; ``a`` is the rarer item, or else the smaller.
     ``members`` holds each basket and integer item once. It is read several times, so it should be a written table.
     """
     spark, basket = members.sparkSession, list(basket)
     members = members.select(*basket, F.col(item).cast("long").alias("item"))
-    bit, baskets, blocks = _size_up(members, basket, min(min_common - 1, MOST_SET_ASIDE))
+    loads = members.groupBy(basket).agg(F.count("*").alias("load"))
+    set_aside, next_load, entries, pairs = _size_up(loads, basket, min(min_common - 1, MOST_SET_ASIDE))
+    bit = _bit_of(set_aside, basket)
     items = Lookup.of(
         members.groupBy("item")
         .agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
         .where(F.col("size") >= min_common)
     )
-    slices = (
-        items.select("item", "mask")
-        .join(members.where(bit == 0), "item")
-        .groupBy(*basket, F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "mask"))).alias("slice"))
-        .select(*basket, "block", "slice.item", "slice.mask")
-        .repartition(shuffle_partitions(spark), *basket)
-    )
-    tile = F.col("column") * (F.col("column") + 1) / 2 + F.col("row")
-    facing = (
-        slices.toDF(*basket, "row", "left", "left_mask")
-        .join(slices.toDF(*basket, "column", "right", "right_mask").hint("merge"), basket)
-        .where(F.col("row") <= F.col("column"))
-        .select(tile.cast("int").alias("tile"), "left", "left_mask", "right", "right_mask")
-    )
-    if baskets > rows_per_task(spark):
-        # Two popular items meet in a large share of all baskets; equal slices are counted before they reach a tile.
-        facing = facing.groupBy(facing.columns).agg(F.count("*").alias("copies"))
-    else:
-        facing = facing.withColumn("copies", F.lit(1))
+    stripes = _stripes(items.join(members.where(bit == 0), "item"), basket, loads, next_load)
+
+    tasks = max(math.ceil(pairs / rows_per_task(spark) / PAIRS_PER_ROW), spark.sparkContext.defaultParallelism)
+    shares = F.ceil(F.col("size") * (1 + pairs / max(entries, 1)) / rows_per_task(spark))
+    task = F.pmod(F.xxhash64("item", F.pmod("salt", shares)), F.lit(tasks)).cast("int")
+    # The task of a salted item sees only some of its stripes, and has to return all that it counts.
+    needed = F.when(shares > 1, 1).otherwise(min_common - F.bit_count("mask"))
     counted = (
-        facing.repartitionById(min(blocks * (blocks + 1) // 2, 4 * shuffle_partitions(spark)), "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda rows: count_tile(rows, min_common), "a long, b long, common long")
+        stripes.select(task.alias("task"), "item", "size", "mask", needed.alias("needed"), "partners")
+        .repartitionById(min(tasks, 4 * shuffle_partitions(spark)), "task")
+        .groupBy("task")
+        .applyInArrow(count_stripes, "a long, size_a long, mask_a int, b long, met long")
+        .groupBy("a", "size_a", "mask_a", "b")
+        .agg(F.sum("met").alias("met"))
     )
-    for end in "ab":
-        counted = items.select(F.col("item").alias(end), F.col("size").alias(f"size_{end}")).join(counted, end)
-    return counted
-
-
-def count_tile(tile: pa.Table, min_common: int) -> pa.Table:
-    """Sum the outer products of a tile's ``left`` and ``right`` slices, and keep the cells that reach the minimum."""
-    left, right = _Slices(tile, "left"), _Slices(tile, "right")
-    # Each left entry meets the run of right entries of its own row; a meeting is coded as its cell of the matrix.
-    partners = np.repeat(right.lengths, left.lengths)
-    first_partner = np.repeat(np.cumsum(right.lengths) - right.lengths, left.lengths)
-    partner = np.arange(partners.sum()) + np.repeat(first_partner - (np.cumsum(partners) - partners), partners)
-    meetings = np.repeat(left.codes * len(right.items), partners) + right.codes[partner]
-    cells, common = np.unique(meetings, return_counts=True)
-
-    further_copies = tile["copies"].to_numpy() - 1
-    if further_copies.any():
-        np.add.at(common, np.searchsorted(cells, meetings), np.repeat(further_copies, left.lengths * right.lengths))
-
-    row, column = np.divmod(cells, len(right.items))
-    common += np.bitwise_count(left.masks[row] & right.masks[column])
-    a, b = left.items[row], right.items[column]
-    is_diagonal = np.array_equal(left.items, right.items)
-    keep = (common >= min_common) & ((a < b) | (not is_diagonal))
-    return pa.table({"a": np.minimum(a, b)[keep], "b": np.maximum(a, b)[keep], "common": common[keep]})
-
-
-class _Slices:
-    """One side of a tile: its distinct items and their masks, and every slice's entries as indexes into them."""
-
-    def __init__(self, tile: pa.Table, side: str):
-        slices = tile[side].combine_chunks()
-        self.lengths = slices.value_lengths().to_numpy().astype(np.int64)
-        self.items, first, self.codes = np.unique(slices.flatten().to_numpy(), return_index=True, return_inverse=True)
-        self.masks = tile[f"{side}_mask"].combine_chunks().flatten().to_numpy()[first]
-
-
-def _size_up(members: DataFrame, basket: Sequence[str], set_aside: int) -> tuple[Column, int, int]:
-    """A bit of its own for each of the largest baskets and 0 for all others, the number of baskets, and of blocks."""
-    spark, loads = members.sparkSession, members.groupBy(*basket).agg(F.count("*").alias("load"))
-    totals = loads.agg(F.count("*"), F.sum(F.col("load").cast("decimal(18,0)") * F.col("load")))
-    heaviest = loads.orderBy(F.desc("load"), *basket).limit(set_aside)
-    largest, (baskets, squares) = concurrently(spark, [heaviest.collect, totals.first])
-    pairs = (int(squares or 0) - sum(row.load**2 for row in largest)) / 2
-    tiles = max(pairs / (rows_per_task(spark) * PAIRS_PER_ROW), spark.sparkContext.defaultParallelism)
+    common = F.col("met") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask")))
+    return (
+        items.select(F.col("item").alias("b"), F.col("size").alias("size_b"), "mask")
+        .join(counted, "b")
+        .where(common >= min_common)
+        .select("a", "b", common.alias("common"), "size_a", "size_b")
+    )
+
+
+def count_stripes(stripes: pa.Table) -> pa.Table:
+    """How often each ``item`` has ``met`` each of its ``partners``, where that is as often as ``needed``."""
+    lists = stripes["partners"].combine_chunks()
+    partners = lists.flatten().dictionary_encode()
+    _, first_stripe, item = np.unique(stripes["item"].to_numpy(), return_index=True, return_inverse=True)
+    # A meeting is coded as one number, so that a single sort brings equal ones together.
+    width = len(partners.dictionary)
+    meetings = np.repeat(item * width, lists.value_lengths().to_numpy()) + partners.indices.to_numpy()
+    codes, met = np.unique(meetings, return_counts=True)
+    stripe = first_stripe[codes // width]
+    keep = met >= stripes["needed"].to_numpy()[stripe]
+    own = stripes.select(["item", "size", "mask"]).take(stripe[keep]).columns
+    columns = [*own, partners.dictionary.take(codes[keep] % width), met[keep]]
+    return pa.table(columns, names=["a", "size_a", "mask_a", "b", "met"])
+
+
+def _size_up(loads: DataFrame, basket: Sequence[str], set_aside: int) -> tuple[list[Row], int, int, int]:
+    """The ``set_aside`` largest baskets; and of the others the largest load, the entries and the pairs."""
+    load = F.col("load").cast("decimal(18,0)")
+    heaviest = loads.orderBy(F.desc("load"), *basket).limit(set_aside + 1)
+    sums = loads.agg(F.sum(load), F.sum(load * load))
+    largest, totals = concurrently(loads.sparkSession, [heaviest.collect, sums.first])
+    aside, others = largest[:set_aside], largest[set_aside:]
+    entries = int(totals[0] or 0) - sum(row.load for row in aside)
+    squares = int(totals[1] or 0) - sum(row.load**2 for row in aside)
+    return aside, others[0].load if others else 0, entries, (squares - entries) // 2
+
+
+def _bit_of(set_aside: Sequence[Row], basket: Sequence[str]) -> Column:
+    """A bit of its own for each basket that is set aside, and 0 for all others."""
     bits = [
         F.when(F.array(*basket) == F.lit([row[name] for name in basket]), 1 << place)
-        for place, row in enumerate(largest)
+        for place, row in enumerate(set_aside)
     ]
-    return F.coalesce(*bits, F.lit(0)).cast("smallint"), baskets, math.ceil(math.sqrt(2 * tiles))
+    return F.coalesce(*bits, F.lit(0))
+
+
+def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_load: int) -> DataFrame:
+    """Each entry with a ``salt`` and its ``partners``: the items of its basket that come later by size and id."""
+    spark = entries.sparkSession
+    chunk_size, partitions = 2 * tile_side(spark), shuffle_partitions(spark)
+    in_order = F.sort_array(F.collect_list(F.struct("size", "item", "mask"))).alias("own")
+
+    def unfold(arrays: DataFrame, partners: Column, *place: str) -> DataFrame:
+        each = arrays.select("*", F.xxhash64(*basket, *place).alias("salt"), F.posexplode("own").alias("i", "entry"))
+        return each.select("entry.*", "salt", partners.alias("partners"))
+
+    def of_whole_baskets(rows: DataFrame) -> DataFrame:
+        # Few rows become many here, so the partition count is fixed and not left to their size.
+        arrays = rows.repartition(partitions, *basket).groupBy(basket).agg(in_order)
+        all_but_last = arrays.withColumns({"ids": F.col("own.item"), "own": F.slice("own", 1, F.size("own") - 1)})
+        return unfold(all_but_last, F.slice("ids", F.col("i") + 2, chunk_size))
+
+    if largest_load <= chunk_size:
+        return of_whole_baskets(entries)
+    large = Lookup.of(loads.where(F.col("load") > chunk_size))
+    cuts = F.ceil(F.col("load") / chunk_size)
+    chunk = F.pmod(F.xxhash64("item"), cuts).alias("chunk")
+    chunks = materialize(large.join(entries, basket).groupBy(*basket, "load", chunk).agg(in_order))
+    others = chunks.drop("load").toDF(*basket, "other_chunk", "other")
+    facing = chunks.withColumn("other_chunk", F.explode(F.sequence(F.lit(0), cuts - 1)))
+    facing = facing.join(others, [*basket, "other_chunk"])
+    later = F.filter("other", lambda other: other > F.col("entry"))["item"]
+    of_chunks = unfold(facing.repartition(partitions, *basket, "chunk", "other_chunk"), later, "other_chunk")
+    return of_whole_baskets(large.join(entries, basket, "left_anti")).union(of_chunks)

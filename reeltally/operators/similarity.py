@@ -1,54 +1,45 @@
-"""Similar sparse vectors and near-duplicate sets, found without comparing everything with everything."""
+"""The most similar sparse vectors by cosine, found without comparing every vector with every other.
 
-from __future__ import annotations
+Take a vector's features from rare to common, and call the length of what is left from a feature onwards its
+``rest``. The cosine of two vectors is at most the product of their rests at the first feature they share (prefix
+filtering; Bayardo, Ma and Srikant, 2007). So only the rare features with a large rest are joined on, and the few
+candidates are then scored in full.
+
+Where a crowd of vectors hangs on one feature, each is first scored against the few that weigh it most. A vector
+whose list is then full looks only for clearly better partners, which ends the search at once for a group of copies.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.scores import highest_first
 from reeltally.operators.graphs import both_ways
-from reeltally.operators.joins import Lookup, lookup_join, rows_per_task, tile_side, tiled_join
-from reeltally.operators.ranking import number_rows, running_total, top_k
+from reeltally.operators.joins import Lookup, lookup_join, tile_side, tiled_join
+from reeltally.operators.ranking import running_total, top_k
 from reeltally.workspace import materialize
 
 # Bounds are compared with this much room, so that rounding cannot lose a pair that sits right on one.
-_ROUNDING = 1e-9
+ROUNDING = 1e-9
 
 
 def cosine_neighbours(vectors: DataFrame, threshold: float, k: int, accuracy: float = 1.0) -> DataFrame:
     """For each vector ``a``, the ``k`` most similar ``b`` whose cosine ``similarity`` reaches ``threshold``.
 
     ``vectors`` has a row per ``id`` and ``feature`` with a positive ``weight`` and the feature's ``frequency``.
-
-    Take a vector's features from rare to common, and call the length of what is left from a feature onwards its
-    ``rest``. The cosine of two vectors is at most the product of their rests at the first feature they share
-    (prefix filtering; Bayardo, Ma and Srikant, 2007). So only rare features with a large rest are joined on,
-    and the few candidates are then scored in full.
-
-    Where many vectors hang on one feature, each is first scored against a few of them. It then looks only for
-    partners that beat its ``k``-th by the factor ``1 / accuracy``, which ends the search at once for copies.
-    Every similarity returned is true, and at least ``accuracy`` times the best possible in its place.
+    Lists are never shorter than they could be. Every similarity is true, and at least ``accuracy`` times the best
+    possible in its place.
     """
-    rarest_last = [F.desc("frequency"), "feature"]
-    summed = running_total(vectors, ["id"], rarest_last, F.col("weight") ** 2, "rest", total="length")
-    unit = materialize(
-        summed.where(F.col("frequency") > 1).select(
-            "id",
-            "feature",
-            (F.col("weight") / F.sqrt("length")).alias("weight"),
-            F.sqrt(F.col("rest") / F.col("length")).alias("rest"),
-        )
-    )
+    unit = _unit_vectors(vectors)
     sizes = Lookup.of(unit.groupBy("id").agg(F.count("*").alias("size")))
-    postings = unit.where(F.col("rest") >= threshold - _ROUNDING)
+    postings = unit.where(F.col("rest") >= threshold - ROUNDING)
 
     def best(candidates: DataFrame) -> DataFrame:
-        scored = both_ways(_dot_products(candidates, unit, sizes), "a", "b").withColumnRenamed("product", "similarity")
+        scored = both_ways(dot_products(candidates, unit, sizes), "a", "b").withColumnRenamed("product", "similarity")
         return top_k(scored.where(F.col("similarity") >= threshold), ["a"], [highest_first("similarity"), "b"], k)
 
-    probes = postings.select("feature", F.col("id").alias("a"), "rest", F.lit(threshold - _ROUNDING).alias("needed"))
+    probes = postings.select("feature", F.col("id").alias("a"), "rest", F.lit(threshold - ROUNDING).alias("needed"))
     partners = postings.select("feature", F.col("id").alias("b"), F.col("rest").alias("partner_rest"))
     crowded = postings.groupBy("feature").count().where(F.col("count") > max(k + 1, tile_side(vectors.sparkSession)))
     if crowded.isEmpty():
@@ -59,6 +50,31 @@ def cosine_neighbours(vectors: DataFrame, threshold: float, k: int, accuracy: fl
     return best(_promising_pairs(*_still_in_reach(probes, partners, bars)).union(first_tries))
 
 
+def dot_products(candidates: DataFrame, vectors: DataFrame, sizes: Lookup) -> DataFrame:
+    """The ``product`` and sizes of each distinct pair ``a`` < ``b``, by looking the shorter vector up in the longer."""
+    pairs = candidates.where(F.col("a") != F.col("b"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for end in "ab":
+        pairs = sizes.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}")).join(pairs, end)
+    is_a_shorter = F.col("size_a") <= F.col("size_b")
+    pairs = pairs.withColumn("shorter", F.when(is_a_shorter, F.col("a")).otherwise(F.col("b")))
+    pairs = pairs.withColumn("longer", F.when(is_a_shorter, F.col("b")).otherwise(F.col("a")))
+    return (
+        lookup_join(vectors.selectExpr("id AS shorter", "feature", "weight"), pairs, "shorter")
+        .join(vectors.selectExpr("id AS longer", "feature", "weight AS other"), ["longer", "feature"])
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
+    )
+
+
+def _unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The vectors at length one with each feature's ``rest``, less the features that no other vector has."""
+    rarest_last = [F.desc("frequency"), F.desc("feature")]
+    summed = running_total(vectors, ["id"], rarest_last, F.col("weight") ** 2, "rest", total="square")
+    scaled = {"weight": F.col("weight") / F.sqrt("square"), "rest": F.sqrt(F.col("rest") / F.col("square"))}
+    return materialize(summed.where(F.col("frequency") > 1).withColumns(scaled).drop("square"))
+
+
 def _promising_pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
     may_be_enough = F.col("rest") * F.col("partner_rest") >= F.col("needed")
     return tiled_join(probes, partners, ["feature"]).where(may_be_enough).select("a", "b")
@@ -69,101 +85,10 @@ def _still_in_reach(probes: DataFrame, partners: DataFrame, bars: DataFrame) ->
     reach = partners.groupBy("feature").agg(F.max("partner_rest").alias("reach"))
     probes = materialize(
         lookup_join(lookup_join(probes, bars, "a", "left"), reach, "feature")
-        .withColumn("needed", F.greatest("needed", F.col("bar") + _ROUNDING))
+        .withColumn("needed", F.greatest("needed", F.col("bar") + ROUNDING))
         .where(F.col("rest") * F.col("reach") >= F.col("needed"))
         .select(probes.columns)
     )
-    demand = probes.groupBy("feature").agg((F.min(F.col("needed") / F.col("rest")) - _ROUNDING).alias("demand"))
+    demand = probes.groupBy("feature").agg((F.min(F.col("needed") / F.col("rest")) - ROUNDING).alias("demand"))
     in_demand = lookup_join(partners, demand, "feature").where(F.col("partner_rest") >= F.col("demand"))
     return probes, materialize(in_demand.drop("demand"))
-
-
-def near_duplicate_sets(members: DataFrame, threshold: float, min_size: int, miss_rate: float = 0.01) -> DataFrame:
-    """Sets ``a`` < ``b`` of ``min_size`` elements or more whose Jaccard ``overlap`` reaches ``threshold``.
-
-    ``members`` holds each ``id`` and ``feature`` once, and should be a written table. MinHash bands propose
-    pairs, which are then counted exactly. A pair right on the threshold is missed with the probability
-    ``miss_rate``, closer ones far more rarely, and equal sets never: these are searched once, as one set.
-    """
-    fingerprint = ["size", "hash_0", "hash_1"]
-    sets = materialize(
-        members.groupBy("id")
-        .agg(F.count("*"), *[F.bit_xor(F.xxhash64(F.lit(seed), "feature")) for seed in range(2)])
-        .toDF("id", *fingerprint)
-        .where(F.col("size") >= min_size)
-    )
-    originals = Lookup.of(sets.groupBy(fingerprint).agg(F.min("id").alias("original"), F.count("*").alias("copies")))
-    sizes = originals.select(F.col("original").alias("id"), "size")
-    elements = sizes.join(members, "id")
-
-    buckets = materialize(_minhash_buckets(elements, *_banding(originals.rows.count(), threshold, miss_rate)))
-    buckets = _without_crowds(buckets, elements, threshold)
-    candidates = tiled_join(buckets.toDF("bucket", "a", "size_a"), buckets.toDF("bucket", "b", "size_b"), ["bucket"])
-    is_possible = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * (threshold - _ROUNDING)
-    counted = _dot_products(candidates.where(is_possible), members.withColumn("weight", F.lit(1)), sizes)
-    overlap = F.col("product") / (F.col("size_a") + F.col("size_b") - F.col("product"))
-    similar = counted.select("a", "b", F.col("product").alias("common"), overlap.alias("overlap"))
-    equal = originals.rows.where(F.col("copies") > 1).select("original", "original", "size", F.lit(1.0))
-    matches = Lookup.of(similar.where(F.col("overlap") >= threshold).union(equal))
-
-    # Every copy of a set shares its matches, so from here on each joined row is a row of the result.
-    copies = originals.join(sets, fingerprint).select("original", "id")
-    pairs = tiled_join(matches.join(copies.toDF("a", "one"), "a"), copies.toDF("b", "other"), ["b"])
-    return pairs.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
-        F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "common", "overlap"
-    )
-
-
-def _banding(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """Bands and hashes per band. Each hash thins chance meetings about tenfold, so more sets get more hashes."""
-    width = max(4, math.ceil(math.log10(sets + 1)))
-    band_miss = 1 - threshold**width
-    return (math.ceil(math.log(miss_rate, band_miss)) if band_miss else 1), width
-
-
-def _minhash_buckets(elements: DataFrame, bands: int, width: int) -> DataFrame:
-    """One ``bucket`` per set and band. A set is brought together first, in shares if it is large."""
-    share = F.pmod(F.xxhash64("feature"), F.ceil(F.col("size") / rows_per_task(elements.sparkSession)))
-    minima = [F.min(F.xxhash64("band", F.lit(row), "feature")) for row in range(width)]
-    return (
-        elements.repartition("id", share)
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .select("bucket", "id", "size")
-    )
-
-
-def _without_crowds(buckets: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
-    """Give the sets of crowded buckets one bucket for each of their rarest elements instead.
-
-    A crowd forms around a popular core that its sets share. But two sets that reach the threshold also share
-    one of the rarest ``1 - threshold`` of their elements, so this loses no pair.
-    """
-    crowded = buckets.groupBy("bucket").count().where(F.col("count") > tile_side(buckets.sparkSession))
-    if crowded.isEmpty():
-        return buckets
-    crowds = Lookup.of(crowded)
-    theirs = materialize(lookup_join(elements, crowds.join(buckets, "bucket").select("id").distinct(), "id"))
-    with_frequency = lookup_join(theirs, theirs.groupBy("feature").count(), "feature")
-    is_rare = F.col("pos") <= F.col("size") * (1 - threshold + _ROUNDING) + 1
-    rarest = number_rows(with_frequency, ["id"], ["count", "feature"]).where(is_rare)
-    regrouped = rarest.select(F.xxhash64("feature"), "id", "size")
-    return materialize(crowds.join(buckets, "bucket", "left_anti").union(regrouped))
-
-
-def _dot_products(candidates: DataFrame, vectors: DataFrame, sizes: Lookup) -> DataFrame:
-    """The ``product`` and sizes of each distinct pair ``a`` < ``b``, by looking the shorter vector up in the longer."""
-    pairs = candidates.where(F.col("a") != F.col("b"))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for end in "ab":
-        pairs = sizes.select(F.col("id").alias(end), F.col("size").alias(f"size_{end}")).join(pairs, end)
-    is_a_shorter = F.col("size_a") <= F.col("size_b")
-    pairs = pairs.withColumn("shorter", F.when(is_a_shorter, F.col("a")).otherwise(F.col("b")))
-    pairs = pairs.withColumn("longer", F.when(is_a_shorter, F.col("b")).otherwise(F.col("a")))
-    return (
-        lookup_join(vectors.selectExpr("id AS shorter", "feature", "weight"), pairs, "shorter")
-        .join(vectors.selectExpr("id AS longer", "feature", "weight AS other"), ["longer", "feature"])
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum(F.col("weight") * F.col("other")).alias("product"))
-    )

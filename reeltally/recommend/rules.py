@@ -19,15 +19,8 @@ from reeltally.workspace import materialize
 def liked_together_rules(ratings: DataFrame, min_support: int = 20, min_confidence: float = 0.5) -> DataFrame:
     """Rules from ``mid_a``, or from ``mid_a`` and ``mid_b``, to ``then_mid``, with support, confidence and lift."""
     likes = materialize(liked_movies(ratings))
-    is_a_rarer = F.col("size_a") <= F.col("size_b")
-    pairs = Lookup.of(
-        cooccurrences(likes, ["uid"], "mid", min_support).select(
-            F.monotonically_increasing_id().alias("pair"),
-            F.when(is_a_rarer, F.col("a")).otherwise(F.col("b")).alias("rarer"),
-            F.when(is_a_rarer, F.col("b")).otherwise(F.col("a")).alias("commoner"),
-            F.col("common").alias("support"),
-        )
-    )
+    frequent = cooccurrences(likes, ["uid"], "mid", min_support).select("a", "b", "common")
+    pairs = Lookup.of(frequent.toDF("rarer", "commoner", "support").withColumn("pair", F.monotonically_increasing_id()))
     fans = Lookup.of(likes.groupBy("mid").count().where(F.col("count") >= min_support))
 
     singles = both_ways(pairs.rows.drop("pair").toDF("mid_a", "then_mid", "support"), "mid_a", "then_mid")

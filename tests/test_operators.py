@@ -13,8 +13,9 @@ from reeltally.functions.flags import Flags
 from reeltally.operators.cooccurrence import cooccurrences
 from reeltally.operators.graphs import connected_components
 from reeltally.operators.joins import SALT, HotKeys, lookup_join, rows_per_task, tiled_join
+from reeltally.operators.minhash import near_duplicate_sets
 from reeltally.operators.ranking import running_total, top_k
-from reeltally.operators.similarity import cosine_neighbours, near_duplicate_sets
+from reeltally.operators.similarity import cosine_neighbours
 from reeltally.operators.vector_search import Outlines, VectorIndex
 from reeltally.recommend.picks import first_unseen
 from tests.support import assert_same_rows, plan_of, rows_of, session_like, table
@@ -85,7 +86,8 @@ def test_cooccurrences_equal_counting_every_pair(any_spark, min_common):
     rng, items = random.Random(min_common), [-(2**63), 2**63 - 1, *range(28)]
     baskets = [rng.sample(items, rng.randrange(1, 12)) for _ in range(80)] + [items] * 4 + [items[:5]] * 30
     sizes = Counter(item for basket in baskets for item in basket)
-    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    rarest_first = [sorted(basket, key=lambda item: (sizes[item], item)) for basket in baskets]
+    pairs = Counter(pair for basket in rarest_first for pair in combinations(basket, 2))
     rows = [(uid, mid) for uid, basket in enumerate(baskets) for mid in basket]
     members = table(any_spark, "uid long, mid long", rows)
     found = cooccurrences(members, ["uid"], "mid", min_common).select("a", "b", "common", "size_a", "size_b")

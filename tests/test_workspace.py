@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark import cloudpickle
 
-from reeltally.operators.cooccurrence import count_tile
+from reeltally.operators.cooccurrence import count_stripes
 from reeltally.operators.vector_search import Outlines, best_in_block
 from reeltally.workspace import materialize, scratch_scope, shared_folder
 from tests.support import rows_of
@@ -38,5 +38,5 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_task_code_loads_where_the_package_cannot_be_imported():
     script = "import pickle, sys; sys.modules['reeltally'] = None; pickle.load(sys.stdin.buffer)"
-    task_code = cloudpickle.dumps([count_tile, best_in_block, Outlines])
+    task_code = cloudpickle.dumps([count_stripes, best_in_block, Outlines])
     subprocess.run([sys.executable, "-c", script], input=task_code, check=True, timeout=60)
