@@ -30,8 +30,8 @@ def publish_segments(store: Store, ratings: DataFrame, movies: DataFrame, terms:
     """Cluster the users' genre mixes by k-means; publish each user's ``segment`` and each segment's mean mix."""
     with store.commit() as commit:
         users = materialize(genre_mix(ratings, movies, terms))
-        if users.isEmpty():
-            users = users.withColumn("segment", F.lit(0))
+        if len(users.select("mix").distinct().take(k + 1)) <= k:
+            users = _fill(users.withColumn("segment", F.lit(0)), unused=range(1, k))
         else:
             users = users.withColumn("features", array_to_vector(F.col("mix")))
             model = KMeans(k=k, predictionCol="segment", maxIter=40, tol=1e-3, seed=SEED).fit(users)
@@ -45,7 +45,7 @@ def publish_segments(store: Store, ratings: DataFrame, movies: DataFrame, terms:
 
 
 def _fill(users: DataFrame, unused: Sequence[int]) -> DataFrame:
-    """k-means can leave a segment empty when there are few different mixes. Split a mix off for each of them."""
+    """Split a mix off for each empty segment, for as long as some segment holds different ones."""
     for segment in unused:
         spans = users.groupBy("segment").agg(F.min("mix").alias("lowest"), F.max("mix").alias("highest"))
         mixed = spans.where(F.col("lowest") != F.col("highest")).orderBy("segment").first()

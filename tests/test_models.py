@@ -72,6 +72,12 @@ def test_every_distinct_mix_gets_a_segment_when_there_are_few(spark, store, mixe
     ]
 
 
+def test_a_single_user_is_a_segment(spark, store):
+    movies = catalogue(spark, [{"mid": 1, "genres": "Drama"}])
+    segments.publish_segments(store, table(spark, "uid long, mid long", [(5, 1)]), movies, ["Drama", "War"])
+    assert rows_of(store.read(segments.USER_SEGMENTS)) == [(5, 0)]
+
+
 def test_genres_are_learned_from_the_end_of_long_plots_and_never_from_held_out_labels(spark):
     terms, clues = ["Western", "Horror"], ["saloon", "ghost"]
     records = [
