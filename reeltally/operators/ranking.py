@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reeltally.workspace import materialize
@@ -44,29 +44,41 @@ def list_rows(lists: DataFrame, column: str, position: str = "pos") -> DataFrame
     return entries.select(*others, (F.col("_index") + 1).alias(position), "_entry.*")
 
 
-def running_total(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, name: str, total: str | None = None
-) -> DataFrame:
-    """Add ``name``, the sum of ``weight`` up to and including each row of a group, and the group's ``total``.
+def running_totals(rows: DataFrame, group: Sequence[str], order: Order, weights: Mapping[str, Column]) -> DataFrame:
+    """For each named weight, add its sum up to and including each row of a group, and the group's ``<name>_total``.
 
     A range shuffle cuts the ordered rows into slices of even size, however uneven the groups are. Each slice
     is summed on its own and shifted by the sums of the earlier slices. The slices are written out first, so
-    a retried task sees the same cut. ``order`` must have no ties.
+    a retried task sees the same cut. Rows that tie in ``order`` follow each other in any order.
     """
     place = {"_group": F.struct(*group) if group else F.lit(0), "_slice": F.spark_partition_id()}
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumns(place | {"_weight": weight}))
+    weighed = F.struct(*[weight.alias(name) for name, weight in weights.items()])
+    sliced = materialize(rows.repartitionByRange(*group, *order).withColumns(place | {"_weights": weighed}))
+
+    def sums(column: str, window: WindowSpec) -> Column:
+        return F.struct(*[F.zeroifnull(F.sum(F.col(column)[name]).over(window)).alias(name) for name in weights])
+
     slices = Window.partitionBy("_group")
+    earlier = slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*place)
-        .agg(F.sum("_weight").alias("_sum"))
-        .withColumn("_offset", F.sum("_sum").over(slices.orderBy("_slice")) - F.col("_sum"))
-        .withColumn("_total", F.sum("_sum").over(slices))
+        .agg(F.struct(*[F.sum(F.col("_weights")[name]).alias(name) for name in weights]).alias("_sums"))
+        .select(*place, sums("_sums", earlier).alias("_offsets"), sums("_sums", slices).alias("_totals"))
     )
     so_far = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    added = [(F.col("_offset") + F.sum("_weight").over(so_far)).alias(name)]
-    if total:
-        added.append(F.col("_total").alias(total))
-    return sliced.join(offsets, list(place)).select(*rows.columns, *added)
+    return sliced.join(offsets, list(place)).select(
+        *rows.columns,
+        *[(F.col("_offsets")[name] + F.sum(F.col("_weights")[name]).over(so_far)).alias(name) for name in weights],
+        *[F.col("_totals")[name].alias(f"{name}_total") for name in weights],
+    )
+
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, name: str, total: str | None = None
+) -> DataFrame:
+    """Add ``name``, the running sum of one ``weight``, and the group's ``total`` if it is named."""
+    totals = [F.col(f"{name}_total").alias(total)] if total else []
+    return running_totals(rows, group, order, {name: weight}).select(*rows.columns, name, *totals)
 
 
 def number_rows(
