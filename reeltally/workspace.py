@@ -69,9 +69,9 @@ def scratch_folder(spark: SparkSession, label: str) -> FreshFolder:
     return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return it, read by ``spark`` or by its own session."""
-    return _write(rows, spark or rows.sparkSession)[0]
+    return _write(rows, spark or rows.sparkSession, compression)[0]
 
 
 def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -80,7 +80,7 @@ def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     return written, folder.size()
 
 
-def _write(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, FreshFolder]:
+def _write(rows: DataFrame, spark: SparkSession, compression: str | None = None) -> tuple[DataFrame, FreshFolder]:
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder.path), folder
