@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,6 +23,9 @@ Value = TypeVar("Value")
 
 # Working arrays are some twenty times as large as the text that they are made from.
 SLICE_BYTES = 2 << 20
+ROW_BYTES = 64
+
+STRIPES = 256
 
 
 def map_partitions(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
@@ -45,6 +50,33 @@ def map_slices(
     return map_partitions(rows, lambda batches: map(function, slices(batches, by)), schema)
 
 
+def sum_counts(rows: DataFrame, count: Callable[[Batches, np.ndarray], None], size: int) -> np.ndarray:
+    """Let every task ``count`` its rows into a table of ``size`` integers, and return the sum of these tables.
+
+    The tables are added up stripe by stripe across the cluster; only the one result is collected.
+    """
+    schema, width = "stripe int, counts binary", -(-size // STRIPES)
+
+    def packed(stripes: Iterable[tuple[int, np.ndarray]]) -> list[Columns]:
+        return [list(zip(*((stripe, zstandard.compress(counts, 1)) for stripe, counts in stripes if counts.any())))]
+
+    def added(batches: Batches) -> dict[int, np.ndarray]:
+        sums = defaultdict(lambda: np.zeros(width, np.int64))
+        for row in each_row(batches):
+            sums[row["stripe"]] += np.frombuffer(zstandard.decompress(row["counts"]), np.int64)
+        return sums
+
+    def counted(batches: Batches) -> list[Columns]:
+        table = np.zeros((STRIPES, width), np.int64)
+        count(batches, table.ravel()[:size])
+        return packed(enumerate(table))
+
+    by_stripe = map_partitions(rows, counted, schema).repartition("stripe")
+    sums = map_partitions(by_stripe, lambda batches: packed(added(batches).items()), schema)
+    total = added(sums.toArrow().to_batches())
+    return np.concatenate([total[stripe] for stripe in range(STRIPES)])[:size]
+
+
 def each_row(batches: Batches) -> Iterator[dict]:
     """For rows that each stand for much work, such as the names of files."""
     for batch in batches:
@@ -52,16 +84,13 @@ def each_row(batches: Batches) -> Iterator[dict]:
 
 
 def slices(batches: Batches, by: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches, without copying, into slices that exceed ``size`` bytes of ``by`` by less than their last row."""
     for batch in batches:
-        for start, end in runs_of_size(pc.binary_length(batch[by]).fill_null(0).to_numpy(), size):
+        offsets = bounds_of(pc.binary_length(batch[by]).fill_null(0).to_numpy() + ROW_BYTES)[:-1]
+        for start, end in itertools.pairwise(run_bounds(offsets // size).tolist()):
             yield batch.slice(start, end - start)
 
 
-def runs_of_size(sizes: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Cut items into consecutive runs that exceed ``size`` by less than their last item."""
-    return itertools.pairwise(run_bounds(bounds_of(sizes)[:-1] // size).tolist())
-
-
 def gather(batches: Batches, by: str, size: int) -> Iterator[pa.RecordBatch]:
     """Recut batches, large or small, so that each but the last just reaches ``size`` bytes of the column ``by``."""
     parts, held = [], 0
@@ -160,6 +189,14 @@ class Ragged:
         places = np.flatnonzero(kept)
         return Ragged(self.values[places], np.searchsorted(places, self.bounds))
 
+    def counted(self, bits: int) -> tuple[Ragged, np.ndarray]:
+        """The distinct values of each row in ascending order, and how often each occurs. All are below ``2**bits``."""
+        keys = np.sort(self.owners() << bits | self.values.astype(np.int64))
+        runs = run_bounds(keys)
+        keys = keys[runs[:-1]]
+        bounds = np.searchsorted(keys, np.arange(len(self) + 1) << bits)
+        return Ragged((keys & (1 << bits) - 1).astype(self.values.dtype), bounds), np.diff(runs)
+
     def joined(self, bounds: np.ndarray) -> Ragged:
         """Rows ``bounds[i]`` to ``bounds[i + 1]`` as one row."""
         return Ragged(self.values, self.bounds[bounds])

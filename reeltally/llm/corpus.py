@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.ranking import top_k
+
 
 def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
@@ -22,3 +24,10 @@ def texts(docs: DataFrame) -> DataFrame:
 def boxed(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the whole ``row`` as a struct, where no working column can clash with the caller's."""
     return identified(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that repeat an id, one with the greatest text. Texts are shuffled only if an id does repeat."""
+    if identified(docs).groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return identified(docs)
+    return top_k(boxed(docs), ["doc_id"], [F.desc("row.text")], 1).select("row.*")

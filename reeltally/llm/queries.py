@@ -6,15 +6,19 @@ DuckDB's dialect, where SQL can; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.bpe import encode_documents
 from reeltally.llm.exact_dedup import exact_duplicates
+from reeltally.llm.near_dedup import near_duplicate_classes
 from reeltally.llm.neighbours import build_index, nearest_neighbours
+from reeltally.llm.packing import pack_documents
 from reeltally.llm.sharding import assign_shards
+from reeltally.llm.substring_dedup import repeated_passages
 from reeltally.llm.token_store import write_tokens
 from reeltally.llm.tokens import tokenizer_file
+from reeltally.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from reeltally.llm.warc import read_archive, write_archive
 from reeltally.workspace import scratch_folder
 
@@ -26,6 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours, among all embeddings, of each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
@@ -50,6 +63,11 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "curve_index")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by five-word shingles at a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 EXACT_COPIES_SQL = r"""
 WITH hashed AS (
     SELECT doc_id, length(coalesce(text, '')) AS code_points,
@@ -86,6 +104,26 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents, packed with their lexical neighbours into sequences of 2048 ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), END_ID)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that repeats an earlier document, exactly or nearly."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ids of all documents as wavelet matrices, and report each document as it is read back."""
     docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens").path

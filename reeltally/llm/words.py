@@ -36,7 +36,7 @@ def row_hashes(rows: Ragged) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of some texts, as written, and each text as positions in that vocabulary."""
-    lists = pc.utf8_split_whitespace(texts)
+    lists = pc.utf8_split_whitespace(texts.cast(pa.string()))
     coded = lists.flatten().dictionary_encode()
     words = Ragged(coded.indices.to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
     # White space at either end of a text leaves an empty string there.
