@@ -214,30 +214,3 @@ class Shared(Generic[Value]):
         if "value" not in box:
             box["value"] = pickle.loads(box["packed"])
         return box["value"]
-
-
-class Memo:
-    """Applies a costly function from strings to bytes once for each distinct string of a column.
-
-    Short strings are remembered between calls. When there are too many the later half goes, since common words
-    are met early.
-    """
-
-    LONGEST_KEPT = 48
-
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = 600_000):
-        self._compute, self._capacity = compute, capacity
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, strings: pa.Array) -> pa.Array:
-        coded = strings.cast(pa.large_binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        missing = [place for place, result in enumerate(results) if result is None]
-        if len(self._known) + len(missing) > self._capacity:
-            self._known = dict(itertools.islice(self._known.items(), self._capacity // 2))
-        for place, result in zip(missing, self._compute([distinct[place].decode() for place in missing]), strict=True):
-            results[place] = result
-            if len(distinct[place]) <= self.LONGEST_KEPT:
-                self._known[distinct[place]] = result
-        return pa.array(results, pa.large_binary()).take(coded.indices)

@@ -8,7 +8,6 @@ whole, and repeated rows are encoded again.
 from __future__ import annotations
 
 import json
-import re
 from functools import cached_property
 
 import numpy as np
@@ -22,8 +21,7 @@ from reeltally.llm.corpus import identified, texts
 from reeltally.llm.merges import Merges
 from reeltally.llm.tokens import ID, Encoder
 
-_UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
-_UNSUPPORTED_TOKEN_OPTIONS = ("lstrip", "single_word", "normalized")
+_UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
@@ -55,46 +53,32 @@ def byte_alphabet() -> list[str]:
 
 
 class Codec(Encoder):
-    """A byte-level BPE vocabulary. The file's own normalizer and splitting rule make the words."""
+    """A byte-level BPE vocabulary. The file's normalizer and splitting rule make the words, and ``Merges`` the ids."""
 
     def __init__(self, path: str):
         super().__init__(path)
         config = json.loads(self.definition)
         model, decoder = config["model"], config["decoder"]
-        plain = model["type"] == "BPE" and not any(map(model.get, _UNSUPPORTED_MODEL_OPTIONS))
-        literal = not any(token[option] for token in config["added_tokens"] for option in _UNSUPPORTED_TOKEN_OPTIONS)
+        plain = model["type"] == "BPE" and not any(map(model.get, _UNSUPPORTED_OPTIONS))
         byte_level = "ByteLevel" in str(config["pre_tokenizer"]) and (not decoder or decoder["type"] == "ByteLevel")
-        if not (plain and literal and byte_level):
+        if not (plain and byte_level):
             raise ValueError(f"{path} is not a plain byte-level BPE vocabulary")
         self._word_end = model["end_of_word_suffix"] or ""
         self._decodes_bytes = bool(decoder)
-        self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        words, bounds = self.split(chunks)
-        return self.merges.encode(words).joined(bounds).astype(ID).pack().to_pylist()
-
-    def split(self, chunks: list[str]) -> tuple[Ragged, np.ndarray]:
-        """The symbols of all words, and the bounds of each chunk's words. An added token is a word of one symbol."""
-        normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        words, added, bounds = [], {}, [0]
-        for chunk in chunks:
-            for index, part in enumerate(self._added_pattern.split(chunk)):
-                if index % 2:
-                    added[len(words)] = self._added[part]
-                    words.append("?")
-                else:
-                    words += [word for word, _ in pre_tokenize(normalize(part))]
-            bounds.append(len(words))
-        characters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
-        symbols = Ragged(self._symbols[0, characters], bounds_of(list(map(len, words))))
+
+    def merge(self, words: list[str | int]) -> Ragged:
+        return self.merges.encode(self.symbols(words))
+
+    def symbols(self, words: list[str | int]) -> Ragged:
+        """The ids of the single bytes of each word. An added token is a word of one symbol."""
+        added = {place: word for place, word in enumerate(words) if isinstance(word, int)}
+        spelled = ["?" if isinstance(word, int) else word for word in words] if added else words
+        characters = np.frombuffer("".join(spelled).encode("utf-16-le"), "<u2")
+        symbols = Ragged(self._symbols[0, characters], bounds_of(list(map(len, spelled))))
         last = symbols.bounds[1:] - 1
         symbols.values[last] = self._symbols[1, characters[last]]
         symbols.values[last[list(added)]] = list(added.values())
-        return symbols, np.array(bounds)
+        return symbols
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The bytes of the tokens as text or, for a file without a decoder, their names joined by spaces."""
@@ -110,7 +94,7 @@ class Codec(Encoder):
         vocabulary = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         rows = np.array([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs], np.int64).reshape(-1, 3)
-        symbols = np.unique([*self._symbols[self._symbols >= 0], *self._added.values()])
+        symbols = np.unique([*self._symbols[self._symbols >= 0], *self.added.values()])
         return Merges(rows, symbols, self.vocabulary_size)
 
     @cached_property

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
-from collections.abc import Iterator
+import re
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from reeltally.llm.batches import Memo, Ragged
+from reeltally.llm.batches import Ragged
+from reeltally.llm.memo import Memo
 
 # Ids in tables and checksums are little-endian unsigned 32-bit integers.
 ID = "<u4"
@@ -22,7 +21,9 @@ ID = "<u4"
 # The byte before the last in the UTF-8 of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
-_PROBE = "It's  two\n\n spaces,\tTabs  and 123 (more) \r\nwords. "
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]+")
+_PROBE = f"It's  two\n\n spaces,\tTabs  and 123 (more).\nwords.com, é. \r\n{_LATIN} {_LATIN[::-1]} "
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,13 +32,18 @@ def tokenizer_file(name: str) -> str:
 
 
 def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a run of white space begins. Returns the chunks, uncopied, and the bounds of each text's."""
+    """Cut texts where white space begins, and between a Latin letter and a comma or full stop.
+
+    Returns the chunks, uncopied, and the bounds of each text's.
+    """
     data = Ragged.unpack(texts)
     values = data.values
+    places = np.flatnonzero((values == ord(" ")) | (values == ord("\n")) | (values == ord(",")) | (values == ord(".")))
+    last, lead = values.take(places - 1, mode="clip"), values.take(places - 2, mode="clip")
+    after_space = (last <= ord(" ")) | ((last > 127) & np.isin(lead, _WIDE_SPACE_BYTES))
+    after_letter = ((last | 32) - ord("a") < 26) | ((lead == 0xC3) & (last | 32 != "÷".encode()[1]))
     cuts = np.zeros(len(values) + 1, bool)
-    cuts[1:-1] = ((values[1:] == 32) | (values[1:] == 10)) & (values[:-1] > 32)
-    after_wide = np.flatnonzero(cuts[1:] & (values > 127))
-    cuts[after_wide[np.isin(values[after_wide - 1], _WIDE_SPACE_BYTES)] + 1] = False
+    cuts[places] = np.where(values[places] <= ord(" "), ~after_space, after_letter)
     cuts[data.bounds] = True
     bounds = np.flatnonzero(cuts)
     return Ragged(values, bounds).pack(), np.searchsorted(bounds, data.bounds)
@@ -46,20 +52,34 @@ def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    The file is read where the job is submitted and travels with the object. Its tokens must not reach across the
-    start of a run of white space, as in the usual byte-level and word-level vocabularies; others are refused.
+    It runs the library's normalizer, splitting rule and model on distinct words, which spares the bookkeeping of
+    offsets that takes most of the library's time. The file is read where the job is submitted and travels with the
+    object. Its tokens must not reach across the cuts of ``cut_chunks``; a file that fails a probe is refused.
     """
 
     def __init__(self, path: str):
         self.definition = Path(path).read_text(encoding="utf-8")
-        tokenizer = self._load()
-        self.vocabulary_size = max(tokenizer.get_vocab().values()) + 1
+        self.vocabulary_size = max(self.tokenizer.get_vocab().values()) + 1
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.added = {token.content: number for number, token in added.items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        # A plain word is rewritten letter by letter, as the library rewrites each letter and a leading space.
+        self._rewritten = {ord(letter): "".join(self._words(letter)) for letter in _LATIN}
+        self._rewritten[ord(" ")] = "".join(self._words(" a")).removesuffix("a")
+
+        def reaches_out(token: AddedToken) -> bool:
+            options = token.lstrip, token.rstrip, token.single_word, token.normalized
+            return any(options) or bool(re.search(r"[\s.,]", token.content))
+
         chunks = cut_chunks(pa.array([_PROBE]))[0].cast(pa.large_string()).to_pylist()
-        whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *chunks))
-        added = json.loads(self.definition)["added_tokens"]
-        reaching = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
-        if reaching or whole != [token for part in parts for token in part]:
-            raise ValueError(f"the tokens of {path} depend on text beyond the next white space")
+        whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if any(map(reaches_out, added.values())) or whole != Encoder.merge(self, self.split(chunks)[0]).values.tolist():
+            raise ValueError(f"the tokens of {path} depend on the text around their word")
+
+    def __getstate__(self) -> dict:
+        """What is cached is built again by each worker."""
+        return {name: value for name, value in vars(self).items() if not hasattr(type(self), name)}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if there is one."""
@@ -69,23 +89,44 @@ class Encoder:
             return ids
         return Ragged(np.insert(ids.values, ids.bounds[1:], end_id), ids.bounds + np.arange(len(ids.bounds)))
 
-    def encode_chunks(self, chunks: list[str]) -> Iterator[bytes]:
-        for some in batched(chunks, 4096):
-            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("I", encoding.ids).tobytes()
+    def split(self, chunks: list[str]) -> tuple[list[str | int], np.ndarray]:
+        """The words of all chunks as the model sees them, and the bounds of each chunk's. Added tokens are ids."""
+        words, bounds = [], [0]
+        for chunk in chunks:
+            if self._added_pattern.search(chunk):
+                for index, part in enumerate(self._added_pattern.split(chunk)):
+                    words += [self.added[part]] if index % 2 else self._words(part)
+            elif _PLAIN_WORD.fullmatch(chunk):
+                words.append(chunk.translate(self._rewritten))
+            else:
+                words += self._words(chunk)
+            bounds.append(len(words))
+        return words, np.array(bounds)
+
+    def merge(self, words: list[str | int]) -> Ragged:
+        """The ids of each word."""
+        ids, bounds, tokenize = [], [0], self.tokenizer.model.tokenize
+        for word in words:
+            ids += [word] if isinstance(word, int) else [token.id for token in tokenize(word)]
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, ID), np.array(bounds))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        # Spark runs one task on each core; the library's own threads would only compete with them.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return self._load()
-
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(self.encode_chunks)
-
-    def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+    @cached_property
+    def _memo(self) -> Memo:
+        return Memo(self._encode_chunks)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        words, bounds = self.split(chunks)
+        return self.merge(words).joined(bounds).astype(ID).pack()
+
+    def _words(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
