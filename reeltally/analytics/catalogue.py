@@ -31,7 +31,7 @@ def with_tags(movies: DataFrame, distinct: DataFrame) -> DataFrame:
 
 def with_average(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """The catalogue rows of rated movies, with their ``avg``."""
-    return lookup_join(movies, average_scores(ratings), "mid")
+    return lookup_join(movies, average_scores(ratings), "mid", stored=True)
 
 
 def credited(movies: DataFrame, column: str) -> DataFrame:

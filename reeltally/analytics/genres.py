@@ -100,7 +100,7 @@ def genre_period_rollup(movies: DataFrame, ratings: DataFrame, terms: Sequence[s
     """
     flags = Flags(terms)
     flagged = genre_members(movies, terms).groupBy("mid").agg(*flags.collect("genre"))
-    rated = lookup_join(dated(ratings).drop("ts"), flagged, "mid", "left")
+    rated = lookup_join(dated(ratings).drop("ts"), flagged, "mid", "left", stored=True)
     each_period = F.explode(enclosing_periods("yearmonth"))
     each_genre = F.explode(F.array_append(flags.labels(), F.lit(None)))
 

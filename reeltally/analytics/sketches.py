@@ -27,7 +27,7 @@ def distinct_raters(ratings: DataFrame) -> DataFrame:
 def audience_sketches(members: DataFrame, ratings: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the users who rated a genre's movies in a month."""
     return (
-        lookup_join(dated(ratings).select("uid", "mid", "yearmonth"), members, "mid")
+        lookup_join(dated(ratings).select("uid", "mid", "yearmonth"), members, "mid", stored=True)
         .groupBy("genre", "yearmonth")
         .agg(F.hll_sketch_agg("uid", HLL_PRECISION).alias("sketch"))
     )

@@ -23,10 +23,15 @@ SALT = "_salt"
 # Keys beyond this many are not salted, and need not be: each holds less than 1/MOST_HOT_KEYS of the rows.
 MOST_HOT_KEYS = 20_000
 
+# 16 MiB of bits. The more keys share them, the more rows of other keys get through; none of their own is lost.
+MOST_BITMAP_WORDS = 1 << 21
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative where broadcasts are switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -90,20 +95,48 @@ class Lookup:
         """Some of the columns, perhaps under other names, without writing the table again."""
         return Lookup(self.rows.select(*columns), self.size)
 
-    def join(self, facts: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """``facts.join(rows, key, how)`` for an inner, left, semi or anti join."""
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size <= broadcast_limit(self.rows.sparkSession)
+
+    def join(self, facts: DataFrame, key: str | Sequence[str], how: str = "inner", stored: bool = False) -> DataFrame:
+        """``facts.join(rows, key, how)`` for an inner, left, semi or anti join.
+
+        Finding the hot keys is a pass of its own, so the facts are written out first, unless they come straight
+        from a ``stored`` table.
+        """
         key = [key] if isinstance(key, str) else list(key)
-        if self.size <= broadcast_limit(facts.sparkSession):
+        if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), key, how)
-        # Finding the hot keys is a pass of its own, which must not repeat costly work.
-        facts = facts if _is_scan(facts) else materialize(facts)
+        facts = facts if stored else materialize(facts)
         hot = HotKeys(facts, key)
         return hot.split(facts).join(hot.replicate(self.rows), [*key, SALT], how).drop(SALT)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Join facts that may be skewed on ``key`` to a lookup table that is needed only once."""
-    return Lookup.of(lookup).join(facts, key, how)
+    return Lookup.of(lookup).join(facts, key, how, stored)
+
+
+def key_sieve(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops, where they are read, nearly all rows whose key is not a row of the written table ``keys``.
+
+    Each key sets one bit of a broadcast bitmap, whose size is bounded however many keys there are.
+    """
+    draw = F.xxhash64(*[F.col(name).cast("string") for name in keys.columns])
+    word = F.pmod(F.shiftright(draw, 6), F.lit(min(keys.count() + 1, MOST_BITMAP_WORDS)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(draw, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+    is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return lambda rows: rows.join(bitmap, is_set, "left_semi")
+
+
+def key_filter(keys: Lookup) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps exactly the rows whose key is in ``keys``, without shuffling the others."""
+    sieve = (lambda rows: rows) if keys.fits_broadcast else key_sieve(keys.rows)
+    return lambda rows: keys.join(sieve(rows), keys.rows.columns, "left_semi")
 
 
 @contextmanager
@@ -141,7 +174,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Each row goes to one of its side's cuts, and to every cut of the other side."""
         return (
-            large.join(rows, key, "left")
+            large.join(rows, key, "left", stored=True)
             .fillna({own: 1, other: 1})
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
@@ -150,9 +183,3 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
         )
 
     return in_tiles(left, "_row", "_column").join(in_tiles(right, "_column", "_row"), tile).drop("_row", "_column")
-
-
-def _is_scan(rows: DataFrame) -> bool:
-    """Whether ``rows`` comes from stored tables by row-wise steps alone."""
-    steps = re.findall(r"^\W*(\w+)", rows._jdf.queryExecution().optimizedPlan().toString(), re.MULTILINE)
-    return set(steps) <= {"Relation", "LocalRelation", "Project", "Filter", "Generate", "Union"}

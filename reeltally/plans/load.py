@@ -67,7 +67,7 @@ def write_load(commit: Commit, paths: Mapping[str, str], on_bad_line: OnBadLine
         if on_bad_line is OnBadLine.SKIP_FILE:
             files = materialize(_file_report(checked))
             clean_files = files.where(F.col("bad_lines") == 0).select("source_file")
-            rows = lookup_join(rows, clean_files, "source_file", "left_semi")
+            rows = lookup_join(rows, clean_files, "source_file", "left_semi", stored=True)
             commit.replace(file_report_of(layout.table), files)
         commit.replace(layout.table, rows, layout.lookup_by)
         commit.replace(quarantine_of(layout.table), refused)
