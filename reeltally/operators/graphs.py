@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.joins import Lookup, repeated_join
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         while not merges or not edges.isEmpty():
             merge = _merges(edges, seed=len(merges))
             for end in "ab":
-                moved = merge.select(F.col("node").alias(end), "component").join(edges, end)
+                moved = merge.select(F.col("node").alias(end), "component").join(edges, end, stored=end == "a")
                 edges = moved.withColumn(end, F.col("component")).drop("component")
             edges = materialize(_simple(edges))
             merges.append(merge)
@@ -78,13 +78,20 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int) -> Lookup:
-    """Where each node goes in one pass: to the first of its neighbourhood, and on to where that one goes."""
-    own, other = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("id")) for end in "ab")
-    first = both_ways(edges, "a", "b").groupBy(F.col("a").alias("node")).agg(F.min(F.least(own, other))["id"])
-    hops = Lookup.of(first.toDF("node", "component"))
-    return Lookup.of(_followed(hops.rows, hops))
+    """Where each node goes in one pass: to the first of itself, its first neighbour and that one's first neighbour.
+
+    Looking past a neighbour that comes later lets all leaves of a star meet in one pass.
+    """
+
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("id"))
+
+    hops = Lookup.of(both_ways(edges, "a", "b").groupBy("a").agg(F.min(drawn("b"))["id"].alias("b")))
+    paths = hops.select(F.col("a").alias("b"), F.col("b").alias("c")).join(hops.rows, "b", stored=True)
+    return Lookup.of(paths.select(F.col("a").alias("node"), F.least(*map(drawn, "abc"))["id"].alias("component")))
 
 
 def _followed(mapping: DataFrame, onward: Lookup) -> DataFrame:
     steps = onward.select(F.col("node").alias("component"), F.col("component").alias("onward"))
-    return steps.join(mapping, "component", "left").select("node", F.coalesce("onward", "component").alias("component"))
+    joined = steps.join(mapping, "component", "left", stored=True)
+    return joined.select("node", F.coalesce("onward", "component").alias("component"))
