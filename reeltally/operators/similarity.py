@@ -6,7 +6,7 @@ filtering; Bayardo, Ma and Srikant, 2007). So only the rare features with a larg
 candidates are then scored in full.
 
 Where a crowd of vectors hangs on one feature, each is first scored against the few that weigh it most. A vector
-whose list is then full looks only for clearly better partners, which ends the search at once for a group of copies.
+whose list is then full looks only for better partners, which ends the search at once for a group of copies.
 """
 
 from __future__ import annotations
@@ -16,20 +16,23 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.scores import highest_first
 from reeltally.operators.graphs import both_ways
-from reeltally.operators.joins import Lookup, lookup_join, tile_side, tiled_join
+from reeltally.operators.joins import Lookup, lookup_join, tiled_join
 from reeltally.operators.ranking import running_total, top_k
 from reeltally.workspace import materialize
 
 # Bounds are compared with this much room, so that rounding cannot lose a pair that sits right on one.
 ROUNDING = 1e-9
 
+# A feature is crowded if its holders would fill this many lists.
+CROWD = 8
 
-def cosine_neighbours(vectors: DataFrame, threshold: float, k: int, accuracy: float = 1.0) -> DataFrame:
+
+def cosine_neighbours(vectors: DataFrame, threshold: float, k: int) -> DataFrame:
     """For each vector ``a``, the ``k`` most similar ``b`` whose cosine ``similarity`` reaches ``threshold``.
 
     ``vectors`` has a row per ``id`` and ``feature`` with a positive ``weight`` and the feature's ``frequency``.
-    Lists are never shorter than they could be. Every similarity is true, and at least ``accuracy`` times the best
-    possible in its place.
+    Every similarity is true and the best possible in its place; among equally similar partners the choice is fixed
+    by the data.
     """
     unit = _unit_vectors(vectors)
     sizes = Lookup.of(unit.groupBy("id").agg(F.count("*").alias("size")))
@@ -41,12 +44,12 @@ def cosine_neighbours(vectors: DataFrame, threshold: float, k: int, accuracy: fl
 
     probes = postings.select("feature", F.col("id").alias("a"), "rest", F.lit(threshold - ROUNDING).alias("needed"))
     partners = postings.select("feature", F.col("id").alias("b"), F.col("rest").alias("partner_rest"))
-    crowded = postings.groupBy("feature").count().where(F.col("count") > max(k + 1, tile_side(vectors.sparkSession)))
+    crowded = postings.groupBy("feature").count().where(F.col("count") > CROWD * (k + 1))
     if crowded.isEmpty():
         return best(_promising_pairs(probes, partners))
     leaders = top_k(postings, ["feature"], [F.desc("weight"), "id"], k + 1).join(crowded, "feature", "left_semi")
     first_tries = lookup_join(probes, leaders.select("feature", F.col("id").alias("b")), "feature").select("a", "b")
-    bars = best(first_tries).where(F.col("pos") == k).select("a", (F.col("similarity") / accuracy).alias("bar"))
+    bars = best(first_tries).where(F.col("pos") == k).select("a", F.col("similarity").alias("bar"))
     return best(_promising_pairs(*_still_in_reach(probes, partners, bars)).union(first_tries))
 
 

@@ -35,7 +35,7 @@ def neighbour_recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
     seen = materialize(ratings.groupBy("uid", "mid").agg(F.bool_or(is_like()).alias("is_liked")))
     neighbours = audience_neighbours(seen).select("mid", "other_mid", "similarity")
     candidates = (
-        lookup_join(seen.where("is_liked"), neighbours, "mid")
+        lookup_join(seen.where("is_liked"), neighbours, "mid", stored=True)
         .groupBy("uid", F.col("other_mid").alias("mid"))
         .agg(F.sum("similarity").alias("score"))
         .join(seen, ["uid", "mid"], "left_anti")
@@ -43,22 +43,20 @@ def neighbour_recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
     return top_k(candidates, ["uid"], [highest_first("score"), "mid"], k).select("uid", "pos", "mid", "score")
 
 
-def tag_neighbours(
-    tags: DataFrame, k: int = 10, threshold: float = 0.5, min_tags: int = 5, accuracy: float = 0.92
-) -> DataFrame:
+def tag_neighbours(tags: DataFrame, k: int = 10, threshold: float = 0.5, min_tags: int = 5) -> DataFrame:
     """For each movie with ``min_tags`` different tags, the ``k`` such movies that users describe most alike.
 
     A tag weighs its number of users times its inverse document frequency, and movies are compared by the
-    cosine of these weights. See ``cosine_neighbours`` for ``accuracy``.
+    cosine of these weights. The result is exact.
     """
     used = materialize(tag_users(tags))
     movies = Lookup.of(used.groupBy("mid").agg(F.count("*").alias("tags")))
     frequencies = used.groupBy("tag").agg(F.count("*").alias("frequency"))
     weight = F.col("users") * F.log(movies.rows.count() / F.col("frequency"))
     vectors = (
-        lookup_join(movies.join(used, "mid").where(F.col("tags") >= min_tags), frequencies, "tag")
+        lookup_join(movies.join(used, "mid", stored=True).where(F.col("tags") >= min_tags), frequencies, "tag")
         .select(F.col("mid").alias("id"), F.col("tag").alias("feature"), weight.alias("weight"), "frequency")
         .where(F.col("weight") > 0)
     )
-    similar = cosine_neighbours(vectors, threshold, k, accuracy)
+    similar = cosine_neighbours(vectors, threshold, k)
     return similar.select(F.col("a").alias("mid"), F.col("b").alias("other_mid"), "similarity")
