@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import NaiveBayes
@@ -11,44 +12,37 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from reeltally import schemas
 from reeltally.analytics.catalogue import typed_catalogue
 from reeltally.analytics.genres import genre_members
 from reeltally.analytics.search import document_words
-from reeltally.functions.scores import HIGHEST, LOWEST, clip_to_scale, is_on_scale
+from reeltally.functions.scores import HIGHEST, LOWEST, clip_to_scale, highest_first, is_on_scale
 from reeltally.models.factors import SEED
-from reeltally.operators.frames import empty
-from reeltally.operators.joins import Lookup, shuffle_partitions
+from reeltally.operators.frames import stack
+from reeltally.operators.joins import Lookup, lookup_join, shuffle_partitions
+from reeltally.operators.ranking import number_rows, ordered_list, top_k
 from reeltally.sources.store import Store
 from reeltally.workspace import materialize
 
 TOPIC_MODEL, TOPICS, MOVIE_TOPICS = "topic_model", "topics", "movie_topics"
 
+# Naive Bayes acts as if each genre had seen each word this much more.
+SMOOTHING = 0.5
 
-def bags_of_words(
-    movies: DataFrame, tags: DataFrame, vocabulary_size: int, max_share: float = 1.0
-) -> tuple[DataFrame, list[str]]:
-    """Sparse ``features`` for every catalogue movie from its whole name, plot and tags, and the words they stand for.
+# The width of the topic model. Words are dealt round its slots from the commonest down, so only rare ones share.
+WORD_SLOTS = 1 << 17
+
+
+def word_weights(movies: DataFrame, tags: DataFrame) -> DataFrame:
+    """A written table of each ``word`` in a catalogue movie's name, plot and tags; ``weight`` is its damped count."""
+    counts = document_words(movies, tags).groupBy("mid", "word").count().join(movies, "mid", "left_semi")
+    return materialize(counts.select("mid", "word", F.floor(F.log2("count") + 1).cast("int").alias("weight")))
 
-    The vocabulary is the most widespread words among those of at least two movies and at most ``max_share`` of
-    them. Words are counted before a movie's are brought together, and counts are damped to their logarithm, so
-    the size of a bag is bounded by the vocabulary.
-    """
-    catalogue = movies.select("mid").distinct()
-    counts = materialize(document_words(movies, tags).groupBy("mid", "word").count())
-    commonest = max(2, max_share * counts.select("mid").distinct().count())
-    spread = counts.groupBy("word").agg(F.count("*").alias("movies")).where(F.col("movies").between(2, commonest))
-    chosen = Lookup.of(spread.orderBy(F.desc("movies"), "word").limit(vocabulary_size).select("word"))
-    # MLlib refuses an empty vocabulary; no text has the empty word.
-    vocabulary = sorted(row.word for row in chosen.rows.collect()) or [""]
 
-    repeated = F.array_repeat("word", F.floor(F.log2("count") + 1).cast("int"))
-    bags = chosen.join(counts, "word").groupBy("mid").agg(F.flatten(F.collect_list(repeated)).alias("words"))
-    bags = catalogue.join(bags, "mid", "left").withColumn("words", F.coalesce("words", F.array()))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    return materialize(vectorizer.transform(bags).drop("words")), vocabulary
+def shared_words(weights: DataFrame, max_share: float = 1.0) -> DataFrame:
+    """All words, however many, of at least two ``movies`` and at most ``max_share`` of those that have words."""
+    commonest = max(2, max_share * weights.select("mid").distinct().count())
+    return weights.groupBy("word").agg(F.count("*").alias("movies")).where(F.col("movies").between(2, commonest))
 
 
 def predict_genres(movies: DataFrame, tags: DataFrame, terms: Sequence[str], is_held_out: Column) -> DataFrame:
@@ -56,20 +50,36 @@ def predict_genres(movies: DataFrame, tags: DataFrame, terms: Sequence[str], is_
 
     Movies that do have a term are the examples, except those whose ``mid`` meets ``is_held_out``. These get a
     prediction too, flagged ``held_out``, from which the model's accuracy can be read.
-    """
-    bags, _ = bags_of_words(movies, tags, vocabulary_size=20_000)
-    known = genre_members(movies, terms).groupBy("mid").agg(F.collect_list("genre").alias("terms"))
-    labelled, has_term = bags.join(known, "mid", "left"), F.col("terms").isNotNull()
-    examples = labelled.where(has_term & ~is_held_out).select("features", F.explode("terms").alias("genre"))
-    wanted = labelled.where(~has_term | is_held_out).select("mid", has_term.alias("held_out"), "features")
 
-    labels = sorted(row.genre for row in examples.select("genre").distinct().collect())
-    if len(labels) < 2:
-        only_choice = min(labels or terms, default=None)
-        return wanted.select("mid", "held_out", F.lit(only_choice).cast("string").alias("predicted"))
-    examples = examples.withColumn("label", F.array_position(F.lit(labels), F.col("genre")) - 1)
-    predicted = NaiveBayes(smoothing=0.5).fit(examples).transform(wanted)
-    return predicted.select("mid", "held_out", F.get(F.lit(labels), F.col("prediction").cast("int")).alias("predicted"))
+    The model is a table of counts by genre and word, so the vocabulary has no limit.
+    """
+    weights = word_weights(movies, tags)
+    vocabulary = Lookup.of(shared_words(weights).select("word"))
+    weights = vocabulary.join(weights, "word", stored=True)
+    members = materialize(genre_members(movies, terms))
+    examples = Lookup.of(members.where(~is_held_out))
+    with_term = members.select("mid", F.lit(True).alias("held_out")).distinct()
+    wanted = movies.select("mid").distinct().join(with_term, "mid", "left")
+    wanted = Lookup.of(wanted.where(F.col("held_out").isNull() | is_held_out).fillna({"held_out": False}))
+
+    counts = materialize(examples.join(weights, "mid").groupBy("word", "genre").agg(F.sum("weight").alias("count")))
+    sizes = dict(examples.rows.groupBy("genre").count().collect()) or {min(terms, default=None): 1}
+    totals, words = dict(counts.groupBy("genre").sum("count").collect()), max(vocabulary.rows.count(), 1)
+    # Every word first costs what an unseen one does; the counts then give back what the genre has seen.
+    baselines = [
+        F.struct(
+            F.lit(genre).cast("string").alias("genre"),
+            (math.log(size) - F.col("length") * math.log(totals.get(genre, 0) / SMOOTHING + words)).alias("odds"),
+        )
+        for genre, size in sizes.items()
+    ]
+    asked = materialize(wanted.join(weights, "mid"))
+    lengths = stack([wanted.rows, asked]).groupBy("mid", "held_out").agg(F.zeroifnull(F.sum("weight")).alias("length"))
+    gain = F.col("weight") * F.log1p(F.col("count") / SMOOTHING)
+    seen = lookup_join(asked, counts, "word", stored=True).select("mid", "held_out", "genre", gain.alias("odds"))
+    odds = lengths.select("mid", "held_out", F.inline(F.array(*baselines))).union(seen)
+    summed = odds.groupBy("mid", "held_out", F.col("genre").alias("predicted")).agg(F.sum("odds").alias("odds"))
+    return top_k(summed, ["mid"], [highest_first("odds"), "predicted"], 1).select("mid", "held_out", "predicted")
 
 
 def cold_start_scores(
@@ -100,27 +110,40 @@ def cold_start_scores(
 def publish_topics(store: Store, movies: DataFrame, tags: DataFrame, k: int = 16, iterations: int = 12) -> None:
     """Learn ``k`` themes by latent Dirichlet allocation; publish their ``words`` and each movie's ``share`` of each.
 
-    A movie without any word of the vocabulary has no themes.
+    Every word counts that several movies share, but not a quarter of them: those are filler, and leaving them out
+    needs no stop list for any language. A movie without such a word gets the mix that the model expects of any movie.
     """
     with store.commit() as commit:
-        # Words that a quarter of all movies have are filler; leaving them out needs no stop list for any language.
-        bags, vocabulary = bags_of_words(movies, tags, vocabulary_size=20_000, max_share=0.25)
-        if vocabulary == [""]:
-            topics = empty(store.spark, schemas.record(topic=schemas.INT, words=ArrayType(schemas.TEXT)))
-            mixes = bags.select("mid", F.array().cast("array<double>").alias("mix"))
-        else:
+        weights = word_weights(movies, tags)
+        ranked = number_rows(shared_words(weights, max_share=0.25), [], [F.desc("movies"), "word"])
+        vocabulary = Lookup.of(ranked.withColumn("slot", (F.col("pos") - 1) % WORD_SLOTS))
+        topics = store.spark.range(k).select(F.col("id").cast("int").alias("topic"))
+        if slots := min(vocabulary.rows.count(), WORD_SLOTS):
+            bags = _bags(vocabulary.join(weights, "word", stored=True), slots)
             # Every iteration reads every movie, so early ones need little damping.
-            lda = LDA(k=k, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=SEED)
-            bags = bags.repartition(shuffle_partitions(store.spark), "mid")
-            model = lda.fit(bags)
-            spellings = F.split(F.lit(" ".join(vocabulary)), " ")
-            words = F.transform("termIndices", lambda index: F.get(spellings, index))
-            topics = model.describeTopics(8).select("topic", words.alias("words"))
-            mixes = model.transform(bags).select("mid", vector_to_array("topicDistribution").alias("mix"))
+            model = LDA(k=k, maxIter=iterations, subsamplingRate=1.0, learningOffset=0.1, seed=SEED).fit(bags)
             commit.save_model(TOPIC_MODEL, model)
+            leading = model.describeTopics(8).select("topic", F.posexplode("termIndices").alias("pos", "slot"))
+            names = vocabulary.rows.where(F.col("pos") <= slots).select("slot", "word")
+            topics = leading.join(names, "slot").groupBy("topic").agg(ordered_list("word")["word"].alias("words"))
+            fitted = model.transform(bags).select("mid", vector_to_array("topicDistribution").alias("mix"))
+            prior = model.estimatedDocConcentration().toArray()
+            mixes = movies.select("mid").distinct().join(fitted, "mid", "left")
+            mixes = mixes.withColumn("mix", F.coalesce("mix", F.lit((prior / prior.sum()).tolist())))
+        else:
+            topics = topics.withColumn("words", F.array().cast("array<string>"))
+            mixes = movies.select("mid").distinct().withColumn("mix", F.lit([1 / k] * k))
         commit.replace(TOPICS, topics)
-        shares = mixes.select("mid", F.posexplode("mix").alias("topic", "share"))
-        commit.replace(MOVIE_TOPICS, shares.where(F.col("share") > 0))
+        commit.replace(MOVIE_TOPICS, mixes.select("mid", F.posexplode("mix").alias("topic", "share")))
+
+
+def _bags(weights: DataFrame, slots: int) -> DataFrame:
+    """Each movie's weights by slot as a sparse vector of ``features``."""
+    repeated = F.array_repeat(F.col("slot").cast("string"), F.col("weight"))
+    by_movie = weights.repartition(shuffle_partitions(weights.sparkSession), "mid").groupBy("mid")
+    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, range(slots))), "slots", "features")
+    bags = vectorizer.transform(by_movie.agg(F.flatten(F.collect_list(repeated)).alias("slots")))
+    return materialize(bags.drop("slots").sortWithinPartitions("mid"))
 
 
 def _catalogue_features(movies: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reeltally import schemas
 from reeltally.models import content, segments, tastes
+from reeltally.models.factors import Loss, RatingMatrix
 from reeltally.models.rating_model import RatingModel, train_rating_model
 from reeltally.sources.store import Store
 from tests.support import rows_of, table
@@ -37,6 +38,20 @@ def test_the_rating_model_finds_two_camps_that_averages_cannot_see(any_spark, tm
     assert max(abs(row.predicted - row.score) for row in predictions) < 1
 
 
+@pytest.mark.parametrize("confidence", [None, 10.0])
+def test_the_model_is_the_same_when_a_movie_with_a_third_of_the_rows_is_split(spark, large_spark, confidence):
+    rng = random.Random(3)
+    cells = [(uid, mid, rng.random()) for uid in range(300) for mid in [BIG, *rng.sample(range(30), 2)]]
+
+    def predictions(session):
+        factors = RatingMatrix(table(session, "uid long, mid long, value double", cells)).factorize(Loss(3, 0.1, confidence), 2)
+        users, movies = (np.array([row.vector for row in sorted(side.collect())]) for side in (factors.users, factors.movies))
+        return users @ movies.T
+
+    whole = predictions(spark)
+    assert np.abs(whole).max() > 0.3 and np.abs(predictions(large_spark) - whole).max() < 1e-5
+
+
 def test_tastes_keep_users_in_their_camp_and_new_users_are_folded_in(spark, store):
     rng = random.Random(2)
     pairs = [(uid, BIG + mid) for uid in range(200) for mid in rng.sample(range(camp(uid), 30, 2), 8)]
@@ -91,13 +106,22 @@ def test_genres_are_learned_from_the_end_of_long_plots_and_never_from_held_out_l
     assert sorted(found.collect()) == [(mid, mid != 99, terms[camp(mid)]) for mid in wanted]
 
 
+def test_a_rare_word_decides_a_genre_behind_25_000_commoner_ones(spark):
+    filler = " ".join(f"w{number}" for number in range(25_000))
+    plots = {"Western": "saloon", "Horror": "zombie"}
+    records = [{"mid": mid, "descr": f"{filler} {clue}", "genres": term} for mid, (term, clue) in enumerate(plots.items())]
+    records += [{"mid": 5, "descr": f"{filler} saloon"}, {"mid": 6, "descr": "zombie"}]
+    found = content.predict_genres(catalogue(spark, records), table(spark, schemas.TAG, []), list(plots), F.lit(False))
+    assert rows_of(found) == [(5, False, "Western"), (6, False, "Horror")]
+
+
 def test_themes_separate_vocabularies_and_the_model_is_saved(spark, store):
     plots = [" ".join(f"{letter}{i}" for i in range(8)) for letter in "abcde"]
     records = [{"mid": mid, "descr": f"the {plots[mid % 5]}"} for mid in range(100)]
     content.publish_topics(store, catalogue(spark, [*records, {"mid": -1}]), table(spark, schemas.TAG, []), k=12)
     main_theme = dict(store.read(content.MOVIE_TOPICS).groupBy("mid").agg(F.max_by("topic", "share")).collect())
     words = dict(store.read(content.TOPICS).collect())
-    assert sorted(main_theme) == list(range(100))
+    assert sorted(main_theme) == list(range(-1, 100))
     assert len({main_theme[mid] for mid in range(5)}) >= 4
     assert all(main_theme[mid] == main_theme[mid % 5] and "the" not in words[main_theme[mid]] for mid in range(100))
     assert LocalLDAModel.load(store.model_path(content.TOPIC_MODEL)).vocabSize() == 40
