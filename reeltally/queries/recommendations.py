@@ -70,9 +70,10 @@ WITH {sql.SEEN}, later AS (SELECT DISTINCT uid, mid, true AS is_hit FROM rating_
            (SELECT count(DISTINCT uid) FROM later) AS audience
     FROM lists SEMI JOIN rating_feed USING (uid) LEFT JOIN later USING (uid, mid))
 SELECT recommender, count(DISTINCT mid) AS movies, count(DISTINCT uid) AS users,
-       count(*) FILTER (WHERE is_first_hit) AS hits, hits / audience AS hit_rate,
-       sum(CASE WHEN is_first_hit THEN 1 / pos ELSE 0 END) / audience AS reciprocal_rank
-FROM entries GROUP BY recommender, audience
+       count(*) FILTER (WHERE is_first_hit) AS hits, coalesce(hits / audience, 0) AS hit_rate,
+       coalesce(sum(1 / pos) FILTER (WHERE is_first_hit) / audience, 0) AS reciprocal_rank
+FROM (SELECT unnest(['genre_picks', 'neighbours', 'popular']) AS recommender) LEFT JOIN entries USING (recommender)
+GROUP BY recommender, audience
 """
 
 

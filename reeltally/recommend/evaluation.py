@@ -17,7 +17,8 @@ def compare_recommenders(lists: Mapping[str, DataFrame], later_ratings: DataFram
 
     Only users with a later rating count. ``users`` are those of them who got a list, ``movies`` the different
     movies on these lists, and ``hits`` the users who rated a listed movie. ``hit_rate`` and ``reciprocal_rank``,
-    one over the place of the first hit, are means over all users who count, so giving no list is a miss.
+    one over the place of the first hit, are means over all users who count, so giving no list is a miss, and a
+    recommender without any list gets zeros.
     """
     later = materialize(seen_movies(later_ratings).withColumn("is_hit", F.lit(True)))
     returning = later.select("uid").distinct()
@@ -35,4 +36,5 @@ def compare_recommenders(lists: Mapping[str, DataFrame], later_ratings: DataFram
         (F.count("pos") / audience).alias("hit_rate"),
         (F.sum(F.coalesce(1 / F.col("pos"), F.lit(0))) / audience).alias("reciprocal_rank"),
     )
-    return reach.join(quality, "recommender")
+    names = later.sparkSession.range(1).select(F.explode(F.lit(list(lists))).alias("recommender"))
+    return names.join(reach.join(quality, "recommender"), "recommender", "left").fillna(0)
