@@ -32,23 +32,25 @@ MOST_SET_ASIDE = 31
 PAIRS_PER_ROW = 4
 
 
-def cooccurrences(members: DataFrame, basket: Sequence[str], item: str, min_common: int) -> DataFrame:
+def cooccurrences(
+    members: DataFrame, basket: Sequence[str], item: str, min_common: int, involving: DataFrame | None = None
+) -> DataFrame:
     """Each two items with ``min_common`` baskets or more in ``common``, and their numbers of baskets.
 
     The columns are ``a``, ``b``, ``common``, ``size_a`` and ``size_b``; ``a`` is the rarer item, or else the smaller.
     ``members`` holds each basket and integer item once. It is read several times, so it should be a written table.
+    Given ``involving``, one column of distinct items, only pairs with one of these are counted at all.
     """
     spark, basket = members.sparkSession, list(basket)
     members = members.select(*basket, F.col(item).cast("long").alias("item"))
     loads = members.groupBy(basket).agg(F.count("*").alias("load"))
     set_aside, next_load, entries, pairs = _size_up(loads, basket, min(min_common - 1, MOST_SET_ASIDE))
     bit = _bit_of(set_aside, basket)
-    items = Lookup.of(
-        members.groupBy("item")
-        .agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
-        .where(F.col("size") >= min_common)
-    )
-    stripes = _stripes(items.join(members.where(bit == 0), "item"), basket, loads, next_load)
+    sized = members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
+    if involving is not None:
+        sized = sized.join(involving.toDF("item").withColumn("wanted", F.lit(True)), "item", "left")
+    items = Lookup.of(sized.where(F.col("size") >= min_common))
+    stripes = _stripes(items.join(members.where(bit == 0), "item", stored=True), basket, loads, next_load)
 
     tasks = max(math.ceil(pairs / rows_per_task(spark) / PAIRS_PER_ROW), spark.sparkContext.defaultParallelism)
     shares = F.ceil(F.col("size") * (1 + pairs / max(entries, 1)) / rows_per_task(spark))
@@ -113,7 +115,12 @@ def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_lo
     """Each entry with a ``salt`` and its ``partners``: the items of its basket that come later by size and id."""
     spark = entries.sparkSession
     chunk_size, partitions = 2 * tile_side(spark), shuffle_partitions(spark)
-    in_order = F.sort_array(F.collect_list(F.struct("size", "item", "mask"))).alias("own")
+    is_selective = "wanted" in entries.columns
+    in_order = F.sort_array(F.collect_list(F.struct("size", "item", "mask", *["wanted"] * is_selective))).alias("own")
+
+    def is_partner(other: Column) -> Column:
+        comes_later = other > F.col("entry")
+        return comes_later & (other["wanted"] | F.col("entry.wanted")) if is_selective else comes_later
 
     def unfold(arrays: DataFrame, partners: Column, *place: str) -> DataFrame:
         each = arrays.select("*", F.xxhash64(*basket, *place).alias("salt"), F.posexplode("own").alias("i", "entry"))
@@ -122,6 +129,8 @@ def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_lo
     def of_whole_baskets(rows: DataFrame) -> DataFrame:
         # Few rows become many here, so the partition count is fixed and not left to their size.
         arrays = rows.repartition(partitions, *basket).groupBy(basket).agg(in_order)
+        if is_selective:
+            return unfold(arrays.where(F.array_contains("own.wanted", True)), F.filter("own", is_partner)["item"])
         all_but_last = arrays.withColumns({"ids": F.col("own.item"), "own": F.slice("own", 1, F.size("own") - 1)})
         return unfold(all_but_last, F.slice("ids", F.col("i") + 2, chunk_size))
 
@@ -134,6 +143,6 @@ def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_lo
     others = chunks.drop("load").toDF(*basket, "other_chunk", "other")
     facing = chunks.withColumn("other_chunk", F.explode(F.sequence(F.lit(0), cuts - 1)))
     facing = facing.join(others, [*basket, "other_chunk"])
-    later = F.filter("other", lambda other: other > F.col("entry"))["item"]
+    later = F.filter("other", is_partner)["item"]
     of_chunks = unfold(facing.repartition(partitions, *basket, "chunk", "other_chunk"), later, "other_chunk")
     return of_whole_baskets(large.join(entries, basket, "left_anti")).union(of_chunks)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reeltally.analytics.catalogue import one_per_movie, with_tags
 from reeltally.analytics.tags import distinct_tags
-from reeltally.operators.joins import Lookup
+from reeltally.operators.frames import stack
 from reeltally.sources.site import Site
 from reeltally.sources.store import Commit, Store
 from reeltally.workspace import materialize
@@ -32,16 +32,15 @@ def write_documents(commit: Commit, movies: DataFrame, tags: DataFrame) -> None:
     """The writes of ``rebuild_documents``."""
     distinct = materialize(distinct_tags(tags))
     commit.replace(DOCUMENTS, with_tags(one_per_movie(movies), distinct), lookup_by=["mid"])
-    commit.replace(DOCUMENT_TAGS, distinct)
+    commit.replace(DOCUMENT_TAGS, distinct, lookup_by=["mid"])
 
 
 def refresh_documents(store: Store, new_tags: DataFrame) -> DataFrame:
     """Republish only the documents that gain a tag. Returns their ``old_tags``, ``tags`` and the number ``added``."""
     with store.commit() as commit:
-        before = store.read(DOCUMENTS).select("mid", F.col("tags").alias("old_tags"))
         changed, gained = write_document_changes(commit, new_tags)
         added = gained.groupBy("mid").agg(F.count("*").alias("added"))
-        commit.replace(LAST_REFRESH, before.join(changed.select("mid", "tags"), "mid").join(added, "mid"))
+        commit.replace(LAST_REFRESH, changed.select("mid", "old_tags", "tags").join(added, "mid"))
     return store.read(LAST_REFRESH)
 
 
@@ -50,19 +49,18 @@ def write_document_changes(
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert the documents that gain a tag or get a new catalogue record, of which each movie may have one.
 
-    Returns these documents and the tags that were gained. A tag of a movie that has no document yet is kept
-    for when the movie arrives.
+    Returns these documents, with the ``old_tags`` of those that keep their record, and the tags that were gained.
+    Only the buckets of these movies are read. A tag of a movie that has no document yet is kept for when it arrives.
     """
-    store, offered = commit.store, distinct_tags(new_tags)
-    repeated = store.read_matching(DOCUMENT_TAGS, offered, ["mid", "tag"])
-    gained = materialize(offered.join(repeated, ["mid", "tag"], "left_anti"))
+    store, offered = commit.store, materialize(distinct_tags(new_tags))
+    concerned = offered if new_records is None else offered.select("mid").union(new_records.select("mid"))
+    known = materialize(store.read_matching(DOCUMENT_TAGS, concerned, ["mid"]))
+    gained = materialize(offered.join(known, ["mid", "tag"], "left_anti"))
 
-    records = store.read_matching(DOCUMENTS, gained, ["mid"]).drop("tags")
+    records = store.read_matching(DOCUMENTS, gained, ["mid"]).withColumnRenamed("tags", "old_tags")
     if new_records is not None:
-        records = records.join(new_records, "mid", "left_anti").unionByName(new_records)
-    touched = Lookup.of(records)
-    their_tags = touched.select("mid").join(store.read(DOCUMENT_TAGS).unionByName(gained), "mid", "left_semi")
-    changed = with_tags(touched.rows, their_tags)
-    commit.upsert(DOCUMENTS, changed, ["mid"])
+        records = stack([records.join(new_records, "mid", "left_anti"), new_records])
+    changed = materialize(with_tags(records, known.unionByName(gained)))
+    commit.upsert(DOCUMENTS, changed.drop("old_tags"), ["mid"])
     commit.append(DOCUMENT_TAGS, gained)
     return changed, gained

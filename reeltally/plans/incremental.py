@@ -24,7 +24,7 @@ BatchId = int | str
 
 
 def batch_log(table: str) -> str:
-    """The mark that lists the batches merged into ``table`` since it was started."""
+    """The log of the batches merged into ``table`` since it was started."""
     return f"batches/{table}"
 
 
@@ -35,23 +35,23 @@ def merged_with_stored(
     return merge(store.read_matching(table, partial, key).unionByName(partial))
 
 
-def start_totals(commit: Commit, ratings: DataFrame) -> None:
+def start_totals(commit: Commit, ratings: DataFrame, table: str = MOVIE_TOTALS) -> None:
     """Publish each movie's totals over the history. ``added`` will count the rows merged in later."""
-    commit.replace(MOVIE_TOTALS, movie_totals(ratings).withColumn("added", F.lit(0).cast("long")))
-    commit.mark(batch_log(MOVIE_TOTALS), [])
+    commit.replace(table, movie_totals(ratings).withColumn("added", F.lit(0).cast("long")), lookup_by=["mid"])
+    commit.mark(batch_log(table), None)
 
 
-def changed_totals(store: Store, batch: DataFrame) -> DataFrame:
+def changed_totals(store: Store, batch: DataFrame, table: str = MOVIE_TOTALS) -> DataFrame:
     """The totals, with ``batch`` added, of the movies that it rates."""
     partial = movie_totals(batch).withColumn("added", F.col("cnt"))
-    return merged_with_stored(store, MOVIE_TOTALS, partial, ["mid"], merge_totals)
+    return merged_with_stored(store, table, partial, ["mid"], merge_totals)
 
 
 def merge_into_totals(store: Store, batch: DataFrame, batch_id: BatchId) -> bool:
     """Add a batch of ratings to the published counts and averages."""
 
     def write(commit: Commit) -> None:
-        commit.upsert(MOVIE_TOTALS, changed_totals(store, batch), ["mid"])
+        commit.upsert(MOVIE_TOTALS, changed_totals(store, batch), ["mid"], lookup_by=["mid"])
 
     return store.commit_once(batch_log(MOVIE_TOTALS), batch_id, write)
 
@@ -60,7 +60,7 @@ def start_monthly_counts(commit: Commit, ratings: DataFrame) -> None:
     """Store the monthly counts of the history month by month. ``rewritten`` will flag backfilled months."""
     counts = monthly_counts(ratings).withColumn("rewritten", F.lit(False))
     commit.replace_sections(COUNTS_BY_MONTH, counts, "yearmonth", keep_others=False)
-    commit.mark(batch_log(COUNTS_BY_MONTH), [])
+    commit.mark(batch_log(COUNTS_BY_MONTH), None)
 
 
 def backfill_monthly_counts(store: Store, batch: DataFrame, batch_id: BatchId) -> bool:
@@ -83,8 +83,8 @@ def backfill_monthly_counts(store: Store, batch: DataFrame, batch_id: BatchId) -
 
 def start_current_votes(commit: Commit, ratings: DataFrame) -> None:
     """Publish each user's current vote for each movie, and the number of ``votes`` they cast for it."""
-    commit.replace(CURRENT_VOTES, _latest_votes(_votes(ratings)))
-    commit.mark(batch_log(CURRENT_VOTES), [])
+    commit.replace(CURRENT_VOTES, _latest_votes(_votes(ratings)), lookup_by=["uid"])
+    commit.mark(batch_log(CURRENT_VOTES), None)
 
 
 def merge_into_current_votes(store: Store, batch: DataFrame, batch_id: BatchId) -> bool:
@@ -92,8 +92,8 @@ def merge_into_current_votes(store: Store, batch: DataFrame, batch_id: BatchId)
     key = ["uid", "mid"]
 
     def write(commit: Commit) -> None:
-        partial = _latest_votes(_votes(batch))
-        commit.upsert(CURRENT_VOTES, merged_with_stored(store, CURRENT_VOTES, partial, key, _latest_votes), key)
+        merged = merged_with_stored(store, CURRENT_VOTES, _latest_votes(_votes(batch)), key, _latest_votes)
+        commit.upsert(CURRENT_VOTES, merged, key, lookup_by=["uid"])
 
     return store.commit_once(batch_log(CURRENT_VOTES), batch_id, write)
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.frames import stack
 from reeltally.operators.ranking import greatest_per_key
+from reeltally.plans.incremental import BatchId, batch_log
 from reeltally.plans.load import quarantine_of
 from reeltally.sources.delimited import RATING_LINES, TAG_LINES
 from reeltally.sources.store import Store
@@ -20,24 +21,36 @@ def deliveries(changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
         yield number, changes.where(F.col("batch_no") == number)
 
 
-def upsert_documents(store: Store, table: str, batch: DataFrame, id_column: str, order_by: Sequence[str] = ()) -> None:
+def upsert_documents(
+    store: Store,
+    table: str,
+    batch: DataFrame,
+    id_column: str,
+    order_by: Sequence[str] = (),
+    batch_id: BatchId | None = None,
+) -> None:
     """Replace the documents whose id is in ``batch``, nulls included, add new ones and keep the rest.
 
     Of several rows for one id, the greatest by the columns ``order_by`` wins; these are not stored. Rows without
-    an id go to the quarantine as JSON. A missing table is created, and repeating a batch changes nothing.
+    an id go to the quarantine as JSON, once for each ``batch_id``, which by default is a checksum of the batch.
+    A missing table is created, and repeating a batch changes nothing.
     """
     winners = greatest_per_key(batch.where(F.col(id_column).isNotNull()), [id_column], order_by).drop(*order_by)
-    refused = without_id(batch, id_column)
-    if quarantine_of(table) in store:
-        refused = refused.exceptAll(store.read(quarantine_of(table)))
+    batch_id = _checksum(batch) if batch_id is None else batch_id
     with store.commit() as commit:
         commit.upsert(table, winners, [id_column])
-        commit.append(quarantine_of(table), refused)
+        if commit.log_step(batch_log(quarantine_of(table)), batch_id):
+            commit.append(quarantine_of(table), without_id(batch, id_column, F.lit(batch_id)))
 
 
-def without_id(batch: DataFrame, id_column: str) -> DataFrame:
-    """The rows that cannot be addressed, each as one JSON ``doc`` for the quarantine."""
-    return batch.where(F.col(id_column).isNull()).select(F.to_json(F.struct("*")).alias("doc"))
+def without_id(batch: DataFrame, id_column: str, batch_id: Column) -> DataFrame:
+    """The rows that cannot be addressed, each as its ``batch_id`` and one JSON ``doc`` for the quarantine."""
+    refused = batch.where(F.col(id_column).isNull())
+    return refused.select(batch_id.cast("string").alias("batch_id"), F.to_json(F.struct("*")).alias("doc"))
+
+
+def _checksum(batch: DataFrame) -> str:
+    return str(batch.agg(F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)"))).first()[0])
 
 
 def with_change_status(after: DataFrame, before: DataFrame, id_column: str) -> DataFrame:

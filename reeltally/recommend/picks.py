@@ -39,7 +39,7 @@ def first_unseen(requests: DataFrame, ranked: DataFrame, list_key: str, seen: Da
 def genre_picks(members: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-rated movies that each user has not rated, from the genre of which they have seen most."""
     seen, genres = materialize(seen_movies(ratings)), Lookup.of(members)
-    tastes = genres.join(seen, "mid").groupBy("uid", "genre").agg(F.count("*").alias("seen"))
+    tastes = genres.join(seen, "mid", stored=True).groupBy("uid", "genre").agg(F.count("*").alias("seen"))
     favourites = materialize(top_k(tastes, ["uid"], [F.desc("seen"), "genre"], 1).drop("pos"))
     charts = genre_ranking(genres.rows, average_scores(ratings)).drop("genre_size")
     return first_unseen(favourites, charts, "genre", seen, k).select("uid", "genre", "pos", "mid", "avg")
@@ -53,11 +53,12 @@ def popular_picks(ratings: DataFrame, k: int = 10) -> DataFrame:
     return first_unseen(requests, chart, "chart", seen, k).select("uid", "pos", "mid")
 
 
-def also_liked(likes: DataFrame, min_fans: int = 3) -> DataFrame:
-    """For every ``seed_mid``, all movies that share ``min_fans`` with it, numbered by their shared ``fans``.
+def also_liked(likes: DataFrame, seeds: Lookup, min_fans: int = 3) -> DataFrame:
+    """For each ``seed_mid`` of ``seeds``, the ``depth`` movies that share most ``fans`` with it, at least ``min_fans``.
 
-    ``likes`` is a written table of distinct users and movies.
+    ``likes`` is a written table of distinct users and movies, which need hold only the fans of the seeds.
     """
-    pairs = materialize(cooccurrences(likes, ["uid"], "mid", min_fans).select("a", "b", "common"))
-    shared = both_ways(pairs.toDF("seed_mid", "mid", "fans"), "seed_mid", "mid")
-    return number_rows(shared, ["seed_mid"], [F.desc("fans"), "mid"])
+    pairs = cooccurrences(likes, ["uid"], "mid", min_fans, seeds.rows.select("seed_mid"))
+    shared = both_ways(pairs.select("a", "b", "common").toDF("seed_mid", "mid", "fans"), "seed_mid", "mid")
+    ranked = number_rows(materialize(seeds.join(shared, "seed_mid")), ["seed_mid"], [F.desc("fans"), "mid"])
+    return ranked.where(F.col("pos") <= F.col("depth"))

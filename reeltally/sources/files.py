@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -50,6 +51,18 @@ class Files:
             raise FileExistsError(path)
 
 
+def remaining_files(rows: DataFrame) -> list[str]:
+    """Those of the files from which ``rows`` are computed that still exist."""
+    return [file for file in map(unquote, rows.inputFiles()) if Files(rows.sparkSession, file).exists(file)]
+
+
+def input_size(rows: DataFrame) -> int:
+    """About how many bytes the files hold from which ``rows`` are computed; measured on a few of them."""
+    files = sorted(map(unquote, rows.inputFiles()))
+    sample = files[:: len(files) // 8 + 1]
+    return sum(Files(rows.sparkSession, file).size(file) for file in sample) * len(files) // max(len(sample), 1)
+
+
 class FreshFolder:
     """A folder name that nobody else has used. Only such folders are ever removed, by whoever made them."""
 

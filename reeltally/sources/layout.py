@@ -6,12 +6,14 @@
     <table>/rows-<id>/by_mid/section=3/       rows prepared for lookups: one copy per key, in hash buckets
     <table>/rows-<id>/section=202401/         rows by the value of a column, each section replaceable alone
     <table>/changes-<id>/                     upserts, numbered by ``_change``; ``_removed`` marks a deletion
+    <table>/changes-<id>/by_mid/section=3/    many upserts merged into one set, in the buckets of their key
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,21 @@ from reeltally.sources.manifests import Table
 _SECTION = "section"
 
 
+class Buckets(NamedTuple):
+    """Some of the hash buckets of one ``column``."""
+
+    column: str
+    numbers: set[int]
+
+    @classmethod
+    def of_values(cls, table: Table, column: str, values: Iterable[int | str]) -> Buckets:
+        return cls(column, {zlib.crc32(str(value).encode()) % table.buckets for value in values})
+
+    @classmethod
+    def of_rows(cls, table: Table, column: str, rows: DataFrame) -> Buckets:
+        return cls(column, {number for (number,) in rows.select(_bucket(table, column)).distinct().collect()})
+
+
 class Layout:
     """Reads and writes folders under ``location``, passing ``options`` on to Spark."""
 
@@ -44,37 +61,29 @@ class Layout:
     def size(self, *folders: str) -> int:
         return sum(self.files.size(self.path(folder)) for folder in folders)
 
-    def buckets_of(self, table: Table, column: str, values: Iterable[int | str]) -> list[str]:
-        """The folders in which ``write_for_lookup`` has put these values of ``column``."""
-        buckets = sorted({zlib.crc32(str(value).encode()) % table.buckets for value in values})
-        folders = [f"{folder}/by_{column}/{_SECTION}={bucket}" for folder in table.folders for bucket in buckets]
-        return list(filter(self.exists, folders))
-
     def read(
         self,
         table: Table,
-        folders: Sequence[str] | None = None,
+        buckets: Buckets | None = None,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """The table, or some of its ``folders``, with its upserts applied. ``narrow`` may first select by key."""
-        if folders is None:
-            first_copy = f"/by_{table.lookup_by[0]}" if table.lookup_by else ""
-            folders = [folder + first_copy for folder in table.folders]
+        """The table, or some of its ``buckets``, with its upserts applied. ``narrow`` may first select by key."""
+        first_copy = f"/by_{table.lookup_by[0]}" if table.lookup_by else ""
+        folders = self._within(table.folders, buckets) if buckets else [folder + first_copy for folder in table.folders]
         rows = narrow(self._load(table, folders, table.schema))
-        return overridden(rows, narrow(self.read_changes(table)), table.key) if table.changes else rows
+        return overridden(rows, narrow(self.read_changes(table, buckets)), table.key) if table.changes else rows
 
-    def read_changes(self, table: Table) -> DataFrame:
-        """All upserts of the table, also those that later ones override."""
+    def read_changes(self, table: Table, buckets: Buckets | None = None) -> DataFrame:
+        """The upserts of the table, also those that later ones override; at least those of ``buckets``."""
         schema = table.schema.add("_removed", BooleanType()).add("_change", IntegerType())
-        return self._load(table, table.changes, schema)
+        return self._load(table, self._within(table.changes, buckets) if buckets else table.changes, schema)
 
     def write(self, table: Table, rows: DataFrame, folder: str) -> None:
         rows.write.save(self.path(folder), table.format, **self._options)
 
     def write_for_lookup(self, table: Table, rows: DataFrame, folder: str, column: str) -> None:
         """Write a copy in hash buckets of ``column``, each file sorted by it."""
-        bucket = F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % table.buckets, F.lit(0))
-        self._write_in_sections(table, rows, f"{folder}/by_{column}", bucket, column)
+        self._write_in_sections(table, rows, f"{folder}/by_{column}", _bucket(table, column), column)
 
     def write_by_value(self, table: Table, rows: DataFrame, folder: str, column: str) -> None:
         """Write one section per value of ``column``."""
@@ -85,6 +94,15 @@ class Layout:
         gathered = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION).sortWithinPartitions(_SECTION, *order)
         gathered.write.save(self.path(folder), table.format, partitionBy=_SECTION, **self._options)
 
+    def _within(self, folders: Sequence[str], buckets: Buckets) -> list[str]:
+        """Of each folder, these buckets; or all of it, if it is not cut by their column."""
+        wanted, parts = set(map(str, buckets.numbers)), []
+        for folder in folders:
+            copy = f"{folder}/by_{buckets.column}"
+            chosen = [child for child in self.children(copy) if section_of(child) in wanted]
+            parts += chosen if chosen or self.exists(copy) else [folder]
+        return parts
+
     def _load(self, table: Table, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty(self._spark, schema)
@@ -93,6 +111,10 @@ class Layout:
         return reader.load([self.path(folder) for folder in folders], table.format, schema)
 
 
+def _bucket(table: Table, column: str) -> Column:
+    return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % table.buckets, F.lit(0))
+
+
 def section_of(folder: str) -> str | None:
     """The value, as text, whose section this folder is; ``None`` for any other folder."""
     _, is_section, value = folder.rpartition(f"/{_SECTION}=")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Mapping
+import time
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -39,14 +40,23 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self.columns)
 
+    def lookup_column(self, key: Collection[str]) -> str | None:
+        """The first of the columns in ``key`` that the table is cut into buckets by."""
+        return next((column for column in self.lookup_by if column in key), None)
+
 
 @dataclass(frozen=True)
 class Manifest:
-    """One published state of a store: its tables, and the marks in which jobs note their progress."""
+    """One published state of a store: its tables, and the marks in which jobs note their progress.
+
+    ``retired`` names the folders that the previous state used and this one, published at ``time``, no longer does.
+    """
 
     number: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    time: float = 0.0
+    retired: list[str] = field(default_factory=list)
 
 
 class Manifests:
@@ -65,11 +75,13 @@ class Manifests:
             else:
                 stride //= 2
         if number > manifest.number:
-            content = json.loads(self._files.read_text(self._path(number)))
-            tables = {name: Table(**entry) for name, entry in content["tables"].items()}
-            manifest = self._last_seen = Manifest(number, tables, content["marks"])
+            manifest = self._last_seen = self.read(number)
         return manifest
 
+    def read(self, number: int) -> Manifest:
+        content = json.loads(self._files.read_text(self._path(number)))
+        return Manifest(**content | {"tables": {name: Table(**entry) for name, entry in content["tables"].items()}})
+
     def add(self, started_from: Manifest, tables: Mapping[str, Table], marks: Mapping[str, Any]) -> None:
         """Publish these tables and marks, unless any of them has changed since ``started_from``."""
         with _publishing:
@@ -78,8 +90,16 @@ class Manifests:
             clashes += [name for name in marks if started_from.marks.get(name) != now.marks.get(name)]
             if clashes:
                 raise ConflictError(f"another job published {clashes} while this one was running")
-            after = Manifest(now.number + 1, {**now.tables, **tables}, {**now.marks, **marks})
+            current = {**now.tables, **tables}
+            retired = sorted(_written_folders(now.tables) - _written_folders(current))
+            after = Manifest(now.number + 1, current, {**now.marks, **marks}, time.time(), retired)
             self._files.create_text(self._path(after.number), json.dumps(asdict(after)))
 
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:012d}.json"
+
+
+def _written_folders(tables: Mapping[str, Table]) -> set[str]:
+    """The folders ``<table>/<write>`` of which these tables use any part. Files of other tools lie one level higher."""
+    paths = (folder.split("/") for table in tables.values() for folder in table.folders + table.changes)
+    return {"/".join(path[:2]) for path in paths if len(path) > 1}

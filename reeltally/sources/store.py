@@ -8,13 +8,17 @@ publishes by adding the next manifest, its last step::
         commit.replace("ratings", ratings, lookup_by=["mid", "uid"])
         commit.append("ratings_rejected", bad_lines)
 
-Nothing that was published is ever deleted. ``Store.superseded`` lists what a retention policy may remove.
+Replaced folders stay until they are expired. ``Store.superseded`` lists them, and ``Store.expire`` removes those that
+the same run wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import hashlib
+import math
+import uuid
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 from functools import partial
 from typing import Any
@@ -25,8 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reeltally.operators.frames import concurrently, empty, stack
-from reeltally.sources.files import FreshFolder
-from reeltally.sources.layout import Layout, newest, overridden, section_of
+from reeltally.operators.joins import Lookup, key_filter
+from reeltally.sources.files import FreshFolder, input_size
+from reeltally.sources.layout import Buckets, Layout, newest, overridden, section_of
 from reeltally.sources.manifests import Manifests, Table
 from reeltally.workspace import scratch_folder, scratch_scope
 
@@ -34,6 +39,9 @@ from reeltally.workspace import scratch_folder, scratch_scope
 MOST_CHANGE_SETS = 8
 MOST_APPENDS = 32
 
+BUCKET_BYTES = 64 << 20
+FEWEST_BUCKETS, MOST_BUCKETS = 8, 1 << 16
+
 
 class NoSuchTableError(LookupError):
     """The store has no table of this name."""
@@ -43,8 +51,8 @@ class Store:
     """The tables under ``location``, on any file system that Spark can write to.
 
     ``format`` and ``options`` go to Spark's reader and writer. A table that is prepared for lookups is cut
-    into ``lookup_buckets`` folders by a hash of the key; the default grows with the cluster. Tables that other
-    tools left in the folder as ``<name>.parquet`` can be read too.
+    into ``lookup_buckets`` folders by a hash of the key; by default that number follows the size of the data each
+    time the table is written in full. Tables that other tools left in the folder as ``<name>.parquet`` can be read too.
     """
 
     def __init__(
@@ -58,9 +66,10 @@ class Store:
         self.spark = spark
         self.location = location.rstrip("/")
         self.format = format
-        self.lookup_buckets = lookup_buckets or max(16, spark.sparkContext.defaultParallelism)
+        self.lookup_buckets = lookup_buckets
         self._layout = Layout(spark, self.location, options or {})
         self._manifests = Manifests(self._layout.files, self._layout.path("_manifests"))
+        self._made: dict[str, FreshFolder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, format: str = "parquet") -> Store:
@@ -91,17 +100,19 @@ class Store:
     def read_matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """The stored rows whose ``key`` occurs in ``rows``. A missing table gives none, in the schema of ``rows``.
 
-        ``key`` is the one that the table is upserted by, so the table can be narrowed before upserts are applied.
+        If the table was prepared for lookups by a column of ``key``, only the buckets of these rows are opened. Other
+        stored rows are dropped before any shuffle. Of an upserted table, ``key`` must be part of the upsert key.
         """
         if name not in self:
             return empty(self.spark, rows.schema)
-        keys = rows.select(*key).distinct()
-        return self._layout.read(self.table(name), narrow=lambda stored: stored.join(keys, list(key), "left_semi"))
+        table, keys = self.table(name), Lookup.of(rows.select(*key).distinct())
+        column = table.lookup_column(key)
+        return self._layout.read(table, column and Buckets.of_rows(table, column, keys.rows), key_filter(keys))
 
     def read_sections(self, name: str, values: Iterable[int | None]) -> DataFrame:
         """Some sections of a table written by ``Commit.replace_sections``, without opening the others."""
         table, wanted = self.table(name), set(map(str, values))
-        return self._layout.read(table, [folder for folder in table.folders if section_of(folder) in wanted])
+        return self._layout.read(replace(table, folders=[part for part in table.folders if section_of(part) in wanted]))
 
     def lookup(self, name: str, column: str, values: Iterable[int | str]) -> DataFrame:
         """The rows whose ``column`` is one of a few ``values``.
@@ -110,8 +121,8 @@ class Store:
         are sorted by it, so Parquet and ORC skip most of their pages as well.
         """
         table, values = self.table(name), sorted(set(values))
-        folders = self._layout.buckets_of(table, column, values) if column in table.lookup_by else None
-        return self._layout.read(table, folders).where(F.col(column).isin(values))
+        buckets = Buckets.of_values(table, column, values) if column in table.lookup_by else None
+        return self._layout.read(table, buckets).where(F.col(column).isin(values))
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The value last published by ``Commit.mark``."""
@@ -121,13 +132,24 @@ class Store:
         """The folder of the model last published by ``Commit.save_model``."""
         return self._layout.path(self.table(name).folders[0])
 
-    def superseded(self) -> list[str]:
-        """Folders that no current table uses. They can go once running readers and writers have finished."""
-        unused = set()
-        for name, table in self._manifests.latest().tables.items():
-            current = {"/".join(folder.split("/")[:2]) for folder in table.folders + table.changes}
-            unused |= set(self._layout.children(name)) - current
-        return sorted(map(self._layout.path, unused))
+    def superseded(self, before: float = math.inf, tables: Collection[str] | None = None) -> list[str]:
+        """The folders, of all or some ``tables``, that were published and then replaced ``before`` an epoch time.
+
+        Current tables, writes in progress and files of other tools are never among them.
+        """
+        history = map(self._manifests.read, range(1, self._manifests.latest().number + 1))
+        retired = [folder for manifest in history if manifest.time < before for folder in manifest.retired]
+        chosen = [folder for folder in retired if tables is None or folder.split("/")[0] in tables]
+        return sorted(map(self._layout.path, filter(self._layout.exists, chosen)))
+
+    def expire(self, before: float = math.inf, tables: Collection[str] | None = None) -> list[str]:
+        """Remove the ``superseded`` folders that this object wrote, and return those of earlier runs, which stay.
+
+        A path that was only read from a manifest is never deleted; that is left to the owner of the file system.
+        """
+        for folder in self._made.keys() & self.superseded(before, tables):
+            self._made.pop(folder).discard()
+        return self.superseded(before, tables)
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
@@ -135,7 +157,7 @@ class Store:
         with scratch_scope():
             commit = Commit(self, self._layout, self._manifests)
             yield commit
-            commit.finish()
+            self._made |= {folder.path: folder for folder in commit.finish()}
 
     def publish(self, name: str, rows: DataFrame, lookup_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table in a commit of its own, and return it as stored."""
@@ -144,16 +166,14 @@ class Store:
         return self.read(name)
 
     def commit_once(self, log: str, step: int | str, write: Callable[[Commit], Any]) -> bool:
-        """Publish what ``write`` adds to a commit, unless the mark ``log`` already lists ``step``. Says if it ran.
+        """Publish what ``write`` adds to a commit, unless ``log`` already holds ``step``. Says if it ran.
 
         The log entry is part of the same commit, so a crash at any point neither loses nor doubles the step.
         """
         with self.commit() as commit:
-            done = self.mark(log, [])
-            if step not in done:
+            if is_new := commit.log_step(log, step):
                 write(commit)
-                commit.mark(log, [*done, step])
-        return step not in done
+        return is_new
 
 
 class Commit:
@@ -245,16 +265,45 @@ class Commit:
         """Publish a small JSON value with the tables, such as the last batch that they include."""
         self._marks[name] = value
 
-    def finish(self) -> None:
-        """Run all writes side by side and publish them. If one fails, the folders made for them are removed."""
+    def log_step(self, log: str, step: int | str) -> bool:
+        """Record ``step`` in the mark ``log`` and say whether it is new. Setting the mark to ``None`` clears the log.
+
+        The mark holds only the last step. Each earlier one has a small file of its own, so manifests do not grow.
+        """
+        state = self.store.mark(log) or {"series": uuid.uuid4().hex, "last": None}
+
+        def note_of(some_step: int | str) -> str:
+            return f"_steps/{state['series']}/{hashlib.sha256(repr(some_step).encode()).hexdigest()}"
+
+        if step == state["last"] or self._layout.exists(note_of(step)):
+            return False
+        if state["last"] is not None:
+            with suppress(FileExistsError):
+                self._layout.files.create_text(self._layout.path(note_of(state["last"])), str(state["last"]))
+        self.mark(log, state | {"last": step})
+        return True
+
+    def write_out(self) -> None:
+        """Run the writes so far side by side, without publishing them. If one fails, all their folders are removed."""
+        writes, self._writes = self._writes, []
         try:
-            concurrently(self.store.spark, self._writes)
+            concurrently(self.store.spark, writes)
         except BaseException:
             for folder in self._folders:
                 folder.discard()
             raise
+
+    def preview(self, name: str) -> DataFrame:
+        """A table of this commit as it will be published, for a check or a further step before that."""
+        self.write_out()
+        return self._layout.read(self._tables[name])
+
+    def finish(self) -> list[FreshFolder]:
+        """Write and publish everything, and return the folders that were made."""
+        self.write_out()
         if self._tables or self._marks:
             self._manifests.add(self._started_from, self._tables, self._marks)
+        return self._folders
 
     def _set(self, name: str, table: Table, *writes: Callable[[], None]) -> None:
         if name in self._tables:
@@ -263,8 +312,7 @@ class Commit:
         self._writes += writes
 
     def _new_table(self, rows: DataFrame, lookup_by: Sequence[str] = ()) -> Table:
-        columns = rows.schema.toNullable().jsonValue()
-        return Table(columns, self.store.format, lookup_by=list(lookup_by), buckets=self.store.lookup_buckets)
+        return Table(rows.schema.toNullable().jsonValue(), self.store.format, lookup_by=list(lookup_by))
 
     def _new_folder(self, name: str, label: str) -> str:
         folder = FreshFolder(self._layout.files, self._layout.path(name), label)
@@ -272,26 +320,33 @@ class Commit:
         return f"{name}/{folder.name}"
 
     def _add_rows(self, name: str, table: Table, rows: DataFrame) -> None:
+        if table.lookup_by and not table.folders:
+            table = replace(table, buckets=self.store.lookup_buckets or _buckets_for(input_size(rows)))
         folder = self._new_folder(name, "rows")
         copies = [partial(self._layout.write_for_lookup, table, rows, folder, column) for column in table.lookup_by]
         writes = copies or [partial(self._layout.write, table, rows, folder)]
         self._set(name, replace(table, folders=[*table.folders, folder]), *writes)
 
-    def _add_changes(self, name: str, table: Table, changes: DataFrame) -> None:
+    def _add_changes(self, name: str, table: Table, changes: DataFrame, by: str | None = None) -> None:
         folder = self._new_folder(name, "changes")
-        write = partial(self._layout.write, table, changes, folder)
-        self._set(name, replace(table, changes=[*table.changes, folder]), write)
+        write = partial(self._layout.write_for_lookup, column=by) if by else self._layout.write
+        self._set(name, replace(table, changes=[*table.changes, folder]), partial(write, table, changes, folder))
 
     def _fold_changes(self, name: str, table: Table, latest: DataFrame) -> None:
         """Merge all change sets into one, or into the rows once they have reached a quarter of their size."""
         changes, unchanged = self._layout.read_changes(table).unionByName(latest), replace(table, changes=[])
         if 4 * self._layout.size(*table.changes) < self._layout.size(*table.folders):
-            self._add_changes(name, unchanged, newest(changes, table.key).withColumn("_change", F.lit(0)))
+            merged = newest(changes, table.key).withColumn("_change", F.lit(0))
+            self._add_changes(name, unchanged, merged, by=table.lookup_column(table.key))
         else:
             rows = overridden(self._layout.read(unchanged), changes, table.key)
             self._add_rows(name, replace(unchanged, folders=[]), rows)
 
 
+def _buckets_for(size: int) -> int:
+    return min(max(math.ceil(size / BUCKET_BYTES), FEWEST_BUCKETS), MOST_BUCKETS)
+
+
 def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` in the column order and types of the table. A value that does not fit fails the write."""
     if set(rows.columns) != set(table.schema.names):

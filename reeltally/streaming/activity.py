@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reeltally.operators.joins import Lookup, lookup_join
+from reeltally.functions.periods import DAY
+from reeltally.operators.joins import Lookup
 from reeltally.operators.ranking import list_rows, ordered_list, top_k
 from reeltally.sources.store import Commit, Store
 from reeltally.streaming.runner import publish_stream
@@ -44,19 +45,23 @@ def sessions_stream(store: Store, feed: DataFrame, gap: int = 1800, every: str |
     """Group each user's ratings into sessions that end after more than ``gap`` seconds of silence.
 
     No rating is too late, and a late one may join two sessions into one. Spark's session windows can do that
-    only by returning every session on every trigger; here only those next to new ratings are worked out again.
+    only by returning every session on every trigger; here only those next to new ratings are worked out again,
+    from the stored activity of their own days.
     """
+    day = F.floor(F.col("slot") * gap / DAY)
 
     def write(commit: Commit, batch: DataFrame) -> None:
         new = batch.groupBy("uid", F.floor(F.col("ts") / gap).alias("slot"), "mid").agg(
             F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("ratings")
         )
-        commit.append(SESSION_ACTIVITY, new)
+        new = materialize(new.withColumn("day", day))
+        commit.append(SESSION_ACTIVITY, new, lookup_by=["day"])
         if SESSIONS not in store:
-            commit.upsert(SESSIONS, _sessions(new, gap), ["uid", "start_ts"])
+            commit.upsert(SESSIONS, _sessions(new, gap), ["uid", "start_ts"], lookup_by=["uid"])
             return
-        reopened = materialize(_overlapping(store.read(SESSIONS), new, gap))
-        earlier = _overlapping(store.read(SESSION_ACTIVITY), reopened, 0)
+        reopened = materialize(_adjoining(store.read_matching(SESSIONS, new, ["uid"]), new, gap))
+        their_slots = _by_slot(reopened, gap, margin=0).withColumn("day", day)
+        earlier = store.read_matching(SESSION_ACTIVITY, their_slots, ["day", "uid", "slot"])
         sessions = materialize(_sessions(earlier.unionByName(new), gap))
         absorbed = reopened.join(sessions, ["uid", "start_ts"], "left_anti")
         commit.upsert(SESSIONS, sessions, ["uid", "start_ts"], removed=absorbed)
@@ -64,15 +69,15 @@ def sessions_stream(store: Store, feed: DataFrame, gap: int = 1800, every: str |
     return publish_stream(feed.where(F.col("ts").isNotNull()).select("uid", "mid", "ts"), store, SESSIONS, write, every)
 
 
-def _overlapping(rows: DataFrame, others: DataFrame, margin: int) -> DataFrame:
-    """The rows that come within ``margin`` seconds of the time that ``others`` span for the same user."""
-    spans = others.groupBy("uid").agg(
-        (F.min("start_ts").cast("long") - margin).alias("since"), (F.max("end_ts").cast("long") + margin).alias("until")
-    )
-    is_near = (F.col("end_ts") >= F.col("since")) & (F.col("start_ts") <= F.col("until"))
-    # This bound reaches the scan, which then skips the files from before all of the spans.
-    recent = rows.where(F.col("end_ts") >= spans.agg(F.min("since")).first()[0])
-    return lookup_join(recent, spans, "uid").where(is_near).select(rows.columns)
+def _by_slot(spans: DataFrame, gap: int, margin: int) -> DataFrame:
+    """Each row once for every time ``slot`` from ``margin`` seconds before its start to as many after its end."""
+    since, until = F.col("start_ts").cast("long") - margin, F.col("end_ts").cast("long") + margin
+    return spans.withColumn("slot", F.explode(F.sequence(F.floor(since / gap), F.floor(until / gap))))
+
+
+def _adjoining(sessions: DataFrame, activity: DataFrame, gap: int) -> DataFrame:
+    """The sessions in or next to whose slots their user has new activity."""
+    return _by_slot(sessions, gap, margin=gap).join(activity, ["uid", "slot"], "left_semi").drop("slot").distinct()
 
 
 def _sessions(activity: DataFrame, gap: int) -> DataFrame:

@@ -34,10 +34,10 @@ def load_stream(
     return publish_stream(checked, store, layout.table, write, every)
 
 
-def start_versioned(commit: Commit, table: str, documents: DataFrame) -> None:
+def start_versioned(commit: Commit, table: str, documents: DataFrame, id_column: str) -> None:
     """Publish the documents that ``upsert_stream`` starts from. They have no version, so any update is newer."""
     no_version = {"batch_no": F.lit(None).cast("int"), "seq": F.lit(None).cast("long")}
-    commit.replace(table, documents.withColumns(no_version))
+    commit.replace(table, documents.withColumns(no_version), lookup_by=[id_column])
 
 
 def upsert_stream(
@@ -46,8 +46,8 @@ def upsert_stream(
     """Replace documents by id, storing ``batch_no`` and ``seq`` with each so that a stale update is ignored."""
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        commit.upsert(table, newer_than_stored(store, table, batch, id_column), [id_column])
-        commit.append(quarantine_of(table), without_id(batch, id_column))
+        commit.upsert(table, newer_than_stored(store, table, batch, id_column), [id_column], lookup_by=[id_column])
+        commit.append(quarantine_of(table), without_id(batch, id_column, F.col("batch_no")))
 
     return publish_stream(updates, store, table, write, every)
 
@@ -64,8 +64,8 @@ def search_documents_stream(
         updates = batch.where(~F.col("is_tag")).select(movie_updates.columns)
         newer = materialize(newer_than_stored(store, DOCUMENT_VERSIONS, updates, "mid"))
         write_document_changes(commit, batch.where("is_tag"), newer.select(schemas.MOVIE.names))
-        commit.upsert(DOCUMENT_VERSIONS, newer.select("mid", *VERSION), ["mid"])
-        commit.append(quarantine_of(DOCUMENTS), without_id(updates, "mid"))
+        commit.upsert(DOCUMENT_VERSIONS, newer.select("mid", *VERSION), ["mid"], lookup_by=["mid"])
+        commit.append(quarantine_of(DOCUMENTS), without_id(updates, "mid", F.col("batch_no")))
 
     changes = stack(
         [tags.select("mid", "tag", F.lit(True).alias("is_tag")), movie_updates.withColumn("is_tag", F.lit(False))]

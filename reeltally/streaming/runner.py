@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,15 @@ from pyspark.sql.types import StructType
 from reeltally.sources.store import Commit, Store
 from reeltally.workspace import materialize, scratch_folder, scratch_scope
 
+# State without a watermark outgrows any heap. RocksDB keeps it on disk, and checkpoints only what changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``. The jobs accept any other streaming source too."""
@@ -42,13 +53,23 @@ def publish_stream(
                 commit.mark(f"streams/{name}", number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{store.location}/_streams/{name}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies its session's settings as it starts, so these hold only for that moment. The caller's own win."""
+    with _starting:
+        added = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+        for name in added:
+            spark.conf.set(name, STATE_ON_DISK[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 def replay(start: Callable[..., StreamingQuery], *sources: Sequence[DataFrame]) -> None:

@@ -11,7 +11,7 @@ from reeltally.analytics.statistics import dated
 from reeltally.functions.periods import DAY, year_month
 from reeltally.functions.scores import finite_score
 from reeltally.operators.ranking import list_rows, ordered_list, top_k
-from reeltally.plans.incremental import MOVIE_TOTALS, changed_totals, merged_with_stored, start_totals
+from reeltally.plans.incremental import changed_totals, merged_with_stored, start_totals
 from reeltally.plans.statistics import GENRE_LISTS
 from reeltally.sources.store import Commit, Store
 from reeltally.streaming.runner import publish_stream
@@ -21,6 +21,8 @@ LIVE_STATISTICS = "live_movie_statistics"
 LIVE_MONTHLY_COUNTS = "live_monthly_counts"
 LATE_RATINGS = "late_ratings"
 GENRE_MEMBERS = "genre_members"
+# The stream's own totals. Batch merges keep theirs in another table, so that neither overwrites the other.
+GENRE_TOTALS = "genre_list_totals"
 TRENDING_LISTS = "trending_lists"
 
 
@@ -28,7 +30,7 @@ def movie_statistics_stream(store: Store, feed: DataFrame, every: str | None = N
     """Keep each movie's ``cnt``, ``avg`` and ``last_ts`` current, counting a vote once however often it is sent.
 
     A copy may come at any later time, so there is no watermark and the state holds every vote. It is spread by
-    the whole vote and not by movie; on a large feed, use Spark's RocksDB state store.
+    the whole vote and not by movie, and lies on disk in RocksDB.
     """
     # State keys are compared as bytes, so NaN and zero are each brought to one bit pattern.
     score = F.when(F.isnan("score"), float("nan")).when(F.col("score") == 0, 0.0).otherwise(F.col("score"))
@@ -66,7 +68,8 @@ def monthly_counts_stream(
         clocks = _running_maximum(newest)
         is_late = F.coalesce(F.col("yearmonth") < year_month(_clock_before(clocks) - grace_seconds), F.lit(False))
         partial = batch.groupBy(key).agg(F.count_if(~is_late).alias("count"), F.count_if(is_late).alias("late"))
-        commit.upsert(LIVE_MONTHLY_COUNTS, merged_with_stored(store, LIVE_MONTHLY_COUNTS, partial, key, add_up), key)
+        counts = merged_with_stored(store, LIVE_MONTHLY_COUNTS, partial, key, add_up)
+        commit.upsert(LIVE_MONTHLY_COUNTS, counts, key, lookup_by=["yearmonth"])
         commit.append(LATE_RATINGS, batch.where(is_late))
         # The last delivery may continue in the next micro-batch, so the clock before it is kept as well.
         commit.mark(clock_mark, clocks[-2:])
@@ -77,9 +80,9 @@ def monthly_counts_stream(
 def start_genre_lists(store: Store, members: DataFrame, ratings: DataFrame, k: int = 10) -> None:
     """Publish the lists of the history, and the totals and genre members that ``genre_lists_stream`` builds on."""
     with store.commit() as commit:
-        start_totals(commit, ratings)
+        start_totals(commit, ratings, GENRE_TOTALS)
         commit.replace(GENRE_MEMBERS, members)
-    store.publish(GENRE_LISTS, genre_top_lists(store.read(GENRE_MEMBERS), store.read(MOVIE_TOTALS), k))
+    store.publish(GENRE_LISTS, genre_top_lists(store.read(GENRE_MEMBERS), store.read(GENRE_TOTALS), k))
 
 
 def genre_lists_stream(store: Store, feed: DataFrame, k: int = 10, every: str | None = None) -> StreamingQuery:
@@ -89,9 +92,9 @@ def genre_lists_stream(store: Store, feed: DataFrame, k: int = 10, every: str |
     """
 
     def write(commit: Commit, batch: DataFrame) -> None:
-        changed = materialize(changed_totals(store, batch))
-        totals = store.read(MOVIE_TOTALS).join(changed, "mid", "left_anti").unionByName(changed)
-        commit.upsert(MOVIE_TOTALS, changed, ["mid"])
+        changed = materialize(changed_totals(store, batch, GENRE_TOTALS))
+        totals = store.read(GENRE_TOTALS).join(changed, "mid", "left_anti").unionByName(changed)
+        commit.upsert(GENRE_TOTALS, changed, ["mid"])
         commit.replace(GENRE_LISTS, genre_top_lists(store.read(GENRE_MEMBERS), totals, k))
 
     return publish_stream(feed.select("mid", "score"), store, GENRE_LISTS, write, every)

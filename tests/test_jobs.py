@@ -134,7 +134,16 @@ def test_an_upsert_replaces_whole_documents_and_can_be_repeated(spark, store):
     for _ in range(2):
         upsert_documents(store, "people", batch, "id", ["seq"])
         assert rows_of(store.read("people")) == [(1, "a", "x"), (2, None, "z"), (3, "c", None)]
-        assert rows_of(store.read("people_rejected")) == [('{"seq":5,"name":"nobody"}',)]
+        assert rows_of(store.read("people_rejected").select("doc")) == [('{"seq":5,"name":"nobody"}',)]
+
+
+def test_equal_refused_rows_of_different_batches_are_all_quarantined(spark, store):
+    refused = (None, "nobody", None)
+    for other in (1, 2):
+        upsert_documents(store, "people", table(spark, schemas.PERSON, [refused, (other, "a", "x")]), "id")
+    for name in ("monday", "tuesday", "monday"):
+        upsert_documents(store, "people", table(spark, schemas.PERSON, [refused]), "id", batch_id=name)
+    assert store.read("people_rejected").count() == store.read("people_rejected").distinct().count() == 4
 
 
 def test_a_backfill_rewrites_only_the_months_it_touches_and_only_once(spark, store):

@@ -94,6 +94,13 @@ def test_cooccurrences_equal_counting_every_pair(any_spark, min_common):
     assert_same_rows(found, [(a, b, n, sizes[a], sizes[b]) for (a, b), n in pairs.items() if n >= min_common])
 
 
+def test_cooccurrences_can_be_limited_to_pairs_with_chosen_items(any_spark):
+    members = any_spark.range(120).selectExpr("id % 4 AS uid", "id div 4 AS mid").where("uid < 3 OR mid < 9")
+    found = cooccurrences(members, ["uid"], "mid", 2, table(any_spark, "mid long", [(4,), (20,)])).collect()
+    expected = {(a, b): 4 if b < 9 else 3 for a, b in combinations(range(30), 2) if {a, b} & {4, 20}}
+    assert {(min(row[:2]), max(row[:2])): row.common for row in found} == expected
+
+
 def test_two_accounts_that_rated_everything_produce_no_pairs_yet_still_count(spark):
     scripted = spark.range(400_000).selectExpr("id % 2 AS uid", "id div 2 AS mid")
     members = scripted.union(table(spark, "uid long, mid long", [(5, 10), (5, 199_999)]))
@@ -109,8 +116,7 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
-@pytest.mark.parametrize("accuracy", [1.0, 0.9])
-def test_cosine_neighbours_keep_their_promise_among_copies_and_a_hot_feature(large_spark, accuracy):
+def test_cosine_neighbours_are_exact_and_the_same_at_any_task_size(spark, large_spark):
     rng = np.random.default_rng(2)
     weights = rng.random((70, 25)) * (rng.random((70, 25)) < 0.15)
     weights[:, 0] = rng.random(70) + 0.1
@@ -120,12 +126,13 @@ def test_cosine_neighbours_keep_their_promise_among_copies_and_a_hot_feature(lar
     unit = weights / np.linalg.norm(weights, axis=1, keepdims=True)
     cosines = unit @ unit.T - np.eye(70)
 
-    vectors = table(large_spark, "id long, feature int, weight double, frequency long", rows)
-    found = cosine_neighbours(vectors, 0.5, 4, accuracy).collect()
+    schema = "id long, feature int, weight double, frequency long"
+    found = cosine_neighbours(table(large_spark, schema, rows), 0.5, 4).collect()
+    assert_same_rows(cosine_neighbours(table(spark, schema, rows), 0.5, 4), found)
     assert Counter(row.a for row in found) == +Counter(dict(enumerate(np.minimum((cosines >= 0.5).sum(axis=1), 4))))
     for row in found:
         assert row.similarity == pytest.approx(cosines[row.a, row.b])
-        assert row.similarity >= accuracy * np.sort(cosines[row.a])[-row.pos] - 1e-8
+        assert row.similarity >= np.sort(cosines[row.a])[-row.pos] - 1e-8
 
 
 def test_near_duplicate_sets_find_all_copies_and_their_relatives(any_spark):
@@ -144,8 +151,7 @@ def test_near_duplicate_sets_find_all_copies_and_their_relatives(any_spark):
     assert_same_rows(near_duplicate_sets(members, 0.7, 20), expected)
 
 
-@pytest.mark.parametrize("accuracy", [1.0, 0.8])
-def test_vector_search_equals_scoring_everything(any_spark, accuracy):
+def test_vector_search_equals_scoring_everything(any_spark):
     rng = np.random.default_rng(5)
     items = rng.normal(size=(300, 4)) * rng.exponential(size=(300, 1))
     items[:100], items[100] = items[0], 0
@@ -160,12 +166,22 @@ def test_vector_search_equals_scoring_everything(any_spark, accuracy):
         return table(any_spark, "id long, vector array<float>", enumerate(matrix.tolist()))
 
     index = VectorIndex(vectors(items))
-    found = index.search(vectors(queries), 5, table(any_spark, "q long, i long", excluded), accuracy).collect()
+    found = index.search(vectors(queries), 5, table(any_spark, "q long, i long", excluded)).collect()
     assert len({(row.query, row.item) for row in found}) == len(found) == 139 * 5 + 3
     for row in found:
-        best = np.sort(scores[row.query])[-row.pos]
         assert row.score == pytest.approx(scores[row.query, row.item], abs=1e-4)
-        assert row.score >= min(best, accuracy * best) - 1e-4
+        assert row.item == np.argsort(-scores[row.query].round(9), kind="stable")[row.pos - 1]
+
+
+def test_the_share_of_pairs_that_is_scored_falls_as_the_catalogue_grows(spark):
+    rng, shares = np.random.default_rng(7), []
+    queries = table(spark, "id long, vector array<float>", enumerate(rng.normal(size=(50, 6)).tolist()))
+    for size in (1000, 20_000):
+        items = rng.normal(size=(size, 6)) * rng.exponential(size=(size, 1))
+        index = VectorIndex(table(spark, "id long, vector array<float>", enumerate(items.tolist())))
+        index.search(queries, 10, table(spark, "q long, i long", []))
+        shares.append(index.pairs_scored / (50 * size))
+    assert shares[1] < shares[0] / 2 < 0.1
 
 
 def test_vector_search_finds_the_shortest_items_when_all_point_away(large_spark):

@@ -61,6 +61,7 @@ def test_a_logged_step_runs_once_even_from_a_new_process(spark, store):
     ran = [Store(spark, store.location).commit_once("log", step, write) for step in (2, 1, 2, 1)]
     assert ran == [True, True, False, False]
     assert store.read("people").count() == 2
+    assert store.mark("log").keys() == {"series", "last"}
 
 
 @pytest.mark.parametrize("base_rows", [3, 30_000], ids=["changes outgrow the table", "changes stay small"])
@@ -79,7 +80,7 @@ def test_upserts_and_removals_match_a_dictionary_across_compactions(spark, store
     files = store.read("people").inputFiles()
     assert dict(store.read("people").collect()) == expected
     assert_same_rows(store.lookup("people", "id", range(9)), [row for row in expected.items() if row[0] in range(9)])
-    assert len({file.rpartition("/")[0] for file in files if "/changes-" in file}) <= 2
+    assert len({file.split("/changes-")[1].split("/")[0] for file in files if "/changes-" in file}) <= 2
     assert (first_files <= set(files)) == (base_rows > 3)
 
 
@@ -120,6 +121,28 @@ def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
         assert len(found.inputFiles()) == files
 
 
+def test_a_small_batch_opens_only_its_own_buckets_also_of_merged_upserts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MOST_CHANGE_SETS", 1)
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", 50_000)
+    store = Store(spark, str(tmp_path))
+    source = store.publish("source", spark.range(40_000).selectExpr("id", "md5(string(id)) AS name"))
+    assert len(store.publish("people", source, lookup_by=["id"]).inputFiles()) == store.table("people").buckets > 20
+    for name in "ab":
+        with store.commit() as commit:
+            commit.upsert("people", people(spark, *[(key, name) for key in range(99)]), ["id"])
+    found = store.read_matching("people", people(spark, (7, None)), ["id"])
+    assert (rows_of(found), sum("/people/" in file for file in found.inputFiles())) == ([(7, "b")], 2)
+
+
+def test_without_broadcasts_only_the_rows_of_a_batch_leave_the_scan(large_spark, tmp_path):
+    store = Store(large_spark, str(tmp_path))
+    stored = store.publish("numbers", large_spark.range(200_000), lookup_by=["id"])
+    found = store.read_matching("numbers", large_spark.range(0, 200_000, 1000), ["id"])
+    assert rows_of(found) == rows_of((n,) for n in range(0, 200_000, 1000))
+    assert not set(found.inputFiles()) & set(stored.inputFiles())
+    assert large_spark.read.schema(stored.schema).parquet(*found.inputFiles()).count() < 5000
+
+
 def test_a_lookup_by_another_column_sees_upserts_that_changed_it(spark, store):
     store.publish("people", people(spark, (1, "a"), (2, "a")), lookup_by=["name"])
     with store.commit() as commit:

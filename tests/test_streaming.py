@@ -1,12 +1,14 @@
 """Streaming jobs across restarts, crashes and awkward orders of arrival."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from reeltally import schemas
 from reeltally.operators.ranking import list_rows
+from reeltally.plans import incremental
 from reeltally.plans.documents import DOCUMENTS, write_documents
 from reeltally.plans.statistics import GENRE_LISTS
 from reeltally.sources.files import Files
@@ -64,8 +66,11 @@ def test_votes_sent_again_after_a_crash_count_once(spark, store, tmp_path, crash
     table(spark, schemas.RATING, votes).write.parquet(inbox)
     crash(start)
     table(spark, schemas.RATING, [*votes, (3, 7, -0.0, 5), (4, 7, 5.0, 1)]).write.parquet(inbox, mode="append")
-    start().awaitTermination()
+    settings = spark.conf.getAll
+    (query := start()).awaitTermination()
     assert rows_of(store.read(statistics.LIVE_STATISTICS)) == [(7, 4, 3.0, 10)]
+    assert all("rocksdbGetCount" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert any(Path(store.location).rglob("*.changelog")) and spark.conf.getAll == settings
 
 
 def test_a_month_closes_for_later_deliveries_only(spark, store):
@@ -90,6 +95,16 @@ def test_a_movie_can_leave_a_genre_list_and_return(spark, store):
     assert [*leaders, store.read(GENRE_LISTS).first().recs] == [[(1, 5.0)], [(2, 4.0)], [(1, 3.0)]]
 
 
+def test_starting_the_genre_lists_keeps_totals_that_batches_were_merged_into(spark, store):
+    history = table(spark, "mid long, score double", [(1, 5.0)])
+    with store.commit() as commit:
+        incremental.start_totals(commit, history)
+    incremental.merge_into_totals(store, history.union(history), "week 1")
+    statistics.start_genre_lists(store, table(spark, "genre string, mid long", [("Drama", 1)]), history)
+    assert not incremental.merge_into_totals(store, history.union(history), "week 1")
+    assert store.read(incremental.MOVIE_TOTALS).first().cnt == 3
+
+
 def test_late_ratings_join_and_extend_sessions(spark, store):
     arrivals = [[(1, 7, 0), (1, 8, 3600), (1, 7, 5401), (2, 7, 1800)], [(1, 7, 1800)], [(1, 9, -1800), (1, 9, None)]]
     replay(partial(activity.sessions_stream, store), waves(spark, "uid long, mid long, ts int", *arrivals))
@@ -132,3 +147,14 @@ def test_a_new_like_replaces_the_suggestions_even_by_none(spark, store):
     second = [(3, 3, 10, 9, 4.0, 0), (4, 3, 11, 9, 3.5, 0), (5, 1, 11, 9, 5.0, 0)]
     replay(partial(recommendations.suggestions_stream, store), waves(spark, FEED, first, second))
     assert dict(store.read(recommendations.SUGGESTIONS).select("uid", "movies").collect()) == {10: [], 11: [(8, 3)]}
+    assert rows_of(store.read(recommendations.ALSO_LIKED).select("seed_mid")) == [(7,)]
+
+
+def test_a_stored_list_is_extended_when_a_user_needs_it_deeper(spark, store):
+    history = [(uid, mid, 5.0, 0) for uid in (1, 2, 3) for mid in range(20)] + [(11, mid, 1.0, 0) for mid in range(1, 6)]
+    with store.commit() as commit:
+        recommendations.start_suggestions(commit, table(spark, schemas.RATING, history))
+    arrivals = waves(spark, FEED, [(1, 1, 10, 0, 4.0, 0)], [(2, 2, 11, 0, 4.0, 0)])
+    replay(partial(recommendations.suggestions_stream, store, k=1), arrivals)
+    assert dict(store.read(recommendations.SUGGESTIONS).select("uid", "movies").collect()) == {10: [(1, 3)], 11: [(6, 3)]}
+    assert rows_of(store.read(recommendations.ALSO_LIKED)) == [(0, mid, 3, mid) for mid in range(1, 9)]
