@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.catalogue import one_per_movie
@@ -30,6 +30,17 @@ def document_words(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return texts.select("mid", F.explode(words("text")).alias("word"))
 
 
+def rarity(holders: Column, documents: int) -> Column:
+    """The weight of a word that so many of all documents hold."""
+    return F.log((documents + 1) / (holders + 0.5))
+
+
+def saturated(occurrences: Column, relative_length: Column) -> Column:
+    """How much a word's occurrences count in a document of so many times the mean length."""
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+    return (SATURATION + 1) * occurrences / (occurrences + damping)
+
+
 def search(movies: DataFrame, tags: DataFrame, searches: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` most relevant movies for each search, among those that hold any of its words.
 
@@ -57,10 +68,25 @@ def search(movies: DataFrame, tags: DataFrame, searches: Sequence[str], k: int =
     asking = F.filter(
         F.lit(sorted(set(searches))).cast("array<string>"), lambda text: F.array_contains(words(text), F.col("word"))
     )
-    rarity = F.log(1 + (documents - F.col("count") + 0.5) / (F.col("count") + 0.5))
-    weights = hits.groupBy("word").count().select("word", rarity.alias("rarity"), F.explode(asking).alias("search"))
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / mean_length)
-    gain = F.col("rarity") * (SATURATION + 1) * F.col("occurrences") / (F.col("occurrences") + damping)
-    scored = lookup_join(hits, weights, "word").groupBy("search", "mid").agg(F.sum(gain).alias("relevance"))
+    rarities = hits.groupBy("word").agg(rarity(F.count("*"), documents).alias("rarity"))
+    weights = rarities.withColumn("search", F.explode(asking))
+    gain = F.col("rarity") * saturated(F.col("occurrences"), F.col("length") / mean_length)
+    matches = lookup_join(hits, weights, "word", stored=True)
+    scored = matches.groupBy("search", "mid").agg(F.sum(gain).alias("relevance"))
     best = top_k(scored, ["search"], [highest_first("relevance"), "mid"], k)
     return best.select("search", "pos", "mid", "relevance")
+
+
+def suggest_titles(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
+    """For each ``typed`` beginning of a title word, the ``k`` movies with most ``raters`` among all its ``matches``."""
+
+    def beginnings(word: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(word)), lambda size: F.left(word, size))
+
+    raters = ratings.groupBy("mid").agg(F.count_distinct("uid").alias("raters"))
+    titles = materialize(one_per_movie(movies.select("mid", "name")).join(raters, "mid", "left").fillna({"raters": 0}))
+    typed = F.array_distinct(F.flatten(F.transform(words("name"), beginnings)))
+    matching = titles.withColumn("typed", F.explode(typed))
+    sizes = matching.groupBy("typed").agg(F.count("*").alias("matches"))
+    best = top_k(matching, ["typed"], [F.desc("raters"), "mid"], k).join(sizes, "typed")
+    return best.select("typed", "pos", "mid", "name", "raters", "matches")

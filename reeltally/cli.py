@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import json
+import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +18,12 @@ from reeltally import schemas
 from reeltally.analytics.genres import genre_members
 from reeltally.analytics.search import search
 from reeltally.analytics.views import register_views
+from reeltally.functions.periods import DAY
 from reeltally.models.tastes import PERSONAL_LISTS
-from reeltally.plans import incremental, load
+from reeltally.plans import history, incremental, load
 from reeltally.plans.documents import DOCUMENTS, rebuild_documents
+from reeltally.plans.erasure import erase_accounts
+from reeltally.plans.external import publish_externally
 from reeltally.plans.refresh import full_refresh
 from reeltally.plans.statistics import publish_statistics
 from reeltally.plans.upserts import upsert_documents
@@ -87,7 +93,7 @@ def _load_json(store: Store, args: Namespace) -> None:
 
 def _upsert(store: Store, args: Namespace) -> None:
     """Write a Parquet batch of whole documents into a table by id."""
-    upsert_documents(store, args.table, store.spark.read.parquet(args.path), args.id, args.order_by)
+    upsert_documents(store, args.table, store.spark.read.parquet(args.path), args.id, args.order_by, args.batch_id)
 
 
 def _merge(store: Store, args: Namespace) -> None:
@@ -100,6 +106,30 @@ def _merge(store: Store, args: Namespace) -> None:
     print("merged" if merge(store, batch, args.batch_id) else "already merged")
 
 
+def _history(store: Store, args: Namespace) -> DataFrame:
+    """Show the catalogue as it stood after a batch, first merging that batch into its history if a path is given."""
+    if history.HISTORY not in store:
+        with store.commit() as commit:
+            history.start_history(commit, Site(store).movies)
+    if args.merge:
+        batch = schemas.conform(store.spark.read.parquet(args.merge), schemas.change_of(schemas.MOVIE))
+        history.merge_into_history(store, batch, args.batch_no)
+    return history.catalogue_after(store, args.batch_no)
+
+
+def _erase(store: Store, args: Namespace) -> None:
+    """Erase the accounts in a Parquet batch of closures, and list the replaced folders that must still be deleted."""
+    closures = schemas.conform(store.spark.read.parquet(args.path), schemas.CLOSURE)
+    for folder in erase_accounts(store, closures, args.batch_id, args.time_zone, args.top):
+        print(folder)
+
+
+def _publish_externally(store: Store, args: Namespace) -> None:
+    """Publish statistics and search documents from and to outside tables; the store gives only the genre terms."""
+    tables = {name: ExternalTable(**table) for name, table in json.loads(Path(args.tables).read_text()).items()}
+    publish_externally(store.spark, tables, Site(store).terms, args.time_zone, args.top)
+
+
 def _watch(store: Store, args: Namespace) -> None:
     """Load text files as they land in a folder."""
     ingest.load_stream(store, args.path, LINE_FORMATS[args.kind], args.every).awaitTermination()
@@ -115,7 +145,7 @@ def _stream_people(store: Store, args: Namespace) -> None:
     """Apply versioned user documents as their Parquet files land in a folder."""
     if PEOPLE in store and "seq" not in store.read(PEOPLE).columns:
         with store.commit() as commit:
-            ingest.start_versioned(commit, PEOPLE, Site(store).people)
+            ingest.start_versioned(commit, PEOPLE, Site(store).people, "id")
     updates = read_feed(store.spark, args.path, schemas.change_of(schemas.PERSON))
     ingest.upsert_stream(store, updates, PEOPLE, "id", args.every).awaitTermination()
 
@@ -177,20 +207,20 @@ def _compact(store: Store, args: Namespace) -> None:
 
 
 def _superseded(store: Store, args: Namespace) -> None:
-    """List the folders that no current table uses."""
-    for folder in store.superseded():
+    """List the folders that were published and then replaced, and so may be removed."""
+    for folder in store.superseded(before=time.time() - args.days * DAY):
         print(folder)
 
 
 def _genre_lists(store: Store, feed: DataFrame, every: str | None) -> StreamingQuery:
-    if statistics.GENRE_MEMBERS not in store:
+    if statistics.GENRE_TOTALS not in store:
         site = Site(store)
         statistics.start_genre_lists(store, genre_members(site.movies, site.terms), site.ratings)
     return statistics.genre_lists_stream(store, feed, every=every)
 
 
 def _suggestions(store: Store, feed: DataFrame, every: str | None) -> StreamingQuery:
-    if recommendations.ALSO_LIKED not in store:
+    if recommendations.LIST_DEPTHS not in store:
         with store.commit() as commit:
             recommendations.start_suggestions(commit, Site(store).ratings)
     return recommendations.suggestions_stream(store, feed, every=every)
@@ -259,12 +289,16 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--on-bad-line", choices=[choice.value for choice in load.OnBadLine], default="skip-line")
 
     publish, documents, query = command(_statistics), command(_documents), command(_query)
-    publish.add_argument("--top", type=int, default=10, help="length of the genre lists (default: 10)")
+    erase, outside = command(_erase, "path"), command(_publish_externally)
+    erase.add_argument("--batch-id", required=True)
+    outside.add_argument("tables", help="a JSON file with the format and options of each source and target")
+    for sub in (publish, erase, outside):
+        sub.add_argument("--top", type=int, default=10, help="length of the genre lists (default: 10)")
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--lookup-by", nargs="+", default=[], metavar="COLUMN")
     for sub in (publish, documents, query):
         sub.add_argument("--target", metavar="STORE", help="another store to publish to")
-    for sub in (publish, command(_sql, "statement")):
+    for sub in (publish, erase, outside, command(_sql, "statement")):
         sub.add_argument("--time-zone", default="UTC", help="the zone in which months begin (default: UTC)")
 
     command(_append_tags, "path")
@@ -272,9 +306,13 @@ def _parser() -> argparse.ArgumentParser:
     upsert = command(_upsert, "table", "path")
     upsert.add_argument("--id", required=True, metavar="COLUMN")
     upsert.add_argument("--order-by", nargs="+", default=[], metavar="COLUMN", help="decide between rows of one id")
+    upsert.add_argument("--batch-id", help="names the batch in the quarantine (default: its checksum)")
     merge = command(_merge, "path")
     merge.add_argument("--into", dest="table", required=True, choices=MERGED_TABLES)
     merge.add_argument("--batch-id", required=True)
+    versions = command(_history)
+    versions.add_argument("batch_no", type=int)
+    versions.add_argument("--merge", metavar="PATH", help="the batch's movie updates, as Parquet")
 
     watch, stream = command(_watch, "path"), command(_stream, "path")
     watch.add_argument("--kind", choices=LINE_FORMATS, default="rating")
@@ -295,5 +333,5 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("options", nargs="+", type=_option, metavar="NAME=VALUE")
 
     command(_compact, "table")
-    command(_superseded)
+    command(_superseded).add_argument("--days", type=float, default=0, help="only those replaced longer ago")
     return parser

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from reeltally.analytics.genres import genre_members, genre_top_lists
 from reeltally.analytics.statistics import monthly_counts, movie_totals
 from reeltally.sources.site import Site
@@ -24,10 +26,17 @@ def publish_statistics(store: Store, target: Store | None = None, time_zone: str
 
 
 def write_statistics(commit: Commit, site: Site, time_zone: str = "UTC", k: int = 10) -> None:
-    """The writes of ``publish_statistics``. Three of the four tables come from one pass over the ratings."""
-    ratings, members = site.ratings, genre_members(site.movies, site.terms)
+    """The writes of ``publish_statistics``."""
+    for name, rows in statistics_tables(site.ratings, genre_members(site.movies, site.terms), time_zone, k).items():
+        commit.replace(name, rows)
+
+
+def statistics_tables(ratings: DataFrame, members: DataFrame, time_zone: str, k: int) -> dict[str, DataFrame]:
+    """The four tables by name. Three of them come from one pass over the ratings."""
     totals = materialize(movie_totals(ratings))
-    commit.replace(COUNTS, totals.select("mid", "cnt"))
-    commit.replace(MONTHLY_COUNTS, monthly_counts(ratings, time_zone))
-    commit.replace(AVERAGES, totals.select("mid", "avg"))
-    commit.replace(GENRE_LISTS, genre_top_lists(members, totals, k))
+    return {
+        COUNTS: totals.select("mid", "cnt"),
+        MONTHLY_COUNTS: monthly_counts(ratings, time_zone),
+        AVERAGES: totals.select("mid", "avg"),
+        GENRE_LISTS: genre_top_lists(members, totals, k),
+    }

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.analytics.catalogue import one_per_movie, with_tags
-from reeltally.analytics.search import search
+from reeltally.analytics.search import search, suggest_titles
+from reeltally.analytics.search_quality import replay_tags_as_searches, share_found
+from reeltally.analytics.spellings import tag_spellings, with_preferred
 from reeltally.analytics.tags import distinct_tags, tag_lists, top_tags
 from reeltally.functions.periods import epoch_seconds
 from reeltally.plans.documents import DOCUMENTS, rebuild_documents, refresh_documents, write_documents
@@ -17,6 +19,7 @@ from reeltally.sources.site import Site
 from reeltally.sources.store import Store
 
 LAST_REBUILD = date(2023, 10, 1)
+SEARCHES_SINCE = date(2023, 1, 1)
 SEARCHES = ["haunted river night", "robot orbit", "funny heist"]
 
 MOVIE_TAG_SETS_SQL = f"WITH {sql.TAG_LISTS} FROM tag_lists"
@@ -101,3 +104,27 @@ JOIN (SELECT mid, count(DISTINCT uid) AS taggers FROM folded GROUP BY ALL) USING
 def movie_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tags that most users gave each movie, for tag clouds."""
     return top_tags(Site.at(spark, data_dir).tags)
+
+
+def search_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each movie lands when its tags since ``SEARCHES_SINCE`` are searched for; the share found is published."""
+    site, store = Site.at(spark, data_dir), Store.scratch(spark)
+    with store.commit() as commit:
+        commit.replace("tag_searches", replay_tags_as_searches(site.movies, site.tags, epoch_seconds(SEARCHES_SINCE)))
+        commit.replace("search_quality", share_found(commit.preview("tag_searches")))
+    return store.read("tag_searches")
+
+
+def merge_tag_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preferred spelling of every tag, published together with all tag rows rewritten by it."""
+    tags, store = Site.at(spark, data_dir).tags, Store.scratch(spark)
+    with store.commit() as commit:
+        commit.replace("tag_spellings", tag_spellings(tags))
+        commit.replace("preferred_tags", with_preferred(tags, commit.preview("tag_spellings")))
+    return store.read("tag_spellings")
+
+
+def title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the search box suggests for each beginning of a title word, published for lookups by that beginning."""
+    site = Site.at(spark, data_dir)
+    return Store.scratch(spark).publish("title_suggestions", suggest_titles(site.movies, site.ratings), ["typed"])

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import time
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.analytics.catalogue import one_per_movie
-from reeltally.operators.frames import stack
-from reeltally.plans import incremental
+from reeltally.operators.frames import concurrently, stack
+from reeltally.plans import external, history, incremental
+from reeltally.plans.documents import DOCUMENTS, write_documents
+from reeltally.plans.erasure import USER_COLUMNS, erase_accounts
+from reeltally.plans.statistics import AVERAGES, COUNTS, MONTHLY_COUNTS, write_statistics
 from reeltally.plans.upserts import activity_of, deliveries, store_activity, upsert_documents, with_change_status
 from reeltally.queries import sql_parts as sql
-from reeltally.sources.site import MOVIES, PEOPLE, Site
+from reeltally.schemas import DOUBLE, LONG, TEXT, record
+from reeltally.sources.external import ExternalTable
+from reeltally.sources.files import remaining_files
+from reeltally.sources.site import GENRE_TERMS, MOVIES, PEOPLE, RATINGS, TAGS, Site
 from reeltally.sources.store import Store
+from reeltally.workspace import scratch_folder
 
 LATEST_CHANGES = 5
 
@@ -21,9 +31,9 @@ UPSERT_PEOPLE_JOB_SQL = f"WITH {sql.UPDATED_PEOPLE} SELECT id, name, address FRO
 def upsert_people_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user documents after each batch of updates was written into them by id."""
     site, store = Site.at(spark, data_dir), Store.scratch(spark)
-    upsert_documents(store, PEOPLE, site.people, "id")
-    for _, batch in deliveries(site.people_updates):
-        upsert_documents(store, PEOPLE, batch, "id", ["batch_no", "seq"])
+    upsert_documents(store, PEOPLE, site.people, "id", batch_id="start")
+    for number, batch in deliveries(site.people_updates):
+        upsert_documents(store, PEOPLE, batch, "id", ["batch_no", "seq"], number)
     return store.read(PEOPLE)
 
 
@@ -39,8 +49,8 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue after all batches of new and corrected records, and what became of each movie."""
     site, store = Site.at(spark, data_dir), Store.scratch(spark)
     before = store.publish(MOVIES, one_per_movie(site.movies))
-    for _, batch in deliveries(site.movie_updates):
-        upsert_documents(store, MOVIES, batch, "mid", ["batch_no", "seq"])
+    for number, batch in deliveries(site.movie_updates):
+        upsert_documents(store, MOVIES, batch, "mid", ["batch_no", "seq"], number)
     return with_change_status(store.read(MOVIES), before, "mid")
 
 
@@ -119,3 +129,86 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def _changed_last(updates: DataFrame, id_column: str) -> list[int]:
     latest = updates.dropna(subset=id_column).orderBy(F.desc("seq")).select(id_column).take(LATEST_CHANGES)
     return [row[id_column] for row in latest]
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each movie's record after all batches were merged in and the last one was offered again."""
+    site, store = Site.at(spark, data_dir), Store.scratch(spark)
+    with store.commit() as commit:
+        history.start_history(commit, site.movies)
+    batches = list(deliveries(site.movie_updates))
+    for number, batch in batches + batches[-1:]:
+        history.merge_into_history(store, batch, number)
+    return store.read(history.HISTORY)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a store holds and publishes once all closed accounts were erased: row counts, statistics and tag lists."""
+    site, store = Site.at(spark, data_dir), Store.scratch(spark)
+    store_activity(store, site.ratings, site.tags)
+    with store.commit() as commit:
+        for name in (MOVIES, PEOPLE, GENRE_TERMS):
+            if name in site.store:
+                commit.replace(name, site.store.read(name))
+        write_statistics(commit, site)
+        write_documents(commit, site.movies, site.tags)
+    for number, batch in deliveries(site.closures):
+        erase_accounts(store, batch, number)
+    parts = {name: store.read(name).agg(F.count("*").alias("cnt")) for name in USER_COLUMNS} | {
+        "totals": store.read(COUNTS).join(store.read(AVERAGES), "mid"),
+        "monthly": store.read(MONTHLY_COUNTS).withColumnRenamed("count", "cnt"),
+        "documents": store.read(DOCUMENTS),
+    }
+    stacked = stack(rows.withColumn("table_name", F.lit(name)) for name, rows in parts.items())
+    return stacked.select("table_name", "mid", "yearmonth", "cnt", "avg", "tags")
+
+
+def expire_replaced_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows in the files of two versions of three tables, before and after an expiry.
+
+    The ratings are replaced before its cut-off and the movies after it, and new tags are still unpublished.
+    """
+    site, store = Site.at(spark, data_dir), Store.scratch(spark)
+    store_activity(store, site.ratings, site.tags)
+    store.publish(MOVIES, site.movies)
+    versions = {(name, 1): store.read(name) for name in (MOVIES, RATINGS, TAGS)}
+    ratings = site.ratings.union(site.rating_feed.select(site.ratings.columns))
+    versions[RATINGS, 2] = store.publish(RATINGS, ratings, ["mid", "uid"])
+    cut_off = time.time()
+    movies = site.movies.union(site.movie_updates.dropna(subset="mid").select(site.movies.columns))
+    versions[MOVIES, 2] = store.publish(MOVIES, movies)
+
+    def rows_on_disk() -> list[int]:
+        left = [spark.read.schema(rows.schema).parquet(*remaining_files(rows)) for rows in versions.values()]
+        return concurrently(spark, [rows.count for rows in left])
+
+    def status(name: str, version: int) -> str:
+        if version < published[name]:
+            return "retained" if store.superseded(tables=[name]) else "expired"
+        return "current" if version == published[name] else "unpublished"
+
+    with store.commit() as commit:
+        commit.replace(TAGS, site.tags, ["mid", "uid"])
+        versions[TAGS, 2] = commit.preview(TAGS)
+        published = {name: 1 + len(store.superseded(tables=[name])) for name, _ in versions}
+        before = rows_on_disk()
+        store.expire(before=cut_off)
+        report = [(*version, status(*version), *rows) for version, *rows in zip(versions, before, rows_on_disk())]
+    columns = "table_name string, version int, status string, rows_before long, rows_after long"
+    return spark.createDataFrame(report, columns)
+
+
+def external_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's count, average and tags as published straight from one set of JSON files to another."""
+    site, folder = Site.at(spark, data_dir), scratch_folder(spark, "outside").path
+    names = external.SOURCES + external.TARGETS
+    outside = {name: ExternalTable("json", {"path": f"{folder}/{name}"}) for name in names}
+    exports = [partial(outside[name].write, rows) for name, rows in ((MOVIES, site.movies), (TAGS, site.tags))]
+    concurrently(spark, [*exports, partial(site.rating_docs.write.text, f"{folder}/{RATINGS}")])
+    external.publish_externally(spark, outside, site.terms)
+
+    documents = outside[DOCUMENTS].read(spark, record(mid=LONG, tags=TEXT)).withColumn("has_document", F.lit(True))
+    counts = outside[COUNTS].read(spark, record(mid=LONG, cnt=LONG))
+    statistics = counts.join(outside[AVERAGES].read(spark, record(mid=LONG, avg=DOUBLE)), "mid")
+    published = statistics.join(documents, "mid", "full").fillna({"cnt": 0, "has_document": False})
+    return published.select("mid", "cnt", "avg", "has_document", "tags")

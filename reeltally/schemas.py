@@ -25,6 +25,7 @@ MOVIE = record(mid=LONG, **dict.fromkeys(MOVIE_FIELDS, TEXT))
 RATING = record(uid=LONG, mid=LONG, score=DOUBLE, ts=LONG)
 TAG = record(uid=LONG, mid=LONG, tag=TEXT, ts=LONG)
 PERSON = record(id=LONG, name=TEXT, address=TEXT)
+CLOSURE = record(uid=LONG)
 GENRE_TERM = record(genre=TEXT)
 TEXT_LINE = record(source_file=TEXT, raw_line=TEXT)
 JSON_DOCUMENT = record(doc=TEXT)

@@ -6,13 +6,16 @@ must be on the cluster's class path.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from reeltally.schemas import conform
+from reeltally.sources.files import Files
 
 # Document stores name these fields in full. The full names are SQL keywords, so the tables here shorten them.
 DOCUMENT_NAMES = {"descr": "describe", "languages": "language", "ts": "timestamp"}
@@ -26,11 +29,34 @@ class ExternalTable:
     options: Mapping[str, str]
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All rows, checked against a record type. Extra fields, such as a document's ``_id``, are dropped."""
-        rows = spark.read.format(self.format).options(**self.options).load()
+        """All rows, checked against a record type. Extra fields, such as a document's ``_id``, are dropped.
+
+        JSON files have no schema to compare, so there a value of the wrong type fails the job that reads it.
+        """
+        if self.format == "json":
+            stored = StructType([StructField(DOCUMENT_NAMES.get(f.name, f.name), f.dataType) for f in schema])
+            return self._reader(spark).schema(stored).load(mode="FAILFAST").toDF(*schema.names)
+        rows = self._reader(spark).load()
         short_names = {full: short for short, full in DOCUMENT_NAMES.items() if short not in rows.columns}
         return conform(rows.withColumnsRenamed(short_names), schema)
 
+    def read_documents(self, spark: SparkSession) -> DataFrame:
+        """Every row unchecked, as one JSON ``doc``. Lines of JSON files come as they are, broken ones too."""
+        if self.format in ("json", "text"):
+            return self._reader(spark).format("text").load().toDF("doc")
+        rows = self._reader(spark).load().withColumnsRenamed(DOCUMENT_NAMES)
+        return rows.select(F.to_json(F.struct("*")).alias("doc"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, which is created if it is missing.
+
+        Files go to a new ``edition-N`` folder under the path. Readers take the last complete one, as ``read`` does.
+        """
+        if "path" not in self.options:
+            return self.write(rows, "overwrite")
+        number = max(self._editions(rows.sparkSession), default=0) + 1
+        ExternalTable(self.format, {**self.options, "path": self._edition_path(number)}).write(rows)
+
     def write(self, rows: DataFrame, mode: str = "error") -> None:
         """Write ``rows`` under the documents' field names, in one of Spark's save modes.
 
@@ -40,6 +66,20 @@ class ExternalTable:
             raise ValueError("files are never overwritten; export to a new path")
         rows.withColumnsRenamed(DOCUMENT_NAMES).write.format(self.format).options(**self.options).mode(mode).save()
 
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        reader = spark.read.format(self.format).options(**self.options)
+        for path in map(self._edition_path, sorted(self._editions(spark), reverse=True)):
+            if Files(spark, path).exists(f"{path}/_SUCCESS"):
+                return reader.option("path", path)
+        return reader
+
+    def _editions(self, spark: SparkSession) -> list[int]:
+        names = Files(spark, path).names(path) if (path := self.options.get("path")) else []
+        return [int(found[1]) for name in names if (found := re.fullmatch(r"edition-(\d+)", name))]
+
+    def _edition_path(self, number: int) -> str:
+        return f"{self.options['path']}/edition-{number:06d}"
+
 
 def mongodb_collection(uri: str, database: str, collection: str) -> ExternalTable:
     """A collection, as version 10 of the connector addresses it."""

@@ -11,6 +11,7 @@ from reeltally import schemas
 from reeltally.sources.store import Store
 
 MOVIES, RATINGS, TAGS, PEOPLE, GENRE_TERMS = "movies", "ratings", "movie_tags", "people", "genre_terms"
+CLOSURES = "account_closures"
 
 # The genres that get a top list where a site has no genre_terms table of its own.
 DEFAULT_TERMS = tuple(
@@ -39,6 +40,7 @@ class Site:
     rating_feed = _input("rating_feed", schemas.change_of(schemas.RATING))
     movie_updates = _input("movie_updates", schemas.change_of(schemas.MOVIE))
     people_updates = _input("people_updates", schemas.change_of(schemas.PERSON))
+    closures = _input(CLOSURES, schemas.change_of(schemas.CLOSURE))
 
     def __init__(self, store: Store):
         self.store = store

@@ -7,12 +7,19 @@ Accuracy is asked for only where there are enough rows to measure it.
 from __future__ import annotations
 
 import math
-from collections import Counter
+import re
+import unicodedata
+from collections import Counter, defaultdict
+from functools import cache
+from itertools import count, takewhile
+from os.path import commonprefix
 
 import numpy as np
 import pytest
 
 from reeltally.queries import sql_parts as sql
+from reeltally.queries.loading import CONFORM_RATING_DOCUMENTS_SQL
+from reeltally.schemas import MOVIE_FIELDS
 from tests.support import assert_same_rows
 
 _SHARED = f"WITH {sql.MEMBERS}, {sql.SEEN}, {sql.FOLDED_TAGS}, counted AS (FROM ratings WHERE {sql.ON_SCALE})"
@@ -256,7 +263,7 @@ def cold_start_scores(db):
 
 def tag_topics(db):
     totals = _rows(db, "SELECT sum(share), mid IN (SELECT mid FROM movies) FROM result GROUP BY mid")
-    assert totals == [(pytest.approx(1), True)] * len(totals)
+    assert totals == [(pytest.approx(1), True)] * _row(db, "SELECT count(DISTINCT mid) FROM movies")[0]
     if len(totals) >= 400:
         # Genres were no input, yet movies with the same main theme should share one far more often than others do.
         pairs = """SELECT a.topic = b.topic AS same_theme, list_has_any(a.terms, b.terms)::INT AS same_genre
@@ -269,3 +276,115 @@ def tag_topics(db):
                 SELECT avg(same_genre) FILTER (WHERE same_theme), avg(same_genre) FROM ({pairs})""",
         )
         assert within >= 1.3 * overall
+
+
+def title_suggestions(db):
+    expected = rf"""
+        WITH {sql.CATALOGUE}, titles AS (
+            SELECT mid, name, count(uid) AS raters FROM catalogue LEFT JOIN seen USING (mid) GROUP BY ALL
+        ), matching AS (
+            SELECT DISTINCT left(word, unnest(range(1, length(word) + 1))) AS typed, mid, name, raters
+            FROM (SELECT *, unnest(regexp_extract_all(lower(name), '[\p{{L}}\p{{N}}]+')) AS word FROM titles))
+        SELECT typed, {sql.place("typed", "raters DESC, mid")} AS pos, mid, name, raters, count(*) OVER (PARTITION BY typed)
+        FROM matching QUALIFY pos <= 10"""
+    _assert_same(db, "FROM result", expected)
+
+
+def search_backtest(db):
+    tokens = r"regexp_extract_all(lower(text), '[\p{L}\p{N}]+')"
+    expected = f"""
+        WITH {sql.CATALOGUE}, tagged AS (
+            SELECT mid, tag AS text, year({sql.moment()}) >= 2023 AS is_later
+            FROM movie_tags SEMI JOIN movies USING (mid) WHERE tag IS NOT NULL
+        ), tokens AS (
+            SELECT mid, unnest({tokens}) AS word FROM (
+                SELECT mid, unnest([name, descr]) AS text FROM catalogue
+                UNION ALL SELECT DISTINCT mid, text FROM tagged WHERE NOT is_later)
+        ), gains AS (
+            SELECT mid, word, (SELECT count(*) FROM catalogue) AS n, count(*)::DOUBLE AS f,
+                   ln((n + 1) / (count(*) OVER (PARTITION BY word) + 0.5)) * 2.2 * f
+                   / (f + 0.3 + 0.9 * sum(f) OVER (PARTITION BY mid) * n / (SELECT count(*) FROM tokens)) AS gain
+            FROM tokens GROUP BY mid, word
+        ), ranked AS (
+            SELECT text, mid, sum(gain) AS relevance, {sql.place("text", "round(sum(gain), 9) DESC, mid")} AS pos
+            FROM (SELECT DISTINCT text, unnest({tokens}) AS word FROM tagged WHERE is_later)
+            JOIN gains USING (word) GROUP BY text, mid)
+        SELECT text, mid, count(*), coalesce(relevance, 0), CASE WHEN pos <= 10 THEN pos END
+        FROM tagged LEFT JOIN ranked USING (text, mid) WHERE is_later GROUP BY ALL"""
+    _assert_same(db, "FROM result", expected)
+
+
+def merge_tag_spellings(db):
+    def form_of(tag):
+        lowered = unicodedata.normalize("NFKC", tag).lower()
+        return " ".join("".join(" " if re.match("P|Z|Cc", unicodedata.category(c)) else c for c in lowered).split())
+
+    def are_close(a, b):
+        start = len(commonprefix([a, b]))
+        return min(len(a), len(b)) >= 5 and any(a[start + i :] == b[start + j :] for i, j in ((1, 1), (0, 1), (1, 0)))
+
+    @cache
+    def preferred(form):
+        rivals = takewhile(lambda other: len(users[other]) >= 5 * len(users[form]), most_used_first)
+        return next((preferred(other) for other in rivals if are_close(form, other)), form)
+
+    rows, users = _rows(db, "SELECT tag, list(uid) FROM movie_tags WHERE tag IS NOT NULL GROUP BY tag"), defaultdict(set)
+    for tag, uids in rows:
+        users[form_of(tag)].update(uids)
+    most_used_first = sorted(users, key=lambda form: (-len(users[form]), form))
+    expected = [(tag, form, len(users[form]), preferred(form)) for tag, _ in rows if (form := form_of(tag))]
+    assert_same_rows(_rows(db, "FROM result"), expected)
+
+
+def catalogue_history(db):
+    versions = defaultdict(list)
+    records = f"""WITH {sql.CATALOGUE} SELECT NULL AS batch_no, * FROM catalogue UNION ALL
+                  SELECT * EXCLUDE seq FROM movie_updates WHERE mid IS NOT NULL
+                  QUALIFY {sql.place("mid, batch_no", "seq DESC")} = 1 ORDER BY batch_no NULLS FIRST"""
+    for batch_no, mid, *texts in db.execute(records).fetchall():
+        if not versions[mid] or versions[mid][-1][1] != texts:
+            versions[mid].append((batch_no, texts))
+    expected = [
+        (mid, number, since, until, *texts, [name for name, a, b in zip(MOVIE_FIELDS, texts, before) if a != b])
+        for mid, own in versions.items()
+        for number, (since, texts), (_, before), (until, _) in zip(count(1), own, own[:1] + own, own[1:] + [(None, [])])
+    ]
+    assert_same_rows(_rows(db, "FROM result"), expected)
+
+
+def erase_users(db):
+    def without_closed(name, column="uid"):
+        return f"(SELECT t.* FROM {name} t ANTI JOIN account_closures c ON t.{column} = c.uid)"
+
+    parts = [
+        f"SELECT 'ratings' AS table_name, count(*) AS cnt FROM {without_closed('ratings')}",
+        f"SELECT 'movie_tags' AS table_name, count(*) AS cnt FROM {without_closed('movie_tags')}",
+        f"SELECT 'people' AS table_name, count(*) AS cnt FROM {without_closed('people', 'id')}",
+        f"SELECT 'totals' AS table_name, mid, count(*) AS cnt, {sql.MEAN} AS avg FROM remaining GROUP BY mid",
+        f"SELECT 'monthly' AS table_name, mid, {sql.month()} AS yearmonth, count(*) AS cnt FROM remaining GROUP BY ALL",
+        f"""SELECT 'documents' AS table_name, mid, string_agg(DISTINCT tag, '|' ORDER BY tag) AS tags
+            FROM movies LEFT JOIN {without_closed("movie_tags")} USING (mid) GROUP BY mid""",
+    ]
+    stacked = f"WITH remaining AS {without_closed('ratings')} {' UNION ALL BY NAME '.join(parts)}"
+    _assert_same(db, "FROM result", f"SELECT table_name, mid, yearmonth, cnt, avg, tags FROM ({stacked})")
+
+
+def expire_replaced_data(db):
+    names = "movies", "ratings", "movie_tags", "movie_updates", "rating_feed"
+    movies, ratings, tags, updates, feed = (_row(db, f"SELECT count(mid) FROM {name}")[0] for name in names)
+    assert sorted(_rows(db, "FROM result")) == [
+        ("movie_tags", 1, "current", tags, tags),
+        ("movie_tags", 2, "unpublished", tags, tags),
+        ("movies", 1, "retained", movies, movies),
+        ("movies", 2, "current", movies + updates, movies + updates),
+        ("ratings", 1, "expired", ratings, 0),
+        ("ratings", 2, "current", ratings + feed, ratings + feed),
+    ]
+
+
+def external_store_job(db):
+    expected = f"""
+        WITH {sql.TAG_LISTS} SELECT mid, coalesce(cnt, 0), avg, is_listed IS TRUE, tags
+        FROM (SELECT mid, count(*) AS cnt, avg(score) AS avg FROM ({CONFORM_RATING_DOCUMENTS_SQL}) GROUP BY mid)
+        FULL JOIN (SELECT DISTINCT mid, true AS is_listed, tags FROM movies LEFT JOIN tag_lists USING (mid)) USING (mid)"""
+    _assert_same(db, "FROM result", expected)

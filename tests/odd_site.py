@@ -83,6 +83,7 @@ COLUMNS = {
     "rating_feed": _CHANGE | _RATING,
     "movie_updates": _CHANGE | _MOVIE,
     "people_updates": _CHANGE | _PERSON,
+    "account_closures": _CHANGE | {"uid": _LONG},
     "movie_lines": _LINE,
     "rating_lines": _LINE,
     "tag_lines": _LINE,
@@ -145,6 +146,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "rating_feed": feed + [(seq + 10_000, 7, *vote) for seq, _, *vote in feed[:60]] + [(-1, 7, 558, 997, 5.0, 9)],
         "movie_updates": delivered(lambda _: movie(skewed([7, None, 998, 997, *MIDS[:14]])), 40),
         "people_updates": delivered(lambda _: person(skewed([3, None, 555, *UIDS[:20]])), 80),
+        "account_closures": [(1, 2, 3), (2, 2, None), (3, 2, 3), (4, 1, 556), (5, 1, 557), (6, 1, 12_345), (7, 2, -1)],
         "movie_lines": lines("movies", "^", [number, *texts]),
         "rating_lines": lines("ratings", ",", [number, number, (DECIMALS, NOT_DECIMALS), number]),
         "tag_lines": lines("tags", ",", [number, number, (TAGS[:-1] + ["best,25"], ['"a, b"']), number]),
