@@ -31,7 +31,7 @@ from reeltally.llm.probminhash import similarity, sketches, weighted_shingles
 from reeltally.llm.words import hash_words
 from reeltally.operators.frames import stack
 from reeltally.operators.graphs import connected_components
-from reeltally.operators.joins import Lookup, lookup_join, shuffle_partitions
+from reeltally.operators.joins import Lookup, key_sieve, lookup_join, shuffle_partitions
 from reeltally.workspace import materialize, scratch_scope
 
 
@@ -83,7 +83,7 @@ def _classes(corpus: DataFrame, likeness: Likeness) -> DataFrame:
     with scratch_scope() as scope:
         sketched = materialize(map_slices(corpus, sketch, "doc_id long, sketch binary"))
         members = materialize(_bucket_members(sketched, likeness))
-        suspects = corpus.join(members, "doc_id", "left_semi")
+        suspects = key_sieve(members.select("doc_id").distinct())(corpus)
         words = materialize(map_slices(suspects, to_words, "doc_id long, words binary"))
         crowded = F.col("size") > likeness.tile
         crowds, links = _thinned(members.where(crowded), words, likeness)
