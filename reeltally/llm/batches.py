@@ -181,6 +181,10 @@ class Ragged:
     def astype(self, dtype: str) -> Ragged:
         return Ragged(self.values.astype(dtype, copy=False), self.bounds)
 
+    def rows(self, start: int, end: int) -> Ragged:
+        bounds = self.bounds[start : end + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def take(self, rows: np.ndarray) -> Ragged:
         return Ragged.unpack(self.pack().take(rows), self.values.dtype)
 

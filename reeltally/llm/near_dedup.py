@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +27,16 @@ from pyspark.sql import functions as F
 from reeltally.llm.batches import Batches, Ragged, bounds_of, map_partitions, map_slices, run_bounds, whole_groups
 from reeltally.llm.corpus import one_per_id, texts
 from reeltally.llm.heavy_hitters import with_group_summary
-from reeltally.llm.probminhash import similarity, sketches, weighted_shingles
+from reeltally.llm.probminhash import similarities, sketches, weighted_shingles
 from reeltally.llm.words import hash_words
 from reeltally.operators.frames import stack
 from reeltally.operators.graphs import connected_components
 from reeltally.operators.joins import Lookup, key_sieve, lookup_join, shuffle_partitions
 from reeltally.workspace import materialize, scratch_scope
 
+FOLLOWERS_PER_JOB = 16
+WORDS_AT_ONCE = 1 << 19
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -59,8 +62,9 @@ class Likeness:
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each ``doc_id``, its ``class_id``, which is the smallest id of its class, and whether it is that ``kept`` one."""
     corpus = texts(one_per_id(docs))
-    classed = _with_class(corpus.select("doc_id"), _classes(corpus, likeness))
-    return classed.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    classed = corpus.select("doc_id").join(_classes(corpus, likeness), "doc_id", "left")
+    class_id = F.coalesce("class_id", "doc_id")
+    return classed.withColumns({"class_id": class_id, "kept": F.col("doc_id") == class_id})
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -117,19 +121,23 @@ def _thinned(members: DataFrame, words: DataFrame, likeness: Likeness) -> tuple[
             F.min("leader").alias("leader"),
         )
         mixed = Lookup.of(mixed.where(F.col("outsiders") > 0))
-        standing, size = mixed.join(classed, "bucket"), F.col("leader.size").cast("double")
+        standing, size = mixed.join(classed, "bucket", stored=True), F.col("leader.size").cast("double")
         pairs, rows = mixed.rows.agg(F.sum(size * F.col("outsiders")), F.sum(size)).first()
         if not pairs or pairs <= rows * likeness.tile or pairs > pairs_before / 2:
             return standing.drop("leader"), links
         following = standing.where(F.col("class_id") != F.col("leader.class_id"))
-        links.append(materialize(_verified(_with_leaders(following, likeness.tile), words, likeness)))
-        classed, pairs_before = materialize(_with_class(members, _lowest_linked(links))), pairs
+        links.append(materialize(_verified(_with_leaders(following), words, likeness)))
+        # Any member can name a class here; only the final classes are named by their smallest id.
+        moved = classed.join(links[-1].toDF("doc_id", "joined"), "doc_id", "left")
+        classed = materialize(moved.withColumn("class_id", F.coalesce("joined", "class_id")).drop("joined"))
+        pairs_before = pairs
 
 
-def _with_leaders(members: DataFrame, tile: int) -> DataFrame:
-    """Jobs in which each document meets one of its leaders, about a tile of them at a time."""
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Jobs in which each document meets one of its leaders."""
     chosen = members.groupBy("doc_id", "class_id").agg(F.min("leader").alias("leader"))
-    job = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("leader.size") / tile))).alias("job")
+    share = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("leader.size") / FOLLOWERS_PER_JOB))
+    job = F.xxhash64("leader", share).alias("job")
     followers = chosen.select(job, "doc_id", "class_id", F.array("leader.doc_id").alias("partners"))
     leaders = chosen.select(job, "leader.doc_id", "leader.class_id").distinct()
     return followers.union(leaders.withColumn("partners", F.array()))
@@ -177,31 +185,42 @@ def _screened(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _verified(jobs: DataFrame, words: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links from ``a`` to ``b``. Each text travels once to a job, and a pair that is already joined is skipped."""
-    bar = likeness.threshold - 1e-9
+    """Links from a document ``a`` to the class ``b`` of a partner. Each text travels once to a job."""
 
     def verify(batches: Batches):
         for batch in whole_groups(batches, "job"):
-            ids, classes = batch["doc_id"].to_numpy(), batch["class_id"].to_numpy().copy()
+            ids, classes = batch["doc_id"].to_numpy(), batch["class_id"].to_numpy()
             partners = Ragged(batch["partners"].flatten().to_numpy(), bounds_of(batch["partners"].value_lengths()))
             hashed, links = Ragged.unpack(batch["words"], "<u4"), []
-
-            @lru_cache(2 * likeness.tile)
-            def bag(row: int):
-                return weighted_shingles(Ragged(hashed[row], bounds_of([len(hashed[row])])), likeness.shingle_words)
-
             for start, end in itertools.pairwise(run_bounds(batch["job"].to_numpy())):
-                for row in range(start, end):
-                    others = start + np.searchsorted(ids[start:end], partners[row])
-                    for other in others[classes[others] != classes[row]].tolist():
-                        if classes[other] != classes[row] and similarity(bag(row), bag(other)) >= bar:
-                            classes[start:end][classes[start:end] == classes[other]] = classes[row]
-                            links.append((ids[row], ids[other]))
+                wanted = partners.rows(start, end)
+                pairs = Ragged(np.searchsorted(ids[start:end], wanted.values), wanted.bounds)
+                for row, other in _spanning_links(hashed.rows(start, end), pairs, classes[start:end], likeness):
+                    links.append((ids[start + row], classes[start + other]))
             yield list(zip(*links))
 
     return map_partitions(_by_job(jobs.join(words, "doc_id")), verify, "a long, b long")
 
 
+def _spanning_links(
+    words: Ragged, partners: Ragged, classes: np.ndarray, likeness: Likeness
+) -> Iterator[tuple[int, int]]:
+    """The similar pairs of a row and a partner that join two classes. Pairs that are already joined are skipped."""
+    classes, pairs = classes.copy(), np.stack([partners.owners(), partners.values])
+    # Long texts are shingled a bounded number at a time, for each pair of such parts in turn.
+    parts = (words.bounds[:-1] // WORDS_AT_ONCE)[pairs]
+    for part in np.unique(turns := parts[0] << 32 | parts[1]):
+        rows, local = np.unique(pairs[:, turns == part], return_inverse=True)
+        bags = weighted_shingles(words.take(rows), likeness.shingle_words)
+        for start, end in itertools.pairwise(run_bounds(local[0])):
+            row, others = rows[local[0, start]], local[1, start:end]
+            if len(others := others[classes[rows[others]] != classes[row]]):
+                for other in rows[others[similarities(bags, local[0, start], others) >= likeness.threshold - 1e-9]]:
+                    if classes[other] != classes[row]:
+                        classes[classes == classes[other]] = classes[row]
+                        yield row, other
+
+
 def _by_job(rows: DataFrame) -> DataFrame:
     # A fixed partition count stops adaptive execution from merging jobs whose input looks small.
     return rows.repartition(shuffle_partitions(rows.sparkSession), "job").sortWithinPartitions("job", "doc_id")
@@ -210,8 +229,4 @@ def _by_job(rows: DataFrame) -> DataFrame:
 def _lowest_linked(links: list[DataFrame]) -> DataFrame:
     components = connected_components(stack(links))
     lowest = components.groupBy("component").agg(F.min("node").alias("class_id"))
-    return lookup_join(components, lowest, "component").select(F.col("node").alias("doc_id"), "class_id")
-
-
-def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    return lookup_join(components, lowest, "component", stored=True).selectExpr("node AS doc_id", "class_id")

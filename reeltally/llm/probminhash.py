@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from reeltally.llm.batches import Ragged, bounds_of
+from reeltally.llm.batches import Ragged, bounds_of, ranges
 from reeltally.llm.words import mix, row_hashes, shingles
 
 SHINGLE_BITS = 44
@@ -17,7 +17,13 @@ class Bags(NamedTuple):
     """The distinct shingles of each text in ascending order, and the weight of each."""
 
     shingles: Ragged
-    weights: np.ndarray
+    weights: Ragged
+
+    def take(self, rows: np.ndarray) -> Bags:
+        starts = self.shingles.bounds[rows]
+        lengths = self.shingles.bounds[rows + 1] - starts
+        places, bounds = ranges(starts, lengths), bounds_of(lengths)
+        return Bags(Ragged(self.shingles.values[places], bounds), Ragged(self.weights.values[places], bounds))
 
 
 def weighted_shingles(words: Ragged, width: int) -> Bags:
@@ -29,18 +35,18 @@ def weighted_shingles(words: Ragged, width: int) -> Bags:
     short = np.flatnonzero(full.lengths == 0)
     hashes = np.insert(full.values, full.bounds[short], row_hashes(words.take(short)))
     distinct, times = Ragged(hashes >> 64 - SHINGLE_BITS, bounds_of(np.maximum(full.lengths, 1))).counted(SHINGLE_BITS)
-    return Bags(distinct, 1 + np.log(times))
+    return Bags(distinct, Ragged(1 + np.log(times), distinct.bounds))
 
 
 def sketches(bags: Bags, registers: int) -> np.ndarray:
-    """A row of 16-bit registers for each text. Two texts agree in each with their ``similarity`` as probability.
+    """A row of 16-bit registers for each text. Two texts agree in each with their similarity as probability.
 
     Every shingle is a Poisson process whose rate is its weight and whose randomness comes from its hash. Each
     arrival falls on a random register, which keeps the label of its earliest. A shingle stops as soon as its clock
     passes the latest register of its text, so in a long text nearly all stop after one arrival.
     """
     earliest = np.full((len(bags.shingles), registers), np.iinfo(np.uint64).max, np.uint64)
-    owners, elements, rates = bags.shingles.owners(), bags.shingles.values, bags.weights
+    owners, elements, rates = bags.shingles.owners(), bags.shingles.values, bags.weights.values
     clocks, drawn = np.zeros(len(elements)), 0
     while len(elements):
         burst = min(max(drawn, 1), LONGEST_BURST)
@@ -56,17 +62,24 @@ def sketches(bags: Bags, registers: int) -> np.ndarray:
     return earliest.astype("<u2")
 
 
-def similarity(one: Bags, other: Bags) -> float:
-    """The exact probability Jaccard similarity of two single texts; with equal weights, their Jaccard similarity.
+def similarities(bags: Bags, row: int, others: np.ndarray) -> np.ndarray:
+    """The exact probability Jaccard similarity of one text to some others; with equal weights, the plain Jaccard.
 
     It is the sum over shared shingles i of ``1 / sum_j max(x_j / x_i, y_j / y_i)``. In the order of ``x / y``, the
     maximum is the second term for all j up to i and the first for the rest, so running sums suffice.
     """
-    ours, theirs = one.shingles.values, other.shingles.values
-    places = np.minimum(np.searchsorted(theirs, ours), len(theirs) - 1)
-    shared = theirs[places] == ours
-    x, y = one.weights[shared], other.weights[places[shared]]
-    order = np.argsort(x / y)
-    x, y = x[order], y[order]
-    x_after, y_up_to = one.weights.sum() - np.cumsum(x), other.weights.sum() - y.sum() + np.cumsum(y)
-    return float(np.sum(1 / (x_after / x + y_up_to / y)))
+    ours, theirs = bags.shingles[row], bags.take(others)
+    places = np.minimum(np.searchsorted(ours, theirs.shingles.values), len(ours) - 1)
+    shared = np.flatnonzero(ours[places] == theirs.shingles.values)
+    owners, x, y = theirs.shingles.owners()[shared], bags.weights[row][places[shared]], theirs.weights.values[shared]
+    order = np.argsort(owners + x / (x + y), kind="stable")
+    x, y, firsts = x[order], y[order], np.searchsorted(owners, np.arange(len(others)))
+
+    def so_far(weights: np.ndarray) -> np.ndarray:
+        sums = np.append(0, np.cumsum(weights))
+        return sums[1:] - sums[firsts][owners]
+
+    their_totals = np.add.reduceat(theirs.weights.values, theirs.weights.bounds[:-1])
+    only_theirs = their_totals - np.bincount(owners, y, len(others))
+    terms = 1 / ((bags.weights[row].sum() - so_far(x)) / x + (only_theirs[owners] + so_far(y)) / y)
+    return np.bincount(owners, terms, len(others))

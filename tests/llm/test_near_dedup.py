@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from reeltally.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
-from reeltally.llm.probminhash import similarity, sketches, weighted_shingles
+from reeltally.llm.probminhash import similarities, sketches, weighted_shingles
 from reeltally.llm.words import hash_words
 from tests.llm.corpora import CLASHING, documents, prose, random_words
 from tests.support import rows_of
@@ -34,9 +34,9 @@ def by_definition(x, y):
 @pytest.mark.parametrize("seed", range(5))
 def test_similarity_equals_its_definition_and_sketches_estimate_it(seed):
     rng = random.Random(seed)
-    texts = [" ".join(word for word in rng.sample("abcdefghij", 7) for _ in range(rng.choice([1, 2, 400]))) for _ in "xy"]
+    texts = ["".join(f"{word} " * rng.choice([1, 2, 400]) for word in rng.sample("abcdefghij", 7)) for _ in "xy"]
     exact = by_definition(*(weights_of(text, 1) for text in texts))
-    assert similarity(*(bags(text, width=1) for text in texts)) == pytest.approx(exact)
+    assert similarities(bags(*texts, "z", width=1), 0, np.array([2, 0, 1, 2])) == pytest.approx([0, 1, exact, 0])
     one, other = sketches(bags(*texts, width=1), 4096)
     assert (one == other).mean() == pytest.approx(exact, abs=0.03)
 
@@ -58,7 +58,8 @@ def crowded():
 
     texts = [base] * 25 + [edited(base, rng.randint(1, 3)) for _ in range(45)]
     texts += [boilerplate + random_words(rng, rng.randint(4, 16)) for _ in range(45)]
-    texts += [drift[start : start + 94] for start in (0, 10, 20, 30, 41, 51)] + [random_words(rng, 30) for _ in range(20)]
+    texts += [drift[start : start + 94] for start in (0, 10, 20, 30, 41, 51)]
+    texts += [random_words(rng, 30) for _ in range(20)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
     classes = {doc_id: doc_id for doc_id, _ in rows}
     for (a, x), (b, y) in combinations([(doc_id, weights_of(text)) for doc_id, text in rows], 2):
