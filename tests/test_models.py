@@ -44,8 +44,9 @@ def test_the_model_is_the_same_when_a_movie_with_a_third_of_the_rows_is_split(sp
     cells = [(uid, mid, rng.random()) for uid in range(300) for mid in [BIG, *rng.sample(range(30), 2)]]
 
     def predictions(session):
-        factors = RatingMatrix(table(session, "uid long, mid long, value double", cells)).factorize(Loss(3, 0.1, confidence), 2)
-        users, movies = (np.array([row.vector for row in sorted(side.collect())]) for side in (factors.users, factors.movies))
+        matrix = RatingMatrix(table(session, "uid long, mid long, value double", cells))
+        sides = vars(matrix.factorize(Loss(3, 0.1, confidence), iterations=2)).values()
+        users, movies = (np.array([row.vector for row in sorted(side.collect())]) for side in sides)
         return users @ movies.T
 
     whole = predictions(spark)
@@ -109,7 +110,7 @@ def test_genres_are_learned_from_the_end_of_long_plots_and_never_from_held_out_l
 def test_a_rare_word_decides_a_genre_behind_25_000_commoner_ones(spark):
     filler = " ".join(f"w{number}" for number in range(25_000))
     plots = {"Western": "saloon", "Horror": "zombie"}
-    records = [{"mid": mid, "descr": f"{filler} {clue}", "genres": term} for mid, (term, clue) in enumerate(plots.items())]
+    records = [{"mid": mid, "descr": f"{filler} {plots[term]}", "genres": term} for mid, term in enumerate(plots)]
     records += [{"mid": 5, "descr": f"{filler} saloon"}, {"mid": 6, "descr": "zombie"}]
     found = content.predict_genres(catalogue(spark, records), table(spark, schemas.TAG, []), list(plots), F.lit(False))
     assert rows_of(found) == [(5, False, "Western"), (6, False, "Horror")]
