@@ -285,7 +285,8 @@ def title_suggestions(db):
         ), matching AS (
             SELECT DISTINCT left(word, unnest(range(1, length(word) + 1))) AS typed, mid, name, raters
             FROM (SELECT *, unnest(regexp_extract_all(lower(name), '[\p{{L}}\p{{N}}]+')) AS word FROM titles))
-        SELECT typed, {sql.place("typed", "raters DESC, mid")} AS pos, mid, name, raters, count(*) OVER (PARTITION BY typed)
+        SELECT typed, {sql.place("typed", "raters DESC, mid")} AS pos, mid, name, raters,
+               count(*) OVER (PARTITION BY typed)
         FROM matching QUALIFY pos <= 10"""
     _assert_same(db, "FROM result", expected)
 
@@ -301,10 +302,11 @@ def search_backtest(db):
                 SELECT mid, unnest([name, descr]) AS text FROM catalogue
                 UNION ALL SELECT DISTINCT mid, text FROM tagged WHERE NOT is_later)
         ), gains AS (
-            SELECT mid, word, (SELECT count(*) FROM catalogue) AS n, count(*)::DOUBLE AS f,
+            SELECT mid, word, count(*)::DOUBLE AS f,
                    ln((n + 1) / (count(*) OVER (PARTITION BY word) + 0.5)) * 2.2 * f
-                   / (f + 0.3 + 0.9 * sum(f) OVER (PARTITION BY mid) * n / (SELECT count(*) FROM tokens)) AS gain
-            FROM tokens GROUP BY mid, word
+                   / (f + 0.3 + 0.9 * sum(f) OVER (PARTITION BY mid) * n / all_tokens) AS gain
+            FROM tokens, (SELECT count(*) AS n FROM catalogue), (SELECT count(*) AS all_tokens FROM tokens)
+            GROUP BY mid, word, n, all_tokens
         ), ranked AS (
             SELECT text, mid, sum(gain) AS relevance, {sql.place("text", "round(sum(gain), 9) DESC, mid")} AS pos
             FROM (SELECT DISTINCT text, unnest({tokens}) AS word FROM tagged WHERE is_later)
@@ -328,7 +330,8 @@ def merge_tag_spellings(db):
         rivals = takewhile(lambda other: len(users[other]) >= 5 * len(users[form]), most_used_first)
         return next((preferred(other) for other in rivals if are_close(form, other)), form)
 
-    rows, users = _rows(db, "SELECT tag, list(uid) FROM movie_tags WHERE tag IS NOT NULL GROUP BY tag"), defaultdict(set)
+    rows = _rows(db, "SELECT tag, list(uid) FROM movie_tags WHERE tag IS NOT NULL GROUP BY tag")
+    users = defaultdict(set)
     for tag, uids in rows:
         users[form_of(tag)].update(uids)
     most_used_first = sorted(users, key=lambda form: (-len(users[form]), form))
@@ -386,5 +389,6 @@ def external_store_job(db):
     expected = f"""
         WITH {sql.TAG_LISTS} SELECT mid, coalesce(cnt, 0), avg, is_listed IS TRUE, tags
         FROM (SELECT mid, count(*) AS cnt, avg(score) AS avg FROM ({CONFORM_RATING_DOCUMENTS_SQL}) GROUP BY mid)
-        FULL JOIN (SELECT DISTINCT mid, true AS is_listed, tags FROM movies LEFT JOIN tag_lists USING (mid)) USING (mid)"""
+        FULL JOIN (SELECT DISTINCT mid, true AS is_listed, tags FROM movies LEFT JOIN tag_lists USING (mid))
+        USING (mid)"""
     _assert_same(db, "FROM result", expected)

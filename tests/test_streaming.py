@@ -151,10 +151,12 @@ def test_a_new_like_replaces_the_suggestions_even_by_none(spark, store):
 
 
 def test_a_stored_list_is_extended_when_a_user_needs_it_deeper(spark, store):
-    history = [(uid, mid, 5.0, 0) for uid in (1, 2, 3) for mid in range(20)] + [(11, mid, 1.0, 0) for mid in range(1, 6)]
+    history = [(uid, mid, 5.0, 0) for uid in (1, 2, 3) for mid in range(20)]
+    history += [(11, mid, 1.0, 0) for mid in range(1, 6)]
     with store.commit() as commit:
         recommendations.start_suggestions(commit, table(spark, schemas.RATING, history))
     arrivals = waves(spark, FEED, [(1, 1, 10, 0, 4.0, 0)], [(2, 2, 11, 0, 4.0, 0)])
     replay(partial(recommendations.suggestions_stream, store, k=1), arrivals)
-    assert dict(store.read(recommendations.SUGGESTIONS).select("uid", "movies").collect()) == {10: [(1, 3)], 11: [(6, 3)]}
+    suggested = dict(store.read(recommendations.SUGGESTIONS).select("uid", "movies").collect())
+    assert suggested == {10: [(1, 3)], 11: [(6, 3)]}
     assert rows_of(store.read(recommendations.ALSO_LIKED)) == [(0, mid, 3, mid) for mid in range(1, 9)]
