@@ -25,7 +25,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def random_words(rng: random.Random, count: int) -> list[str]:
-    return ["".join(rng.choices(["ka", "ro", "mi", "te", "su", "na", "lé", "vo"], k=rng.randint(2, 5))) for _ in range(count)]
+    syllables = "ka ro mi te su na lé vo".split()
+    return ["".join(rng.choices(syllables, k=rng.randint(2, 5))) for _ in range(count)]
 
 
 def prose(rng: random.Random, words: int) -> str:

@@ -30,7 +30,7 @@ def test_recall_and_exact_scores_over_many_tiles_with_a_crowd_of_copies(spark):
     distances[np.arange(150), np.arange(0, 1500, 10)] = np.inf
     truth = np.argsort(distances, axis=1, kind="stable")[:, :10]
     assert sorted(row[:2] for row in found) == [(query, rank) for query in range(0, 1500, 10) for rank in range(1, 11)]
-    assert [row.score for row in found] == pytest.approx([distances[row.query_id // 10, row.vec_id] for row in found], 1e-12)
+    assert all(row.score == pytest.approx(distances[row.query_id // 10, row.vec_id], 1e-12) for row in found)
     assert np.mean([row.vec_id in truth[row.query_id // 10] for row in found]) >= 0.99
     assert [row.vec_id for row in sorted(found) if row.query_id == 30] == list(range(0, 30, 3))
 

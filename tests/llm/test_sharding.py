@@ -16,14 +16,16 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 @pytest.mark.parametrize(("axes", "bits"), [("x", 3), ("xy", 4), ("xyz", 3), ("wxyz", 2)])
 def test_the_curve_visits_every_cell_once_in_unit_steps(spark, axes, bits):
     cells = table(spark, ", ".join(f"{axis} int" for axis in axes), product(range(2**bits), repeat=len(axes)))
-    path = sorted(with_curve_index(cells.withColumn("cell", F.array(*axes)), axes, bits).select("curve_index", "cell").collect())
+    indexed = with_curve_index(cells.withColumn("cell", F.array(*axes)), axes, bits)
+    path = sorted(indexed.select("curve_index", "cell").collect())
     assert [index for index, _ in path] == list(range(2 ** (bits * len(axes))))
     assert {sum(abs(a - b) for a, b in zip(one.cell, other.cell)) for one, other in pairwise(path)} == {1}
 
 
 def test_shards_are_runs_of_the_curve_with_even_bytes_despite_a_hot_cell(large_spark):
     rng = random.Random(1)
-    rows = [(n, "é" * (size := rng.randrange(40)), rng.choice(["de", "en", None]), f"s{n % 7}", size) for n in range(400)]
+    sizes = rng.choices(range(40), k=400)
+    rows = [(n, "é" * size, rng.choice(["de", "en", None]), f"s{n % 7}", size) for n, size in enumerate(sizes)]
     rows += [(500, "the same row", "en", "hot", 12)] * 300 + [(501, None, None, None, None), (502, "", "", "", 0)]
     placed = assign_shards(with_clashing_columns(table(large_spark, SCHEMA, [*rows, (None, "x", "en", "s1", 1)])), 8)
     assert not re.search("Python|Arrow|Pandas|SinglePartition", plan_of(placed))
@@ -39,7 +41,8 @@ def test_shards_are_runs_of_the_curve_with_even_bytes_despite_a_hot_cell(large_s
 
 
 def test_a_filter_on_any_dimension_skips_most_written_shards(spark, tmp_path):
-    docs = spark.range(1024).selectExpr("id AS doc_id", "'text' AS text", "id % 32 AS x", "date_from_unix_date(int(id / 32)) AS y")
+    grid = "id % 32 AS x", "date_from_unix_date(int(id / 32)) AS y"
+    docs = spark.range(1024).selectExpr("id AS doc_id", "'text' AS text", *grid)
     write_shards(docs.withColumn("shard", F.lit("old")), str(tmp_path / "out"), 16, ["x", "y"], bits=5)
     written = spark.read.parquet(str(tmp_path / "out"))
     assert rows_of(written.drop("shard")) == rows_of(docs)

@@ -9,7 +9,6 @@ from reeltally.llm.token_store import TokenStore, write_tokens
 from reeltally.llm.tokens import ID, tokenizer_file
 from reeltally.llm.wavelet import BLOCK_BITS, WaveletMatrix, write_matrix
 from tests.llm.corpora import documents, library_ids, prose
-from tests.support import rows_of
 
 
 class CountingFile:
@@ -55,17 +54,19 @@ def test_a_store_answers_for_the_one_stream_of_all_documents(large_spark, tmp_pa
     rows += [(2**40 + n, prose(rng, 30)) for n in range(60)]
     docs = documents(large_spark, [(None, "no id"), *rng.sample(rows, len(rows))], clashing=True)
     write_tokens(docs, str(tmp_path), path, end_id=1, shard_tokens=500)
-    store, encoded = TokenStore(large_spark, str(tmp_path)), [[*ids, 1] for ids in library_ids(path, [t for _, t in rows])]
+    store = TokenStore(large_spark, str(tmp_path))
+    encoded = [[*ids, 1] for ids in library_ids(path, [text for _, text in rows])]
     stream, starts = sum(encoded, []), np.cumsum([0, *map(len, encoded)])
 
     assert store.manifest.count() > 8
-    expected = [(row[0], start, len(ids), np.array(ids, ID).tobytes()) for row, start, ids in zip(rows, starts, encoded)]
+    expected = [(row[0], at, len(ids), np.array(ids, ID).tobytes()) for row, at, ids in zip(rows, starts, encoded)]
     assert sorted(store.documents().collect()) == expected
     assert sorted(store.tokens(len(stream) - 1200, len(stream) + 9).collect()) == list(enumerate(stream))[-1200:]
-    assert dict(store.counts([1, stream[20], 7]).collect()) == {token: stream.count(token) for token in (1, stream[20], 7)}
+    asked = [1, stream[20], 7]
+    assert dict(store.counts(asked).collect()) == {token: stream.count(token) for token in asked}
     ends = [(start + length - 1, doc_id, length - 1) for doc_id, start, length, _ in expected]
     assert sorted(store.occurrences(1).collect()) == ends
 
 
 def test_an_empty_table_makes_an_empty_store(spark, tmp_path):
-    assert rows_of(write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1).documents()) == []
+    assert write_tokens(documents(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), 1).documents().isEmpty()

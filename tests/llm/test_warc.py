@@ -17,7 +17,8 @@ SCHEMA = "page_id long, url string, html string"
 PAGES = [
     (1, "http://a.invalid/é", "é" * 500), (2, None, "é" * 500), (2, None, "é" * 500), (-3, "", "é" * 500),
     (4, "http://a.invalid/", "x" * 999), (5, "http://a.invalid/", "x" * 999), (6, "http://a.invalid/", None),
-    (7, "http://a.invalid/a b\r\nWARC-Type: revisit", ""), (8, "http://a.invalid/", "\r\n\r\nWARC/1.1\r\nContent-Length: 1"),
+    (7, "http://a.invalid/a b\r\nWARC-Type: revisit", ""),
+    (8, "http://a.invalid/", "\r\n\r\nWARC/1.1\r\nContent-Length: 1"),
     (9, "http://a.invalid/", "long " * 600_000),
     *[(n, f"http://b.invalid/{n}", prose(random.Random(n % 2 * n), 200)) for n in range(100, 200)],
 ]
