@@ -8,6 +8,8 @@ words, numbers and punctuation cost nothing as they stand, so they change only i
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,9 @@ BEAM = 16.0
 SPACED_RUN = 3
 _LONE_CHARACTER = r"^[^\pL\pN]*[\pL\pN]?[^\pL\pN]*$"
 
-# All lattices advance together, one character a step; longer spans are decoded in parts of this length.
-PART = 128
+# Many lattices advance together, one character a step. Long spans are decoded in parts, and all surviving paths are
+# remembered for a bounded number of characters at a time.
+PART, CHARACTERS_AT_ONCE = 128, 1 << 16
 
 _NOTHING = 0xFFFFFFFF
 
@@ -83,7 +86,7 @@ class Deobfuscator:
         chosen = viterbi(self._model, readings, costs, starts[ambiguous], ends[ambiguous])
         plain = Ragged(chosen, written.bounds).where(chosen != _NOTHING)
         text, bounds = plain.values.tobytes().decode("utf-32-le"), plain.bounds.tolist()
-        return pa.array([text[start:end] for start, end in zip(bounds, bounds[1:])], pa.large_binary())
+        return pa.array([text[start:end] for start, end in pairwise(bounds)], pa.large_binary())
 
 
 def lattice(written: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -118,10 +121,29 @@ def lattice(written: Ragged) -> tuple[np.ndarray, np.ndarray]:
 def viterbi(
     model: CharModel, readings: np.ndarray, costs: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
-    """The best reading of each character within the given stretches of a lattice, and the written one elsewhere.
+    """The best reading of each character within the given stretches of a lattice, and the written one elsewhere."""
+    chosen = readings[0].copy()
+    for first, last in pairwise(run_bounds(np.cumsum(ends - starts) // CHARACTERS_AT_ONCE)):
+        best = np.zeros(0, np.int64)
+        for step in reversed(_forward(model, readings, costs, starts[first:last], ends[first:last])):
+            best = np.append(best, np.flatnonzero(step.is_last))
+            chosen[step.place[best]], best = step.reading[best], step.parent[best]
+    return chosen
 
-    A state is a stretch and a model context. Of the paths into a state only the cheapest is continued.
-    """
+
+class _Step(NamedTuple):
+    """The paths that survive one character: where each is, what it read there, and the path that it continues."""
+
+    place: np.ndarray
+    reading: np.ndarray
+    parent: np.ndarray
+    is_last: np.ndarray
+
+
+def _forward(
+    model: CharModel, readings: np.ndarray, costs: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> list[_Step]:
+    """A state is a stretch and a model context. Of the paths into a state only the cheapest is continued."""
     stretch, context, total = np.arange(len(starts)), np.zeros(len(starts), np.uint64), np.zeros(len(starts))
     alive, steps = np.arange(len(starts)), []
     while len(alive):
@@ -140,11 +162,6 @@ def viterbi(
         rivals = run_bounds(stretch[kept])
         kept = kept[total[kept] <= np.repeat(np.minimum.reduceat(total[kept], rivals[:-1]), np.diff(rivals)) + BEAM]
         stretch, context, total = stretch[kept], context[kept], total[kept]
-        steps.append((place[kept], reading[kept], parent[kept], last[kept]))
+        steps.append(_Step(place[kept], reading[kept], parent[kept], last[kept]))
         alive = np.flatnonzero(~last[kept])
-
-    chosen, best = readings[0].copy(), np.zeros(0, np.int64)
-    for place, reading, parent, last in reversed(steps):
-        best = np.append(best, np.flatnonzero(last))
-        chosen[place[best]], best = reading[best], parent[best]
-    return chosen
+    return steps
