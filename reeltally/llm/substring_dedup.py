@@ -5,7 +5,8 @@
 2. Chains: a document's anchors to each source are chained in the order of both texts, with gap costs.
 3. Alignment: just the words around each chain are fetched from both texts and aligned.
 4. The rest: the seeds of a passage may first occur in scraps of it, none of which aligns far enough. Where all seeds
-   of a stretch are repeats and no exact alignment explains it, every window of passage length is matched whole.
+   of a stretch are repeats and no exact alignment explains it, every window of passage length is matched whole,
+   as are those around the first places of its unaligned seeds.
 
 So every exact repeat of passage length is found, and a fuzzy one whenever two of its seeds survive the edits. Texts
 are read whole. Null, empty and short texts have no passages, and repeats within one document do not count. Of rows
@@ -15,6 +16,8 @@ that repeat an id, the greatest text counts.
 from __future__ import annotations
 
 import itertools
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.llm.batches import Batches, each_row, map_partitions, map_slices, run_bounds, whole_groups
+from reeltally.llm.batches import Batches, map_partitions, map_slices, run_bounds, slices, whole_groups
 from reeltally.llm.chaining import Alignment, Match, align, chains, minimizers
 from reeltally.llm.corpus import boxed, one_per_id, texts
 from reeltally.llm.heavy_hitters import with_group_summary
@@ -116,46 +119,62 @@ def _anchors(seeds: DataFrame) -> DataFrame:
 
 
 def _excerpts_to_fetch(anchors: DataFrame, repeats: Repeats) -> DataFrame:
-    """Chain each document's anchors, and list the words ``low`` to ``high`` of a ``holder`` that it then needs.
+    """Chain each document's anchors, and list the words ``low`` to ``high`` of a ``holder`` that a ``doc_id`` needs.
 
-    Its rows are numbered by ``item``: for each chain its own words, then the source's with the chain's
-    ``matches``; and last, with ``stretch`` set, each stretch of its own in which all seeds are repeats.
+    Each chain has two rows in the order of ``item``: the document's own words, and the source's with the chain's
+    ``matches``. Rows without an item are stretches whose windows are to be matched whole.
     """
-
-    def of_document(doc_id: int, anchors: list[tuple[int, int, int]]) -> Iterator[tuple]:
-        stretches, by_source, in_stretch = [], {}, {}
-        for start, source, shift in anchors:
-            if not stretches or start - stretches[-1][1] > repeats.window:
-                stretches.append([start, start])
-            stretches[-1][1], in_stretch[start] = start, stretches[-1]
-            matches = by_source.setdefault(source, [])
-            goes_on = matches and matches[-1].shift == shift and start - matches[-1].last <= repeats.window
-            matches.append(Match(matches.pop().first if goes_on else start, start, shift))
-        by_source.pop(doc_id, None)
-        margin = repeats.min_words + repeats.window
-        for source, matches in by_source.items():
-            for chain in chains(matches, repeats.seed_words + repeats.window):
+    length, margin = repeats.min_words, repeats.min_words + repeats.window
+
+    def of_document(doc_id: int, starts: np.ndarray, sources: np.ndarray, shifts: np.ndarray) -> Iterator[tuple]:
+        stretches = run_bounds(np.cumsum(np.diff(starts, prepend=0) > repeats.window))
+        firsts, lasts = starts[stretches[:-1]], starts[stretches[1:] - 1]
+        is_long = lasts - firsts >= repeats.least_span
+        for first, last in zip(firsts[is_long].tolist(), lasts[is_long].tolist()):
+            yield doc_id, None, doc_id, first - repeats.window, last + repeats.window + repeats.seed_words, None
+
+        anchored = list(zip(starts.tolist(), sources.tolist(), shifts.tolist()))
+        aligned, items = set(), itertools.count()
+        for source, matches in _matches_by_source(doc_id, anchored, repeats).items():
+            for chain in chains(list(matches), repeats.seed_words + repeats.window):
                 (first, _, first_shift), (_, last, last_shift) = chain[0], chain[-1]
-                if first < last or in_stretch[first][1] - in_stretch[first][0] >= repeats.least_span:
-                    yield doc_id, first - margin, last + margin, None, False
-                    packed = np.array(chain, "<i4").tobytes()
-                    yield source, first + first_shift - margin, last + last_shift + margin, packed, False
-        for first, last in stretches:
-            if last - first >= repeats.least_span:
-                yield doc_id, first - repeats.window, last + repeats.window + repeats.seed_words, None, True
+                if first < last:
+                    aligned.update(*map(matches.get, chain))
+                    in_source = first + first_shift - margin, last + last_shift + margin
+                    yield doc_id, next(items), doc_id, first - margin, last + margin, None
+                    yield doc_id, next(items), source, *in_source, np.array(chain, "<i4").tobytes()
+        in_long = itertools.compress(anchored, np.repeat(is_long, np.diff(stretches)) & (sources != doc_id))
+        for source, place in {(source, start + shift) for start, source, shift in in_long if start not in aligned}:
+            yield source, None, source, place + repeats.seed_words - length, place + length, None
 
     def chain_anchors(batches: Batches):
         for batch in whole_groups(batches, "doc_id"):
-            doc_ids, found = batch["doc_id"].to_numpy(), []
-            rows = list(zip(*(batch[name].to_numpy().tolist() for name in ("start", "source_doc_id", "shift"))))
-            for begin, end in itertools.pairwise(run_bounds(doc_ids).tolist()):
-                doc_id = int(doc_ids[begin])
-                for item, (holder, low, *rest) in enumerate(of_document(doc_id, rows[begin:end])):
-                    found.append((doc_id, item, holder, max(low, 0), *rest))
+            doc_ids, *columns = (batch[name].to_numpy() for name in ("doc_id", "start", "source_doc_id", "shift"))
+            found = []
+            for begin, end in itertools.pairwise(run_bounds(doc_ids)):
+                found += of_document(int(doc_ids[begin]), *(column[begin:end] for column in columns))
             yield list(zip(*found))
 
-    schema = "doc_id long, item int, holder long, low int, high int, matches binary, stretch boolean"
-    return map_partitions(_by_document(anchors, "start"), chain_anchors, schema)
+    schema = "doc_id long, item int, holder long, low int, high int, matches binary"
+    excerpts = map_partitions(_by_document(anchors, "start"), chain_anchors, schema)
+    return excerpts.withColumn("low", F.greatest("low", F.lit(0))).distinct()
+
+
+def _matches_by_source(doc_id: int, anchors: list[tuple], repeats: Repeats) -> dict[int, dict[Match, list[int]]]:
+    """Merge neighbouring anchors on one diagonal into a match, and note where its anchors start.
+
+    A word or line that a text says over and over would make a match each time; only its first saying does.
+    """
+    runs, last_said = defaultdict(list), {}
+    for start, source, shift in anchors:
+        is_echo = start - last_said.get((source, start + shift), -math.inf) < repeats.min_words
+        last_said[source, start + shift] = start
+        if source != doc_id and not is_echo:
+            own = runs[source]
+            if not own or own[-1][0] != shift or start - own[-1][1][-1] > repeats.window:
+                own.append((shift, []))
+            own[-1][1].append(start)
+    return {source: {Match(run[0], run[-1], shift): run for shift, run in own} for source, own in runs.items()}
 
 
 def _with_words(excerpts: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -182,28 +201,32 @@ def _aligned(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
                 found.append(Alignment(*map(sum, zip(local, offsets))))
         return [each for each in found if min(each.end - each.start, each.source_end - each.source_start) >= length]
 
-    def of_document(doc_id: int, rows: Iterator[dict]) -> Iterator[tuple]:
-        passages: dict[tuple[int, Alignment], None] = {}
-        for row in rows:
-            if not row["stretch"]:
-                source = next(rows)
-                passages |= {(source["holder"], passage): None for passage in of_chain(row, source)}
-                continue
-            hashes = sliding_hashes(np.frombuffer(row["words"], "<u4"), length).view(np.int64)
-            covered, explained = np.zeros((2, len(hashes)), bool)
-            for _, passage in passages:
-                held = slice(max(passage.start - row["low"], 0), max(passage.end - length + 1 - row["low"], 0))
-                (covered if passage.edits else explained)[held] = True
-            starts = np.flatnonzero(~explained)
-            for start, *window in zip(starts.tolist(), hashes[starts].tolist(), covered[starts].tolist()):
-                yield doc_id, None, row["low"] + start, None, None, None, None, *window
-        for source, passage in passages:
-            yield doc_id, source, *passage, None, None
+    def open_windows(stretch: dict, passages: list[Alignment]) -> np.ndarray:
+        hashes = sliding_hashes(np.frombuffer(stretch["words"], "<u4"), length).view(np.int64)
+        covered, explained = np.zeros((2, len(hashes)), bool)
+        for passage in passages:
+            held = slice(max(passage.start - stretch["low"], 0), max(passage.end - length + 1 - stretch["low"], 0))
+            (covered if passage.edits else explained)[held] = True
+        starts = np.flatnonzero(~explained)
+        doc_ids = np.full(len(starts), stretch["doc_id"])
+        return np.stack([doc_ids, stretch["low"] + starts, hashes[starts], covered[starts]])
 
     def align_chains(batches: Batches):
-        documents = itertools.groupby(each_row(batches), lambda row: row["doc_id"])
-        found = itertools.chain.from_iterable(itertools.starmap(of_document, documents))
-        return (list(zip(*some)) for some in itertools.batched(found, 50_000))
+        for batch in whole_groups(slices(batches, "words"), "doc_id"):
+            found, windows = [], [np.zeros((4, 0), np.int64)]
+            for doc_id, rows in itertools.groupby(batch.to_pylist(), lambda row: row["doc_id"]):
+                passages = set()
+                for row in rows:
+                    if row["item"] is None:
+                        windows.append(open_windows(row, [passage for _, passage in passages]))
+                    else:
+                        source = next(rows)
+                        passages.update((source["holder"], passage) for passage in of_chain(row, source))
+                found += [(doc_id, source, *passage, None, None) for source, passage in sorted(passages)]
+            yield list(zip(*found))
+            doc_ids, starts, hashes, covered = np.hstack(windows)
+            nothing = pa.nulls(len(doc_ids))
+            yield doc_ids, nothing, starts, *[nothing] * 4, hashes, covered.astype(bool)
 
     numbers = ", ".join(f"{name} int" for name in Alignment._fields)
     schema = f"doc_id long, source_doc_id long, {numbers}, hash long, covered boolean"
@@ -222,4 +245,5 @@ def _exact_rest(windows: DataFrame, repeats: Repeats) -> DataFrame:
 
 
 def _by_document(rows: DataFrame, order: str) -> DataFrame:
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "doc_id").sortWithinPartitions("doc_id", order)
+    together = rows.repartition(shuffle_partitions(rows.sparkSession), "doc_id")
+    return together.sortWithinPartitions("doc_id", F.asc_nulls_last(order))

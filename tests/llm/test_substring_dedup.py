@@ -53,7 +53,7 @@ def test_an_alignment_crosses_edits_and_stops_where_the_texts_part():
 
 def test_planted_passages_are_found_and_everything_reported_is_true(large_spark):
     rng = random.Random(2)
-    hot, fuzzy, scrapped, line = (random_words(rng, count) for count in (50, 200, 56, 49))
+    hot, fuzzy, scrapped, line, refrain = (random_words(rng, count) for count in (50, 200, 56, 49, 45))
     edited = [*fuzzy[:40], "new", *fuzzy[40:80], *fuzzy[82:120], "other", *fuzzy[121:160], "words", *fuzzy[161:]]
 
     def around(words):
@@ -62,14 +62,16 @@ def test_planted_passages_are_found_and_everything_reported_is_true(large_spark)
     texts = {1: around(scrapped[:34]), 2: around(scrapped[20:]), 3: around(scrapped), 4: around(scrapped)}
     texts |= {5: fuzzy, 6: edited, 7: around(line), 8: around(line), 9: around(random_words(rng, 80) * 2)}
     texts |= {10: fuzzy[100:] + fuzzy[:100], 11: ["la"] * 70, 12: around(["la"] * 300)}
+    texts |= {13: around(refrain + refrain[:5]), 14: around(refrain * 4)}
     texts |= {doc_id: around(hot) for doc_id in range(100, 220)}
     found = repeated_passages(documents(large_spark, [(n, " ".join(words)) for n, words in texts.items()])).collect()
 
     for row in found:
-        passage, source = texts[row.doc_id][row.start : row.end], texts[row.source_doc_id][row.source_start : row.source_end]
+        passage = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_doc_id][row.source_start : row.source_end]
         assert row.source_doc_id < row.doc_id and len(passage) >= 50
         assert edit_distance(passage, source) <= row.edits <= 0.2 * len(passage)
-    assert {row.doc_id for row in found} == {4, 6, 10, 12, *range(101, 220)}
+    assert {row.doc_id for row in found} == {4, 6, 10, 12, 14, *range(101, 220)}
     assert [row for row in found if row.doc_id == 6] == [(6, 5, 0, 199, 0, 200, 5)]
     first_holder, covered = {}, {(row.doc_id, word) for row in found for word in range(row.start, row.end)}
     for doc_id, words in texts.items():
