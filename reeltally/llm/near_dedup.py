@@ -135,10 +135,11 @@ def _thinned(members: DataFrame, words: DataFrame, likeness: Likeness) -> tuple[
 
 def _with_leaders(members: DataFrame) -> DataFrame:
     """Jobs in which each document meets one of its leaders."""
-    chosen = members.groupBy("doc_id", "class_id").agg(F.min("leader").alias("leader"))
+    chosen = members.groupBy("doc_id").agg(F.min("leader").alias("leader"))
     share = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("leader.size") / FOLLOWERS_PER_JOB))
     job = F.xxhash64("leader", share).alias("job")
-    followers = chosen.select(job, "doc_id", "class_id", F.array("leader.doc_id").alias("partners"))
+    # Each follower comes as a class of its own, so that it gets a link of its own to move by.
+    followers = chosen.select(job, "doc_id", F.expr("doc_id AS class_id"), F.array("leader.doc_id").alias("partners"))
     leaders = chosen.select(job, "leader.doc_id", "leader.class_id").distinct()
     return followers.union(leaders.withColumn("partners", F.array()))
 
