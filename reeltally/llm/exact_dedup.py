@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import boxed, text_of, texts
-from reeltally.llm.heavy_hitters import heavy_groups, with_group_summary
+from reeltally.llm.heavy_hitters import heavy_groups
 from reeltally.operators.ranking import top_k
 from reeltally.workspace import materialize
 
@@ -36,7 +36,10 @@ def exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """
     digests = materialize(_digests(docs).withColumn("row", F.monotonically_increasing_id()))
     summary = {"winner": F.min(F.struct("shortness", "doc_id", "row")), "group_size": F.count("*")}
-    return with_group_summary(digests, "digest", summary, counters).select(
+    heavy, group = heavy_groups(digests, "digest", summary, counters), Window.partitionBy("digest")
+    shuffled = {name: value.over(group) for name, value in summary.items()}
+    light = digests.join(heavy, "digest", "left_anti").withColumns(shuffled)
+    return light.unionByName(digests.join(heavy, "digest")).select(
         "doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",

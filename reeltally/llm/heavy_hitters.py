@@ -48,10 +48,11 @@ def with_group_summary(
 ) -> DataFrame:
     """Add to each row the ``summary`` aggregates of all rows with its ``key``, which is never null.
 
-    Rows of frequent keys get theirs from a broadcast where they lie; the others are shuffled once. ``rows`` is
-    read four times, so it should be a written table.
+    Rows of frequent keys get theirs from a broadcast, and are salted so that the one shuffle spreads them evenly.
+    ``rows`` is read three times, so it should be a written table.
     """
-    heavy = heavy_groups(rows, key, summary, counters)
-    group = Window.partitionBy(key)
-    light = rows.join(heavy, key, "left_anti").withColumns({name: value.over(group) for name, value in summary.items()})
-    return rows.join(heavy, key).unionByName(light)
+    heavy = heavy_groups(rows, key, summary, counters).select(key, F.struct(*summary).alias("_heavy"))
+    salt = F.when(F.col("_heavy").isNotNull(), F.hash(*rows.columns, F.spark_partition_id()))
+    group = Window.partitionBy(key, "_salt")
+    values = {name: F.coalesce(F.col("_heavy")[name], value.over(group)) for name, value in summary.items()}
+    return rows.join(heavy, key, "left").withColumn("_salt", salt).withColumns(values).drop("_heavy", "_salt")

@@ -208,6 +208,9 @@ def _aligned(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
             held = slice(max(passage.start - stretch["low"], 0), max(passage.end - length + 1 - stretch["low"], 0))
             (covered if passage.edits else explained)[held] = True
         starts = np.flatnonzero(~explained)
+        # Of equal windows that start within one window's length, the first and the last cover all the others.
+        kinds = hashes[starts] + 2 * (starts // length) + covered[starts]
+        starts = np.union1d(*(starts[::way][np.unique(kinds[::way], return_index=True)[1]] for way in (1, -1)))
         doc_ids = np.full(len(starts), stretch["doc_id"])
         return np.stack([doc_ids, stretch["low"] + starts, hashes[starts], covered[starts]])
 

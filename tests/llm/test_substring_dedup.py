@@ -73,6 +73,7 @@ def test_planted_passages_are_found_and_everything_reported_is_true(large_spark)
         assert edit_distance(passage, source) <= row.edits <= 0.2 * len(passage)
     assert {row.doc_id for row in found} == {4, 6, 10, 12, 14, *range(101, 220)}
     assert [row for row in found if row.doc_id == 6] == [(6, 5, 0, 199, 0, 200, 5)]
+    assert sum(row.doc_id == 12 for row in found) < 20
     first_holder, covered = {}, {(row.doc_id, word) for row in found for word in range(row.start, row.end)}
     for doc_id, words in texts.items():
         for start in range(len(words) - 49):
