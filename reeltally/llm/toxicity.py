@@ -59,9 +59,10 @@ def train_toxicity(
     shared = Shared(spark, deobfuscator)
     known = identified(labels).groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
-    labelled = greatest_per_key(texts(docs).join(chosen, "doc_id"), ["doc_id"]).withColumn("hash", F.xxhash64("text"))
+    labelled = texts(docs).join(chosen, "doc_id").withColumn("hash", F.xxhash64("text"))
     # Copies count once, or the rare words of one much-copied text would pass for cues.
-    distinct = greatest_per_key(labelled.repartition(shuffle_partitions(spark), "hash"), ["hash"], ["toxic", "doc_id"])
+    distinct = greatest_per_key(labelled, ["hash"], ["toxic", "doc_id"])
+    distinct = greatest_per_key(distinct.repartition(shuffle_partitions(spark), "doc_id"), ["doc_id"])
 
     def restore(batch: pa.RecordBatch):
         return shared.value.restore(batch["text"]), batch["toxic"]
