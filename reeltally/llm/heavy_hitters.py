@@ -12,10 +12,10 @@ from reeltally.workspace import materialize
 
 # With this many counters for each shuffle partition, a key that is missed holds less than an average partition.
 COUNTERS_PER_PARTITION = 16
-FEWEST_COUNTERS, MOST_COUNTERS = 1024, 1_000_000
+FEWEST_COUNTERS, MOST_COUNTERS = 1 << 10, 1 << 17
 
 
-def frequent_hashes(rows: DataFrame, key: str, counters: int | None = None) -> DataFrame:
+def frequent_hashes(rows: DataFrame, key: str, counters: int | None = None) -> list[int]:
     """At most ``counters`` values of ``xxhash64(key)``, among them all that hold over ``8 / counters`` of the rows.
 
     Each task keeps a Misra-Gries summary: a fixed number of counters, all of which are lowered when a new key
@@ -29,7 +29,7 @@ def frequent_hashes(rows: DataFrame, key: str, counters: int | None = None) -> D
     summary = F.call_function("approx_top_k", F.col("hash"), F.lit(counters), F.lit(counters))
     survivors = hashed.groupBy("lane").agg(summary.alias("summary")).select(F.inline("summary"))
     merged = survivors.groupBy(F.col("item").alias("hash")).agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.desc("count"), "hash").limit(counters).select("hash")
+    return [row.hash for row in merged.where(F.col("count") > 1).orderBy(F.desc("count"), "hash").take(counters)]
 
 
 def heavy_groups(rows: DataFrame, key: str, summary: Mapping[str, Column], counters: int | None = None) -> DataFrame:
@@ -37,8 +37,8 @@ def heavy_groups(rows: DataFrame, key: str, summary: Mapping[str, Column], count
 
     A second pass verifies the candidates by their full key, reducing each within every task before the shuffle.
     """
-    candidates = F.broadcast(frequent_hashes(rows, key, counters).toDF("_candidate"))
-    suspects = rows.join(candidates, F.xxhash64(key) == F.col("_candidate"), "left_semi")
+    candidates = ", ".join(f"{value}L" for value in frequent_hashes(rows, key, counters))
+    suspects = rows.where(f"xxhash64({key}) IN ({candidates})" if candidates else "false")
     groups = suspects.groupBy(key).agg(F.count("*").alias("_rows"), *[value.alias(n) for n, value in summary.items()])
     return F.broadcast(materialize(groups.where(F.col("_rows") > 1).drop("_rows").repartition(1)))
 

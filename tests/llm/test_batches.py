@@ -80,6 +80,6 @@ def test_counts_of_all_tasks_are_added_up(spark):
 def test_summaries_of_few_counters_keep_every_frequent_key_and_nothing_else(spark):
     rows = spark.range(0, 30_000, 1, 6).selectExpr("if(id % 3 = 0, -1, if(id > 22000, -2, id)) AS key")
     frequent = rows.where("key < 0").select(F.xxhash64("key")).distinct()
-    assert rows_of(frequent_hashes(rows, "key", counters=64)) == rows_of(frequent)
+    assert set(frequent_hashes(rows, "key", counters=64)) == {value for (value,) in frequent.collect()}
     sized = with_group_summary(rows, "key", {"count": F.count("*")}, counters=64)
     assert rows_of(sized.groupBy("count").agg(F.count("*"))) == [(1, 14_667), (10_000, 10_000), (5333, 5333)]
