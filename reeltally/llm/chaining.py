@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,10 @@ from reeltally.llm.batches import Ragged, ranges
 GAP_COST = 0.2
 
 # An alignment stops when it is this many edits' worth behind its best score.
-DROP_EDITS = 5
+DROP_EDITS = 10
+
+# What an edit costs while the ends of an alignment are sought: texts run together as long as half their words match.
+END_COST = 2
 
 
 class Match(NamedTuple):
@@ -92,21 +96,31 @@ def chains(matches: Sequence[Match], seed_worth: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
-def align(text: list[int], source: list[int], place: int, source_place: int, edit_cost: float) -> Alignment:
-    """The best local alignment through one pair of positions."""
-    left, source_left, left_edits = extend(text[:place][::-1], source[:source_place][::-1], edit_cost)
-    right, source_right, right_edits = extend(text[place:], source[source_place:], edit_cost)
-    edits = left_edits + right_edits
-    return Alignment(place - left, place + right, source_place - source_left, source_place + source_right, edits)
-
-
-def extend(text: list[int], source: list[int], edit_cost: float) -> tuple[int, int, int]:
-    """The lengths of the two beginnings that align best, and their edit distance (Zhang et al., 2000).
-
-    An alignment scores its mean length less ``edit_cost`` for each word inserted, deleted or replaced. For each
-    number of edits only the furthest point on each diagonal is kept, so matching words cost one comparison.
+def align(
+    text: list[int], source: list[int], place: int, source_place: int, edit_cost: float, drop: int = DROP_EDITS
+) -> Alignment:
+    """The longest alignment through one pair of positions that has ``edit_cost`` words of the text for each edit."""
+    lefts = extend(text[:place][::-1], source[:source_place][::-1], drop)
+    rights = extend(text[place:], source[source_place:], drop)
+    # The fewest words that each right end, or a later one, lacks for its edits. Rounding keeps the threshold exact.
+    lacking = list(accumulate((round(edit_cost * edits - words, 6) for words, _, edits in rights[::-1]), min))[::-1]
+    found = []
+    for left, source_left, left_edits in lefts:
+        if affordable := bisect_right(lacking, round(left - edit_cost * left_edits, 6)):
+            right, source_right, right_edits = rights[affordable - 1]
+            in_source = source_place - source_left, source_place + source_right
+            found.append(Alignment(place - left, place + right, *in_source, left_edits + right_edits))
+    return max(found, key=lambda each: (each.end - each.start, -each.edits))
+
+
+def extend(text: list[int], source: list[int], drop: int) -> list[tuple[int, int, int]]:
+    """The lengths of ever longer beginnings that align, each with their edit distance (Zhang et al., 2000).
+
+    An alignment scores its mean length less ``END_COST`` for each word inserted, deleted or replaced, and may end
+    wherever it scores no less than before. For each number of edits only the furthest point on each diagonal is
+    kept, so matching words cost one comparison.
     """
-    best, best_score, edits = (0, 0, 0), 0.0, 0
+    ends, best_score, edits = {}, 0.0, 0
     front, text_end, source_end = {0: 0}, len(text), len(source)
     while front:
         following: dict[int, int] = {}
@@ -114,13 +128,16 @@ def extend(text: list[int], source: list[int], edit_cost: float) -> tuple[int, i
             limit = min(text_end, source_end - diagonal)
             while reach < limit and text[reach] == source[reach + diagonal]:
                 reach += 1
-            score = reach + diagonal / 2 - edit_cost * edits
-            if score < best_score - DROP_EDITS * edit_cost:
+            score = reach + diagonal / 2 - END_COST * edits
+            if score < best_score - drop * END_COST:
                 continue
-            if score > best_score:
-                best, best_score = (reach, reach + diagonal, edits), score
-            for onto, start in ((diagonal - 1, reach + 1), (diagonal, reach + 1), (diagonal + 1, reach)):
-                if following.get(onto, -1) < start <= min(text_end, source_end - onto):
-                    following[onto] = start
+            if score >= best_score:
+                ends[edits], best_score = (reach, reach + diagonal, edits), score
+            if reach < text_end and following.get(diagonal - 1, -1) <= reach:
+                following[diagonal - 1] = reach + 1
+            if reach < limit and following.get(diagonal, -1) <= reach:
+                following[diagonal] = reach + 1
+            if reach + diagonal < source_end and following.get(diagonal + 1, -1) < reach:
+                following[diagonal + 1] = reach
         front, edits = following, edits + 1
-    return best
+    return list(ends.values())

@@ -1,23 +1,22 @@
 """Passages that repeat, exactly or with small edits, what a document with a smaller id already says.
 
-1. Seeds: each text gives the minimizers of its word k-mers, and each seed is joined to the first place where it
-   occurs. A passage in a million documents thus makes a million anchors, not their square.
+1. Seeds: every word k-mer is one, and they are so short that some survive all the edits that a passage may have. Each
+   is joined to the first place where it occurs, so a passage in a million documents makes anchors in proportion.
 2. Chains: a document's anchors to each source are chained in the order of both texts, with gap costs.
 3. Alignment: just the words around each chain are fetched from both texts and aligned.
 4. The rest: the seeds of a passage may first occur in scraps of it, none of which aligns far enough. Where all seeds
    of a stretch are repeats and no exact alignment explains it, every window of passage length is matched whole,
    as are those around the first places of its unaligned seeds.
 
-So every exact repeat of passage length is found, and a fuzzy one whenever two of its seeds survive the edits. Texts
-are read whole. Null, empty and short texts have no passages, and repeats within one document do not count. Of rows
-that repeat an id, the greatest text counts.
+So every exact repeat of passage length is found, and a fuzzy one is aligned unless its seeds first occur elsewhere.
+Texts are read whole. Null, empty and short texts have no passages, and repeats within one document do not count. Of
+rows that repeat an id, the greatest text counts.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,10 +26,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.llm.batches import Batches, map_partitions, map_slices, run_bounds, slices, whole_groups
-from reeltally.llm.chaining import Alignment, Match, align, chains, minimizers
+from reeltally.llm.chaining import DROP_EDITS, Alignment, Match, align, chains
 from reeltally.llm.corpus import boxed, one_per_id, texts
-from reeltally.llm.heavy_hitters import with_group_summary
-from reeltally.llm.words import WORD, hash_words, shingles, sliding_hashes
+from reeltally.llm.seeding import corpus_anchors, first_anchors
+from reeltally.llm.words import WORD, hash_words, sliding_hashes
 from reeltally.operators.joins import SALT, HotKeys, shuffle_partitions
 from reeltally.workspace import materialize, scratch_scope
 
@@ -43,18 +42,20 @@ class Repeats:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 8
-    # One seed is taken from every so many consecutive k-mers.
-    window: int = 12
+    seed_words: int = 4
 
     def __post_init__(self):
-        if self.min_words < self.seed_words + self.window - 1 or not 0 < self.min_identity < 1:
-            raise ValueError("a passage must hold a whole window of seeds, and identity must lie between 0 and 1")
+        if not 0 < self.min_identity < 1 or self.least_shared(self.seed_words) < 1:
+            raise ValueError("a passage must keep a whole window of seed words, and identity must lie between 0 and 1")
 
     @property
-    def least_span(self) -> int:
-        """The least distance from the first seed of an exact passage to its last."""
-        return self.min_words - self.seed_words - 2 * (self.window - 1)
+    def most_edits(self) -> int:
+        """The edits that the shortest passage may have."""
+        return math.floor(round(self.min_words * (1 - self.min_identity), 6))
+
+    def least_shared(self, width: int) -> int:
+        """So many runs of ``width`` words every passage shares with its source, as an edit spoils ``width`` at most."""
+        return math.ceil(round(self.min_words * (1 - width * (1 - self.min_identity)), 6)) - width + 1
 
 
 def repeated_passages(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
@@ -94,58 +95,51 @@ def cut_words(text: str, spans: list[list[int]]) -> str:
 
 
 def _passages(corpus: DataFrame, repeats: Repeats) -> DataFrame:
-    def seed(batch: pa.RecordBatch):
-        kmers = shingles(hash_words(batch["text"]), repeats.seed_words)
-        chosen = np.flatnonzero(minimizers(kmers, repeats.window))
-        rows = kmers.owners()[chosen]
-        return kmers.values[chosen].view(np.int64), batch["doc_id"].take(rows), chosen - kmers.bounds[rows]
-
     with scratch_scope() as scope:
         with scratch_scope() as seeding:
-            seeds = materialize(map_slices(corpus, seed, "hash long, doc_id long, start int"))
-            excerpts = seeding.keep(_excerpts_to_fetch(_anchors(seeds), repeats))
+            excerpts = seeding.keep(_excerpts_to_fetch(corpus_anchors(corpus, repeats.seed_words), repeats))
         found = materialize(_aligned(_with_words(excerpts, corpus), repeats))
         aligned = found.where(F.col("hash").isNull()).select(*_PASSAGE)
-        windows = found.where(F.col("hash").isNotNull()).select("hash", "doc_id", "start", "covered")
+        windows = found.where(F.col("covered").isNotNull()).select("hash", "doc_id", "start", "covered")
         return scope.keep(aligned.union(_exact_rest(windows, repeats)))
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """All but the first place of each ``hash``, with that place's ``source_doc_id`` and its ``shift`` from this one."""
-    place = F.struct("doc_id", "start")
-    later = with_group_summary(seeds, "hash", {"first": F.min(place)}).where(F.col("first") != place)
-    source = {"source_doc_id": F.col("first.doc_id"), "shift": F.col("first.start") - F.col("start")}
-    return later.withColumns(source).drop("hash", "first")
-
-
 def _excerpts_to_fetch(anchors: DataFrame, repeats: Repeats) -> DataFrame:
     """Chain each document's anchors, and list the words ``low`` to ``high`` of a ``holder`` that a ``doc_id`` needs.
 
     Each chain has two rows in the order of ``item``: the document's own words, and the source's with the chain's
     ``matches``. Rows without an item are stretches whose windows are to be matched whole.
+
+    A chain with under half the seeds that any passage keeps is a chance phrase, unless it lies in a stretch of
+    repeats, where the other seeds may just have other sources. There even a single seed is aligned.
     """
-    length, margin = repeats.min_words, repeats.min_words + repeats.window
+    length, width, margin = repeats.min_words, repeats.seed_words, repeats.min_words + repeats.most_edits
+    enough = repeats.least_shared(width) // 2
 
     def of_document(doc_id: int, starts: np.ndarray, sources: np.ndarray, shifts: np.ndarray) -> Iterator[tuple]:
-        stretches = run_bounds(np.cumsum(np.diff(starts, prepend=0) > repeats.window))
-        firsts, lasts = starts[stretches[:-1]], starts[stretches[1:] - 1]
-        is_long = lasts - firsts >= repeats.least_span
-        for first, last in zip(firsts[is_long].tolist(), lasts[is_long].tolist()):
-            yield doc_id, None, doc_id, first - repeats.window, last + repeats.window + repeats.seed_words, None
-
-        anchored = list(zip(starts.tolist(), sources.tolist(), shifts.tolist()))
-        aligned, items = set(), itertools.count()
-        for source, matches in _matches_by_source(doc_id, anchored, repeats).items():
-            for chain in chains(list(matches), repeats.seed_words + repeats.window):
-                (first, _, first_shift), (_, last, last_shift) = chain[0], chain[-1]
-                if first < last:
-                    aligned.update(*map(matches.get, chain))
+        in_exact, in_stretch, settled = np.zeros((3, len(starts)), bool)
+        for part in _stretches(starts, 1, length - width, 1):
+            in_exact[part] = True
+            yield doc_id, None, doc_id, int(starts[part][0]), int(starts[part][-1]) + width, None
+        for part in _fuzzy_stretches(starts, repeats):
+            in_stretch[part] = True
+            settled[part] = _inside_copy(starts[part], sources[part], shifts[part], repeats)
+
+        usable = (sources != doc_id) & ~settled & ~_echoes(starts, sources, shifts, length)
+        items = itertools.count()
+        for own in _neighbourhoods(np.flatnonzero(usable), starts, sources, in_stretch, enough, 2 * length):
+            matches = _matches(own, starts, shifts, width)
+            for chain in chains(list(matches), length // 2) if len(matches) > 1 else [list(matches)]:
+                members = np.concatenate([matches[match] for match in chain])
+                if len(members) >= enough or in_stretch[members].any():
+                    settled[members] = True
+                    (first, _, first_shift), (_, last, last_shift) = chain[0], chain[-1]
                     in_source = first + first_shift - margin, last + last_shift + margin
-                    yield doc_id, next(items), doc_id, first - margin, last + margin, None
-                    yield doc_id, next(items), source, *in_source, np.array(chain, "<i4").tobytes()
-        in_long = itertools.compress(anchored, np.repeat(is_long, np.diff(stretches)) & (sources != doc_id))
-        for source, place in {(source, start + shift) for start, source, shift in in_long if start not in aligned}:
-            yield source, None, source, place + repeats.seed_words - length, place + length, None
+                    yield doc_id, next(items), doc_id, first - margin, int(starts[members].max()) + margin, None
+                    yield doc_id, next(items), int(sources[own[0]]), *in_source, np.array(chain, "<i4").tobytes()
+        left = in_exact & ~settled & (sources != doc_id)
+        for source, place in set(zip(sources[left].tolist(), (starts + shifts)[left].tolist())):
+            yield source, None, source, place + width - length, place + length, None
 
     def chain_anchors(batches: Batches):
         for batch in whole_groups(batches, "doc_id"):
@@ -160,21 +154,65 @@ def _excerpts_to_fetch(anchors: DataFrame, repeats: Repeats) -> DataFrame:
     return excerpts.withColumn("low", F.greatest("low", F.lit(0))).distinct()
 
 
-def _matches_by_source(doc_id: int, anchors: list[tuple], repeats: Repeats) -> dict[int, dict[Match, list[int]]]:
-    """Merge neighbouring anchors on one diagonal into a match, and note where its anchors start.
-
-    A word or line that a text says over and over would make a match each time; only its first saying does.
-    """
-    runs, last_said = defaultdict(list), {}
-    for start, source, shift in anchors:
-        is_echo = start - last_said.get((source, start + shift), -math.inf) < repeats.min_words
-        last_said[source, start + shift] = start
-        if source != doc_id and not is_echo:
-            own = runs[source]
-            if not own or own[-1][0] != shift or start - own[-1][1][-1] > repeats.window:
-                own.append((shift, []))
-            own[-1][1].append(start)
-    return {source: {Match(run[0], run[-1], shift): run for shift, run in own} for source, own in runs.items()}
+def _stretches(starts: np.ndarray, step: int, span: int, seeds: int) -> list[slice]:
+    """The runs of ``starts`` that are at most ``step`` apart, and have at least this ``span`` and so many ``seeds``."""
+    breaks = np.flatnonzero(starts[1:] - starts[:-1] > step) + 1
+    begins, ends = np.append(0, breaks), np.append(breaks, len(starts))
+    is_long = (starts[ends - 1] - starts[begins] >= span) & (ends - begins >= seeds)
+    return list(map(slice, begins[is_long], ends[is_long]))
+
+
+def _fuzzy_stretches(starts: np.ndarray, repeats: Repeats) -> list[slice]:
+    """The runs of repeats that look like an edited passage: its seeds and its unedited length, with short gaps."""
+    width = repeats.seed_words
+    return _stretches(starts, 4 * width, repeats.min_words - repeats.most_edits - width, repeats.least_shared(width))
+
+
+def _inside_copy(starts: np.ndarray, sources: np.ndarray, shifts: np.ndarray, repeats: Repeats) -> np.ndarray:
+    """Which anchors of a stretch lie so deep in an exact copy of another place that they have nothing to add."""
+    length, width, inside = repeats.min_words, repeats.seed_words, np.zeros(len(starts), bool)
+    order = np.lexsort((shifts, sources))
+    runs = run_bounds(sources[order], shifts[order], np.cumsum(np.diff(starts[order], prepend=0) > width))
+    firsts, lasts = starts[order[runs[:-1]]], starts[order[runs[1:] - 1]]
+    copies = np.flatnonzero(lasts - firsts >= length - width)
+    for first, last in zip(firsts[copies], lasts[copies]):
+        deep = first + length * (first > starts[0]), last + 1 - length * (last < starts[-1])
+        inside[slice(*np.searchsorted(starts, deep))] = True
+    for run in copies:
+        inside[order[runs[run] : runs[run + 1]]] = False
+    return inside
+
+
+def _echoes(starts: np.ndarray, sources: np.ndarray, shifts: np.ndarray, distance: int) -> np.ndarray:
+    """A word or line that a text says over and over would make a match each time; these mark all but its first."""
+    places, echoes = starts + shifts, np.zeros(len(starts), bool)
+    order = np.lexsort((places, sources))
+    this, last = order[1:], order[:-1]
+    same_place = (sources[this] == sources[last]) & (places[this] == places[last])
+    echoes[this] = same_place & (starts[this] - starts[last] < distance)
+    return echoes
+
+
+def _neighbourhoods(
+    anchors: np.ndarray, starts: np.ndarray, sources: np.ndarray, wanted: np.ndarray, enough: int, gap: int
+) -> list[np.ndarray]:
+    """Split ``anchors`` by source and at long gaps. Keep the groups that have ``enough`` of them, or a wanted one."""
+    anchors = anchors[np.argsort(sources[anchors], kind="stable")]
+    runs = run_bounds(sources[anchors], np.cumsum(np.diff(starts[anchors], prepend=0) > gap))
+    kept = (np.diff(runs) >= enough) | np.logical_or.reduceat(wanted[anchors], runs[:-1])
+    return [anchors[runs[run] : runs[run + 1]] for run in np.flatnonzero(kept)]
+
+
+def _matches(anchors: np.ndarray, starts: np.ndarray, shifts: np.ndarray, width: int) -> dict[Match, np.ndarray]:
+    """Merge touching anchors on one diagonal into a match. In the order of the text, each with its anchors."""
+    runs = [anchors]
+    if len(anchors) > 1:
+        anchors = anchors[np.argsort(shifts[anchors], kind="stable")]
+        this, last = anchors[1:], anchors[:-1]
+        breaks = (shifts[this] != shifts[last]) | (starts[this] - starts[last] > width)
+        runs = np.split(anchors, np.flatnonzero(breaks) + 1)
+    matches = {Match(int(starts[run[0]]), int(starts[run[-1]]), int(shifts[run[0]])): run for run in runs}
+    return {match: matches[match] for match in sorted(matches)}
 
 
 def _with_words(excerpts: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -191,13 +229,18 @@ def _with_words(excerpts: DataFrame, corpus: DataFrame) -> DataFrame:
 def _aligned(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
     """Rows of two kinds: passages, and the ``hash`` of each window of a stretch that no exact passage holds."""
     edit_cost, length = 1 / (1 - repeats.min_identity), repeats.min_words
+    least_pairs, drop = repeats.least_shared(2), max(repeats.most_edits, DROP_EDITS)
 
     def of_chain(own: dict, source: dict) -> list[Alignment]:
         words = [np.frombuffer(excerpt["words"], "<u4").tolist() for excerpt in (own, source)]
+        source_pairs = set(itertools.pairwise(words[1]))
+        if sum(map(source_pairs.__contains__, itertools.pairwise(words[0]))) < least_pairs:
+            return []
         offsets, found = (own["low"], own["low"], source["low"], source["low"], 0), []
         for first, last, shift in np.frombuffer(source["matches"], "<i4").reshape(-1, 3).tolist():
-            if not found or first - length < found[-1].start or last + length > found[-1].end:
-                local = align(*words, first - own["low"], first + shift - source["low"], edit_cost)
+            low, high = max(first - length, own["low"]), min(last + length, own["low"] + len(words[0]))
+            if not found or low < found[-1].start or high > found[-1].end:
+                local = align(*words, first - own["low"], first + shift - source["low"], edit_cost, drop)
                 found.append(Alignment(*map(sum, zip(local, offsets))))
         return [each for each in found if min(each.end - each.start, each.source_end - each.source_start) >= length]
 
@@ -238,7 +281,7 @@ def _aligned(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
 
 def _exact_rest(windows: DataFrame, repeats: Repeats) -> DataFrame:
     """Passages made of consecutive windows that no alignment covers and an earlier document holds."""
-    repeated = _anchors(windows).where(~F.col("covered") & (F.col("source_doc_id") < F.col("doc_id")))
+    repeated = first_anchors(windows).where(~F.col("covered") & (F.col("source_doc_id") < F.col("doc_id")))
     diagonal = ["doc_id", "source_doc_id", "shift"]
     run = F.col("start") - F.row_number().over(Window.partitionBy(*diagonal).orderBy("start"))
     ends = F.min("start").alias("start"), (F.max("start") + repeats.min_words).alias("end")

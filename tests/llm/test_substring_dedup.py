@@ -81,6 +81,27 @@ def test_planted_passages_are_found_and_everything_reported_is_true(large_spark)
                 assert covered >= {(doc_id, word) for word in range(start, start + 50)}
 
 
+def replaced(words, places):
+    # The edits are made up for the test.
+    return [f"edit{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def passages_of(spark, texts):
+    return repeated_passages(documents(spark, [(n, " ".join(words)) for n, words in texts.items()])).collect()
+
+
+def test_passages_are_found_down_to_the_least_identity_and_no_further(spark):
+    rng, texts, expected = random.Random(4), {}, []
+    edits = [(60, range(5, 60, 10)), (100, range(4, 100, 8)), (50, range(2, 50, 5)), (50, range(3, 43, 4))]
+    edits += [(50, range(20, 30)), (50, [1]), (50, range(3, 47, 4))]
+    for number, (length, places) in enumerate(edits):
+        texts[number] = random_words(rng, length)
+        texts[100 + number] = ["before"] + replaced(texts[number], places) + ["after"]
+        if 5 * len(places) <= length:
+            expected.append((100 + number, number, 1, length + 1, 0, length, len(places)))
+    assert sorted(passages_of(spark, texts)) == expected
+
+
 def test_cutting_leaves_the_rest_as_written():
     assert cut_words(" a  b\nc d\te f ", [[3, 5], [1, 2], [3, 4]]) == " a  c f "
     assert cut_words("a b\nc", [[2, 3]]) == "a b" and cut_words(" a b ", [[0, 2]]) == ""
