@@ -31,6 +31,13 @@ def first_anchors(seeds: DataFrame) -> DataFrame:
     return later.withColumns(source).drop("hash", "first")
 
 
+def all_anchors(seeds: DataFrame) -> DataFrame:
+    """Like ``first_anchors``, but with a row for every place of the ``hash`` in an earlier document."""
+    sources = seeds.select("hash", F.col("doc_id").alias("source_doc_id"), F.col("start").alias("place"))
+    pairs = seeds.join(sources, "hash").where(F.col("source_doc_id") < F.col("doc_id"))
+    return pairs.select("doc_id", "start", "source_doc_id", (F.col("place") - F.col("start")).alias("shift"))
+
+
 def corpus_anchors(corpus: DataFrame, width: int) -> DataFrame:
     """The ``first_anchors`` of every ``width`` consecutive words of all texts.
 

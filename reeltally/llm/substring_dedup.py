@@ -7,10 +7,12 @@
 4. The rest: the seeds of a passage may first occur in scraps of it, none of which aligns far enough. Where all seeds
    of a stretch are repeats and no exact alignment explains it, every window of passage length is matched whole,
    as are those around the first places of its unaligned seeds.
+5. Edited copies behind scraps: stretches of repeats that no passage explains are anchored anew among themselves, where
+   the scraps are missing, and chained and aligned again until none is left; see ``_behind_scraps``.
 
-So every exact repeat of passage length is found, and a fuzzy one is aligned unless its seeds first occur elsewhere.
-Texts are read whole. Null, empty and short texts have no passages, and repeats within one document do not count. Of
-rows that repeat an id, the greatest text counts.
+So every exact repeat of passage length is found. A fuzzy one can be missed where nearly all its seeds first occur
+elsewhere and lie too far apart to form a stretch. Texts are read whole. Null, empty and short texts have no passages,
+and repeats within one document do not count. Of rows that repeat an id, the greatest text counts.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from pyspark.sql import functions as F
 from reeltally.llm.batches import Batches, map_partitions, map_slices, run_bounds, slices, whole_groups
 from reeltally.llm.chaining import DROP_EDITS, Alignment, Match, align, chains
 from reeltally.llm.corpus import boxed, one_per_id, texts
-from reeltally.llm.seeding import corpus_anchors, first_anchors
+from reeltally.llm.seeding import all_anchors, corpus_anchors, first_anchors
 from reeltally.llm.words import WORD, hash_words, sliding_hashes
+from reeltally.operators.frames import stack
 from reeltally.operators.joins import SALT, HotKeys, shuffle_partitions
 from reeltally.workspace import materialize, scratch_scope
 
@@ -99,16 +102,51 @@ def _passages(corpus: DataFrame, repeats: Repeats) -> DataFrame:
         with scratch_scope() as seeding:
             excerpts = seeding.keep(_excerpts_to_fetch(corpus_anchors(corpus, repeats.seed_words), repeats))
         found = materialize(_aligned(_with_words(excerpts, corpus), repeats))
-        aligned = found.where(F.col("hash").isNull()).select(*_PASSAGE)
         windows = found.where(F.col("covered").isNotNull()).select("hash", "doc_id", "start", "covered")
-        return scope.keep(aligned.union(_exact_rest(windows, repeats)))
+        parts = [_passages_in(found), _exact_rest(windows, repeats), *_behind_scraps(found, corpus, repeats)]
+        closest = F.min(F.struct("edits", "source_doc_id", "source_start", "source_end")).alias("closest")
+        once = stack(parts).groupBy("doc_id", "start", "end").agg(closest)
+        return scope.keep(once.select("*", "closest.*").select(*_PASSAGE))
 
 
-def _excerpts_to_fetch(anchors: DataFrame, repeats: Repeats) -> DataFrame:
+def _passages_in(found: DataFrame) -> DataFrame:
+    return found.where(F.col("hash").isNull()).select(*_PASSAGE)
+
+
+def _open_seeds_in(found: DataFrame) -> DataFrame:
+    return found.where(F.col("hash").isNotNull() & F.col("covered").isNull()).select("hash", "doc_id", "start")
+
+
+def _behind_scraps(found: DataFrame, corpus: DataFrame, repeats: Repeats) -> Iterator[DataFrame]:
+    """The passages among the seeds that ``found`` leaves unexplained.
+
+    Each pass joins them to their first holder among themselves, which is linear work and settles crowds of copies.
+    Once few pairs are left, or a pass no longer halves them, a last one joins each seed to all its earlier holders.
+    """
+    seeds, pairs_before, few = _open_seeds_in(found), math.inf, 0
+    corpus = materialize(corpus.join(materialize(seeds.select("doc_id").distinct()), "doc_id", "semi"))
+    while True:
+        sizes = seeds.groupBy("hash").count().selectExpr("sum(count)", "sum(count / 2 * (count - 1))")
+        count, pairs = sizes.first()
+        if not pairs:
+            return
+        few = max(few, count)
+        is_last = pairs <= few or 2 * pairs > pairs_before
+        anchors = all_anchors(seeds) if is_last else first_anchors(seeds)
+        excerpts = materialize(_excerpts_to_fetch(anchors, repeats, again=True))
+        found = materialize(_aligned(_with_words(excerpts, corpus), repeats))
+        yield _passages_in(found)
+        if is_last:
+            return
+        seeds, pairs_before = _open_seeds_in(found), pairs
+
+
+def _excerpts_to_fetch(anchors: DataFrame, repeats: Repeats, again: bool = False) -> DataFrame:
     """Chain each document's anchors, and list the words ``low`` to ``high`` of a ``holder`` that a ``doc_id`` needs.
 
     Each chain has two rows in the order of ``item``: the document's own words, and the source's with the chain's
-    ``matches``. Rows without an item are stretches whose windows are to be matched whole.
+    ``matches``. Rows without an item are stretches. Those with ``matches`` list there the seeds to anchor anew if no
+    passage explains them. The others' windows are to be matched whole, which need not be done ``again``.
 
     A chain with under half the seeds that any passage keeps is a chance phrase, unless it lies in a stretch of
     repeats, where the other seeds may just have other sources. There even a single seed is aligned.
@@ -118,25 +156,31 @@ def _excerpts_to_fetch(anchors: DataFrame, repeats: Repeats) -> DataFrame:
 
     def of_document(doc_id: int, starts: np.ndarray, sources: np.ndarray, shifts: np.ndarray) -> Iterator[tuple]:
         in_exact, in_stretch, settled = np.zeros((3, len(starts)), bool)
-        for part in _stretches(starts, 1, length - width, 1):
+        for part in () if again else _stretches(starts, 1, length - width, 1):
             in_exact[part] = True
             yield doc_id, None, doc_id, int(starts[part][0]), int(starts[part][-1]) + width, None
-        for part in _fuzzy_stretches(starts, repeats):
+        stretches = _fuzzy_stretches(starts, repeats)
+        for part in stretches:
             in_stretch[part] = True
             settled[part] = _inside_copy(starts[part], sources[part], shifts[part], repeats)
 
-        usable = (sources != doc_id) & ~settled & ~_echoes(starts, sources, shifts, length)
-        items = itertools.count()
+        telling = ~settled & ~_echoes(starts, sources, shifts, length)
+        usable, chain_of, items = telling & (sources != doc_id), np.arange(len(starts)), itertools.count()
         for own in _neighbourhoods(np.flatnonzero(usable), starts, sources, in_stretch, enough, 2 * length):
             matches = _matches(own, starts, shifts, width)
             for chain in chains(list(matches), length // 2) if len(matches) > 1 else [list(matches)]:
                 members = np.concatenate([matches[match] for match in chain])
                 if len(members) >= enough or in_stretch[members].any():
-                    settled[members] = True
+                    settled[members], chain_of[members] = True, members[0]
                     (first, _, first_shift), (_, last, last_shift) = chain[0], chain[-1]
                     in_source = first + first_shift - margin, last + last_shift + margin
                     yield doc_id, next(items), doc_id, first - margin, int(starts[members].max()) + margin, None
                     yield doc_id, next(items), int(sources[own[0]]), *in_source, np.array(chain, "<i4").tobytes()
+        for part in stretches:
+            # A stretch that is one chain has met the first place that holds all its seeds.
+            if len(set(chain_of[part][telling[part]].tolist())) > 1:
+                seeds = starts[part][telling[part]]
+                yield doc_id, None, doc_id, int(seeds[0]), int(seeds[-1]) + width, seeds.astype("<i4").tobytes()
         left = in_exact & ~settled & (sources != doc_id)
         for source, place in set(zip(sources[left].tolist(), (starts + shifts)[left].tolist())):
             yield source, None, source, place + width - length, place + length, None
@@ -227,8 +271,12 @@ def _with_words(excerpts: DataFrame, corpus: DataFrame) -> DataFrame:
 
 
 def _aligned(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
-    """Rows of two kinds: passages, and the ``hash`` of each window of a stretch that no exact passage holds."""
+    """Rows of three kinds: passages, windows that no exact passage holds, and seeds that no passage holds.
+
+    Windows and seeds have a ``hash``. Only windows say whether they are ``covered`` by a fuzzy passage.
+    """
     edit_cost, length = 1 / (1 - repeats.min_identity), repeats.min_words
+    width, least_seeds = repeats.seed_words, repeats.least_shared(repeats.seed_words)
     least_pairs, drop = repeats.least_shared(2), max(repeats.most_edits, DROP_EDITS)
 
     def of_chain(own: dict, source: dict) -> list[Alignment]:
@@ -257,14 +305,24 @@ def _aligned(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
         doc_ids = np.full(len(starts), stretch["doc_id"])
         return np.stack([doc_ids, stretch["low"] + starts, hashes[starts], covered[starts]])
 
+    def open_seeds(stretch: dict, passages: list[Alignment]) -> np.ndarray:
+        starts = np.frombuffer(stretch["matches"], "<i4")
+        for passage in passages:
+            starts = starts[(starts < passage.start) | (starts + width > passage.end)]
+        if len(starts) < least_seeds:
+            return np.zeros((3, 0), np.int64)
+        hashes = sliding_hashes(np.frombuffer(stretch["words"], "<u4"), width).view(np.int64)
+        return np.stack([np.full(len(starts), stretch["doc_id"]), starts, hashes[starts - stretch["low"]]])
+
     def align_chains(batches: Batches):
         for batch in whole_groups(slices(batches, "words"), "doc_id"):
-            found, windows = [], [np.zeros((4, 0), np.int64)]
+            found, windows, seeds = [], [np.zeros((4, 0), np.int64)], [np.zeros((3, 0), np.int64)]
             for doc_id, rows in itertools.groupby(batch.to_pylist(), lambda row: row["doc_id"]):
                 passages = set()
                 for row in rows:
                     if row["item"] is None:
-                        windows.append(open_windows(row, [passage for _, passage in passages]))
+                        kept, left_open = (seeds, open_seeds) if row["matches"] else (windows, open_windows)
+                        kept.append(left_open(row, [passage for _, passage in passages]))
                     else:
                         source = next(rows)
                         passages.update((source["holder"], passage) for passage in of_chain(row, source))
@@ -273,6 +331,9 @@ def _aligned(excerpts: DataFrame, repeats: Repeats) -> DataFrame:
             doc_ids, starts, hashes, covered = np.hstack(windows)
             nothing = pa.nulls(len(doc_ids))
             yield doc_ids, nothing, starts, *[nothing] * 4, hashes, covered.astype(bool)
+            doc_ids, starts, hashes = np.hstack(seeds)
+            nothing = pa.nulls(len(doc_ids))
+            yield doc_ids, nothing, starts, *[nothing] * 4, hashes, nothing
 
     numbers = ", ".join(f"{name} int" for name in Alignment._fields)
     schema = f"doc_id long, source_doc_id long, {numbers}, hash long, covered boolean"

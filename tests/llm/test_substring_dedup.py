@@ -102,6 +102,17 @@ def test_passages_are_found_down_to_the_least_identity_and_no_further(spark):
     assert sorted(passages_of(spark, texts)) == expected
 
 
+def test_edited_copies_are_found_behind_scraps_and_behind_patchworks_of_scraps(large_spark):
+    rng = random.Random(5)
+    passage, hidden = random_words(rng, 56), random_words(rng, 56)
+    texts = {1: passage[:34], 2: passage[20:], 3: passage, 4: replaced(passage, [28])}
+    for number in range(8):
+        texts[10 + number] = line = random_words(rng, 30)
+        texts[20 + number] = hidden[:34] + line if number % 2 else line + hidden[20:]
+    texts |= {30: hidden, 31: replaced(hidden, [28])}
+    assert sorted(passages_of(large_spark, texts)) == [(4, 3, 0, 56, 0, 56, 1), (31, 30, 0, 56, 0, 56, 1)]
+
+
 def test_cutting_leaves_the_rest_as_written():
     assert cut_words(" a  b\nc d\te f ", [[3, 5], [1, 2], [3, 4]]) == " a  c f "
     assert cut_words("a b\nc", [[2, 3]]) == "a b" and cut_words(" a b ", [[0, 2]]) == ""
