@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.search import document_words, rarity, saturated
-from reeltally.functions.scores import highest_first
 from reeltally.functions.text import words
-from reeltally.operators.joins import Lookup, lookup_join, tiled_join
-from reeltally.operators.ranking import top_k
+from reeltally.operators.joins import Lookup, lookup_join
+from reeltally.operators.sparse_search import best_products
 from reeltally.workspace import materialize
 
-# Each word's postings are cut into this many bands by their share of the word's best gain.
-BANDS = 64
-
 
 def replay_tags_as_searches(movies: DataFrame, tags: DataFrame, since: int, k: int = 10) -> DataFrame:
     """Run each tag given from the time ``since`` as a ``search`` over documents that hold only the earlier tags.
@@ -58,25 +54,8 @@ def _relevance(pairs: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _first_places(queries: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """Each query's first ``k`` documents, exact down to its ``bar``, without visiting all holders of common words.
-
-    Each word's best documents are scored first, which raises the bar. A document that reaches some share of the
-    greatest possible relevance must reach that share of the best gain in one of its words, so only the bands from
-    that share up are joined.
-    """
-
-    def best(pairs: DataFrame) -> DataFrame:
-        scored = _relevance(pairs.select("query", "mid"), postings)
-        return top_k(scored, ["query"], [highest_first("relevance"), "mid"], k)
-
-    leaders = Lookup.of(top_k(postings, ["word"], [F.desc("gain"), "mid"], k))
-    peaks = Lookup.of(leaders.rows.where(F.col("pos") == 1).select("word", F.col("gain").alias("peak")))
-    asked = materialize(peaks.join(queries.withColumn("word", F.explode(F.split("query", " "))), "word"))
-    reached = best(leaders.join(asked, "word", stored=True)).where(F.col("pos") == k).select("query", "relevance")
-    needed = (F.max(F.greatest("bar", "relevance")) - 1e-8) / F.sum("peak")
-    lowest = asked.join(reached, "query", "left").groupBy("query").agg(F.floor(BANDS * needed).alias("lowest"))
-    bands = F.explode(F.sequence("lowest", F.lit(BANDS))).alias("band")
-    probes = materialize(asked.join(lowest, "query").select("query", "word", bands))
-    band = F.floor(BANDS * F.col("gain") / F.col("peak")).alias("band")
-    banded = materialize(peaks.join(postings, "word", stored=True).select("word", band, "mid"))
-    return best(tiled_join(probes, banded, ["word", "band"]))
+    """Each query's first ``k`` documents, exact down to its ``bar``, without a row for each holder of its words."""
+    numbered = materialize(queries.withColumn("number", F.monotonically_increasing_id()))
+    asked = numbered.select("number", F.explode(F.split("query", " ")), F.lit(1.0), F.col("bar") - 1e-8)
+    best = best_products(asked, postings.select("mid", "word", "gain"), k).toDF("number", "mid", "relevance", "pos")
+    return best.join(numbered, "number").select("query", "mid", "relevance", "pos")
