@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.joins import Lookup, lookup_join, rows_per_task, tile_side, tiled_join
 from reeltally.operators.ranking import number_rows
-from reeltally.operators.similarity import ROUNDING, dot_products
+from reeltally.operators.similarity import dot_products
+from reeltally.operators.sparse_search import ROUNDING
 from reeltally.workspace import materialize
 
 

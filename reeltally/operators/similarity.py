@@ -1,56 +1,27 @@
-"""The most similar sparse vectors by cosine, found without comparing every vector with every other.
-
-Take a vector's features from rare to common, and call the length of what is left from a feature onwards its
-``rest``. The cosine of two vectors is at most the product of their rests at the first feature they share (prefix
-filtering; Bayardo, Ma and Srikant, 2007). So only the rare features with a large rest are joined on, and the few
-candidates are then scored in full.
-
-Where a crowd of vectors hangs on one feature, each is first scored against the few that weigh it most. A vector
-whose list is then full looks only for better partners, which ends the search at once for a group of copies.
-"""
+"""Cosines and dot products of sparse vectors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.scores import highest_first
-from reeltally.operators.graphs import both_ways
-from reeltally.operators.joins import Lookup, lookup_join, tiled_join
-from reeltally.operators.ranking import running_total, top_k
+from reeltally.operators.joins import Lookup, lookup_join
+from reeltally.operators.ranking import top_k
+from reeltally.operators.sparse_search import best_products
 from reeltally.workspace import materialize
 
-# Bounds are compared with this much room, so that rounding cannot lose a pair that sits right on one.
-ROUNDING = 1e-9
-
-# A feature is crowded if its holders would fill this many lists.
-CROWD = 8
-
 
 def cosine_neighbours(vectors: DataFrame, threshold: float, k: int) -> DataFrame:
     """For each vector ``a``, the ``k`` most similar ``b`` whose cosine ``similarity`` reaches ``threshold``.
 
-    ``vectors`` has a row per ``id`` and ``feature`` with a positive ``weight`` and the feature's ``frequency``.
-    Every similarity is true and the best possible in its place; among equally similar partners the choice is fixed
-    by the data.
+    ``vectors`` has a row per integer ``id`` and ``feature`` with a positive ``weight`` and the feature's ``frequency``.
+    The result is exact, with ties at nine decimals to the smaller ``b``.
     """
     unit = _unit_vectors(vectors)
-    sizes = Lookup.of(unit.groupBy("id").agg(F.count("*").alias("size")))
-    postings = unit.where(F.col("rest") >= threshold - ROUNDING)
-
-    def best(candidates: DataFrame) -> DataFrame:
-        scored = both_ways(dot_products(candidates, unit, sizes), "a", "b").withColumnRenamed("product", "similarity")
-        return top_k(scored.where(F.col("similarity") >= threshold), ["a"], [highest_first("similarity"), "b"], k)
-
-    probes = postings.select("feature", F.col("id").alias("a"), "rest", F.lit(threshold - ROUNDING).alias("needed"))
-    partners = postings.select("feature", F.col("id").alias("b"), F.col("rest").alias("partner_rest"))
-    crowded = postings.groupBy("feature").count().where(F.col("count") > CROWD * (k + 1))
-    if crowded.isEmpty():
-        return best(_promising_pairs(probes, partners))
-    leaders = top_k(postings, ["feature"], [F.desc("weight"), "id"], k + 1).join(crowded, "feature", "left_semi")
-    first_tries = lookup_join(probes, leaders.select("feature", F.col("id").alias("b")), "feature").select("a", "b")
-    bars = best(first_tries).where(F.col("pos") == k).select("a", F.col("similarity").alias("bar"))
-    return best(_promising_pairs(*_still_in_reach(probes, partners, bars)).union(first_tries))
+    # A vector may find itself, which takes one place.
+    found = best_products(unit.withColumn("bar", F.lit(float(threshold))), unit, k + 1)
+    others = found.toDF("a", "b", "similarity", "place").where(F.col("a") != F.col("b"))
+    return top_k(others, ["a"], ["place"], k).drop("place")
 
 
 def dot_products(candidates: DataFrame, vectors: DataFrame, sizes: Lookup) -> DataFrame:
@@ -71,27 +42,8 @@ def dot_products(candidates: DataFrame, vectors: DataFrame, sizes: Lookup) -> Da
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """The vectors at length one with each feature's ``rest``, less the features that no other vector has."""
-    rarest_last = [F.desc("frequency"), F.desc("feature")]
-    summed = running_total(vectors, ["id"], rarest_last, F.col("weight") ** 2, "rest", total="square")
-    scaled = {"weight": F.col("weight") / F.sqrt("square"), "rest": F.sqrt(F.col("rest") / F.col("square"))}
-    return materialize(summed.where(F.col("frequency") > 1).withColumns(scaled).drop("square"))
-
-
-def _promising_pairs(probes: DataFrame, partners: DataFrame) -> DataFrame:
-    may_be_enough = F.col("rest") * F.col("partner_rest") >= F.col("needed")
-    return tiled_join(probes, partners, ["feature"]).where(may_be_enough).select("a", "b")
-
-
-def _still_in_reach(probes: DataFrame, partners: DataFrame, bars: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raise what each probe needs to its ``bar``, and drop the probes and partners that can then find no match."""
-    reach = partners.groupBy("feature").agg(F.max("partner_rest").alias("reach"))
-    probes = materialize(
-        lookup_join(lookup_join(probes, bars, "a", "left"), reach, "feature")
-        .withColumn("needed", F.greatest("needed", F.col("bar") + ROUNDING))
-        .where(F.col("rest") * F.col("reach") >= F.col("needed"))
-        .select(probes.columns)
-    )
-    demand = probes.groupBy("feature").agg((F.min(F.col("needed") / F.col("rest")) - ROUNDING).alias("demand"))
-    in_demand = lookup_join(partners, demand, "feature").where(F.col("partner_rest") >= F.col("demand"))
-    return probes, materialize(in_demand.drop("demand"))
+    """The vectors at length one, less the features that no other vector has."""
+    vectors = materialize(vectors)
+    lengths = vectors.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    shared = lookup_join(vectors.where(F.col("frequency") > 1), lengths, "id", stored=True)
+    return materialize(shared.select("id", "feature", (F.col("weight") / F.col("length")).alias("weight")))
