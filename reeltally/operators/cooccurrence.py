@@ -14,7 +14,7 @@ would do so in one task. This is the "stripes" design instead (Lin and Dyer, 201
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ MOST_SET_ASIDE = 31
 # NumPy counts a pair in a fraction of the time that Spark needs for a row.
 PAIRS_PER_ROW = 4
 
+# A task counts about this many pairs at a time, or all that it has of one item.
+PAIRS_AT_ONCE = 1 << 17
+
 
 def cooccurrences(
     members: DataFrame, basket: Sequence[str], item: str, min_common: int, involving: DataFrame | None = None
@@ -60,8 +63,8 @@ def cooccurrences(
     counted = (
         stripes.select(task.alias("task"), "item", "size", "mask", needed.alias("needed"), "partners")
         .repartitionById(min(tasks, 4 * shuffle_partitions(spark)), "task")
-        .groupBy("task")
-        .applyInArrow(count_stripes, "a long, size_a long, mask_a int, b long, met long")
+        .sortWithinPartitions("task", "item")
+        .mapInArrow(_count_in_slices, "a long, size_a long, mask_a int, b long, met long")
         .groupBy("a", "size_a", "mask_a", "b")
         .agg(F.sum("met").alias("met"))
     )
@@ -74,6 +77,27 @@ def cooccurrences(
     )
 
 
+def _count_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for stripes in whole_items(batches, PAIRS_AT_ONCE):
+        yield from count_stripes(stripes).to_batches()
+
+
+def whole_items(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Recut sorted stripes into tables that end with the ``task`` and ``item`` at which they reach ``size`` numbers."""
+    parts, held, last = [], 0, None
+    for batch in filter(len, batches):
+        tasks, items = batch["task"].to_numpy(), batch["item"].to_numpy()
+        is_first = np.append((tasks[0], items[0]) != last, (tasks[1:] != tasks[:-1]) | (items[1:] != items[:-1]))
+        filled = np.append(0, np.cumsum(batch["partners"].value_lengths().to_numpy() + 1))
+        starts, done = np.flatnonzero(is_first), 0
+        while (place := np.searchsorted(filled[starts], size - held)) < len(starts):
+            yield pa.Table.from_batches([*parts, batch[done : starts[place]]])
+            parts, held, done = [], -filled[starts[place]], starts[place]
+        parts, held, last = [*parts, batch[done:]], held + filled[-1], (tasks[-1], items[-1])
+    if parts:
+        yield pa.Table.from_batches(parts)
+
+
 def count_stripes(stripes: pa.Table) -> pa.Table:
     """How often each ``item`` has ``met`` each of its ``partners``, where that is as often as ``needed``."""
     lists = stripes["partners"].combine_chunks()
