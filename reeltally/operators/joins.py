@@ -85,6 +85,10 @@ class HotKeys:
         salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), self._share_count())
         return self._salted(facts, salt.cast("int"))
 
+    def split_by(self, facts: DataFrame, column: str) -> DataFrame:
+        """Like ``split``, but the facts of a key that agree in ``column`` stay together."""
+        return self._salted(facts, F.pmod(F.xxhash64(column), self._share_count()).cast("int"))
+
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy each lookup row to every share of its key."""
         return self._salted(lookup, F.explode(F.sequence(F.lit(0), self._share_count() - 1)))
