@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.genres import genre_members
-from reeltally.operators.joins import Lookup
+from reeltally.operators.joins import Lookup, key_remover
 from reeltally.plans.documents import DOCUMENT_TAGS, DOCUMENTS, write_documents
 from reeltally.plans.incremental import BatchId, batch_log
 from reeltally.plans.load import quarantine_of
@@ -37,9 +37,7 @@ def erase_accounts(
         for name, column in USER_COLUMNS.items():
             accounts = closed.select(F.col("uid").alias(column))
             if name in store and not store.read_matching(name, accounts.rows, [column]).isEmpty():
-                rows = store.read(name)
-                remaining = accounts.join(rows, column, "left_anti", stored=True).select(rows.columns)
-                commit.replace(name, remaining, store.table(name).lookup_by)
+                commit.retain(name, key_remover(accounts))
                 erased.append(name)
         if RATINGS in erased and COUNTS in store:
             members = genre_members(site.movies, site.terms)

@@ -73,6 +73,10 @@ class Layout:
         rows = narrow(self._load(table, folders, table.schema))
         return overridden(rows, narrow(self.read_changes(table, buckets)), table.key) if table.changes else rows
 
+    def read_copy(self, table: Table, column: str) -> DataFrame:
+        """The copy that is prepared for lookups by ``column``, without any upserts."""
+        return self._load(table, [f"{folder}/by_{column}" for folder in table.folders], table.schema)
+
     def read_changes(self, table: Table, buckets: Buckets | None = None) -> DataFrame:
         """The upserts of the table, also those that later ones override; at least those of ``buckets``."""
         schema = table.schema.add("_removed", BooleanType()).add("_change", IntegerType())
@@ -81,18 +85,24 @@ class Layout:
     def write(self, table: Table, rows: DataFrame, folder: str) -> None:
         rows.write.save(self.path(folder), table.format, **self._options)
 
-    def write_for_lookup(self, table: Table, rows: DataFrame, folder: str, column: str) -> None:
-        """Write a copy in hash buckets of ``column``, each file sorted by it."""
-        self._write_in_sections(table, rows, f"{folder}/by_{column}", _bucket(table, column), column)
+    def write_for_lookup(self, table: Table, rows: DataFrame, folder: str, column: str, gather: bool = True) -> None:
+        """Write a copy in hash buckets of ``column``, each file sorted by it.
+
+        There is no need to ``gather`` rows that are read from such buckets.
+        """
+        self._write_in_sections(table, rows, f"{folder}/by_{column}", _bucket(table, column), column, gather=gather)
 
     def write_by_value(self, table: Table, rows: DataFrame, folder: str, column: str) -> None:
         """Write one section per value of ``column``."""
         self._write_in_sections(table, rows, folder, F.coalesce(F.col(column).cast("string"), F.lit(str(None))))
 
-    def _write_in_sections(self, table: Table, rows: DataFrame, folder: str, section: Column, *order: str) -> None:
+    def _write_in_sections(
+        self, table: Table, rows: DataFrame, folder: str, section: Column, *order: str, gather: bool = True
+    ) -> None:
+        rows = rows.withColumn(_SECTION, section)
         # Rebalancing gathers each section into few files, and spreads an oversized one over many tasks.
-        gathered = rows.withColumn(_SECTION, section).hint("rebalance", _SECTION).sortWithinPartitions(_SECTION, *order)
-        gathered.write.save(self.path(folder), table.format, partitionBy=_SECTION, **self._options)
+        ordered = (rows.hint("rebalance", _SECTION) if gather else rows).sortWithinPartitions(_SECTION, *order)
+        ordered.write.save(self.path(folder), table.format, partitionBy=_SECTION, **self._options)
 
     def _within(self, folders: Sequence[str], buckets: Buckets) -> list[str]:
         """Of each folder, these buckets; or all of it, if it is not cut by their column."""

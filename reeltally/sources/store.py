@@ -191,6 +191,21 @@ class Commit:
         """Replace the table in full. It is stored once for each integer or text column in ``lookup_by``."""
         self._add_rows(name, self._new_table(rows, lookup_by), rows)
 
+    def retain(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by those of its rows that ``choose`` returns.
+
+        Each lookup copy is made from the same copy as it is now, so the rows stay in their buckets without a shuffle.
+        """
+        old = self.store.table(name)
+        if old.changes or not old.lookup_by:
+            self.replace(name, choose(self._layout.read(old)), old.lookup_by)
+            return
+        folder = self._new_folder(name, "rows")
+        table = replace(old, format=self.store.format, folders=[folder], key=[])
+        copies = {column: choose(self._layout.read_copy(old, column)) for column in old.lookup_by}
+        write = partial(self._layout.write_for_lookup, table, gather=False)
+        self._set(name, table, *[partial(write, rows, folder, column) for column, rows in copies.items()])
+
     def append(self, name: str, rows: DataFrame, lookup_by: Sequence[str] = ()) -> None:
         """Add rows and keep all earlier ones. A missing table is created, prepared for ``lookup_by``."""
         table = self.store.table(name) if name in self.store else self._new_table(rows, lookup_by)
