@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltally.operators.frames import concurrently
-from reeltally.operators.joins import Lookup, rows_per_task, shuffle_partitions, tile_side
+from reeltally.operators.joins import Lookup, partitions_for, rows_per_task, tile_side
 from reeltally.workspace import materialize
 
 # The bits of the mask.
@@ -53,7 +53,8 @@ def cooccurrences(
     if involving is not None:
         sized = sized.join(involving.toDF("item").withColumn("wanted", F.lit(True)), "item", "left")
     items = Lookup.of(sized.where(F.col("size") >= min_common))
-    stripes = _stripes(items.join(members.where(bit == 0), "item", stored=True), basket, loads, next_load)
+    kept = items.join(members.where(bit == 0), "item", stored=True)
+    stripes = _stripes(kept, basket, loads, next_load, partitions_for(spark, entries))
 
     tasks = max(math.ceil(pairs / rows_per_task(spark) / PAIRS_PER_ROW), spark.sparkContext.defaultParallelism)
     shares = F.ceil(F.col("size") * (1 + pairs / max(entries, 1)) / rows_per_task(spark))
@@ -62,7 +63,7 @@ def cooccurrences(
     needed = F.when(shares > 1, 1).otherwise(min_common - F.bit_count("mask"))
     counted = (
         stripes.select(task.alias("task"), "item", "size", "mask", needed.alias("needed"), "partners")
-        .repartitionById(min(tasks, 4 * shuffle_partitions(spark)), "task")
+        .repartitionById(min(tasks, partitions_for(spark, entries + pairs / PAIRS_PER_ROW)), "task")
         .sortWithinPartitions("task", "item")
         .mapInArrow(_count_in_slices, "a long, size_a long, mask_a int, b long, met long")
         .groupBy("a", "size_a", "mask_a", "b")
@@ -135,10 +136,9 @@ def _bit_of(set_aside: Sequence[Row], basket: Sequence[str]) -> Column:
     return F.coalesce(*bits, F.lit(0))
 
 
-def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_load: int) -> DataFrame:
+def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_load: int, partitions: int) -> DataFrame:
     """Each entry with a ``salt`` and its ``partners``: the items of its basket that come later by size and id."""
-    spark = entries.sparkSession
-    chunk_size, partitions = 2 * tile_side(spark), shuffle_partitions(spark)
+    chunk_size = 2 * tile_side(entries.sparkSession)
     is_selective = "wanted" in entries.columns
     in_order = F.sort_array(F.collect_list(F.struct("size", "item", "mask", *["wanted"] * is_selective))).alias("own")
 

@@ -1,6 +1,9 @@
+import re
+
 import pyarrow as pa
 
 from reeltally.operators import cooccurrence
+from tests.support import plan_of, session_like
 
 
 def test_stripes_are_counted_in_bounded_slices_that_keep_an_item_whole():
@@ -8,3 +11,10 @@ def test_stripes_are_counted_in_bounded_slices_that_keep_an_item_whole():
     slices = list(cooccurrence.whole_items(stripes.to_batches(7), 40))
     assert [len(part) for part in slices] == [9] * 33 + [3]
     assert pa.concat_tables(slices).equals(stripes)
+
+
+def test_baskets_and_stripes_get_more_partitions_as_they_grow(spark):
+    spark = session_like(spark, {"spark.sql.shuffle.partitions": "2", "spark.reeltally.rowsPerTask": "1000"})
+    members = spark.range(20_000).selectExpr("id div 10 AS uid", "id % 997 AS mid")
+    plan = plan_of(cooccurrence.cooccurrences(members, ["uid"], "mid", 1))
+    assert re.search(r"hashpartitioning\(uid#\w+, 20\)", plan) and re.search(r"task#\w+\)?, 23\)", plan)
