@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reeltally.analytics.statistics import dated, movie_totals
 from reeltally.functions.periods import DAY, day_of, epoch_seconds, month_before, month_number, year_month
 from reeltally.functions.scores import finite_score
-from reeltally.operators.joins import Lookup
+from reeltally.operators.joins import Lookup, key_filter
 from reeltally.operators.ranking import top_k
 from reeltally.workspace import materialize
 
@@ -58,24 +58,27 @@ def trending(ratings: DataFrame, as_of: date, half_life_days: float = 30) -> Dat
 
 
 def rating_bursts(ratings: DataFrame, baseline_days: int = 28, least: int = 20, factor: int = 5) -> DataFrame:
-    """Days on which a movie got ``least`` ratings and ``factor`` times its daily mean of the days before."""
-    days = (
-        ratings.withColumn("burst_day", day_of("ts"))
-        .where(F.col("burst_day").isNotNull())
-        .groupBy("mid", "burst_day")
-        .agg(
-            F.count("*").alias("ratings"),
-            F.count_distinct("uid").alias("raters"),
-            F.avg(finite_score()).alias("avg"),
-        )
-    )
+    """Days on which a movie got ``least`` ratings and ``factor`` times its daily mean of the days before.
+
+    Hardly any day is one, so all days are only counted. Raters and scores are looked at just for the bursts.
+    """
+    # The movie is a struct so that joins match a null id too.
+    day = {"movie": F.struct("mid"), "burst_day": day_of("ts")}
+    rated = ratings.withColumns(day).where(F.col("burst_day").isNotNull())
+    days = materialize(rated.groupBy("mid", "burst_day").agg(F.count("*").alias("ratings")))
+    days = days.withColumn("movie", day["movie"])
+    busy = Lookup.of(days.where(F.col("ratings") >= least).select("movie").distinct())
     # The window sees one row per day, not the votes themselves.
     before = Window.partitionBy("mid").orderBy(F.unix_date("burst_day")).rangeBetween(-baseline_days, -1)
-    return (
-        days.withColumn("before", F.coalesce(F.sum("ratings").over(before), F.lit(0)))
+    bursts = Lookup.of(
+        key_filter(busy)(days)
+        .withColumn("before", F.coalesce(F.sum("ratings").over(before), F.lit(0)))
         .where((F.col("ratings") >= least) & (F.col("ratings") * baseline_days >= F.col("before") * factor))
-        .select("mid", "burst_day", "ratings", "raters", (F.col("before") / baseline_days).alias("baseline"), "avg")
     )
+    votes = key_filter(bursts.select(*day))(rated)
+    voters = votes.groupBy(*day).agg(F.count_distinct("uid").alias("raters"), F.avg(finite_score()).alias("avg"))
+    baseline = (F.col("before") / baseline_days).alias("baseline")
+    return bursts.rows.join(voters, list(day)).select("mid", "burst_day", "ratings", "raters", baseline, "avg")
 
 
 def burst_free_scores(ratings: DataFrame) -> DataFrame:
