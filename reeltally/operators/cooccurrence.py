@@ -51,7 +51,8 @@ def cooccurrences(
     bit = _bit_of(set_aside, basket)
     sized = members.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(bit).alias("mask"))
     if involving is not None:
-        sized = sized.join(involving.toDF("item").withColumn("wanted", F.lit(True)), "item", "left")
+        wanted = involving.toDF("item").withColumn("wanted", F.lit(True))
+        sized = sized.join(wanted, "item", "left").fillna({"wanted": False})
     items = Lookup.of(sized.where(F.col("size") >= min_common))
     kept = items.join(members.where(bit == 0), "item", stored=True)
     stripes = _stripes(kept, basket, loads, next_load, partitions_for(spark, entries))
@@ -153,10 +154,16 @@ def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_lo
     def of_whole_baskets(rows: DataFrame) -> DataFrame:
         # Few rows become many here, so the partition count is fixed and not left to their size.
         arrays = rows.repartition(partitions, *basket).groupBy(basket).agg(in_order)
-        if is_selective:
-            return unfold(arrays.where(F.array_contains("own.wanted", True)), F.filter("own", is_partner)["item"])
-        all_but_last = arrays.withColumns({"ids": F.col("own.item"), "own": F.slice("own", 1, F.size("own") - 1)})
-        return unfold(all_but_last, F.slice("ids", F.col("i") + 2, chunk_size))
+        all_but_last = {"ids": F.col("own.item"), "own": F.slice("own", 1, F.size("own") - 1)}
+        later = F.slice("ids", F.col("i") + 2, chunk_size)
+        if not is_selective:
+            return unfold(arrays.withColumns(all_but_last), later)
+        # The wanted items are picked once per basket. Filtering it for each entry would take many times as long.
+        picked = {"flags": F.col("own.wanted"), "wanted_ids": F.filter("own", lambda entry: entry["wanted"])["item"]}
+        to_come = F.size(F.array_remove(F.slice("flags", F.col("i") + 2, chunk_size), False))
+        later_wanted = F.slice("wanted_ids", F.size("wanted_ids") - to_come + 1, chunk_size)
+        concerned = arrays.where(F.array_contains("own.wanted", True)).withColumns(picked | all_but_last)
+        return unfold(concerned, F.when(F.col("entry.wanted"), later).otherwise(later_wanted))
 
     if largest_load <= chunk_size:
         return of_whole_baskets(entries)

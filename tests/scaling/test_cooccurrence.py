@@ -18,3 +18,10 @@ def test_baskets_and_stripes_get_more_partitions_as_they_grow(spark):
     members = spark.range(20_000).selectExpr("id div 10 AS uid", "id % 997 AS mid")
     plan = plan_of(cooccurrence.cooccurrences(members, ["uid"], "mid", 1))
     assert re.search(r"hashpartitioning\(uid#\w+, 20\)", plan) and re.search(r"task#\w+\)?, 23\)", plan)
+
+
+def test_the_chosen_items_of_a_basket_are_picked_once_and_not_for_each_entry(spark):
+    members = spark.range(120).selectExpr("id % 4 AS uid", "id div 4 AS mid")
+    plan = plan_of(cooccurrence.cooccurrences(members, ["uid"], "mid", 1, spark.range(3)))
+    for_each_entry, for_each_basket = plan.split("Generate posexplode")
+    assert "lambdafunction" not in for_each_entry and "lambdafunction" in for_each_basket
