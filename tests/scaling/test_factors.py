@@ -1,8 +1,12 @@
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from reeltally.analytics.users import viewing_history
+from reeltally.models import factors
 from reeltally.models.factors import Loss, RatingMatrix
-from tests.support import plan_of, session_like, table
+from tests.support import plan_of, rows_of, session_like, table
 
 
 @pytest.mark.parametrize("confidence", [None, 10.0])
@@ -24,3 +28,37 @@ def test_blocks_solve_the_plain_equations_and_leave_the_cells_packed(spark, conf
         if confidence:
             system, target = movies.T @ movies + confidence * system, (1 + confidence) * target
         assert found[uid] == pytest.approx(np.linalg.solve(system + 0.1 * len(own) * np.eye(3), target), abs=1e-6)
+
+
+def test_many_light_users_do_not_multiply_the_copies_of_a_movie_vector(spark, monkeypatch):
+    spark, sent = session_like(spark, {"spark.reeltally.rowsPerTask": "1000"}), []
+    matrix = RatingMatrix(spark.range(20_000).selectExpr("id AS uid", "id % 100 AS mid", "1d AS value"))
+    vectors = table(spark, "mid long, vector array<float>", enumerate(np.random.default_rng(1).random((100, 12))))
+    monkeypatch.setattr(RatingMatrix, "_step", lambda _, loss, key, messages, is_last: sent.extend(messages.collect()))
+    matrix.fit_users(Loss(12, 0.1), vectors)
+    assert sum(len(row.vectors) for row in sent) <= 8 * 100 * 12 * 4
+
+
+def test_a_block_gives_the_same_vectors_however_many_ids_are_solved_at_once(monkeypatch):
+    rng, loss = np.random.default_rng(1), Loss(3, 0.1, 10.0)
+    uids, mids = np.nonzero(rng.random((50, 90)) < rng.random((50, 1)))
+    cells = pa.table({"tile": [0] * len(uids), "uid": uids - 20, "mid": mids, "value": rng.random(len(uids))})
+    tile = factors._as_tile(cells, {"uid": 1, "mid": 1}).to_pylist()[0]
+
+    def seen_by(key, other):
+        packed = tile[f"{key}_ids"], tile[key], tile[other], tile["value"]
+        return {"block": 0, "partner": 0} | dict(zip(factors.Tile._fields, packed))
+
+    movies = factors.Block(0, pd.Index(range(90)), rng.normal(size=(90, 3)).astype(np.float32), [seen_by("mid", "uid")])
+    message = next(movies.messages(loss, 1)).to_pylist()[0]
+    at_once = factors.Block.solve(loss, [message | seen_by("uid", "mid")])
+    monkeypatch.setattr(factors, "_SOLVED_AT_ONCE", 7)
+    assert np.array_equal(factors.Block.solve(loss, [message | seen_by("uid", "mid")]).vectors, at_once.vectors)
+
+
+def test_the_history_holds_each_pair_once_and_keeps_users_together(spark):
+    history = viewing_history(spark.range(3000).selectExpr("id % 100 AS uid", "id div 200 AS mid", "id / 300 AS score"))
+    pairs = {(n % 100, n // 200) for n in range(3000)}
+    liked = {(n % 100, n // 200) for n in range(1200, 1501)}
+    assert rows_of(history) == rows_of((*pair, pair in liked) for pair in pairs)
+    assert history.selectExpr("uid", "input_file_name()").distinct().count() < 100 + 8
