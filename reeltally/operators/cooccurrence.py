@@ -5,6 +5,7 @@ would do so in one task. This is the "stripes" design instead (Lin and Dyer, 201
 
 * Each entry of a basket becomes one row, a stripe, with an array of the basket's more popular items. So there
   are no more rows than in the input, and a blockbuster, which has few items above it, carries next to nothing.
+  Items are numbered by popularity, and an array travels as the gaps between its numbers, a byte or two each.
 * A task counts the stripes of some items with NumPy and returns only the pairs that can reach the minimum.
   An item with too many stripes for one task is salted, and a basket too large for one array is cut into chunks.
 * A pair that needs ``n`` shared baskets has one outside the ``n - 1`` largest. So those, the scripted accounts,
@@ -14,15 +15,19 @@ would do so in one task. This is the "stripes" design instead (Lin and Dyer, 201
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from reeltally.functions.id_lists import pack_ids, unpack_ids
 from reeltally.operators.frames import concurrently
 from reeltally.operators.joins import Lookup, partitions_for, rows_per_task, tile_side
+from reeltally.operators.ranking import number_rows
 from reeltally.workspace import materialize
 
 # The bits of the mask.
@@ -53,7 +58,7 @@ def cooccurrences(
     if involving is not None:
         wanted = involving.toDF("item").withColumn("wanted", F.lit(True))
         sized = sized.join(wanted, "item", "left").fillna({"wanted": False})
-    items = Lookup.of(sized.where(F.col("size") >= min_common))
+    items = Lookup.of(number_rows(sized.where(F.col("size") >= min_common), [], ["size", "item"], "number"))
     kept = items.join(members.where(bit == 0), "item", stored=True)
     stripes = _stripes(kept, basket, loads, next_load, partitions_for(spark, entries))
 
@@ -64,6 +69,7 @@ def cooccurrences(
     needed = F.when(shares > 1, 1).otherwise(min_common - F.bit_count("mask"))
     counted = (
         stripes.select(task.alias("task"), "item", "size", "mask", needed.alias("needed"), "partners")
+        .mapInArrow(_pack_stripes, "task int, item long, size long, mask int, needed int, partners binary")
         .repartitionById(min(tasks, partitions_for(spark, entries + pairs / PAIRS_PER_ROW)), "task")
         .sortWithinPartitions("task", "item")
         .mapInArrow(_count_in_slices, "a long, size_a long, mask_a int, b long, met long")
@@ -72,18 +78,31 @@ def cooccurrences(
     )
     common = F.col("met") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask")))
     return (
-        items.select(F.col("item").alias("b"), F.col("size").alias("size_b"), "mask")
+        items.select(F.col("number").alias("b"), "item", F.col("size").alias("size_b"), "mask")
         .join(counted, "b")
         .where(common >= min_common)
-        .select("a", "b", common.alias("common"), "size_a", "size_b")
+        .select("a", F.col("item").alias("b"), common.alias("common"), "size_a", "size_b")
     )
 
 
+def _pack_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _recoded(batches, pc.list_value_length, pack_ids)
+
+
 def _count_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for stripes in whole_items(batches, PAIRS_AT_ONCE):
+    for stripes in whole_items(_recoded(batches, pc.binary_length, unpack_ids), PAIRS_AT_ONCE):
         yield from count_stripes(stripes).to_batches()
 
 
+def _recoded(batches: Iterable[pa.RecordBatch], length: Callable, recode: Callable) -> Iterator[pa.RecordBatch]:
+    """The stripes with their ``partners`` in another form, in runs of a bounded total ``length``."""
+    for batch in filter(len, batches):
+        runs = np.cumsum(length(batch["partners"]).to_numpy()) // PAIRS_AT_ONCE
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(runs)) + 1, len(batch)]):
+            run = batch[start:end]
+            yield run.drop_columns(["partners"]).append_column("partners", recode(run["partners"]))
+
+
 def whole_items(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     """Recut sorted stripes into tables that end with the ``task`` and ``item`` at which they reach ``size`` numbers."""
     parts, held, last = [], 0, None
@@ -138,10 +157,11 @@ def _bit_of(set_aside: Sequence[Row], basket: Sequence[str]) -> Column:
 
 
 def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_load: int, partitions: int) -> DataFrame:
-    """Each entry with a ``salt`` and its ``partners``: the items of its basket that come later by size and id."""
+    """Each entry with a ``salt`` and its ``partners``: the ascending numbers of its basket's later items."""
     chunk_size = 2 * tile_side(entries.sparkSession)
     is_selective = "wanted" in entries.columns
-    in_order = F.sort_array(F.collect_list(F.struct("size", "item", "mask", *["wanted"] * is_selective))).alias("own")
+    fields = "number", "size", "item", "mask", *["wanted"] * is_selective
+    in_order = F.sort_array(F.collect_list(F.struct(*fields))).alias("own")
 
     def is_partner(other: Column) -> Column:
         comes_later = other > F.col("entry")
@@ -154,12 +174,12 @@ def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_lo
     def of_whole_baskets(rows: DataFrame) -> DataFrame:
         # Few rows become many here, so the partition count is fixed and not left to their size.
         arrays = rows.repartition(partitions, *basket).groupBy(basket).agg(in_order)
-        all_but_last = {"ids": F.col("own.item"), "own": F.slice("own", 1, F.size("own") - 1)}
+        all_but_last = {"ids": F.col("own.number"), "own": F.slice("own", 1, F.size("own") - 1)}
         later = F.slice("ids", F.col("i") + 2, chunk_size)
         if not is_selective:
             return unfold(arrays.withColumns(all_but_last), later)
         # The wanted items are picked once per basket. Filtering it for each entry would take many times as long.
-        picked = {"flags": F.col("own.wanted"), "wanted_ids": F.filter("own", lambda entry: entry["wanted"])["item"]}
+        picked = {"flags": F.col("own.wanted"), "wanted_ids": F.filter("own", lambda each: each["wanted"])["number"]}
         to_come = F.size(F.array_remove(F.slice("flags", F.col("i") + 2, chunk_size), False))
         later_wanted = F.slice("wanted_ids", F.size("wanted_ids") - to_come + 1, chunk_size)
         concerned = arrays.where(F.array_contains("own.wanted", True)).withColumns(picked | all_but_last)
@@ -174,6 +194,6 @@ def _stripes(entries: DataFrame, basket: list[str], loads: DataFrame, largest_lo
     others = chunks.drop("load").toDF(*basket, "other_chunk", "other")
     facing = chunks.withColumn("other_chunk", F.explode(F.sequence(F.lit(0), cuts - 1)))
     facing = facing.join(others, [*basket, "other_chunk"])
-    later = F.filter("other", is_partner)["item"]
+    later = F.filter("other", is_partner)["number"]
     of_chunks = unfold(facing.repartition(partitions, *basket, "chunk", "other_chunk"), later, "other_chunk")
     return of_whole_baskets(large.join(entries, basket, "left_anti")).union(of_chunks)

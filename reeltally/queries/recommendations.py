@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics.genres import genre_members
-from reeltally.analytics.users import seen_movies
+from reeltally.analytics.users import seen_movies, viewing_history
 from reeltally.queries import sql_parts as sql
 from reeltally.recommend import neighbours, picks, rules
 from reeltally.recommend.evaluation import compare_recommenders
@@ -80,10 +80,11 @@ GROUP BY recommender, audience
 def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the feed's users rated something that genre picks, neighbours or plain popularity had offered them."""
     site = Site.at(spark, data_dir)
+    history = viewing_history(site.ratings)
     lists = {
-        "genre_picks": picks.genre_picks(genre_members(site.movies, site.terms), site.ratings),
-        "neighbours": neighbours.neighbour_recommendations(site.ratings),
-        "popular": picks.popular_picks(site.ratings),
+        "genre_picks": picks.genre_picks(genre_members(site.movies, site.terms), site.ratings, history=history),
+        "neighbours": neighbours.neighbour_recommendations(site.ratings, history=history),
+        "popular": picks.popular_picks(site.ratings, history=history),
     }
     return compare_recommenders(lists, site.rating_feed)
 

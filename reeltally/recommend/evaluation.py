@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from reeltally.analytics.users import seen_movies
 from reeltally.operators.frames import stack
+from reeltally.operators.joins import key_sieve
 from reeltally.workspace import materialize
 
+# A sieve this full lets about one in sixteen of the other rows through.
+KEYS_PER_WORD = 4
+
 
 def compare_recommenders(lists: Mapping[str, DataFrame], later_ratings: DataFrame) -> DataFrame:
     """One row per ``recommender``, from its lists of ``uid``, ``pos`` and ``mid``.
@@ -20,21 +24,21 @@ def compare_recommenders(lists: Mapping[str, DataFrame], later_ratings: DataFram
     one over the place of the first hit, are means over all users who count, so giving no list is a miss, and a
     recommender without any list gets zeros.
     """
-    later = materialize(seen_movies(later_ratings).withColumn("is_hit", F.lit(True)))
-    returning = later.select("uid").distinct()
-    entries = materialize(
-        stack(rows.select(F.lit(name).alias("recommender"), "uid", "pos", "mid") for name, rows in lists.items())
-        .join(returning, "uid", "left_semi")
-        .join(later, ["uid", "mid"], "left")
-    )
-    first_hits = entries.groupBy("recommender", "uid").agg(F.min(F.when(F.col("is_hit"), F.col("pos"))).alias("pos"))
+    later = materialize(seen_movies(later_ratings))
+    returning = materialize(later.select("uid").distinct())
+    offered = stack(rows.select(F.lit(name).alias("recommender"), "uid", "pos", "mid") for name, rows in lists.items())
+    # Many users do not return and few entries are hits, so the others are sieved out before each join's shuffle.
+    entries = materialize(key_sieve(returning, KEYS_PER_WORD)(offered).join(returning, "uid", "left_semi"))
+    hits = key_sieve(later, KEYS_PER_WORD)(entries).join(later, ["uid", "mid"], "left_semi")
+    first_hits = hits.groupBy("recommender", "uid").agg(F.min("pos").alias("pos"))
     reach = entries.groupBy("recommender").agg(F.count_distinct("mid").alias("movies"))
+    served = entries.groupBy("recommender").agg(F.count_distinct("uid").alias("users"))
     audience = returning.count()
     quality = first_hits.groupBy("recommender").agg(
-        F.count("*").alias("users"),
         F.count("pos").alias("hits"),
         (F.count("pos") / audience).alias("hit_rate"),
-        (F.sum(F.coalesce(1 / F.col("pos"), F.lit(0))) / audience).alias("reciprocal_rank"),
+        (F.sum(1 / F.col("pos")) / audience).alias("reciprocal_rank"),
     )
     names = later.sparkSession.range(1).select(F.explode(F.lit(list(lists))).alias("recommender"))
-    return names.join(reach.join(quality, "recommender"), "recommender", "left").fillna(0)
+    figures = reach.join(served, "recommender").join(quality, "recommender", "left")
+    return names.join(figures, "recommender", "left").fillna(0)

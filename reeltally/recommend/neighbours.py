@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.analytics.tags import tag_users
-from reeltally.functions.scores import highest_first, is_like
+from reeltally.analytics.users import viewing_history
+from reeltally.functions.scores import highest_first
 from reeltally.operators.cooccurrence import cooccurrences
-from reeltally.operators.frames import stack
 from reeltally.operators.graphs import both_ways
-from reeltally.operators.joins import SALT, HotKeys, Lookup, lookup_join, partitions_for
+from reeltally.operators.joins import Lookup, lookup_join
 from reeltally.operators.ranking import top_k
 from reeltally.operators.similarity import cosine_neighbours
+from reeltally.recommend.offers import best_offers
 from reeltally.workspace import materialize
 
 NEIGHBOURS = 10
@@ -33,24 +34,14 @@ def audience_neighbours(seen: DataFrame, k: int = NEIGHBOURS, min_common: int =
     return best.select("mid", "pos", "other_mid", "common", "similarity")
 
 
-def neighbour_recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """Each user's ``k`` unrated movies with the greatest summed similarity to the movies they liked."""
-    seen = materialize(ratings.groupBy("uid", "mid").agg(F.bool_or(is_like()).alias("is_liked")))
-    neighbours = audience_neighbours(seen).select("mid", "other_mid", "similarity")
-    offers = lookup_join(seen.where("is_liked"), neighbours, "mid", stored=True)
-    # What a user has seen travels with their offers, as rows without a similarity. Once all rows of a user are in one
-    # task, they are summed, checked and cut to the best few before anything is shuffled again.
-    rows = stack([offers.select("uid", F.col("other_mid").alias("mid"), "similarity"), seen.select("uid", "mid")])
-    size = seen.agg(F.count("*") + NEIGHBOURS * F.count_if("is_liked")).first()[0]
-    candidates = (
-        HotKeys(seen, ["uid"])
-        .split_by(rows, "mid")
-        .repartition(partitions_for(ratings.sparkSession, size), "uid", SALT)
-        .groupBy("uid", SALT, "mid")
-        .agg(F.sum("similarity").alias("score"), F.every(F.col("similarity").isNotNull()).alias("is_unseen"))
-        .where("is_unseen")
-    )
-    return top_k(candidates, ["uid"], [highest_first("score"), "mid"], k).select("uid", "pos", "mid", "score")
+def neighbour_recommendations(ratings: DataFrame, k: int = 10, history: DataFrame | None = None) -> DataFrame:
+    """Each user's ``k`` unrated movies with the greatest summed similarity to the movies they liked.
+
+    ``history`` is the ``viewing_history`` of these ratings, for a caller that has it already.
+    """
+    history = viewing_history(ratings) if history is None else history
+    neighbours = Lookup.of(audience_neighbours(history).select("mid", "other_mid", "similarity"))
+    return best_offers(history, neighbours, NEIGHBOURS, k)
 
 
 def tag_neighbours(tags: DataFrame, k: int = 10, threshold: float = 0.5, min_tags: int = 5) -> DataFrame:

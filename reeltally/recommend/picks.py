@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.analytics.genres import genre_ranking
 from reeltally.analytics.statistics import average_scores
-from reeltally.analytics.users import seen_movies
+from reeltally.analytics.users import viewing_history
+from reeltally.functions.flags import Flags
 from reeltally.operators.cooccurrence import cooccurrences
 from reeltally.operators.graphs import both_ways
-from reeltally.operators.joins import Lookup, lookup_join, rows_per_task, shuffle_partitions
+from reeltally.operators.joins import SALT, HotKeys, Lookup, key_sieve, lookup_join, partitions_for, rows_per_task
 from reeltally.operators.ranking import number_rows, top_k
 from reeltally.workspace import materialize
 
@@ -20,34 +21,76 @@ def first_unseen(requests: DataFrame, ranked: DataFrame, list_key: str, seen: Da
 
     ``requests`` is a written table of ``uid``, the list's key and ``seen``, at least the number of the list's
     movies that the user has seen. The answer lies within the first ``k + seen`` places, so only these are looked
-    at: the work follows the number of ratings, not users times movies, and no list is ever cut short.
+    at: the work follows the number of ratings, not users times movies, and no list is ever cut short. The places
+    that a user has seen are gathered, and only the first ``k`` others become rows.
     """
-    chunk = rows_per_task(requests.sparkSession)
-    depths = requests.groupBy(list_key).agg((F.max("seen") + k).alias("depth"))
-    heads = lookup_join(ranked, depths, list_key).where(F.col("pos") <= F.col("depth")).drop("depth")
+    chunk, request, depth = rows_per_task(requests.sparkSession), ["uid", list_key], F.col("seen") + k
+
+    def down_to(depths: DataFrame, lists: DataFrame) -> Lookup:
+        deepest = depths.toDF(list_key, "depth").groupBy(list_key).agg(F.max("depth").alias("depth"))
+        return Lookup.of(lookup_join(lists, deepest, list_key).where(F.col("pos") <= F.col("depth")).drop("depth"))
+
+    heads = down_to(requests.select(list_key, depth), ranked)
+    listed = key_sieve(heads.rows.select("mid"))(seen.select("uid", "mid"))
+    asked = lookup_join(listed, requests.select(*request, "seen"), "uid")
     # A user who has seen a great deal gets their places in chunks, which spread over the cluster.
-    places = (
-        requests.withColumn("start", F.explode(F.sequence(F.lit(1), F.col("seen") + k, F.lit(chunk))))
-        .repartition(shuffle_partitions(requests.sparkSession), "uid", "start")
-        .withColumn("pos", F.explode(F.sequence("start", F.least(F.col("start") + chunk - 1, F.col("seen") + k))))
-        .select("uid", list_key, "pos")
+    taken = (
+        heads.select(list_key, "mid", "pos")
+        .join(asked, [list_key, "mid"])
+        .where(F.col("pos") <= depth)
+        .groupBy(*request, (F.col("pos") - (F.col("pos") - 1) % chunk).alias("start"))
+        .agg(F.collect_list(F.col("pos").cast("long")).alias("taken"))
+    )
+    end = F.least(F.col("start") + F.least(F.lit(chunk), F.size("taken") + k) - 1, depth)
+    free = materialize(
+        requests.select(*request, "seen", F.explode(F.sequence(F.lit(1), depth, F.lit(chunk))).alias("start"))
+        .join(taken, [*request, "start"], "left")
+        .withColumn("taken", F.coalesce("taken", F.array()))
+        .withColumn("free", F.slice(F.array_except(F.sequence("start", end), "taken"), 1, k))
+        .groupBy(request)
+        .agg(F.slice(F.sort_array(F.flatten(F.collect_list("free"))), 1, k).alias("free"))
     )
-    candidates = lookup_join(places, heads, [list_key, "pos"]).join(seen, ["uid", "mid"], "left_anti")
-    return top_k(candidates.withColumnRenamed("pos", "place"), ["uid"], ["place"], k).drop("place")
+    places = free.select(*request, F.posexplode("free").alias("index", "pos"))
+    picks = down_to(free.select(list_key, F.array_max("free")), heads.rows).join(places, [list_key, "pos"], stored=True)
+    return picks.drop("pos").withColumn("pos", F.col("index") + 1).drop("index")
 
 
-def genre_picks(members: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best-rated movies that each user has not rated, from the genre of which they have seen most."""
-    seen, genres = materialize(seen_movies(ratings)), Lookup.of(members)
-    tastes = genres.join(seen, "mid", stored=True).groupBy("uid", "genre").agg(F.count("*").alias("seen"))
-    favourites = materialize(top_k(tastes, ["uid"], [F.desc("seen"), "genre"], 1).drop("pos"))
-    charts = genre_ranking(genres.rows, average_scores(ratings)).drop("genre_size")
+def genre_picks(members: DataFrame, ratings: DataFrame, k: int = 10, history: DataFrame | None = None) -> DataFrame:
+    """The ``k`` best-rated movies that each user has not rated, from the genre of which they have seen most.
+
+    ``history`` is the ``viewing_history`` of these ratings, for a caller that has it already.
+    """
+    seen, genres = viewing_history(ratings) if history is None else history, materialize(members)
+    favourites = materialize(_favourite_genres(seen.select("uid", "mid"), genres))
+    charts = genre_ranking(genres, average_scores(ratings)).drop("genre_size")
     return first_unseen(favourites, charts, "genre", seen, k).select("uid", "genre", "pos", "mid", "avg")
 
 
-def popular_picks(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` movies with the most raters that each user has not rated: the baseline that others have to beat."""
-    seen, everyone = materialize(seen_movies(ratings)), F.lit("site")
+def _favourite_genres(seen: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``genre`` of which each user has ``seen`` most, ties to the first. A movie's genres travel as flags."""
+    spark, terms = seen.sparkSession, [row.genre for row in members.select("genre").dropna().distinct().collect()]
+    flags = Flags(sorted(terms))
+    flagged = lookup_join(seen, members.groupBy("mid").agg(*flags.collect("genre")), "mid", stored=True)
+    hot, most_seen = HotKeys(seen, ["uid"]), [F.desc("seen"), "genre"]
+    shares = (
+        hot.split_by(flagged, "mid")
+        .repartition(partitions_for(spark, seen.count()), "uid", SALT)
+        .withColumn("genre", F.explode(flags.labels()))
+        .groupBy("uid", SALT, "genre")
+        .agg(F.count("*").alias("seen"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("uid", SALT).orderBy(*most_seen)))
+    )
+    # Only a hot user has several shares, whose counts must all meet.
+    tastes = hot.marked(shares, "is_hot").where(F.col("is_hot") | (F.col("place") == 1)).repartition("uid")
+    return top_k(tastes.groupBy("uid", "genre").agg(F.sum("seen").alias("seen")), ["uid"], most_seen, 1).drop("pos")
+
+
+def popular_picks(ratings: DataFrame, k: int = 10, history: DataFrame | None = None) -> DataFrame:
+    """The ``k`` movies with the most raters that each user has not rated: the baseline that others have to beat.
+
+    ``history`` is the ``viewing_history`` of these ratings, for a caller that has it already.
+    """
+    seen, everyone = viewing_history(ratings) if history is None else history, F.lit("site")
     chart = number_rows(seen.groupBy("mid").count(), [], [F.desc("count"), "mid"]).withColumn("chart", everyone)
     requests = materialize(seen.groupBy("uid").agg(F.count("*").alias("seen"), everyone.alias("chart")))
     return first_unseen(requests, chart, "chart", seen, k).select("uid", "pos", "mid")

@@ -1,7 +1,8 @@
 import re
 
 from reeltally.recommend.neighbours import neighbour_recommendations
-from tests.support import plan_of, rows_of, session_like
+from reeltally.recommend.picks import first_unseen
+from tests.support import assert_same_rows, plan_of, rows_of, session_like
 
 
 def test_offers_are_summed_and_checked_in_their_user_s_partition(spark):
@@ -11,3 +12,24 @@ def test_offers_are_summed_and_checked_in_their_user_s_partition(spark):
     assert re.search(r"hashpartitioning\(uid#\w+, _salt#\w+, 5\)", plan_of(lists))
     assert "LeftAnti" not in plan_of(lists)
     assert rows_of(lists.drop("score")) == [(0, 1, 0)]
+
+
+def test_offers_made_in_their_user_s_block_give_the_same_lists(spark):
+    def lists(session):
+        uid = "if(id < 400, -1, id % 150) AS uid"
+        ratings = session.range(2000).selectExpr(uid, "pmod(xxhash64(id), 90) - 9 AS mid", "double(id % 7) AS score")
+        return neighbour_recommendations(ratings)
+
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.reeltally.rowsPerTask": "500"}
+    in_blocks = lists(session_like(spark, large))
+    assert "FlatMapCoGroupsInArrow" in plan_of(in_blocks)
+    assert_same_rows(in_blocks, lists(spark))
+
+
+def test_only_the_places_that_are_picked_become_rows(spark):
+    ranked = spark.range(1, 100).selectExpr("'all' AS chart", "id AS pos", "id + 100 AS mid")
+    seen = spark.range(101, 190).where("id <> 105").selectExpr("7L AS uid", "id AS mid")
+    requests = spark.range(1).selectExpr("7L AS uid", "'all' AS chart", "88L AS seen")
+    picks = first_unseen(requests, ranked, "chart", seen, 3)
+    assert "hashpartitioning" not in plan_of(picks)
+    assert rows_of(picks.select("pos", "mid")) == [(1, 105), (2, 190), (3, 191)]
