@@ -30,8 +30,8 @@ def debiased_scores(ratings: DataFrame, penalty: float = 10.0, tolerance: float
         excess = F.col("total") - n * mean
 
         def apply_equations(offsets: DataFrame) -> DataFrame:
-            users = graph.per_user(offsets, (F.sum(n * F.col("value")) / (F.sum(n) + penalty)).alias("absorbed"))
-            return graph.per_movie(users, F.sum(-n * F.col("absorbed")).alias("coupling"))
+            absorbed = (F.sum(n * F.col("value")) / (F.sum(n) + penalty)).alias("absorbed")
+            return graph.round_trip(offsets, absorbed, F.sum(-n * F.col("absorbed")).alias("coupling"))
 
         leniency = graph.edges.groupBy("uid").agg((F.sum(excess) / (F.sum(n) + penalty)).alias("leniency"))
         equations = graph.per_movie(
@@ -56,8 +56,8 @@ def reputation_weighted_scores(ratings: DataFrame, iterations: int = 10, benefit
 
         def step(scores: DataFrame) -> DataFrame:
             straying = F.avg((vote - F.col("weighted")) * (vote - F.col("weighted")))
-            weights = graph.per_user(scores, (1 / (benefit_of_doubt + straying)).alias("weight"))
-            return graph.per_movie(weights, (F.sum(vote * F.col("weight")) / F.sum("weight")).alias("weighted"))
+            weight = (1 / (benefit_of_doubt + straying)).alias("weight")
+            return graph.round_trip(scores, weight, (F.sum(vote * F.col("weight")) / F.sum("weight")).alias("weighted"))
 
         plain = graph.edges.groupBy("mid").agg(F.count("*").alias("voters"), F.avg(vote).alias("plain"))
         weighted = iterate(plain.select("mid", F.col("plain").alias("weighted")), step, iterations - 1)
