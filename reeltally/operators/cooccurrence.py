@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reeltally.functions.id_lists import pack_ids, unpack_ids
+from reeltally.functions.scores import highest_first
+from reeltally.operators.best_lists import best_places
 from reeltally.operators.frames import concurrently
-from reeltally.operators.joins import Lookup, partitions_for, rows_per_task, tile_side
-from reeltally.operators.ranking import number_rows
+from reeltally.operators.joins import SALT, HotKeys, Lookup, partitions_for, rows_per_task, tile_side
+from reeltally.operators.ranking import number_rows, top_k
 from reeltally.workspace import materialize
 
 # The bits of the mask.
@@ -39,6 +41,13 @@ PAIRS_PER_ROW = 4
 # A task counts about this many pairs at a time, or all that it has of one item.
 PAIRS_AT_ONCE = 1 << 17
 
+_BATCHES_AT_ONCE = 32
+
+# Similarities further apart than this cannot tie at nine decimals.
+_TIE = 2e-9
+
+_COUNT = "a long, size_a long, mask_a int, b long, met long, is_near boolean"
+
 
 def cooccurrences(
     members: DataFrame, basket: Sequence[str], item: str, min_common: int, involving: DataFrame | None = None
@@ -49,6 +58,37 @@ def cooccurrences(
     ``members`` holds each basket and integer item once. It is read several times, so it should be a written table.
     Given ``involving``, one column of distinct items, only pairs with one of these are counted at all.
     """
+    return _count_pairs(members, basket, item, min_common, involving)[0].drop("is_near")
+
+
+def nearest_by_overlap(members: DataFrame, basket: Sequence[str], item: str, min_common: int, k: int) -> DataFrame:
+    """For each item ``a``, exactly the ``k`` of its ``cooccurrences`` with the greatest ``similarity``, by ``pos``.
+
+    That is ``common`` over the geometric mean of the two sizes. Ties at nine decimals go to the smaller ``b``.
+    """
+    pairs, partitions = _count_pairs(members, basket, item, min_common, nearest=k)
+    similarity = F.col("common") / F.sqrt(F.col("size_a").cast("double") * F.col("size_b"))
+    # Left to itself, ``top_k`` would sort all pairs in the session's partitions, however many pairs there are.
+    contenders = (
+        pairs.select("a", "b", "common", similarity.alias("similarity"), "is_near")
+        .mapInArrow(lambda batches: _contenders(batches, k), "a long, b long, common long, similarity double")
+        .repartition(partitions, "a")
+    )
+    return top_k(contenders, ["a"], [highest_first("similarity"), "b"], k)
+
+
+def _count_pairs(
+    members: DataFrame,
+    basket: Sequence[str],
+    item: str,
+    min_common: int,
+    involving: DataFrame | None = None,
+    nearest: int | None = None,
+) -> tuple[DataFrame, int]:
+    """The ``cooccurrences``, and the number of partitions that keeps each task's share of them bounded.
+
+    A pair ``is_near`` unless it is sure that ``b`` is not among the ``nearest`` to ``a``.
+    """
     spark, basket = members.sparkSession, list(basket)
     members = members.select(*basket, F.col(item).cast("long").alias("item"))
     loads = members.groupBy(basket).agg(F.count("*").alias("load"))
@@ -63,35 +103,79 @@ def cooccurrences(
     stripes = _stripes(kept, basket, loads, next_load, partitions_for(spark, entries))
 
     tasks = max(math.ceil(pairs / rows_per_task(spark) / PAIRS_PER_ROW), spark.sparkContext.defaultParallelism)
-    shares = F.ceil(F.col("size") * (1 + pairs / max(entries, 1)) / rows_per_task(spark))
+    partitions, stripe_size = partitions_for(spark, entries + pairs / PAIRS_PER_ROW), 1 + pairs / max(entries, 1)
+    shares = F.ceil(F.col("size") * stripe_size / rows_per_task(spark))
+    shortlist = _Shortlist(items.rows, nearest, min_common, rows_per_task(spark) // stripe_size) if nearest else None
     task = F.pmod(F.xxhash64("item", F.pmod("salt", shares)), F.lit(tasks)).cast("int")
     # The task of a salted item sees only some of its stripes, and has to return all that it counts.
     needed = F.when(shares > 1, 1).otherwise(min_common - F.bit_count("mask"))
     counted = (
         stripes.select(task.alias("task"), "item", "size", "mask", needed.alias("needed"), "partners")
         .mapInArrow(_pack_stripes, "task int, item long, size long, mask int, needed int, partners binary")
-        .repartitionById(min(tasks, partitions_for(spark, entries + pairs / PAIRS_PER_ROW)), "task")
+        .repartitionById(min(tasks, partitions), "task")
         .sortWithinPartitions("task", "item")
-        .mapInArrow(_count_in_slices, "a long, size_a long, mask_a int, b long, met long")
-        .groupBy("a", "size_a", "mask_a", "b")
-        .agg(F.sum("met").alias("met"))
+        .mapInArrow(lambda batches: _count_in_slices(batches, shortlist), _COUNT)
     )
+    # One shuffle both completes the counts and brings them to their second item.
+    seconds = items.rows.select(F.col("number").alias("b"), "item", F.col("size").alias("size_b"), "mask")
+    hot = HotKeys(seconds, ["b"], F.col("size_b") * stripe_size)
     common = F.col("met") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask")))
-    return (
-        items.select(F.col("number").alias("b"), "item", F.col("size").alias("size_b"), "mask")
-        .join(counted, "b")
+    completed = (
+        hot.split_by(counted, "a")
+        .repartition(partitions, "b", SALT)
+        .groupBy("b", SALT, "a", "size_a", "mask_a", "is_near")
+        .agg(F.sum("met").alias("met"))
+        .join(hot.replicate(seconds).repartition(partitions, "b", SALT).hint("shuffle_hash"), ["b", SALT])
         .where(common >= min_common)
-        .select("a", F.col("item").alias("b"), common.alias("common"), "size_a", "size_b")
+        .select("a", F.col("item").alias("b"), common.alias("common"), "size_a", "size_b", "is_near")
     )
+    return completed, partitions
+
+
+class _Shortlist:
+    """Tells from the counts of an item ``a`` alone which of its partners can be among its ``k`` nearest.
+
+    Items are numbered by size, so the first number of each size gives the size of any partner. Different sizes add up
+    to the entries at most, so there are fewer of them than the root of twice the entries.
+    """
+
+    def __init__(self, items: DataFrame, k: int, min_common: int, salted_from: float):
+        steps = sorted(map(tuple, items.groupBy("size").agg(F.min("number")).collect()))
+        self._sizes, self._firsts = np.array(steps, np.int64).reshape(-1, 2).T
+        self._k, self._min_common, self._salted_from = k, min_common, salted_from
+
+    def holds(self, counts: pa.Table) -> np.ndarray:
+        """Whether each row of ``count_stripes`` can reach the similarity that ``k`` rows of its item are sure of."""
+        a, size, mask, b, met = (column.to_numpy() for column in counts.columns)
+        scale = np.sqrt(size.astype(float) * self._sizes[self._firsts.searchsorted(b, "right") - 1])
+        least, most = np.where(met >= self._min_common, met / scale, 0), (met + np.bitwise_count(mask)) / scale
+        owners, bars = np.unique(a, return_inverse=True)[1], np.zeros(len(a))
+        places, positions = best_places(owners, least, b, self._k)
+        lasts = places[positions == self._k]
+        bars[owners[lasts]] = least[lasts]
+        return (most >= bars[owners] - _TIE) | (size >= self._salted_from)
+
+
+def _contenders(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The pairs in both directions, but of each run of batches only an item's ``k`` best, so a hot one sends few."""
+    for run in batched(batches, _BATCHES_AT_ONCE):
+        marked = pa.Table.from_batches(run)
+        a, b, *measures, is_near = marked.columns
+        forth = marked.filter(is_near).drop_columns("is_near")
+        pairs = pa.concat_tables([forth, pa.table([b, a, *measures], schema=forth.schema)])
+        places, _ = best_places(*(pairs[name].to_numpy() for name in ("a", "similarity", "b")), k)
+        yield from pairs.take(places).to_batches()
 
 
 def _pack_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _recoded(batches, pc.list_value_length, pack_ids)
 
 
-def _count_in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_in_slices(batches: Iterable[pa.RecordBatch], shortlist: _Shortlist | None) -> Iterator[pa.RecordBatch]:
     for stripes in whole_items(_recoded(batches, pc.binary_length, unpack_ids), PAIRS_AT_ONCE):
-        yield from count_stripes(stripes).to_batches()
+        counts = count_stripes(stripes)
+        is_near = shortlist.holds(counts) if shortlist else np.ones(len(counts), bool)
+        yield from counts.append_column("is_near", pa.array(is_near)).to_batches()
 
 
 def _recoded(batches: Iterable[pa.RecordBatch], length: Callable, recode: Callable) -> Iterator[pa.RecordBatch]:

@@ -196,7 +196,7 @@ def repeated_join(facts: DataFrame, key: str, lookup_bytes: int) -> Iterator[Cal
         yield lambda lookup: facts.join(F.broadcast(lookup), key)
         return
     hot = HotKeys(facts, [key])
-    placed = hot.split(facts).repartition(shuffle_partitions(facts.sparkSession), key, SALT)
+    placed = hot.split(facts).repartition(partitions_for(facts.sparkSession, facts.count()), key, SALT)
     placed = placed.sortWithinPartitions(key, SALT).persist()
     try:
         yield lambda lookup: placed.join(hot.replicate(lookup), [key, SALT]).drop(SALT)

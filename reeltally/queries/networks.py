@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics import fair_scores, networks
-from reeltally.analytics.users import seen_movies
+from reeltally.analytics.users import viewing_history
 from reeltally.queries import sql_parts as sql
 from reeltally.recommend.neighbours import audience_neighbours
 from reeltally.sources.site import Site
-from reeltally.workspace import materialize
 
 
 def _unrolled(step: str, times: int) -> str:
@@ -81,5 +80,5 @@ SELECT mid, label AS community, count(*) OVER (PARTITION BY label) AS community_
 
 def movie_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelves of movies that share an audience, as an alternative to the fixed genres."""
-    seen = materialize(seen_movies(Site.at(spark, data_dir).ratings))
+    seen = viewing_history(Site.at(spark, data_dir).ratings)
     return networks.movie_communities(seen, audience_neighbours(seen))

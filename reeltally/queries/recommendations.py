@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.analytics.genres import genre_members
-from reeltally.analytics.users import seen_movies, viewing_history
+from reeltally.analytics.users import viewing_history
 from reeltally.queries import sql_parts as sql
 from reeltally.recommend import neighbours, picks, rules
 from reeltally.recommend.evaluation import compare_recommenders
 from reeltally.sources.site import Site
 from reeltally.sources.store import Store
-from reeltally.workspace import materialize
 
 GENRE_PICKS_FOR_USERS_SQL = f"""
 WITH {sql.MEMBERS}, {sql.TOTALS}, {sql.SEEN}, favourites AS (
@@ -35,7 +34,7 @@ SIMILAR_MOVIES_BY_AUDIENCE_SQL = f"WITH {sql.NEIGHBOURS} FROM neighbours"
 
 def similar_movies_by_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten whose audiences overlap most with its own."""
-    return neighbours.audience_neighbours(materialize(seen_movies(Site.at(spark, data_dir).ratings)))
+    return neighbours.audience_neighbours(viewing_history(Site.at(spark, data_dir).ratings))
 
 
 def similar_movies_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,8 @@ from pyspark.sql import functions as F
 
 from reeltally.analytics.tags import tag_users
 from reeltally.analytics.users import viewing_history
-from reeltally.functions.scores import highest_first
-from reeltally.operators.cooccurrence import cooccurrences
-from reeltally.operators.graphs import both_ways
+from reeltally.operators.cooccurrence import nearest_by_overlap
 from reeltally.operators.joins import Lookup, lookup_join
-from reeltally.operators.ranking import top_k
 from reeltally.operators.similarity import cosine_neighbours
 from reeltally.recommend.offers import best_offers
 from reeltally.workspace import materialize
@@ -24,14 +21,8 @@ def audience_neighbours(seen: DataFrame, k: int = NEIGHBOURS, min_common: int =
 
     ``seen`` is a written table of distinct users and movies. The result is exact, and every user counts.
     """
-    pairs = cooccurrences(seen, ["uid"], "mid", min_common).select(
-        F.col("a").alias("mid"),
-        F.col("b").alias("other_mid"),
-        "common",
-        (F.col("common") / F.sqrt(F.col("size_a").cast("double") * F.col("size_b"))).alias("similarity"),
-    )
-    best = top_k(both_ways(pairs, "mid", "other_mid"), ["mid"], [highest_first("similarity"), "other_mid"], k)
-    return best.select("mid", "pos", "other_mid", "common", "similarity")
+    nearest = nearest_by_overlap(seen, ["uid"], "mid", min_common, k)
+    return nearest.select(F.col("a").alias("mid"), "pos", F.col("b").alias("other_mid"), "common", "similarity")
 
 
 def neighbour_recommendations(ratings: DataFrame, k: int = 10, history: DataFrame | None = None) -> DataFrame:

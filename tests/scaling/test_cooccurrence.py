@@ -1,9 +1,11 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 
 from reeltally.operators import cooccurrence
-from tests.support import plan_of, session_like
+from reeltally.recommend.neighbours import audience_neighbours
+from tests.support import assert_same_rows, plan_of, session_like, table
 
 
 def test_stripes_are_counted_in_bounded_slices_that_keep_an_item_whole():
@@ -25,3 +27,22 @@ def test_the_chosen_items_of_a_basket_are_picked_once_and_not_for_each_entry(spa
     plan = plan_of(cooccurrence.cooccurrences(members, ["uid"], "mid", 1, spark.range(3)))
     for_each_entry, for_each_basket = plan.split("Generate posexplode")
     assert "lambdafunction" not in for_each_entry and "lambdafunction" in for_each_basket
+
+
+def test_pairs_are_summed_and_ranked_in_more_partitions_as_they_grow(spark):
+    spark = session_like(spark, {"spark.sql.shuffle.partitions": "2", "spark.reeltally.rowsPerTask": "1000"})
+    plan = plan_of(audience_neighbours(spark.range(20_000).selectExpr("id div 10 AS uid", "id % 997 AS mid")))
+    assert min(map(int, re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan))) >= 20
+
+
+def test_the_nearest_are_those_of_brute_force_with_ties_salted_items_and_baskets_set_aside(spark):
+    spark, rng = session_like(spark, {"spark.reeltally.rowsPerTask": "1000"}), np.random.default_rng(1)
+    has = rng.random((120, 60)) < rng.random(60) ** 3
+    has[:2], has[:, 50:] = rng.random((2, 60)) < 0.8, has[:, :10]
+    common, expected = has.T.astype(int) @ has, []
+    for a in range(60):
+        others = [b for b in range(60) if b != a and common[a, b] >= 3]
+        similarity = {b: float(common[a, b] / np.sqrt(common[a, a] * common[b, b])) for b in others}
+        best = sorted(others, key=lambda b: -round(similarity[b], 9))[:3]
+        expected += [(a, pos, b, int(common[a, b]), similarity[b]) for pos, b in enumerate(best, 1)]
+    assert_same_rows(audience_neighbours(table(spark, "uid long, mid long", np.argwhere(has).tolist()), 3), expected)
